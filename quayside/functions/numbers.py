@@ -31,3 +31,10 @@ def to_whole_number(text: Column) -> Column:
 def sum_or_zero(value: Column | str) -> Column:
     """An aggregate: the sum, and 0 where there is nothing to add."""
     return F.coalesce(F.sum(value), F.lit(0))
+
+
+def estimated_distinct(value: Column | str) -> Column:
+    """An aggregate: the number of distinct non-null values, within about 1%, from a sketch of at most 8 KB."""
+    # The sketch passes over empty text, so it is given hashes.
+    hashed = F.when(F.isnotnull(value), F.xxhash64(value))
+    return F.hll_sketch_estimate(F.hll_sketch_agg(hashed, 13))

@@ -1,31 +1,27 @@
 """Joins that hold up when one key has a large share of the rows.
 
-Nothing here is broadcast on trust. A side is broadcast only after its inputs have been measured, and every such join
-has a shuffled form, with the same result, for inputs beyond the limit.
+Adaptive execution splits a hot key by itself, but only when both sides come straight out of a shuffle, and never on
+the optional side of an outer join. The joins here salt the hot keys in the other cases.
+
+Nothing is broadcast on trust. A side is broadcast only after its inputs have been measured, and every such join has a
+shuffled form, with the same result, for inputs beyond the limit.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.operators.columns import blank
+from quayside.operators.sizes import is_small, scanned_bytes
+from quayside.operators.skew import SALT, HotKeys
 
 # Warehouses, accounts and code maps take kilobytes. Beyond this size they are joined like any other table.
 DIMENSION_BYTES = 8 * 1024 * 1024
 
-# A key with more rows than this is spread over several tasks.
-HOT_KEY_ROWS_SETTING = "spark.quayside.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 50_000
-
-# Bounds the broadcast list of hot keys. Any other key has under a thousandth of the rows and is joined unsalted.
-SALTED_KEYS = 1000
-
 
 class Lookup(NamedTuple):
     """Facts to attach to rows, and the columns that they are matched on."""
@@ -34,22 +30,6 @@ class Lookup(NamedTuple):
     on: list[str]
 
 
-def scanned_bytes(frame: DataFrame) -> int:
-    """The stored size of everything that ``frame`` reads. A source of unknown size counts as huge.
-
-    This bounds a frame that only filters, groups and looks up, which Spark's own estimate does not: that multiplies
-    the sizes of a join's sides.
-    """
-    inputs = frame._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(inputs.apply(index).stats().sizeInBytes())) for index in range(inputs.size()))
-
-
-def is_small(frame: DataFrame) -> bool:
-    """Whether all inputs of ``frame`` together are within the session's broadcast threshold."""
-    threshold = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return scanned_bytes(frame) <= threshold
-
-
 def join_dimension(rows: DataFrame, dimension: DataFrame, on: str | list[str], how: str = "left") -> DataFrame:
     """Join a table that does not grow with the business, without shuffling ``rows`` while it is in fact small."""
     fits = scanned_bytes(dimension) <= DIMENSION_BYTES
@@ -64,21 +44,6 @@ def translate(rows: DataFrame, code: Column, code_map: DataFrame, into: str, def
     return labelled.withColumn(into, label).drop("_code", "_label")
 
 
-def join_with_blanks(rows: DataFrame, other: DataFrame, on: str, *, stay_null: Sequence[str] = ()) -> DataFrame:
-    """A left join that gives unmatched rows blanks (``''``, 0) instead of nulls, except in ``stay_null``.
-
-    A null in a matched row stays null, so "there is no such row" and "the row has a gap" remain different.
-    """
-    joined = rows.join(other.withColumn("_matched", F.lit(True)), on, "left")
-    matched = F.col("_matched")
-    filled = {
-        field.name: F.when(matched, F.col(field.name)).otherwise(blank(field.dataType))
-        for field in other.schema
-        if field.name != on and field.name not in stay_null
-    }
-    return joined.withColumns(filled).drop("_matched")
-
-
 def narrow_to(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """Discard, while scanning, the rows of a large table whose key a small list will never ask for.
 
@@ -100,53 +65,40 @@ def attach(rows: DataFrame, facts: DataFrame, on: str | list[str], how: str = "l
 
 
 def attach_all(rows: DataFrame, lookups: Sequence[Lookup], how: str = "left") -> DataFrame:
-    """Join several lookups, which share at least one key column of ``rows``, like ``attach``.
+    """Join several lookups, whose keys all start with the same column, like ``attach``.
 
-    Small facts are broadcast. If both sides are large, the hot keys of ``rows`` are counted once and salted for all
-    the joins.
+    Small facts are broadcast. For the others, the hot keys of ``rows`` are found once and salted for all the joins.
     """
     small, large = [], []
     for lookup in lookups:
         (small if is_small(lookup.facts) else large).append(lookup)
-    if large and not is_small(rows):
-        rows = _join_salted(rows, large, how)
-    else:
-        for facts, on in large:
-            rows = rows.join(facts, on, how)
+    hot = HotKeys.find(rows, large[0].on[0]) if large else None
+    if hot:
+        rows = hot.spread(rows)
+        large = [Lookup(hot.copy(facts), [*on, SALT]) for facts, on in large]
+    for facts, on in large:
+        rows = rows.join(facts, on, how)
     for facts, on in small:
         rows = rows.join(F.broadcast(facts), on, how)
-    return rows
+    return rows.drop(SALT) if hot else rows
 
 
-def _join_salted(rows: DataFrame, lookups: Sequence[Lookup], how: str) -> DataFrame:
-    """Deal each hot key's rows into slices, and give every slice its own copy of that key's facts.
+def join_children(parents: DataFrame, children: DataFrame, key: str, *, stay_null: Sequence[str] = ()) -> DataFrame:
+    """Give each parent one row per child, however many it has, and a childless parent one row of blanks.
 
-    The slice comes from a hash of the row, so a task that is run again deals its rows the same way. Rows with a null
-    key match nothing; they keep the whole hash, which scatters them over all tasks.
+    Blanks are ``''``, 0 and 1970-01-01, except in the columns ``stay_null``. A null in a child stays null, so "there is
+    no such row" and "the row has a gap" remain different.
     """
-    keys = [key for key in lookups[0].on if all(key in lookup.on for lookup in lookups)]
-    hot = F.broadcast(_hot_keys(rows, keys))
-    slices = F.coalesce("_slices", F.lit(1))
-    keyless = reduce(or_, map(F.isnull, keys))
-    salted = (
-        rows.withColumn("_salt", F.xxhash64("*"))
-        .join(hot, keys, "left")
-        .withColumn("_salt", F.when(keyless, F.col("_salt")).otherwise(F.pmod("_salt", slices)))
-        .drop("_slices")
-    )
-    for facts, on in lookups:
-        copies = facts.join(hot, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), slices - 1)))
-        salted = salted.join(copies.drop("_slices"), [*on, "_salt"], how)
-    return salted.drop("_salt")
-
-
-def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """The keys that are too frequent for one task, each with the number of ``_slices`` to deal it into."""
-    settings = rows.sparkSession.conf
-    slice_rows = int(settings.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    # Slices land on shuffle partitions by hash, so it takes a few per partition to load them evenly.
-    most_slices = 4 * int(settings.get("spark.sql.shuffle.partitions"))
-    frequency = F.col("count")
-    heaviest = rows.groupBy(keys).count().where(frequency > slice_rows).orderBy(frequency.desc(), *keys)
-    slices = F.least(F.ceil(frequency / slice_rows), F.lit(most_slices))
-    return heaviest.limit(SALTED_KEYS).select(*keys, slices.alias("_slices"))
+    matched = F.col("_matched")
+    marked = children.where(F.col(key).isNotNull()).withColumn("_matched", F.lit(True))
+    if hot := HotKeys.find(marked, key):
+        # A hot key has children for certain, so a copy of its parent that meets none is not a childless parent.
+        joined = hot.copy(parents).join(hot.spread(marked), [key, SALT], "left").where(matched | ~hot.is_hot)
+    else:
+        joined = parents.join(marked, key, "left")
+    filled = {
+        field.name: F.when(matched, F.col(field.name)).otherwise(blank(field.dataType))
+        for field in children.schema
+        if field.name != key and field.name not in stay_null
+    }
+    return joined.withColumns(filled).drop("_matched", SALT)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import date, timedelta
 
@@ -84,6 +85,16 @@ class DateWindow:
         """The months that a backfill loads: from the start's month up to, but without, the end's; at least one."""
         return DateWindow(month_start(self.start), max(month_start(self.end), month_start(self.start, 1)))
 
+    def split_by_months(self, months: int) -> Iterator[DateWindow]:
+        """The window in consecutive pieces that end on the first of a month and span at most ``months`` months."""
+        if months < 1:
+            raise ValueError("A piece spans at least one month")
+        start = self.start
+        while start < self.end:
+            end = min(month_start(start, months), self.end)
+            yield DateWindow(start, end)
+            start = end
+
     def widened(self, days_before: int, days_after: int) -> DateWindow:
         """The window with a margin on each side."""
         return DateWindow(self.start - timedelta(days_before), self.end + timedelta(days_after))
@@ -92,3 +103,7 @@ class DateWindow:
         """Whether a date or timestamp column lies in the window. The column stays bare, so scans can prune by it."""
         value = F.col(column)
         return (value >= self.start) & (value < self.end)
+
+    def days_within(self, start: Column, end: Column) -> Column:
+        """How many days of the period from ``start`` up to ``end`` lie in the window. A null bound is open."""
+        return F.greatest(F.datediff(F.least(end, F.lit(self.end)), F.greatest(start, F.lit(self.start))), F.lit(0))

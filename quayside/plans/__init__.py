@@ -1,6 +1,17 @@
 """The business jobs, one package per subject.
 
 Each package has builders, which take ``SourceTables`` or DataFrames and return a DataFrame, and entry points, which
-take ``(spark, data_dir)`` plus keyword parameters and also do the job's writing. Its ``sql`` module states the same
+take ``(spark, source)`` plus keyword parameters and also do the job's writing. Its ``sql`` module states the same
 results independently, in DuckDB SQL, for the tests.
+
+The entry points share these parameters:
+
+``source``
+    The folder of the source tables, or a ``SourceTables``.
+``store``
+    The ``Store`` that keeps tables between runs. Without one the job works in a scratch store.
+``output``
+    Where the report goes; its suffix picks the format. Without one the report goes to scratch space.
+``start``, ``end``, ``as_of``
+    Dates. A window includes its start and excludes its end, and no job ever looks at the clock.
 """

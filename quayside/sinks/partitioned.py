@@ -7,13 +7,15 @@ Every change can be run again after a stop, and none touches the files of other
 from __future__ import annotations
 
 import json
-from collections.abc import Collection, Iterator
+from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quayside.operators.columns import quoted
+from quayside.operators.joins import attach
 from quayside.periods import DateWindow
 from quayside.sinks.store import COMPRESSION, Store, sql_text
 
@@ -44,92 +46,132 @@ class PartitionedTable:
         self._table = store.full_name(name)
         self._pending = f"{name}__pending"
 
+    def create(self, schema: StructType) -> None:
+        """Create the table without rows, unless it exists. The first write does this by itself."""
+        columns = ", ".join(f"{quoted(field.name)} {field.dataType.simpleString()}" for field in schema)
+        self._spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {self._table} ({columns}) USING parquet"
+            f" OPTIONS (compression '{COMPRESSION}') PARTITIONED BY ({quoted(self.column)})"
+        )
+
+    def exists(self) -> bool:
+        """Whether the table has been created."""
+        return self.store.exists(self.name)
+
     def read(self) -> DataFrame:
         """All stored rows."""
         return self.store.read(self.name)
 
     def partitions(self) -> set[str]:
         """The stored partitions' values, as text."""
-        if not self.store.exists(self.name):
+        if not self.exists():
             return set()
         listed = self._spark.sql(f"SHOW PARTITIONS {self._table}").collect()
         return {row.partition.removeprefix(f"{self.column}=") for row in listed}
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that ``rows`` fall into."""
-        values = rows.select(self.column).distinct().collect()
-        return {NULL_PARTITION if value is None else str(value) for (value,) in values}
+        values = rows.select(F.col(self.column).cast("string")).distinct().collect()
+        return {NULL_PARTITION if value is None else value for (value,) in values}
 
     def read_partitions(self, values: Collection[str]) -> DataFrame:
         """The rows of some partitions. No other partition's files are listed."""
-        value = F.coalesce(F.col(self.column).cast("string"), F.lit(NULL_PARTITION))
-        return self.read().where(value.isin(sorted(values)))
-
-    def overwrite_partitions(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of the partitions that they fall into."""
-        self._insert("OVERWRITE", rows)
+        listed = ", ".join(map(sql_text, sorted(values))) or "NULL"
+        return self.read().where(f"coalesce(string({quoted(self.column)}), '{NULL_PARTITION}') IN ({listed})")
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows to their partitions. Unlike the other changes, doing this twice stores them twice."""
-        self._insert("INTO", rows)
+    def overwrite_partitions(self, source: DataFrame | str) -> None:
+        """Make rows, given as a DataFrame or as SQL text, the whole content of the partitions that they fall into."""
+        self.finish_rewrite()
+        self._write(self.store.query(source), overwrite=True)
 
     def drop_partitions(self, values: Collection[str]) -> None:
         """Drop partitions from the table, passing over those that it does not have."""
-        stored = sorted(self.partitions().intersection(values)) if values else []
-        if stored:
-            specs = ", ".join(f"PARTITION ({quoted(self.column)} = {self._literal(value)})" for value in stored)
-            self._spark.sql(f"ALTER TABLE {self._table} DROP IF EXISTS {specs}")
+        self.finish_rewrite()
+        self._drop(values)
 
     def upsert(self, rows: DataFrame, key: str) -> None:
-        """Replace all stored rows of every key in ``rows``, in whatever partition, and keep all other keys."""
+        """Replace all stored rows of every key in ``rows``, in whatever partition, and keep all other keys.
+
+        Of the partitions that get no new rows, only the key column is read.
+        """
+        self.finish_rewrite()
+        if not self.partitions():
+            self._write(rows, overwrite=True)
+            return
+        incoming = self._save_pending(rows)
+        keys = incoming.select(key).distinct()
+        outdated = self.read().select(key, self.column).distinct().join(keys, key, "left_semi")
+        touched = self.partitions_of(incoming.select(self.column).union(outdated.select(self.column)))
+        self.store.append(self._pending, attach(self.read_partitions(touched), keys, key, "left_anti"))
+        self._commit_pending(emptied=touched - self.partitions_of(self.store.read(self._pending)))
+
+    def merge(self, rows: DataFrame, reduce: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the partitions that ``rows`` fall into by ``reduce`` of their stored rows and the new ones together.
+
+        ``reduce`` picks the rows to keep. It must give the same for repeated rows, so that a merge can be run again.
+        """
         self.finish_rewrite()
         if not self.partitions():
-            self.overwrite_partitions(rows)
+            self._write(reduce(rows), overwrite=True)
             return
         with cached(rows):
-            keys = rows.select(key).distinct()
-            outdated = self.read().select(key, self.column).join(keys, key, "left_semi")
-            touched = self.partitions_of(rows.select(self.column).union(outdated.select(self.column)))
-            others = self.read_partitions(touched).join(keys, key, "left_anti")
-            self.rewrite(touched, others.unionByName(rows))
-
-    def rewrite(self, values: Collection[str], rows: DataFrame) -> None:
-        """Make ``rows``, which may be computed from this table, the whole content of the partitions ``values``.
-
-        Spark swaps a partition by removing the old folder before it moves the new one in, and a stop between the two
-        would lose rows that exist nowhere else. So the new content is first saved as a table of its own, which
-        ``finish_rewrite`` applies, now or at the start of the next change.
+            self._save_pending(reduce(rows.unionByName(self.read_partitions(self.partitions_of(rows)))))
+        self._commit_pending(emptied=())
+
+    def add_new(self, rows: DataFrame, key: str) -> None:
+        """Append the rows whose key is not yet stored in their partition. No stored file is rewritten.
+
+        A stop in the middle may leave a key with part of its rows. The next call, which must bring the same rows, sees
+        the note left here and replaces them whole.
         """
-        saved = self.store.replace(self._pending, rows)
-        emptied = set(values) - self.partitions_of(saved)
-        self.store.set_bookmark(self.name, "rewrite", json.dumps(sorted(emptied)))
         self.finish_rewrite()
+        self.create(rows.schema)
+        interrupted = self.store.bookmark(self.name, "appending")
+        self.store.set_bookmark(self.name, "appending", key)
+        if interrupted or not self.partitions():
+            self.upsert(rows, key)
+        else:
+            with cached(rows):
+                known = self.read_partitions(self.partitions_of(rows)).select(key, self.column).distinct()
+                self._write(attach(rows, known, [key, self.column], "left_anti"), overwrite=False)
+        self.store.set_bookmark(self.name, "appending", None)
 
     def finish_rewrite(self) -> None:
-        """Complete a rewrite whose new content was saved. Does nothing if there is none."""
+        """Complete a change whose new content was saved but perhaps not applied. Does nothing if there is none."""
         emptied = self.store.bookmark(self.name, "rewrite")
         if emptied is None:
             return
-        self.overwrite_partitions(self.store.read(self._pending))
-        self.drop_partitions(json.loads(emptied))
+        self._write(self.store.read(self._pending), overwrite=True)
+        self._drop(json.loads(emptied))
         self.store.set_bookmark(self.name, "rewrite", None)
         self.store.drop(self._pending)
 
-    def _insert(self, mode: str, rows: DataFrame) -> None:
-        columns = ", ".join(f"{quoted(field.name)} {field.dataType.simpleString()}" for field in rows.schema)
-        self._spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self._table} ({columns}) USING parquet"
-            f" OPTIONS (compression '{COMPRESSION}') PARTITIONED BY ({quoted(self.column)})"
-        )
+    def _save_pending(self, rows: DataFrame) -> DataFrame:
+        """Save the new content of some partitions as a table of its own.
+
+        Spark swaps a partition by removing the old folder before it moves the new one in. Without this copy, a stop
+        between the two would lose stored rows that exist nowhere else.
+        """
+        return self.store.replace(self._pending, self.store.fitted(self.name, rows))
+
+    def _commit_pending(self, emptied: Collection[str]) -> None:
+        self.store.set_bookmark(self.name, "rewrite", json.dumps(sorted(emptied)))
+        self.finish_rewrite()
+
+    def _write(self, rows: DataFrame, *, overwrite: bool) -> None:
+        self.create(rows.schema)
         # Rebalancing gives a small partition one file and splits a large one over as many tasks as its size needs.
-        self._spark.sql(
-            f"INSERT {mode} {self._table} WITH ('partitionOverwriteMode' = 'dynamic') BY NAME SELECT * FROM {{rows}}",
-            rows=rows.hint("rebalance", self.column),
-        )
+        balanced = self.store.fitted(self.name, rows).hint("rebalance", self.column)
+        mode = "OVERWRITE" if overwrite else "INTO"
+        statement = f"INSERT {mode} {self._table} WITH ('partitionOverwriteMode' = 'dynamic') SELECT * FROM {{rows}}"
+        rows.sparkSession.sql(statement, rows=balanced)
 
-    @staticmethod
-    def _literal(value: str) -> str:
-        return "NULL" if value == NULL_PARTITION else sql_text(value)
+    def _drop(self, values: Collection[str]) -> None:
+        stored = sorted(self.partitions().intersection(values)) if values else []
+        if stored:
+            literals = ("NULL" if value == NULL_PARTITION else sql_text(value) for value in stored)
+            specs = ", ".join(f"PARTITION ({quoted(self.column)} = {literal})" for literal in literals)
+            self._spark.sql(f"ALTER TABLE {self._table} DROP IF EXISTS {specs}")
 
 
 class DayTable(PartitionedTable):
@@ -153,14 +195,13 @@ class DayTable(PartitionedTable):
         rows = rows.withColumn(DAY, F.when(window.covers(DAY), F.col(DAY)).otherwise(stray))
         stored = self.partitions().intersection(map(str, window.days()))
         if not stored:
-            self.overwrite_partitions(rows)
+            self._write(rows, overwrite=True)
             return
         with cached(rows):
             cleared = stored - self.partitions_of(rows)
-            self.overwrite_partitions(rows)
-        self.drop_partitions(cleared)
+            self._write(rows, overwrite=True)
+        self._drop(cleared)
 
     def drop_days(self, window: DateWindow) -> None:
         """Take every day of a window out of the dataset."""
-        self.finish_rewrite()
         self.drop_partitions([str(day) for day in window.days()])

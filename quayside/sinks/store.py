@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,6 +20,14 @@ def sql_text(value: object) -> str:
     return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+class TableState(NamedTuple):
+    """Whether a table exists, and its exact size if it does."""
+
+    exists: bool
+    row_count: int | None = None
+    column_count: int | None = None
+
+
 class Store:
     """The tables that the jobs keep between runs. The database is created if it is missing.
 
@@ -60,9 +69,12 @@ class Store:
         self.spark.catalog.refreshTable(self.full_name(name))
         return self.spark.table(self.full_name(name))
 
-    def row_count(self, name: str) -> int:
-        """The exact number of rows of a table."""
-        return self.read(name).count()
+    def state(self, name: str) -> TableState:
+        """Look a table up and count its rows."""
+        if not self.exists(name):
+            return TableState(exists=False)
+        rows = self.read(name)
+        return TableState(True, rows.count(), len(rows.columns))
 
     def query(self, source: DataFrame | str) -> DataFrame:
         """The rows of SQL text, in which plain names mean this store's tables. A DataFrame is passed through."""
@@ -91,20 +103,20 @@ class Store:
         """A table that is worth keeping: ``build`` is called, and the sources are read, only while it is absent."""
         return self.read(name) if self.exists(name) else self.replace(name, build())
 
-    def append(self, name: str, source: DataFrame | str) -> None:
-        """Add rows by column name, creating the table on first use.
-
-        Columns that the rows lack become null. A column that the table lacks refuses the whole batch.
-        """
-        rows = self.query(source)
-        if not self.exists(name):
-            self.replace(name, rows)
-            return
+    def fitted(self, name: str, rows: DataFrame) -> DataFrame:
+        """Arrange rows as a table's columns, by name. Columns that they lack are null; one it lacks is refused."""
         schema = self.read(name).schema
         unknown = [column for column in rows.columns if column not in schema.names]
         if unknown:
-            raise ValueError(f"The table {name} has no columns {unknown}; nothing was appended")
-        rows.to(schema).write.insertInto(self.full_name(name))
+            raise ValueError(f"The table {name} has no columns {unknown}; nothing was written")
+        return rows.to(schema)
+
+    def append(self, name: str, source: DataFrame | str) -> None:
+        """Add rows by column name, creating the table on first use. An unknown column refuses the whole batch."""
+        if self.exists(name):
+            self.fitted(name, self.query(source)).write.insertInto(self.full_name(name))
+        else:
+            self.replace(name, source)
 
     def truncate(self, name: str) -> bool:
         """Empty a table and keep its columns. Returns whether there was one."""

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quayside import folders
+from quayside.operators.columns import union_all
 from quayside.periods import DateWindow
 
 SEPARATORS = {".csv": ",", ".txt": "\t"}
@@ -47,6 +50,13 @@ def read_sheet(spark: SparkSession, path: str, schema: StructType | str | None =
     raise ValueError(f"Cannot tell the format of {path}: its name must end in .csv, .txt or .parquet")
 
 
+def read_sheets(spark: SparkSession, paths: Iterable[str], schema: StructType | str | None = None) -> DataFrame:
+    """Read several sheets, each in its own format, as one table with the ``file_name`` that a row came from."""
+    return union_all(
+        read_sheet(spark, path, schema).select(F.lit(PurePosixPath(path).name).alias("file_name"), "*") for path in paths
+    )
+
+
 def read_day_folders(
     spark: SparkSession, path: str, window: DateWindow, schema: StructType | None = None, day: str = "update_time"
 ) -> DataFrame:

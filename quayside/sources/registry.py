@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from quayside.operators.columns import quoted, union_all
 from quayside.sources.databases import Database
 from quayside.sources.files import read_delimited
 
 REGISTRY_SCHEMA = "dataset_id int, source_format string, location string"
+_HEALTH_SCHEMA = "dataset_id int, source_format string, status string, row_count bigint, key_count bigint"
 
 
 class UnknownDatasetError(LookupError):
@@ -41,8 +44,33 @@ class Registry:
 
     def read(self, dataset_id: int) -> DataFrame:
         """The rows of a dataset."""
+        return self._load(dataset_id, *self.entry(dataset_id))
+
+    def health(self, dataset_ids: Iterable[int]) -> DataFrame:
+        """Check that some datasets can be read: one row each, with its format, ``status`` and size.
+
+        ``key_count`` is the number of distinct values in the first column, blanks aside. An id that is not registered
+        has the status ``unknown``.
+        """
+        return union_all(map(self._health_of, dataset_ids)).to(StructType.fromDDL(_HEALTH_SCHEMA))
+
+    def _health_of(self, dataset_id: int) -> DataFrame:
+        identity = F.lit(dataset_id).alias("dataset_id")
+        try:
+            source_format, location = self.entry(dataset_id)
+        except UnknownDatasetError:
+            return self._entries.sparkSession.range(1).select(identity, F.lit("unknown").alias("status"))
+        rows = self._load(dataset_id, source_format, location)
+        return rows.select(
+            identity,
+            F.lit(source_format).alias("source_format"),
+            F.lit("ok").alias("status"),
+            F.count("*").alias("row_count"),
+            F.expr(f"count(DISTINCT nullif(string({quoted(rows.columns[0])}), ''))").alias("key_count"),
+        )
+
+    def _load(self, dataset_id: int, source_format: str, location: str) -> DataFrame:
         spark = self._entries.sparkSession
-        source_format, location = self.entry(dataset_id)
         match source_format:
             case "table":
                 return spark.table(location)

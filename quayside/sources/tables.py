@@ -27,11 +27,17 @@ class SourceTables:
         apply_job_settings(spark)
         self.spark = spark
         self.folder = str(folder)
-        self._frames = dict(frames or {})
+        self._given = dict(frames or {})
+        self._frames = dict(self._given)
+
+    @classmethod
+    def of(cls, spark: SparkSession, source: Source) -> SourceTables:
+        """The tables that a job was given, either as their folder or ready-made."""
+        return source if isinstance(source, cls) else cls(spark, source)
 
     def replacing(self, **frames: DataFrame) -> SourceTables:
-        """The same tables, with the named ones taken from the given DataFrames."""
-        return SourceTables(self.spark, self.folder, {**self._frames, **frames})
+        """The same tables, with the named ones taken from the given DataFrames. Files are listed afresh."""
+        return SourceTables(self.spark, self.folder, {**self._given, **frames})
 
     def read(self, name: str) -> DataFrame:
         """A whole table. Its files are listed once, so all steps of a job see the same rows."""
@@ -39,22 +45,20 @@ class SourceTables:
             self._frames[name] = self._scan(name)
         return self._frames[name]
 
-    def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
+    def stream(self, name: str, files_per_batch: int) -> DataFrame:
         """A table as a stream of its files, those present now and those that arrive later."""
-        reader = self.spark.readStream.schema(SCHEMAS[name])
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
         # By default a stream passes over files that are a week older than the newest; a copied file may well be.
         reader = reader.option("maxFileAge", "36500d")
         return reader.parquet(f"{self.folder}/{name}{{,_live,_archive,_[0-9][0-9][0-9][0-9]}}.parquet")
 
-    def feed(self, table: str, name: str) -> DataFrame:
-        """The rows that one feed has put into ``listing_feeds``, ``sku_feeds`` or ``stock_levels``."""
-        return self.read(table).where(F.col("feed") == name)
+    def feed(self, table: str, *names: str) -> DataFrame:
+        """The rows that one or more feeds have put into ``listing_feeds``, ``sku_feeds`` or ``stock_levels``."""
+        return self.read(table).where(F.col("feed").isin(*names))
 
-    def sheet(self, name: str) -> DataFrame:
-        """The lines of one hand-kept planning sheet."""
-        return self.read("plan_sheets").where(F.col("sheet") == name)
+    def sheet(self, *names: str) -> DataFrame:
+        """The lines of one or more hand-kept planning sheets."""
+        return self.read("plan_sheets").where(F.col("sheet").isin(*names))
 
     def code_map(self, name: str) -> DataFrame:
         """One map, as ``code`` and ``label``. A code without a label is no entry."""
@@ -81,3 +85,6 @@ class SourceTables:
         if not shards:
             raise FileNotFoundError(f"{self.folder} holds neither the table {name} nor any shard of it")
         return read_shards(self.spark, self.folder, name, shards)
+
+
+Source = str | SourceTables

@@ -1 +1,13 @@
-"""Structured Streaming jobs that keep stored tables current as source files arrive."""
+"""Structured Streaming jobs that keep stored tables current as source files arrive.
+
+Rows may be weeks late and may come twice, and none may be lost, so no stream sets a watermark. Where a stored table
+can say what has been seen, the stream keeps no state of its own; otherwise its state lies in RocksDB.
+
+Besides ``source`` and ``store``, the jobs share these parameters:
+
+``files_per_batch``
+    The most source files in one batch. This bounds the work of a batch, also when a backlog is caught up with.
+``every``
+    An interval such as ``"5 minutes"``, at which the job looks for new files until it is stopped. Without one it takes
+    in the files that are there and returns; the next run with the same store goes on from that point.
+"""
