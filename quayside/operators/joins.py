@@ -56,7 +56,7 @@ def narrow_to(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
 
 def keep_listed(rows: DataFrame, listed: DataFrame) -> DataFrame:
     """Keep the rows that equal a row of ``listed`` in all of its columns. The list may be of any size."""
-    return attach(rows, listed.distinct(), listed.columns, "left_semi")
+    return attach(rows, listed.distinct(), listed.columns, "left_semi").select(rows.columns)
 
 
 def attach(rows: DataFrame, facts: DataFrame, on: str | list[str], how: str = "left") -> DataFrame:

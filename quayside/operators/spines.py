@@ -12,8 +12,8 @@ from quayside.periods import DateWindow
 
 def expand_days(rows: DataFrame, start: Column, end: Column, into: str) -> DataFrame:
     """Repeat each row for every day from ``start`` up to, but without, ``end``. An empty range gives no row."""
-    offsets = F.explode(F.sequence(F.lit(0), F.datediff(end, start) - 1))
-    return rows.where(start < end).withColumn(into, offsets).withColumn(into, F.date_add(start, into))
+    offsets = F.when(start < end, F.sequence(F.lit(0), F.datediff(end, start) - 1))
+    return rows.withColumn(into, F.explode(offsets)).withColumn(into, F.date_add(start, into))
 
 
 def expand_months(rows: DataFrame, start: Column, end: Column, into: str) -> DataFrame:
@@ -22,9 +22,8 @@ def expand_months(rows: DataFrame, start: Column, end: Column, into: str) -> Dat
     The start month is always given. A null date gives no row.
     """
     months_apart = (F.year(end) - F.year(start)) * 12 + F.month(end) - F.month(start)
-    offsets = F.explode(F.sequence(F.lit(0), F.greatest(months_apart - 1, F.lit(0))))
-    dated = rows.where(start.isNotNull() & end.isNotNull())
-    return dated.withColumn(into, offsets).withColumn(into, F.add_months(F.trunc(start, "month"), into))
+    offsets = F.when(months_apart.isNotNull(), F.sequence(F.lit(0), F.greatest(months_apart - 1, F.lit(0))))
+    return rows.withColumn(into, F.explode(offsets)).withColumn(into, F.add_months(F.trunc(start, "month"), into))
 
 
 def fill_day_gaps(rows: DataFrame, keys: Sequence[str], day: str, value: str, window: DateWindow) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from quayside.operators.columns import drop_incomplete, union_all
 from quayside.operators.joins import keep_listed
 from quayside.periods import DateWindow, Day
 from quayside.plans.dimensions.accounts import with_account_group
-from quayside.plans.orders.parts import listing_lines
+from quayside.plans.orders.parts import OrderParts
 from quayside.plans.orders.rules import FBA_WAREHOUSE, is_marketplace_order, is_shipped_by_marketplace, is_valid_sale
 from quayside.sinks.store import Store
 from quayside.sources.tables import Source, SourceTables
@@ -27,23 +29,26 @@ def watched_asins(tables: SourceTables) -> DataFrame:
     return drop_incomplete(tables.sheet("asins").select("asin"))
 
 
-def _sold_lines(tables: SourceTables, channel: Column, bought: DateWindow, *lists: DataFrame) -> DataFrame:
-    """The listing lines that are on all of ``lists`` and belong to a channel's valid orders, paid yet or not."""
+def _channel_orders(tables: SourceTables, channel: Column, bought: DateWindow) -> DataFrame:
+    """The headers of a channel's valid marketplace orders, whether or not they have been paid yet."""
     is_taken = is_marketplace_order() & channel & is_valid_sale(waived=("unpaid",)) & bought.covers("purchase_time")
-    orders = tables.read("order_header").where(is_taken)
-    orders = orders.selectExpr("order_id", "account_id", "to_date(purchase_time) AS purchase_date", "purchase_time")
-    lines = listing_lines(tables).select("order_id", "order_detail_id", "seller_sku", "asin", "quantity")
-    lines = drop_incomplete(lines.where("quantity > 0"))
-    for listed in lists:
-        lines = keep_listed(lines, listed).select(lines.columns)
-    return drop_incomplete(orders).join(lines, "order_id")
+    orders = tables.read("order_header").where(is_taken & F.isnotnull("account_id"))
+    return orders.selectExpr("order_id", "account_id", "to_date(purchase_time) AS purchase_date", "purchase_time")
+
+
+def _listed_lines(parts: OrderParts, *lists: DataFrame) -> DataFrame:
+    """The listing lines that sold something and are on all of ``lists``."""
+    lines = parts.listing_lines().select("order_id", "order_detail_id", "seller_sku", "asin", "quantity")
+    return reduce(keep_listed, lists, drop_incomplete(lines.where("quantity > 0")))
 
 
 def fba_stock_lines(tables: SourceTables, bought: DateWindow, *lists: DataFrame) -> DataFrame:
     """The FBA sales of the listings on all of ``lists``, with one row per stock line: a bundle has several."""
-    lines = _sold_lines(tables, F.col("warehouse_id") == FBA_WAREHOUSE, bought, *lists)
-    stock = drop_incomplete(tables.read("order_sku").selectExpr("order_detail_id", "sku", "quantity AS sku_quantity"))
-    return with_account_group(lines.join(stock, "order_detail_id"), tables, required=True)
+    orders = _channel_orders(tables, F.col("warehouse_id") == FBA_WAREHOUSE, bought)
+    parts = OrderParts(tables, orders)
+    stock = parts.stock_lines_of_listings().selectExpr("order_detail_id", "sku", "quantity AS sku_quantity")
+    lines = orders.join(_listed_lines(parts, *lists), "order_id").join(drop_incomplete(stock), "order_detail_id")
+    return with_account_group(lines, tables, required=True)
 
 
 def once_per_listing(stock_lines: DataFrame) -> DataFrame:
@@ -54,7 +59,8 @@ def once_per_listing(stock_lines: DataFrame) -> DataFrame:
 
 def fbm_sales(tables: SourceTables, bought: DateWindow, asins: DataFrame) -> DataFrame:
     """The listing lines of some ASINs that the seller shipped."""
-    return _sold_lines(tables, ~is_shipped_by_marketplace(), bought, asins).drop("order_detail_id")
+    orders = _channel_orders(tables, ~is_shipped_by_marketplace(), bought)
+    return orders.join(_listed_lines(OrderParts(tables, orders), asins), "order_id").drop("order_detail_id")
 
 
 def fba_orders_for_listings(

@@ -9,6 +9,7 @@ from quayside.periods import DateWindow, Day
 from quayside.plans.orders.checks import load_totals
 from quayside.sinks.partitioned import DAY, DayTable
 from quayside.sinks.store import Store
+from quayside.sources.files import read_day_folders
 from quayside.sources.shards import read_shards, shards_for
 from quayside.sources.tables import Source, SourceTables
 
@@ -31,13 +32,23 @@ def partitioned_window_scan(
     return load_totals(dataset.read_days(window), [DAY, "unit"], "total_price")
 
 
-def purge_days(store: Store, dataset: str, *, start: Day, end: Day) -> DataFrame:
+def purge_days(*, store: Store, dataset: str, start: Day, end: Day) -> DataFrame:
     """Take a range of days out of a stored order dataset, and return the totals of the days that remain."""
     table = DayTable(store, dataset)
     table.drop_days(DateWindow.parse(start, end))
     return load_totals(table.read(), [DAY])
 
 
+def import_days(spark: SparkSession, folder: str, *, store: Store, dataset: str, start: Day, end: Day) -> DataFrame:
+    """Take over a range of days from a folder of ``update_time=YYYY-MM-DD`` folders that another tool has written.
+
+    The range replaces those days of the stored dataset. Returns their totals.
+    """
+    table, window = DayTable(store, dataset), DateWindow.parse(start, end)
+    table.replace_days(window, read_day_folders(spark, folder, window))
+    return load_totals(table.read_days(window), [DAY])
+
+
 def shard_coverage(spark: SparkSession, source: Source, *, start: Day, as_of: Day) -> DataFrame:
     """Show what each header shard holds of the orders bought since a start date, reading only the shards needed.
 

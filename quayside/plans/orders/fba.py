@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quayside.operators.columns import drop_incomplete
 from quayside.periods import DateWindow, Day
 from quayside.plans.dimensions.warehouses import with_warehouse
-from quayside.plans.orders.parts import listing_lines
+from quayside.plans.orders.parts import OrderParts
 from quayside.plans.orders.rules import is_marketplace_order, is_shipped_by_marketplace, is_valid_sale
 from quayside.sources.tables import Source, SourceTables
 
@@ -19,8 +19,9 @@ def fba_lines(tables: SourceTables, bought: DateWindow) -> DataFrame:
     """
     is_taken = is_marketplace_order() & is_shipped_by_marketplace() & is_valid_sale(waived=("zero_price", "resend"))
     orders = tables.read("order_header").where(is_taken & bought.covers("purchase_time"))
-    listings = listing_lines(tables).where("quantity > 0").withColumnRenamed("quantity", "seller_sku_quantity")
-    stock = tables.read("order_sku").selectExpr("order_detail_id", "sku", "quantity AS sku_quantity")
+    parts = OrderParts(tables, orders)
+    listings = parts.listing_lines().where("quantity > 0").withColumnRenamed("quantity", "seller_sku_quantity")
+    stock = parts.stock_lines_of_listings().selectExpr("order_detail_id", "sku", "quantity AS sku_quantity")
     lines = orders.join(listings, "order_id").join(stock, "order_detail_id")
     return drop_incomplete(
         lines.selectExpr(

@@ -10,7 +10,7 @@ from quayside.operators.columns import drop_incomplete
 from quayside.operators.joins import join_children, join_dimension
 from quayside.periods import DateWindow, Day
 from quayside.plans.dimensions.warehouses import OVERSEAS_TYPES, with_warehouse
-from quayside.plans.orders.parts import listing_lines, stamped, unit_headers
+from quayside.plans.orders.parts import OrderParts, stamped, unit_headers
 from quayside.plans.orders.rules import CANCELLED, FULLY_REFUNDED, status_label
 from quayside.sinks.partitioned import DayTable
 from quayside.sinks.store import Store
@@ -50,27 +50,27 @@ def overseas_lines(tables: SourceTables, paid: DateWindow | None = None) -> Data
     that were synced twice count once: they are removed after each join, where that needs no further shuffle and the
     copies of one table have not yet been multiplied by those of the next.
     """
-    money = tables.read("order_profit").select(
-        "order_id", "total_price", "true_shipping_fee", "profit_new1", "true_profit_new1"
-    )
-    listings = listing_lines(tables).selectExpr(
+    headers = _overseas_headers(tables, paid)
+    parts = OrderParts(tables, headers)
+    money = parts.profits().select("order_id", "total_price", "true_shipping_fee", "profit_new1", "true_profit_new1")
+    listings = parts.listing_lines().selectExpr(
         "order_id", "order_detail_id", "seller_sku", "quantity AS seller_sku_quantity"
     )
-    stock = tables.read("order_sku").withColumnsRenamed({"order_id": "sku_order_id", "quantity": "sku_quantity"})
-    orders = _with_profit(join_children(_overseas_orders(tables, paid), money, "order_id")).distinct()
+    stock = parts.stock_lines_of_listings().withColumnsRenamed({"order_id": "sku_order_id", "quantity": "sku_quantity"})
+    orders = _with_profit(join_children(headers.distinct(), money, "order_id")).distinct()
     lines = join_children(orders, listings, "order_id", stay_null=["order_detail_id"]).distinct()
     lines = join_children(lines, stock, "order_detail_id").distinct()
     complete = drop_incomplete(lines.withColumn("complete_status", status_label()).select(*_LINE_COLUMNS))
     return with_warehouse(complete, tables)
 
 
-def _overseas_orders(tables: SourceTables, paid: DateWindow | None) -> DataFrame:
-    """Each order from a warehouse abroad once, unless it was cancelled or refunded in full."""
+def _overseas_headers(tables: SourceTables, paid: DateWindow | None) -> DataFrame:
+    """The headers of the orders from a warehouse abroad that were neither cancelled nor refunded in full."""
     orders = unit_headers(tables, "main").where(f"order_status != {CANCELLED} AND refund_status != {FULLY_REFUNDED}")
     if paid is not None:
         orders = orders.where(paid.covers("payment_time"))
     abroad = tables.read("warehouses").where(F.col("type").isin(*OVERSEAS_TYPES)).selectExpr("id AS warehouse_id")
-    return join_dimension(orders, abroad, "warehouse_id", "left_semi").select(*_HEADER_COLUMNS, "order_status").distinct()
+    return join_dimension(orders, abroad, "warehouse_id", "left_semi").select(*_HEADER_COLUMNS, "order_status")
 
 
 def _with_profit(orders: DataFrame) -> DataFrame:

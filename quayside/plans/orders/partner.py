@@ -9,7 +9,7 @@ from quayside.functions.numbers import number_or_zero
 from quayside.operators.columns import drop_incomplete
 from quayside.operators.joins import join_children, join_dimension, translate
 from quayside.periods import DateWindow, Day
-from quayside.plans.orders.parts import listing_lines, reported_profit, stamped, unit_headers
+from quayside.plans.orders.parts import OrderParts, stamped, unit_headers
 from quayside.plans.orders.rules import CANCELLED, is_valid_sale
 from quayside.sinks.partitioned import DayTable
 from quayside.sinks.store import Store
@@ -57,9 +57,10 @@ def partner_lines(tables: SourceTables, shipped: DateWindow) -> DataFrame:
     orders = unit_headers(tables, "partner").where(f"payment_status = 1 AND order_status != {CANCELLED}")
     orders = orders.where(shipped.covers("ship_time")).drop("total_price")
     orders = join_dimension(orders, _typed_abroad(tables), "warehouse_id", "left_semi")
-    listings = listing_lines(tables).select("order_id", "order_detail_id", "seller_sku", "total_price")
-    stock = tables.read("order_sku").select("order_detail_id", "sku", "quantity")
-    lines = join_children(orders, reported_profit(tables), "order_id").join(listings, "order_id")
+    parts = OrderParts(tables, orders)
+    listings = parts.listing_lines().select("order_id", "order_detail_id", "seller_sku", "total_price")
+    stock = parts.stock_lines_of_listings().select("order_detail_id", "sku", "quantity")
+    lines = join_children(orders, parts.reported_profits(), "order_id").join(listings, "order_id")
     complete = drop_incomplete(join_children(lines, stock, "order_detail_id").select(*COLUMNS, "ship_time"))
     return complete.withColumn("total_price", number_or_zero(F.col("total_price")))
 
@@ -121,9 +122,10 @@ def partner_market_orders(
     )
     orders = join_dimension(orders, _listed_abroad(tables), "warehouse_id", "left_semi")
     orders = translate(orders, F.col("ship_country_name"), tables.code_map("market"), "market").where("market != ''")
+    parts = OrderParts(tables, orders)
     return (
-        orders.join(reported_profit(tables), "order_id")
-        .join(listing_lines(tables).select("order_id", "order_detail_id", "seller_sku"), "order_id")
-        .join(tables.read("order_sku"), ["order_id", "order_detail_id"])
+        orders.join(parts.reported_profits(), "order_id")
+        .join(parts.listing_lines().select("order_id", "order_detail_id", "seller_sku"), "order_id")
+        .join(parts.stock_lines(), ["order_id", "order_detail_id"])
         .select(*_ORDER_COLUMNS, "market", *_OUTCOME_COLUMNS)
     )

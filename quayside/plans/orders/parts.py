@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import cached_property
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quayside.operators.ranges import key_range
+from quayside.operators.sizes import is_small
 from quayside.plans.orders.rules import best_known_rate
 from quayside.sources.tables import SourceTables
 
@@ -17,24 +21,58 @@ def unit_headers(tables: SourceTables, unit: str) -> DataFrame:
     return tables.read("order_header").where(F.col("unit") == unit).withColumn("update_time", F.to_date("payment_time"))
 
 
-def listing_lines(tables: SourceTables) -> DataFrame:
-    """The listing lines of all orders, keyed by ``order_detail_id`` as their stock lines are."""
-    return tables.read("order_detail").withColumnsRenamed({"id": "order_detail_id", "asinval": "asin"})
+class OrderParts:
+    """The rows of the line and profit tables that can belong to some orders, ready to be joined to them.
+
+    Only headers have dates. The other tables are therefore cut to the id range of the orders, so that a job for a few
+    days does not shuffle the lines of all years. Small tables are not worth cutting.
+    """
+
+    def __init__(self, tables: SourceTables, orders: DataFrame) -> None:
+        self._tables = tables
+        self._orders = orders
+
+    def listing_lines(self) -> DataFrame:
+        """The listing lines, keyed by ``order_detail_id`` as their stock lines are."""
+        return self._near("order_detail").withColumnsRenamed({"id": "order_detail_id", "asinval": "asin"})
+
+    def stock_lines(self) -> DataFrame:
+        """The stock lines, for a join that includes ``order_id``."""
+        return self._near("order_sku")
+
+    def stock_lines_of_listings(self) -> DataFrame:
+        """The stock lines, for a join by ``order_detail_id`` alone: one may name another order than its listing does."""
+        stock = self._tables.read("order_sku")
+        return stock if is_small(stock) else stock.where(key_range(self.listing_lines(), "order_detail_id"))
+
+    def profits(self) -> DataFrame:
+        """The profit rows."""
+        return self._near("order_profit")
+
+    def reported_profits(self) -> DataFrame:
+        """Each profit row's ``profit`` and best known ``profit_rate``, as the text that the order system reports."""
+        return self.profits().select("order_id", "profit", best_known_rate().alias("profit_rate"))
 
+    @cached_property
+    def _order_range(self) -> Column:
+        return key_range(self._orders, "order_id")
 
-def reported_profit(tables: SourceTables) -> DataFrame:
-    """Each profit row's ``profit`` and best known ``profit_rate``, as the text that the order system reports."""
-    return tables.read("order_profit").select("order_id", "profit", best_known_rate().alias("profit_rate"))
+    def _near(self, table: str) -> DataFrame:
+        rows = self._tables.read(table)
+        return rows if is_small(rows) else rows.where(self._order_range)
 
 
-def with_stock_lines(orders: DataFrame, tables: SourceTables, among: DataFrame | None = None) -> DataFrame:
+def with_stock_lines(orders: DataFrame, tables: SourceTables, profit_meets: Column | None = None) -> DataFrame:
     """One row per order and stock line (``sku``, ``quantity``), where rows that were synced twice count once.
 
-    With ``among``, only the orders whose ``order_id`` occurs there are taken. Stock lines are made distinct after the
-    join: only the chosen orders' lines are left by then, and they are already partitioned by order.
+    With ``profit_meets``, only the orders whose profit row meets that condition are taken. Stock lines are made
+    distinct after the join: only the chosen orders' lines are left by then, and they are already partitioned by order.
     """
-    lines = orders.distinct().join(tables.read("order_sku"), "order_id").distinct()
-    return lines if among is None else lines.join(among.select("order_id").distinct(), "order_id", "left_semi")
+    parts = OrderParts(tables, orders)
+    lines = orders.distinct().join(parts.stock_lines(), "order_id").distinct()
+    if profit_meets is None:
+        return lines
+    return lines.join(parts.profits().where(profit_meets).select("order_id").distinct(), "order_id")
 
 
 def stamped(rows: DataFrame, run: int | None) -> DataFrame:

@@ -14,7 +14,7 @@ from quayside.operators.joins import join_children, join_dimension
 from quayside.periods import DateWindow, Day, parse_day
 from quayside.plans.dimensions.warehouses import OVERSEAS_TYPES
 from quayside.plans.orders.checks import load_totals
-from quayside.plans.orders.parts import listing_lines, reported_profit, stamped, unit_headers
+from quayside.plans.orders.parts import OrderParts, stamped, unit_headers
 from quayside.plans.orders.rules import is_valid_sale
 from quayside.sinks.partitioned import DayTable
 from quayside.sinks.store import Store
@@ -65,9 +65,10 @@ def reseller_lines(tables: SourceTables, bought: DateWindow, *, fillers: bool =
     """
     orders = unit_headers(tables, "reseller").where(is_valid_sale() & bought.covers("purchase_time"))
     orders = join_dimension(orders.drop("platform_code"), _overseas_warehouses(tables), "warehouse_id", "inner")
-    listings = listing_lines(tables).select("order_id", "order_detail_id", "seller_sku", "platform_code")
-    lines = orders.join(listings, "order_id").join(tables.read("order_sku"), ["order_id", "order_detail_id"])
-    profits = reported_profit(tables).where(F.col("profit") != UNKNOWN_PROFIT)
+    parts = OrderParts(tables, orders)
+    listings = parts.listing_lines().select("order_id", "order_detail_id", "seller_sku", "platform_code")
+    lines = orders.join(listings, "order_id").join(parts.stock_lines(), ["order_id", "order_detail_id"])
+    profits = parts.reported_profits().where(F.col("profit") != UNKNOWN_PROFIT)
     origin = {"source_order_id": F.col("order_id"), "source_purchase_time": F.col("purchase_time")}
     if fillers:
         taken = profits.join(orders.select("order_id", "purchase_time").distinct(), "order_id").withColumns(origin)

@@ -5,6 +5,8 @@ from quayside.plans.sql import label, number, within
 
 BEST_KNOWN_RATE = "CASE WHEN coalesce(p.true_profit_rate_new1, '0') = '0' THEN p.profit_rate ELSE p.true_profit_rate_new1 END"
 
+DESTINATION_CODE = "CASE upper(ship_country) WHEN 'EAST' THEN 'US' WHEN 'SYD' THEN 'AU' ELSE upper(ship_country) END"
+
 _STATUS = """
     CASE order_status WHEN 1 THEN '下载' WHEN 10 THEN '待确认' WHEN 20 THEN '初始化' WHEN 30 THEN '正常'
          WHEN 40 THEN '待处理' WHEN 50 THEN '部分出库' WHEN 60 THEN '已出库' WHEN 70 THEN '已完结'
@@ -215,3 +217,23 @@ PARTITIONED_WINDOW_SCAN = f"""
            sum(total_price) AS total_price
     FROM order_header WHERE {within("payment_time", "2024-11-11", "2025-01-10")} GROUP BY ALL
 """
+
+ORDER_SYNC_LAG = """
+    SELECT unit, lag_days, count(*) AS orders, max(share) AS share_arrived FROM (
+        SELECT unit, greatest(sync_time::DATE - payment_time::DATE, 0)::INT AS lag_days,
+               cume_dist() OVER (PARTITION BY unit ORDER BY lag_days) AS share
+        FROM (SELECT DISTINCT * FROM order_header) WHERE payment_time IS NOT NULL
+    ) GROUP BY ALL
+"""
+
+UNMAPPED_DESTINATIONS = f"""
+    WITH orders AS (SELECT DISTINCT * FROM ({VALID_HEADERS}))
+    SELECT map_name, code, count(*) AS orders, sum(total_price) AS total_price, max(purchase_time) AS last_purchase
+    FROM (
+        SELECT 'country' AS map_name, {DESTINATION_CODE} AS code, * FROM orders
+        WHERE {label("country", DESTINATION_CODE)} IS NULL
+        UNION ALL
+        SELECT 'market', ship_country_name, * FROM orders
+        WHERE unit = 'partner' AND {label("market", "ship_country_name")} IS NULL
+    ) GROUP BY ALL
+"""

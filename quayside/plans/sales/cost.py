@@ -29,7 +29,7 @@ def sales_at_cost(spark: SparkSession, source: Source, *, after: Day = "2024-11-
     tables = SourceTables.of(spark, source)
     is_taken = F.col("unit").isin(*BUSINESS_UNITS) & (F.col("purchase_time") > parse_day(after))
     orders = tables.read("order_header").where(is_taken).selectExpr("order_id", "unit = 'reseller' AS is_resold")
-    lines = with_stock_lines(orders, tables, among=tables.read("order_profit").where("is_oversea = 1"))
+    lines = with_stock_lines(orders, tables, profit_meets=F.col("is_oversea") == 1)
     sold = lines.groupBy("sku").agg(
         F.sum("quantity").alias("units"), F.expr("coalesce(sum(IF(is_resold, quantity, 0)), 0)").alias("resold")
     )

@@ -22,10 +22,10 @@ SHOWN_APART = ("爱沙尼亚",)
 
 def profitable_units(tables: SourceTables, bought: DateWindow) -> DataFrame:
     """The ``quantity`` per region and SKU of the orders that were shipped from abroad and made any profit."""
-    gains = tables.read("order_profit").where((F.col("is_oversea") == 1) & (to_number(best_known_rate()) > 0))
+    is_gain = (F.col("is_oversea") == 1) & (to_number(best_known_rate()) > 0)
     headers = tables.read("order_header").where(bought.covers("purchase_time"))
     orders = with_region(headers, tables, F.upper("ship_country"), SHOWN_APART).select("order_id", "country")
-    lines = with_stock_lines(orders, tables, among=gains).where("sku IS NOT NULL")
+    lines = with_stock_lines(orders, tables, profit_meets=is_gain).where("sku IS NOT NULL")
     return lines.groupBy("country", "sku").agg(sum_or_zero("quantity").alias("quantity"))
 
 

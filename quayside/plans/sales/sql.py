@@ -4,6 +4,7 @@ from quayside.plans.audit.sql import BANS_EVERYWHERE, SERIOUS_FINDINGS
 from quayside.plans.dimensions.sql import ACCOUNT_DIMENSION, PRODUCT_SOURCES
 from quayside.plans.orders.sql import (
     BEST_KNOWN_RATE,
+    DESTINATION_CODE,
     FBA_ORDER_FACT,
     ORDER_DATASETS_UNION,
     VALID_HEADERS,
@@ -11,7 +12,7 @@ from quayside.plans.orders.sql import (
 )
 from quayside.plans.sql import label, number, within
 
-_REGIONS = f"""
+REGIONS = f"""
     SELECT c.code, coalesce({label("region", "c.label")}, c.label) AS region,
            if(c.label = '爱沙尼亚', c.label, coalesce({label("region", "c.label")}, c.label)) AS region_but_estonia
     FROM code_maps c WHERE c.map_name = 'country' AND c.label IS NOT NULL
@@ -21,7 +22,7 @@ DAILY_SALES_RECENCY = f"""
     SELECT *, row_number() OVER (PARTITION BY sku, country ORDER BY update_time DESC)::INT AS sort_id FROM (
         SELECT sku, region AS country, update_time, sum(units)::BIGINT AS quantity
         FROM ({ORDER_DATASETS_UNION})
-        JOIN ({_REGIONS}) ON code = replace(replace(upper(ship_country), 'EAST', 'US'), 'SYD', 'AU')
+        JOIN ({REGIONS}) ON code = replace(replace(upper(ship_country), 'EAST', 'US'), 'SYD', 'AU')
         WHERE profit_rate >= 0.28 GROUP BY ALL)
 """
 
@@ -46,8 +47,7 @@ TOTAL_VS_PROFITABLE_SALES = f"""
     SELECT region_but_estonia AS country, l.sku, sum(units)::BIGINT AS quantity,
            sum(if(profit_rate > 0.16, units, 0))::BIGINT AS profitable_quantity, p.last_price, p.source
     FROM ({ORDER_DATASETS_UNION}) l
-    JOIN ({_REGIONS})
-      ON code = CASE upper(ship_country) WHEN 'EAST' THEN 'US' WHEN 'SYD' THEN 'AU' ELSE upper(ship_country) END
+    JOIN ({REGIONS}) ON code = {DESTINATION_CODE}
     LEFT JOIN ({PRODUCT_SOURCES}) p ON p.sku = l.sku
     GROUP BY ALL
 """
@@ -59,7 +59,7 @@ POSITIVE_PROFIT_SALES = f"""
         FROM (SELECT DISTINCT * FROM order_sku) s
         JOIN (SELECT DISTINCT * FROM order_header) h USING (order_id)
         JOIN (SELECT DISTINCT * FROM order_profit) p USING (order_id)
-        JOIN ({_REGIONS}) ON code = upper(h.ship_country)
+        JOIN ({REGIONS}) ON code = upper(h.ship_country)
         WHERE s.sku IS NOT NULL AND {within("h.purchase_time", "2024-11-10", "2024-12-10")}
           AND p.is_oversea = 1 AND {number(BEST_KNOWN_RATE)} > 0
         GROUP BY ALL

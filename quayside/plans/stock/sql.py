@@ -1,8 +1,9 @@
 """The stock jobs in DuckDB SQL."""
 
 from quayside.plans.dimensions.sql import PRODUCT_SOURCES, WAREHOUSE_DIMENSION
-from quayside.plans.sales.sql import POSITIVE_PROFIT_SALES, SALES_VELOCITY
-from quayside.plans.sql import label
+from quayside.plans.orders.sql import DESTINATION_CODE, VALID_HEADERS
+from quayside.plans.sales.sql import POSITIVE_PROFIT_SALES, REGIONS, SALES_VELOCITY
+from quayside.plans.sql import label, within
 
 _OWN_STOCK = "SELECT sku, warehouse_id, available_stock FROM stock_levels WHERE feed = 'live' AND cargo_owner_id = 8"
 
@@ -75,15 +76,46 @@ STOCK_VALUE_WITH_SALES = f"""
     LEFT JOIN ({POSITIVE_PROFIT_SALES}) s ON s.sku = v.sku AND s.country = replace(v.area, '仓', '')
 """
 
+_STOCK_BY_REGION = f"""
+    SELECT *, coalesce({label("region", "replace(area, '仓', '')")}, replace(area, '仓', '')) AS country
+    FROM ({FOUR_STAGE_STOCK_VALUE})
+"""
+
 STOCK_COVER_DAYS = f"""
     SELECT v.sku, v.area, v.country, v.overseas_qty, v.total_qty, v.total_value,
            coalesce(s.daily_sales_7d, 0) AS daily_sales_7d, coalesce(s.sales_30d, 0) AS sales_30d,
            CASE WHEN s.daily_sales_7d > 0 THEN v.overseas_qty / s.daily_sales_7d END AS overseas_cover_days,
            CASE WHEN s.daily_sales_7d > 0 THEN v.total_qty / s.daily_sales_7d END AS total_cover_days
-    FROM (
-        SELECT *, coalesce({label("region", "replace(area, '仓', '')")}, replace(area, '仓', '')) AS country
-        FROM ({FOUR_STAGE_STOCK_VALUE})
-    ) v LEFT JOIN ({SALES_VELOCITY}) s ON s.sku = v.sku AND s.country = v.country
+    FROM ({_STOCK_BY_REGION}) v LEFT JOIN ({SALES_VELOCITY}) s ON s.sku = v.sku AND s.country = v.country
+"""
+
+_SOLD_LINES = f"""
+    SELECT s.sku, region AS country, h.payment_time::DATE AS day, s.quantity
+    FROM (SELECT DISTINCT * FROM order_sku) s
+    JOIN (SELECT DISTINCT * FROM ({VALID_HEADERS})) h USING (order_id)
+    JOIN ({REGIONS}) ON code = {DESTINATION_CODE}
+    WHERE s.quantity > 0
+"""
+
+STOCK_TURNOVER_BY_SOURCE = f"""
+    WITH stock AS ({_STOCK_BY_REGION}), held AS (
+        SELECT source, country, count(DISTINCT sku) AS skus, sum(total_value) AS value FROM stock GROUP BY ALL
+    ), sold AS (
+        SELECT source, country, count(DISTINCT sku) AS skus, sum(quantity * coalesce(last_price, 40)) / 10000 AS value
+        FROM ({_SOLD_LINES}) JOIN ({PRODUCT_SOURCES}) USING (sku) SEMI JOIN stock USING (sku, country)
+        WHERE {within("day", "2024-11-10", "2024-12-10")} GROUP BY ALL
+    )
+    SELECT source, country, held.skus AS stocked_skus, coalesce(sold.skus, 0) AS selling_skus, held.value AS stock_value,
+           coalesce(sold.value, 0) AS sold_value, 30 * held.value / nullif(sold.value, 0) AS turnover_days
+    FROM held LEFT JOIN sold USING (source, country)
+"""
+
+DORMANT_STOCK = f"""
+    SELECT source, v.sku, area, v.country, overseas_qty, overseas_value, max(day) AS last_sale,
+           (DATE '2025-01-10' - max(day))::INT AS idle_days
+    FROM ({_STOCK_BY_REGION}) v
+    LEFT JOIN ({_SOLD_LINES}) s ON s.sku = v.sku AND s.country = v.country AND day < DATE '2025-01-10'
+    WHERE overseas_qty > 0 GROUP BY ALL HAVING count(*) FILTER (day >= DATE '2024-11-11') = 0
 """
 
 LISTING_IDENTIFIER_SPLIT = """

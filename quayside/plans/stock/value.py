@@ -56,6 +56,12 @@ def valued_stock(tables: SourceTables) -> DataFrame:
     return priced.select("source", "sku", "area", *QUANTITIES, *values, price.alias("last_price"))
 
 
+def stock_by_region(tables: SourceTables) -> DataFrame:
+    """The valued stock with ``country``: the region that its area serves, as the sales reports name it."""
+    country = country_of("area")
+    return translate(valued_stock(tables), country, tables.code_map("region"), "country", default=country)
+
+
 def four_stage_stock_value(spark: SparkSession, source: Source) -> DataFrame:
     """Value the stock on order, in the hub, under way and abroad, per SKU and warehouse area."""
     return valued_stock(SourceTables.of(spark, source)).drop("last_price")
@@ -83,9 +89,7 @@ def stock_cover_days(
     """Work out how many days each SKU's stock in a region lasts at its high-margin sales speed; null without sales."""
     tables, paid = SourceTables.of(spark, source), DateWindow.before(as_of, velocity.READ_DAYS)
     speeds = velocity.velocity_of(velocity.with_recency(velocity.daily_sales(tables, store, paid, min_rate)), paid.end)
-    country = country_of("area")
-    stock = translate(valued_stock(tables), country, tables.code_map("region"), "country", default=country)
-    covered = stock.join(speeds, velocity.KEYS, "left").fillna({"daily_sales_7d": 0.0, "sales_30d": 0})
+    covered = stock_by_region(tables).join(speeds, velocity.KEYS, "left").fillna({"daily_sales_7d": 0.0, "sales_30d": 0})
     return covered.selectExpr(
         "sku",
         "area",

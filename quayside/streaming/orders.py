@@ -109,11 +109,13 @@ def stream_order_line_match(
         tables.stream("order_detail", files_per_batch)
         .where("quantity > 0")
         .selectExpr("id AS order_detail_id", "order_id", "seller_sku", "asinval AS asin", "quantity")
-        .dropDuplicates(["order_detail_id"])
         .withColumn("slice", F.pmod(F.hash("order_detail_id"), F.lit(ORDER_SLICES)))
     )
-    pairs = lines.join(headers, ["order_id", "slice"]).select(
-        "order_detail_id", "order_id", "account_id", "purchase_time", "seller_sku", "asin", "quantity"
+    # Most lines never find a header, so repeats are dropped after the join, where that takes far less state.
+    pairs = (
+        lines.join(headers, ["order_id", "slice"])
+        .dropDuplicates(["order_detail_id"])
+        .select("order_detail_id", "order_id", "account_id", "purchase_time", "seller_sku", "asin", "quantity")
     )
     name = "fba_order_lines"
     writer = pairs.writeStream.format("parquet").options(path=store.path(name), compression=COMPRESSION)
