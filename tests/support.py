@@ -1,16 +1,23 @@
-"""Helpers for building small source tables and for comparing results."""
+"""Helpers for comparing results, looking at plans and files, and stopping jobs half-way."""
 
 from __future__ import annotations
 
+import io
 import math
 import os
-from collections.abc import Iterable, Mapping
+from collections import defaultdict
+from collections.abc import Iterator
+from contextlib import contextmanager, redirect_stdout
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
 
+from quayside import Store
 from quayside.sources.schemas import SCHEMAS
 
 
@@ -57,3 +64,58 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
 def assert_matches_sql(result: DataFrame, folder: str, sql: str) -> None:
     """Require a job's result to be what DuckDB computes from the same tables."""
     assert_same_table(result.toArrow(), run_sql(folder, sql))
+
+
+def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
+    """A small result as sorted tuples, nulls last."""
+    rows = (result.select(*columns) if columns else result).collect()
+    return sorted(map(tuple, rows), key=lambda row: [(value is None, value) for value in row])
+
+
+def plan_of(result: DataFrame) -> str:
+    """The physical plan, as ``explain`` prints it."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
+def data_files(store: Store, table: str) -> dict[str, set[str]]:
+    """The names of a stored table's Parquet files, by the value of their partition."""
+    files = defaultdict(set)
+    for file in Path(store.path(table).removeprefix("file:")).glob("*=*/*.parquet"):
+        files[file.parent.name.partition("=")[2]].add(file.name)
+    return dict(files)
+
+
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, object]) -> Iterator[None]:
+    """Change session settings for a while."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+class Stop(Exception):
+    """Stands for the end of the process in the middle of a job."""
+
+
+@contextmanager
+def stopped_at(owner: type, method: str, call: int = 1) -> Iterator[None]:
+    """Require the enclosed job to fail because one call of a method, counted from 1, is never made."""
+    original, calls = getattr(owner, method), count(1)
+
+    def stopping(*args, **kwargs):
+        if next(calls) == call:
+            raise Stop("made-up stop")
+        return original(*args, **kwargs)
+
+    with patch.object(owner, method, stopping), pytest.raises(Exception, match="made-up stop"):
+        yield
