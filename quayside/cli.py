@@ -83,6 +83,6 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = parse_arguments(argv)
     logging.basicConfig()
     logging.getLogger("quayside").setLevel(logging.INFO)
-    lasting = {"spark.sql.catalogImplementation": "hive"} if getattr(arguments, "store", None) else {}
-    with build_session(f"quayside {arguments.job.__name__}", settings=lasting) as spark:
+    catalog = {"spark.sql.catalogImplementation": "hive" if getattr(arguments, "store", None) else "in-memory"}
+    with build_session(f"quayside {arguments.job.__name__}", settings=catalog) as spark:
         run(spark, arguments)

@@ -32,6 +32,12 @@ def entry_names(spark: SparkSession, path: str) -> list[str]:
     return [entry.getPath().getName() for entry in file_system.listStatus(located)]
 
 
+def touch(spark: SparkSession, path: str) -> None:
+    """Make an empty file, and the folders above it, unless it exists."""
+    file_system, located = _locate(spark, path)
+    file_system.createNewFile(located)
+
+
 def scratch_folder(spark: SparkSession) -> str:
     """Make a new, empty folder inside the cluster's shared folder. It goes away when the application ends."""
     shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()

@@ -7,7 +7,7 @@ from collections import Counter
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -49,11 +49,12 @@ def drop_incomplete(rows: DataFrame, names: Iterable[str] | None = None) -> Data
     return rows.where(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in names or rows.columns))
 
 
-def blank(data_type: T.DataType) -> Column:
-    """The value that stands for "no such row" in the order datasets: ``''``, 0 or 1970-01-01."""
+def blank(data_type: T.DataType) -> str:
+    """The value that stands for "no such row" in the order datasets, as SQL: ``''``, 0 or 1970-01-01."""
     if isinstance(data_type, T.StringType):
-        return F.lit("")
-    return F.lit("1970-01-01" if isinstance(data_type, _MOMENT_TYPES) else 0).cast(data_type)
+        return "''"
+    value = "'1970-01-01'" if isinstance(data_type, _MOMENT_TYPES) else "0"
+    return f"CAST({value} AS {data_type.simpleString()})"
 
 
 def conform(rows: DataFrame, schema: T.StructType) -> DataFrame:
@@ -61,16 +62,13 @@ def conform(rows: DataFrame, schema: T.StructType) -> DataFrame:
 
     A missing column is null, and so is text that is no number where a number is wanted.
     """
-    present = {field.name: field.dataType for field in rows.schema}
-
-    def converted(field: T.StructField) -> Column:
-        if field.name not in present:
-            return F.lit(None)
-        if isinstance(present[field.name], T.StringType) and isinstance(field.dataType, T.FractionalType):
-            return to_number(F.col(quoted(field.name)))
-        return F.col(quoted(field.name))
-
-    return rows.select([converted(field).try_cast(field.dataType).alias(field.name) for field in schema])
+    converted = {}
+    for field in rows.schema:
+        if field.name in schema.names and field.dataType != (wanted := schema[field.name].dataType):
+            is_parsed = isinstance(field.dataType, T.StringType) and isinstance(wanted, T.FractionalType)
+            value = F.col(quoted(field.name))
+            converted[field.name] = (to_number(value) if is_parsed else value).try_cast(wanted)
+    return rows.withColumns(converted).to(schema)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

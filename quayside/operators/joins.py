@@ -1,7 +1,7 @@
 """Joins that hold up when one key has a large share of the rows.
 
-Adaptive execution splits a hot key by itself, but only when both sides come straight out of a shuffle, and never on
-the optional side of an outer join. The joins here salt the hot keys in the other cases.
+Adaptive execution splits a hot key by itself only when both sides come straight out of a shuffle: not after a grouping
+or another join on the same key, and never on the optional side of an outer join. So the joins here salt hot keys.
 
 Nothing is broadcast on trust. A side is broadcast only after its inputs have been measured, and every such join has a
 shuffled form, with the same result, for inputs beyond the limit.
@@ -15,7 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.operators.columns import blank
+from quayside.operators.columns import blank, quoted
 from quayside.operators.sizes import is_small, scanned_bytes
 from quayside.operators.skew import SALT, HotKeys
 
@@ -36,7 +36,9 @@ def join_dimension(rows: DataFrame, dimension: DataFrame, on: str | list[str], h
     return rows.join(F.broadcast(dimension) if fits else dimension, on, how)
 
 
-def translate(rows: DataFrame, code: Column, code_map: DataFrame, into: str, default: Column | None = None) -> DataFrame:
+def translate(
+    rows: DataFrame, code: Column, code_map: DataFrame, into: str, default: Column | None = None
+) -> DataFrame:
     """Set column ``into`` to the ``label`` that ``code_map`` has for ``code``, else to ``default``."""
     entries = code_map.selectExpr("code AS _code", "label AS _label")
     labelled = join_dimension(rows.withColumn("_code", code), entries, "_code")
@@ -76,28 +78,37 @@ def attach_all(rows: DataFrame, lookups: Sequence[Lookup], how: str = "left") ->
     if hot:
         rows = hot.spread(rows)
         large = [Lookup(hot.copy(facts), [*on, SALT]) for facts, on in large]
-    for facts, on in large:
+    # Joins on the same columns share one shuffle of the rows when they follow each other.
+    for facts, on in sorted(large, key=lambda lookup: lookup.on, reverse=True):
         rows = rows.join(facts, on, how)
     for facts, on in small:
         rows = rows.join(F.broadcast(facts), on, how)
     return rows.drop(SALT) if hot else rows
 
 
-def join_children(parents: DataFrame, children: DataFrame, key: str, *, stay_null: Sequence[str] = ()) -> DataFrame:
-    """Give each parent one row per child, however many it has, and a childless parent one row of blanks.
+def join_children(parents: DataFrame, children: DataFrame, *keys: str) -> DataFrame:
+    """Give each parent one row per child, however many it has. Hot values are looked for in the first of ``keys``."""
+    if hot := HotKeys.find(children, keys[0]):
+        return hot.copy(parents).join(hot.spread(children), [*keys, SALT]).drop(SALT)
+    return parents.join(children, list(keys))
+
+
+def join_children_or_blanks(
+    parents: DataFrame, children: DataFrame, key: str, *, stay_null: Sequence[str] = ()
+) -> DataFrame:
+    """Like ``join_children``, but a childless parent stays, with one row of blanks.
 
     Blanks are ``''``, 0 and 1970-01-01, except in the columns ``stay_null``. A null in a child stays null, so "there is
     no such row" and "the row has a gap" remain different.
     """
-    matched = F.col("_matched")
-    marked = children.where(F.col(key).isNotNull()).withColumn("_matched", F.lit(True))
+    marked = children.where(F.isnotnull(key)).selectExpr("*", "true AS _matched")
     if hot := HotKeys.find(marked, key):
         # A hot key has children for certain, so a copy of its parent that meets none is not a childless parent.
-        joined = hot.copy(parents).join(hot.spread(marked), [key, SALT], "left").where(matched | ~hot.is_hot)
+        joined = hot.copy(parents).join(hot.spread(marked), [key, SALT], "left").where(F.col("_matched") | ~hot.is_hot)
     else:
         joined = parents.join(marked, key, "left")
     filled = {
-        field.name: F.when(matched, F.col(field.name)).otherwise(blank(field.dataType))
+        field.name: F.expr(f"IF(_matched, {quoted(field.name)}, {blank(field.dataType)})")
         for field in children.schema
         if field.name != key and field.name not in stay_null
     }

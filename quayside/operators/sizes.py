@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from quayside.folders import materialize
+
 
 def scanned_bytes(frame: DataFrame) -> int:
     """The stored size of everything that ``frame`` reads. A source of unknown size counts as huge.
@@ -19,3 +21,8 @@ def is_small(frame: DataFrame) -> bool:
     """Whether all inputs of ``frame`` together are within the session's broadcast threshold."""
     threshold = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return scanned_bytes(frame) <= threshold
+
+
+def computed_once(frame: DataFrame) -> DataFrame:
+    """Prepare a costly frame for being read twice: write it out, unless its inputs are too small for that to pay."""
+    return frame if is_small(frame) else materialize(frame)

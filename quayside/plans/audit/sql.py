@@ -22,8 +22,8 @@ SUBMITTED_REGISTRATIONS = f"""
 
 CUSTOMS_REGISTRATION_STATUS = f"""
     SELECT a.row_id, a.sku, a.country, a.forwarder, r.message AS reg_message,
-           CASE r.reg_status WHEN '1' THEN '注册成功' WHEN '2' THEN '注册失败' WHEN '3' THEN '待注册' WHEN '4' THEN '注册中'
-                ELSE r.reg_status END AS reg_state,
+           CASE r.reg_status WHEN '1' THEN '注册成功' WHEN '2' THEN '注册失败' WHEN '3' THEN '待注册'
+                WHEN '4' THEN '注册中' ELSE r.reg_status END AS reg_state,
            CASE WHEN r.reg_status = '2' AND r.remarks <> '' THEN r.remarks
                 WHEN r.reg_status = '2' AND r.remarks = '' AND r.return_reason <> '' THEN r.return_reason
                 WHEN r.reg_status = '2' AND r.remarks = '' AND r.return_reason = '' THEN r.message
@@ -57,8 +57,9 @@ LOGISTICS_ATTRIBUTES = f"""
                 ELSE shipping_status::VARCHAR END AS shipping_review,
            CASE is_risk WHEN 0 THEN '未知' WHEN 1 THEN '无风险' WHEN 2 THEN '可能有风险' WHEN 3 THEN '中度风险'
                 WHEN 4 THEN '高风险' ELSE is_risk::VARCHAR END AS risk_level,
-           CASE publish_attr_id WHEN 0 THEN '待设置' WHEN 1 THEN '带电订单' WHEN 2 THEN '敏感订单' WHEN 3 THEN '普货订单'
-                WHEN 4 THEN '不可发' WHEN 6 THEN '非固体' ELSE publish_attr_id::VARCHAR END AS publish_attribute,
+           CASE publish_attr_id WHEN 0 THEN '待设置' WHEN 1 THEN '带电订单' WHEN 2 THEN '敏感订单'
+                WHEN 3 THEN '普货订单' WHEN 4 THEN '不可发' WHEN 6 THEN '非固体'
+                ELSE publish_attr_id::VARCHAR END AS publish_attribute,
            CASE is_inspection WHEN 0 THEN '未确定' WHEN 1 THEN '不商检' WHEN 2 THEN '商检'
                 ELSE is_inspection::VARCHAR END AS inspection,
            CASE is_fumigating WHEN 0 THEN '未确定' WHEN 1 THEN '不熏蒸' WHEN 2 THEN '熏蒸'
@@ -80,7 +81,7 @@ SERIOUS_FINDINGS = f"""
 COUNTRY_INFRINGEMENT = f"""
     WITH findings AS ({SERIOUS_FINDINGS})
     SELECT a.row_id, a.sku, a.country, f.infringement_info, f.infringement_reasons,
-           CASE WHEN a.sku IN (SELECT sku FROM findings WHERE country = '全球') THEN '全球侵权' END AS global_infringement
+           if(a.sku IN (SELECT sku FROM findings WHERE country = '全球'), '全球侵权', NULL) AS global_infringement
     FROM ({AUDIT_SHEET_PREPARE}) a LEFT JOIN (
         SELECT sku, country, string_agg(country || ':' || grade, ' ' ORDER BY grade, reason) AS infringement_info,
                string_agg(reason, ' ' ORDER BY grade, reason) AS infringement_reasons
@@ -131,7 +132,8 @@ SKU_SITE_AUDIT = f"""
 PROFIT_RATE_VELOCITY = f"""
     SELECT a.row_id, a.sku, a.country, s.mean_profit_rate, s.line_weighted_profit_rate,
            coalesce(s.units, 0) / 7 AS daily_sales,
-           CASE WHEN daily_sales <= 0 THEN NULL WHEN daily_sales <= 1 THEN 'A.[0-1)' WHEN daily_sales <= 2 THEN 'B.[1-2)'
+           CASE WHEN daily_sales <= 0 THEN NULL
+                WHEN daily_sales <= 1 THEN 'A.[0-1)' WHEN daily_sales <= 2 THEN 'B.[1-2)'
                 WHEN daily_sales <= 4 THEN 'C.[2-4)' WHEN daily_sales <= 10 THEN 'D.[4-10)'
                 ELSE 'E.10+' END AS daily_sales_band
     FROM ({AUDIT_SHEET_PREPARE}) a LEFT JOIN (

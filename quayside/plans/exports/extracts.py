@@ -25,7 +25,7 @@ RECENT_FBA_LINES = """
 
 
 def column_inventory(extract: DataFrame) -> DataFrame:
-    """One row per column of an extract: its heading, the safe name that it is stored under, and how many rows fill it."""
+    """One row per column of an extract: its heading, the safe name to store it under, and how many rows fill it."""
     renamed = clean_column_names(extract)
     columns = [
         F.struct(

@@ -4,7 +4,8 @@
 def _typed_date(text: str) -> str:
     """A typed date, with months above 12 rolled into the year."""
     year, month, day = (f"TRY_CAST(trim(split({text}, '-')[{position}]) AS BIGINT)" for position in (1, 2, 3))
-    rolled_year, rolled_month = f"({year} + if({month} > 12, {month} // 12, 0))", f"if({month} > 12, {month} % 12, {month})"
+    rolled_year = f"({year} + if({month} > 12, {month} // 12, 0))"
+    rolled_month = f"if({month} > 12, {month} % 12, {month})"
     return f"""
         CASE WHEN regexp_full_match({text}, '( *[0-9]+ *-){{2}} *[0-9]+ *') AND {rolled_year} BETWEEN 1 AND 9999
              THEN TRY_CAST(printf('%04d-%02d-%02d', {rolled_year}, {rolled_month}, {day}) AS TIMESTAMP)::DATE END

@@ -13,7 +13,7 @@ from quayside.sources.tables import Source, SourceTables
 
 
 def with_asins(rows: DataFrame, tables: SourceTables) -> DataFrame:
-    """Repeat rows with ``account_name_eu`` and ``seller_sku`` for each ``asin`` of that listing; null if it has none."""
+    """Repeat rows with ``account_name_eu`` and ``seller_sku`` for each ``asin`` of that listing; null without any."""
     shops = account_groups(tables).withColumn("account_name_eu", pooled_in_europe("account_name_eu"))
     listings = narrow_to(tables.feed("listing_feeds", "listing"), rows, "seller_sku")
     asins = join_dimension(listings, shops, "account_id", "inner").select("seller_sku", "account_name_eu", "asin")
@@ -26,7 +26,8 @@ def families_of(listings: DataFrame) -> DataFrame:
     Each ASIN links its listings to its smallest one only. That takes one link per row, and not one per pair, however
     many listings share the ASIN.
     """
-    pairs = materialize(listings.where("seller_sku != ''").selectExpr("seller_sku", "nullif(asin, '') AS asin").distinct())
+    named = listings.where("seller_sku != ''")
+    pairs = materialize(named.selectExpr("seller_sku", "nullif(asin, '') AS asin").distinct())
     linked = pairs.where("asin IS NOT NULL")
     anchors = linked.groupBy("asin").agg(F.min("seller_sku").alias("anchor"))
     components = connected_components(attach(linked, anchors, "asin", "inner").select("seller_sku", "anchor"))

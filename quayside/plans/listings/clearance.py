@@ -40,9 +40,9 @@ def days_per_account(tables: SourceTables, window: DateWindow) -> DataFrame:
     """
     start, end = leading_date("start_time"), leading_date("end_time")
     is_readable = start.isNotNull() & (end.isNotNull() | F.expr("coalesce(end_time, '') = ''"))
-    periods = tables.feed("listing_feeds", "clearance").where((F.col("adjustment_priority") == SELLING_OFF) & is_readable)
-    sums = periods.groupBy("account_id", "seller_sku").agg(F.sum(window.days_within(start, end)).alias("clearance_days"))
-    return sums.where("clearance_days > 0")
+    periods = tables.feed("listing_feeds", "clearance").where(F.col("adjustment_priority") == SELLING_OFF)
+    days = F.sum(window.days_within(start, end)).alias("clearance_days")
+    return periods.where(is_readable).groupBy("account_id", "seller_sku").agg(days).where("clearance_days > 0")
 
 
 def days_per_group(per_account: DataFrame, tables: SourceTables) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from quayside.functions.dates import day_text
 from quayside.operators.columns import drop_incomplete
 from quayside.operators.grouping import first_per_key
+from quayside.operators.joins import join_children
 from quayside.plans.orders.rules import is_marketplace_order
 from quayside.sources.tables import Source, SourceTables
 
@@ -34,7 +35,7 @@ LOSS_CLASS = "负利润订单"
 
 
 def monitored_profit(tables: SourceTables) -> DataFrame:
-    """One monitor row per order line: the FBA monitor's if it has a rate, else the FBM monitor's; of several, the worst.
+    """The worst monitor row of each order line: from the FBA monitor if that has a rate, else from the FBM monitor.
 
     Both monitors are ranked together, so the fallback costs no second join.
     """
@@ -69,5 +70,6 @@ def order_profit_classes(spark: SparkSession, source: Source) -> DataFrame:
     tables = SourceTables.of(spark, source)
     headers = tables.read("order_header").where(is_marketplace_order())
     orders = headers.selectExpr("order_id", "to_date(purchase_time) AS purchase_date").distinct()
-    lines = drop_incomplete(tables.read("order_detail").select(KEYS)).join(orders, "order_id").distinct()
-    return with_profit_class(lines, tables).withColumn("purchase_date", day_text("purchase_date"))
+    lines = join_children(orders, drop_incomplete(tables.read("order_detail").select(KEYS)), "order_id")
+    classed = with_profit_class(lines.select(*KEYS, "purchase_date").distinct(), tables)
+    return classed.withColumn("purchase_date", day_text("purchase_date"))

@@ -9,7 +9,7 @@ from quayside.functions.numbers import sum_or_zero
 from quayside.periods import DateWindow
 from quayside.plans.listings import clearance, traffic
 from quayside.plans.listings.profit import LOSS_CLASS, PROFIT_CLASS, with_profit_class
-from quayside.plans.listings.sales import fba_stock_lines, once_per_listing, watched_listings
+from quayside.plans.listings.sales import fba_sales, watched_listings
 from quayside.sources.tables import Source, SourceTables
 
 
@@ -20,7 +20,7 @@ def _units_of(order_class: str) -> Column:
 def listing_month_review(spark: SparkSession, source: Source, *, month: str = "2024-12") -> DataFrame:
     """Review the watched listings that sold through FBA in a month: units by profit class, traffic and clearance."""
     tables, window = SourceTables.of(spark, source), DateWindow.month(month)
-    sales = with_profit_class(once_per_listing(fba_stock_lines(tables, window, watched_listings(tables))), tables)
+    sales = with_profit_class(fba_sales(tables, window, watched_listings(tables)), tables)
     totals = sales.groupBy(traffic.KEYS).agg(
         F.count("order_id").alias("orders"),
         F.sum("quantity").alias("units"),

@@ -7,10 +7,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.folders import materialize
 from quayside.functions.dates import month_text
 from quayside.functions.numbers import sum_or_zero
 from quayside.operators.columns import drop_incomplete, union_all
-from quayside.operators.joins import keep_listed
+from quayside.operators.joins import join_children, keep_listed
+from quayside.operators.sizes import is_small
 from quayside.periods import DateWindow, Day
 from quayside.plans.dimensions.accounts import with_account_group
 from quayside.plans.orders.parts import OrderParts
@@ -39,28 +41,51 @@ def _channel_orders(tables: SourceTables, channel: Column, bought: DateWindow) -
 def _listed_lines(parts: OrderParts, *lists: DataFrame) -> DataFrame:
     """The listing lines that sold something and are on all of ``lists``."""
     lines = parts.listing_lines().select("order_id", "order_detail_id", "seller_sku", "asin", "quantity")
-    return reduce(keep_listed, lists, drop_incomplete(lines.where("quantity > 0")))
+    listed = reduce(keep_listed, lists, drop_incomplete(lines.where("quantity > 0")))
+    # Short lists filter the scan. Long ones take a shuffle, which the search for hot orders should not repeat.
+    return listed if all(map(is_small, lists)) else materialize(listed)
 
 
-def fba_stock_lines(tables: SourceTables, bought: DateWindow, *lists: DataFrame) -> DataFrame:
-    """The FBA sales of the listings on all of ``lists``, with one row per stock line: a bundle has several."""
+def _fba_orders(tables: SourceTables, bought: DateWindow) -> DataFrame:
     orders = _channel_orders(tables, F.col("warehouse_id") == FBA_WAREHOUSE, bought)
+    return with_account_group(orders, tables, required=True)
+
+
+def _complete_stock_lines(parts: OrderParts) -> DataFrame:
+    stock = parts.stock_lines_of_listings()
+    return drop_incomplete(stock.selectExpr("order_detail_id", "sku", "quantity AS sku_quantity"))
+
+
+def fba_stock_lines(tables: SourceTables, bought: DateWindow, listings: DataFrame) -> DataFrame:
+    """The FBA sales of some listings as they were synced: one row per header, listing line and stock line."""
+    orders = _fba_orders(tables, bought)
     parts = OrderParts(tables, orders)
-    stock = parts.stock_lines_of_listings().selectExpr("order_detail_id", "sku", "quantity AS sku_quantity")
-    lines = orders.join(_listed_lines(parts, *lists), "order_id").join(drop_incomplete(stock), "order_detail_id")
-    return with_account_group(lines, tables, required=True)
+    lines = join_children(orders, _listed_lines(parts, listings), "order_id")
+    return join_children(lines, _complete_stock_lines(parts), "order_detail_id")
 
 
-def once_per_listing(stock_lines: DataFrame) -> DataFrame:
-    """One row per order and listing. Bundles and repeats restate a listing's quantity, so the largest one counts."""
+def _once_per_listing(lines: DataFrame) -> DataFrame:
+    """Bundles and repeats restate a listing's quantity in an order, so the largest one counts."""
     listing = ["order_id", "account_name_eu", "seller_sku", "asin", "purchase_date"]
-    return stock_lines.groupBy(listing).agg(F.max("quantity").alias("quantity"))
+    return lines.groupBy(listing).agg(F.max("quantity").alias("quantity"))
+
+
+def fba_sales(tables: SourceTables, bought: DateWindow, *lists: DataFrame) -> DataFrame:
+    """The FBA sales of the listings on all of ``lists``: one row per order and listing that has a stock line.
+
+    Repeats are dropped on the way, so that those of one table never multiply those of another.
+    """
+    orders = _fba_orders(tables, bought)
+    parts = OrderParts(tables, orders)
+    lines = join_children(orders.distinct(), _listed_lines(parts, *lists), "order_id").distinct()
+    stocked = _complete_stock_lines(parts).select("order_detail_id").distinct()
+    return _once_per_listing(lines.join(stocked, "order_detail_id", "left_semi"))
 
 
 def fbm_sales(tables: SourceTables, bought: DateWindow, asins: DataFrame) -> DataFrame:
     """The listing lines of some ASINs that the seller shipped."""
     orders = _channel_orders(tables, ~is_shipped_by_marketplace(), bought)
-    return orders.join(_listed_lines(OrderParts(tables, orders), asins), "order_id").drop("order_detail_id")
+    return join_children(orders, _listed_lines(OrderParts(tables, orders), asins), "order_id").drop("order_detail_id")
 
 
 def fba_orders_for_listings(
@@ -81,8 +106,9 @@ def fba_orders_for_listings(
     wanted = watched_listings(tables) if listings is None else drop_incomplete(listings.select("seller_sku"))
     if wanted.isEmpty():
         raise ValueError("The list of seller SKUs is empty")
-    lines = fba_stock_lines(tables, bought, wanted)
-    return once_per_listing(store.replace(f"fba_listing_lines_{bought.tag}", lines) if store else lines)
+    if store is None:
+        return fba_sales(tables, bought, wanted)
+    return _once_per_listing(store.replace(f"fba_listing_lines_{bought.tag}", fba_stock_lines(tables, bought, wanted)))
 
 
 def fbm_orders_for_asins(
@@ -110,7 +136,7 @@ def asin_channel_split(
     tables, bought = SourceTables.of(spark, source), DateWindow.parse(start, end)
     asins = watched_asins(tables)
     channels = {
-        "fba": once_per_listing(fba_stock_lines(tables, bought, asins, watched_listings(tables))),
+        "fba": fba_sales(tables, bought, asins, watched_listings(tables)),
         "fbm": fbm_sales(tables, bought, asins),
     }
     month = month_text("purchase_date").alias("month")

@@ -106,7 +106,8 @@ MONTHLY_LISTING_SESSIONS = f"""
 LISTING_ASIN_FILL = f"""
     SELECT DISTINCT w.row_id, w.account_name_eu, w.seller_sku, l.asin
     FROM plan_sheets w LEFT JOIN (
-        SELECT regexp_replace(account_name_eu, '德国|法国|西班牙|意大利|波兰|荷兰|土耳其|比利时|瑞典', '欧洲', 'g') AS shop,
+        SELECT regexp_replace(account_name_eu, '德国|法国|西班牙|意大利|波兰|荷兰|土耳其|比利时|瑞典', '欧洲', 'g')
+                   AS shop,
                seller_sku, asin
         FROM listing_feeds JOIN ({ACCOUNT_DIMENSION}) USING (account_id) WHERE feed = 'listing'
     ) l ON l.shop = w.account_name_eu AND l.seller_sku = w.seller_sku

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.numbers import estimated_distinct
 from quayside.operators.columns import union_all
+from quayside.operators.joins import join_children
 from quayside.periods import DateWindow, Day
 from quayside.plans.orders.parts import OrderParts
 from quayside.sources.tables import Source, SourceTables
@@ -74,7 +75,7 @@ def sku_sales_lookup(
     tables = SourceTables.of(spark, source)
     paid = tables.read("order_header").where(DateWindow.parse(start, end).covers("payment_time"))
     orders = paid.selectExpr("order_id", "unit", "to_date(payment_time) AS update_time", "ship_country", "warehouse_id")
-    lines = OrderParts(tables, orders).stock_lines().where(F.col("sku") == sku).join(orders.distinct(), "order_id")
-    return lines.select(
+    lines = OrderParts(tables, orders).stock_lines().where(F.col("sku") == sku)
+    return join_children(orders.distinct(), lines, "order_id").select(
         "sku", "order_id", "order_detail_id", "unit", "update_time", "ship_country", "warehouse_id", "quantity"
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.operators.columns import drop_incomplete
+from quayside.operators.joins import join_children
 from quayside.periods import DateWindow, Day
 from quayside.plans.dimensions.warehouses import with_warehouse
 from quayside.plans.orders.parts import OrderParts
@@ -22,7 +23,7 @@ def fba_lines(tables: SourceTables, bought: DateWindow) -> DataFrame:
     parts = OrderParts(tables, orders)
     listings = parts.listing_lines().where("quantity > 0").withColumnRenamed("quantity", "seller_sku_quantity")
     stock = parts.stock_lines_of_listings().selectExpr("order_detail_id", "sku", "quantity AS sku_quantity")
-    lines = orders.join(listings, "order_id").join(stock, "order_detail_id")
+    lines = join_children(join_children(orders, listings, "order_id"), stock, "order_detail_id")
     return drop_incomplete(
         lines.selectExpr(
             "order_id",

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.numbers import number_or_zero, to_number
 from quayside.operators.columns import drop_incomplete
-from quayside.operators.joins import join_children, join_dimension
+from quayside.operators.joins import join_children_or_blanks, join_dimension
 from quayside.periods import DateWindow, Day
 from quayside.plans.dimensions.warehouses import OVERSEAS_TYPES, with_warehouse
 from quayside.plans.orders.parts import OrderParts, stamped, unit_headers
@@ -57,9 +57,9 @@ def overseas_lines(tables: SourceTables, paid: DateWindow | None = None) -> Data
         "order_id", "order_detail_id", "seller_sku", "quantity AS seller_sku_quantity"
     )
     stock = parts.stock_lines_of_listings().withColumnsRenamed({"order_id": "sku_order_id", "quantity": "sku_quantity"})
-    orders = _with_profit(join_children(headers.distinct(), money, "order_id")).distinct()
-    lines = join_children(orders, listings, "order_id", stay_null=["order_detail_id"]).distinct()
-    lines = join_children(lines, stock, "order_detail_id").distinct()
+    orders = _with_profit(join_children_or_blanks(headers.distinct(), money, "order_id")).distinct()
+    lines = join_children_or_blanks(orders, listings, "order_id", stay_null=["order_detail_id"]).distinct()
+    lines = join_children_or_blanks(lines, stock, "order_detail_id").distinct()
     complete = drop_incomplete(lines.withColumn("complete_status", status_label()).select(*_LINE_COLUMNS))
     return with_warehouse(complete, tables)
 
@@ -77,7 +77,8 @@ def _with_profit(orders: DataFrame) -> DataFrame:
     """Turn an order's money into numbers. The settled profit holds once a shipping fee has been billed."""
     is_settled = to_number(F.col("true_shipping_fee")) > 0
     profit = F.when(is_settled, F.col("true_profit_new1")).otherwise(F.coalesce("profit_new1", F.lit("0")))
-    amounts = orders.withColumns({"total_price": number_or_zero(F.col("total_price")), "profit": number_or_zero(profit)})
+    price = number_or_zero(F.col("total_price"))
+    amounts = orders.withColumns({"total_price": price, "profit": number_or_zero(profit)})
     rate = F.expr("IF(total_price = 0, 0, profit / total_price)")
     return amounts.withColumn("profit_rate", rate).drop("profit_new1", "true_profit_new1")
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.numbers import number_or_zero
 from quayside.operators.columns import drop_incomplete
-from quayside.operators.joins import join_children, join_dimension, translate
+from quayside.operators.joins import join_children, join_children_or_blanks, join_dimension, translate
 from quayside.periods import DateWindow, Day
 from quayside.plans.orders.parts import OrderParts, stamped, unit_headers
 from quayside.plans.orders.rules import CANCELLED, is_valid_sale
@@ -60,8 +60,12 @@ def partner_lines(tables: SourceTables, shipped: DateWindow) -> DataFrame:
     parts = OrderParts(tables, orders)
     listings = parts.listing_lines().select("order_id", "order_detail_id", "seller_sku", "total_price")
     stock = parts.stock_lines_of_listings().select("order_detail_id", "sku", "quantity")
-    lines = join_children(orders, parts.reported_profits(), "order_id").join(listings, "order_id")
-    complete = drop_incomplete(join_children(lines, stock, "order_detail_id").select(*COLUMNS, "ship_time"))
+    lines = (
+        orders.transform(join_children_or_blanks, parts.reported_profits(), "order_id")
+        .transform(join_children, listings, "order_id")
+        .transform(join_children_or_blanks, stock, "order_detail_id")
+    )
+    complete = drop_incomplete(lines.select(*COLUMNS, "ship_time"))
     return complete.withColumn("total_price", number_or_zero(F.col("total_price")))
 
 
@@ -123,9 +127,10 @@ def partner_market_orders(
     orders = join_dimension(orders, _listed_abroad(tables), "warehouse_id", "left_semi")
     orders = translate(orders, F.col("ship_country_name"), tables.code_map("market"), "market").where("market != ''")
     parts = OrderParts(tables, orders)
+    listings = parts.listing_lines().select("order_id", "order_detail_id", "seller_sku")
     return (
-        orders.join(parts.reported_profits(), "order_id")
-        .join(parts.listing_lines().select("order_id", "order_detail_id", "seller_sku"), "order_id")
-        .join(parts.stock_lines(), ["order_id", "order_detail_id"])
+        orders.transform(join_children, parts.reported_profits(), "order_id")
+        .transform(join_children, listings, "order_id")
+        .transform(join_children, parts.stock_lines(), "order_detail_id", "order_id")
         .select(*_ORDER_COLUMNS, "market", *_OUTCOME_COLUMNS)
     )

@@ -7,6 +7,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quayside.operators.joins import join_children
 from quayside.operators.ranges import key_range
 from quayside.operators.sizes import is_small
 from quayside.plans.orders.rules import best_known_rate
@@ -41,7 +42,7 @@ class OrderParts:
         return self._near("order_sku")
 
     def stock_lines_of_listings(self) -> DataFrame:
-        """The stock lines, for a join by ``order_detail_id`` alone: one may name another order than its listing does."""
+        """The stock lines, for a join by ``order_detail_id`` alone: one may name another order than its listing."""
         stock = self._tables.read("order_sku")
         return stock if is_small(stock) else stock.where(key_range(self.listing_lines(), "order_detail_id"))
 
@@ -69,10 +70,10 @@ def with_stock_lines(orders: DataFrame, tables: SourceTables, profit_meets: Colu
     distinct after the join: only the chosen orders' lines are left by then, and they are already partitioned by order.
     """
     parts = OrderParts(tables, orders)
-    lines = orders.distinct().join(parts.stock_lines(), "order_id").distinct()
-    if profit_meets is None:
-        return lines
-    return lines.join(parts.profits().where(profit_meets).select("order_id").distinct(), "order_id")
+    taken = orders.distinct()
+    if profit_meets is not None:
+        taken = taken.join(parts.profits().where(profit_meets).select("order_id").distinct(), "order_id", "left_semi")
+    return join_children(taken, parts.stock_lines(), "order_id").distinct()
 
 
 def stamped(rows: DataFrame, run: int | None) -> DataFrame:

@@ -32,8 +32,10 @@ def unmapped_destinations(spark: SparkSession, source: Source) -> DataFrame:
     tables = SourceTables.of(spark, source)
     lookups = F.create_map(F.lit("country"), destination_code(), F.lit("market"), "ship_country_name")
     orders = tables.read("order_header").where(is_valid_sale())
-    asked = orders.select("*", F.explode(lookups).alias("map_name", "code")).where("map_name = 'country' OR unit = 'partner'")
-    missed = join_dimension(asked, tables.read("code_maps").where("label IS NOT NULL"), ["map_name", "code"], "left_anti")
+    codes = orders.select("*", F.explode(lookups).alias("map_name", "code"))
+    asked = codes.where("map_name = 'country' OR unit = 'partner'")
+    known = tables.read("code_maps").where("label IS NOT NULL")
+    missed = join_dimension(asked, known, ["map_name", "code"], "left_anti")
     return (
         missed.select("map_name", "code", "order_id", "total_price", "purchase_time")
         .distinct()

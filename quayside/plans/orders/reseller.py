@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from quayside.functions.dates import month_text
 from quayside.operators.columns import drop_incomplete
-from quayside.operators.joins import join_children, join_dimension
+from quayside.operators.joins import join_children, join_children_or_blanks, join_dimension
+from quayside.operators.sizes import computed_once
 from quayside.periods import DateWindow, Day, parse_day
 from quayside.plans.dimensions.warehouses import OVERSEAS_TYPES
 from quayside.plans.orders.checks import load_totals
@@ -30,7 +31,7 @@ ALWAYS_OVERSEAS = (481, 854)
 # What the order system writes for a profit that it could not work out.
 UNKNOWN_PROFIT = "999999.9999"
 
-COLUMNS = (
+_LINE_COLUMNS = (
     "order_id",
     "platform_order_id",
     "account_id",
@@ -52,9 +53,9 @@ COLUMNS = (
     "warehouse_type",
     "warehouse_code",
     "real_warehouse_name",
-    "profit",
-    "profit_rate",
 )
+_PROFIT_COLUMNS = ("profit", "profit_rate")
+COLUMNS = (*_LINE_COLUMNS, *_PROFIT_COLUMNS)
 
 
 def reseller_lines(tables: SourceTables, bought: DateWindow, *, fillers: bool = True) -> DataFrame:
@@ -67,15 +68,20 @@ def reseller_lines(tables: SourceTables, bought: DateWindow, *, fillers: bool =
     orders = join_dimension(orders.drop("platform_code"), _overseas_warehouses(tables), "warehouse_id", "inner")
     parts = OrderParts(tables, orders)
     listings = parts.listing_lines().select("order_id", "order_detail_id", "seller_sku", "platform_code")
-    lines = orders.join(listings, "order_id").join(parts.stock_lines(), ["order_id", "order_detail_id"])
     profits = parts.reported_profits().where(F.col("profit") != UNKNOWN_PROFIT)
     origin = {"source_order_id": F.col("order_id"), "source_purchase_time": F.col("purchase_time")}
+
+    def with_lines(parents: DataFrame) -> DataFrame:
+        listed = join_children(parents, listings, "order_id")
+        return join_children(listed, parts.stock_lines(), "order_detail_id", "order_id").withColumns(origin)
+
     if fillers:
-        taken = profits.join(orders.select("order_id", "purchase_time").distinct(), "order_id").withColumns(origin)
-        lines = lines.select(F.col("order_id").alias("source_order_id"), *COLUMNS[:-2])
-        rows = join_children(taken.drop("order_id", "purchase_time"), lines, "source_order_id")
+        taken = join_children(orders.select("order_id", "purchase_time").distinct(), profits, "order_id")
+        money = taken.withColumns(origin).select(*origin, *_PROFIT_COLUMNS)
+        lines = with_lines(orders).select("source_order_id", *_LINE_COLUMNS)
+        rows = join_children_or_blanks(money, computed_once(lines), "source_order_id")
     else:
-        rows = lines.join(profits, "order_id").withColumns(origin)
+        rows = with_lines(join_children(orders, profits, "order_id"))
     return drop_incomplete(rows.select(*COLUMNS, *origin))
 
 
@@ -105,7 +111,9 @@ def load_reseller_orders(
     return dataset
 
 
-def backfill_steps(tables: SourceTables, store: Store, months: DateWindow, months_per_step: int) -> Iterator[DateWindow]:
+def backfill_steps(
+    tables: SourceTables, store: Store, months: DateWindow, months_per_step: int
+) -> Iterator[DateWindow]:
     """Load whole months of purchases step by step, and yield each step once it is stored.
 
     Every step scans the line tables, so steps should be as long as one can afford to lose. The progress is noted on

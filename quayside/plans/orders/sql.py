@@ -3,7 +3,7 @@
 from quayside.plans.dimensions.sql import WAREHOUSE_DIMENSION
 from quayside.plans.sql import label, number, within
 
-BEST_KNOWN_RATE = "CASE WHEN coalesce(p.true_profit_rate_new1, '0') = '0' THEN p.profit_rate ELSE p.true_profit_rate_new1 END"
+BEST_KNOWN_RATE = "if(coalesce(p.true_profit_rate_new1, '0') = '0', p.profit_rate, p.true_profit_rate_new1)"
 
 DESTINATION_CODE = "CASE upper(ship_country) WHEN 'EAST' THEN 'US' WHEN 'SYD' THEN 'AU' ELSE upper(ship_country) END"
 
@@ -38,7 +38,9 @@ VALID_ORDER_SCREEN = """
         FROM order_header)
 """
 
-VALID_HEADERS = f"SELECT * FROM order_header WHERE order_id IN (SELECT order_id FROM ({VALID_ORDER_SCREEN}) WHERE is_valid)"
+VALID_HEADERS = f"""
+    SELECT * FROM order_header WHERE order_id IN (SELECT order_id FROM ({VALID_ORDER_SCREEN}) WHERE is_valid)
+"""
 
 
 def overseas_lines(condition: str) -> str:
@@ -168,7 +170,8 @@ PARTNER_MARKET_ORDERS = f"""
       AND upper(h.platform_status) <> 'CANCELED' AND h.account_id <> 0 AND h.order_id <> ''
       AND h.warehouse_id IN (
           SELECT id FROM warehouses
-          WHERE stock_type = '海外仓' OR code IN (SELECT 'WH' || stock_code FROM warehouses WHERE stock_type = '海外仓'))
+          WHERE stock_type = '海外仓'
+             OR code IN (SELECT 'WH' || stock_code FROM warehouses WHERE stock_type = '海外仓'))
 """
 
 ORDER_DATASETS_UNION = f"""

@@ -80,7 +80,8 @@ def learn_smoothing(history: DataFrame) -> Smoothing:
     A miss is measured against the SKU's natural spread, so that the best sellers do not decide alone. Misses are added
     as decimals, which makes the choice independent of the order of rows.
     """
-    candidates = [F.struct(F.lit(decay).alias("decay"), F.lit(cut).alias("cut")) for decay, cut in product(DECAYS, CUTS)]
+    grid = product(DECAYS, CUTS)
+    candidates = [F.struct(F.lit(decay).alias("decay"), F.lit(cut).alias("cut")) for decay, cut in grid]
     misses = []
     for age in TRIAL_AGES:
         sold = reduce(add, _weeks(age - HORIZON_WEEKS, HORIZON_WEEKS))

@@ -51,8 +51,8 @@ def total_vs_profitable_sales(
     output: str | None = None,
 ) -> DataFrame:
     """Compare all units sold with those sold above a profit rate, per SKU and region; store and report the result."""
-    tables = SourceTables.of(spark, source)
-    lines = with_region(order_lines(tables, store, DateWindow.parse(start, end)), tables, destination_code(), SHOWN_APART)
+    tables, paid = SourceTables.of(spark, source), DateWindow.parse(start, end)
+    lines = with_region(order_lines(tables, store, paid), tables, destination_code(), SHOWN_APART)
     totals = lines.groupBy("country", "sku").agg(
         F.sum("units").alias("quantity"),
         sum_or_zero(F.when(F.col("profit_rate") > above_rate, F.col("units"))).alias("profitable_quantity"),

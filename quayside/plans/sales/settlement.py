@@ -17,7 +17,7 @@ PLAUSIBLE_RATES = (-1, 1)
 
 
 def rated_orders(tables: SourceTables, profits: DataFrame) -> DataFrame:
-    """Each order of some profit rows once, if its ``estimated_rate`` is plausible, with ``settled_rate`` and platform."""
+    """Each order of some profit rows once, with ``settled_rate`` and platform, if ``estimated_rate`` is plausible."""
     rates = profits.groupBy("order_id").agg(
         F.min(to_number(F.col("profit_rate"))).alias("estimated_rate"),
         F.min(to_number(F.col("true_profit_rate_new1"))).alias("settled_rate"),

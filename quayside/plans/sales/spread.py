@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from quayside.functions.dates import month_text
 from quayside.functions.numbers import estimated_distinct, to_number
 from quayside.operators.columns import drop_incomplete
+from quayside.operators.joins import join_children
 from quayside.plans.orders.rules import best_known_rate
 from quayside.sources.tables import Source, SourceTables
 
@@ -26,7 +27,8 @@ def _orders_by_month(tables: SourceTables, group: str) -> DataFrame:
 def approx_active_skus(spark: SparkSession, source: Source) -> DataFrame:
     """Estimate how many different SKUs each warehouse sells per month, beside the exact number of its lines."""
     tables = SourceTables.of(spark, source)
-    lines = tables.read("order_sku").where("sku != ''").join(_orders_by_month(tables, "warehouse_id"), "order_id")
+    orders = _orders_by_month(tables, "warehouse_id")
+    lines = join_children(orders, tables.read("order_sku").where("sku != ''"), "order_id")
     counts = lines.groupBy("warehouse_id", "month").agg(
         F.count("*").alias("line_count"), estimated_distinct("sku").alias("active_skus")
     )
@@ -34,7 +36,7 @@ def approx_active_skus(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def approx_profit_rate_quantiles(spark: SparkSession, source: Source) -> DataFrame:
-    """Estimate the spread of order profit rates per business unit and month, to judge the reports' thresholds."""
+    """Estimate the spread of order profit rates per business unit and month, to check the reports' thresholds."""
     tables = SourceTables.of(spark, source)
     rates = tables.read("order_profit").select("order_id", to_number(best_known_rate()).alias("rate"))
     rated = rates.groupBy("order_id").agg(F.min("rate").alias("rate")).where("rate IS NOT NULL")

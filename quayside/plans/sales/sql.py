@@ -87,7 +87,8 @@ YEARLY_SKU_DAY_SALES = f"""
 
 FBA_MONTHLY_SALES_AT_COST = f"""
     SELECT a.account_name_eu, l.seller_sku, l.asin, l.sku, strftime(l.update_time, '%Y-%m') AS month,
-           sum(l.sku_quantity)::BIGINT AS order_quantity, p.last_price, sum(l.sku_quantity * p.last_price) AS cost_amount
+           sum(l.sku_quantity)::BIGINT AS order_quantity, p.last_price,
+           sum(l.sku_quantity * p.last_price) AS cost_amount
     FROM ({FBA_ORDER_FACT}) l
     JOIN ({ACCOUNT_DIMENSION}) a ON a.account_id = l.account_id AND a.account_name_eu IS NOT NULL
     LEFT JOIN ({PRODUCT_SOURCES}) p ON p.sku = l.sku

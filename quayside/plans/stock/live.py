@@ -85,7 +85,7 @@ def exclusive_third_party_stock(
 def root_warehouse_stock(spark: SparkSession, source: Source) -> DataFrame:
     """Total each SKU's own stock per physical warehouse, following chains of virtual warehouses to their end.
 
-    Stock whose chain leads nowhere, or round in a circle, is totalled under a null ``root_id``.
+    Stock whose chain leads nowhere, or into a cycle, is totalled under a null ``root_id``.
     """
     tables = SourceTables.of(spark, source)
     warehouses = tables.read("warehouses")

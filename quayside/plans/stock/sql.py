@@ -55,7 +55,8 @@ ROOT_WAREHOUSE_STOCK = f"""
 FOUR_STAGE_STOCK_VALUE = f"""
     WITH placed AS (
         SELECT s.*, purchase_qty::BIGINT + hub_qty + transit_qty + overseas_qty AS total_qty,
-               coalesce({label("area_patch", "s.destination_warehouse")}, {label("country", "w.country")} || '仓') AS place
+               coalesce({label("area_patch", "s.destination_warehouse")},
+                        {label("country", "w.country")} || '仓') AS place
         FROM stock_levels s LEFT JOIN ({_ENABLED_BY_NAME}) w ON w.name = s.destination_warehouse
         WHERE s.feed = 'four_stage' AND s.destination_warehouse NOT IN ('DE8', 'RU6', 'ST6')
     ), priced AS (SELECT sku, source, coalesce(last_price, 40) / 10000 AS price FROM ({PRODUCT_SOURCES}))
@@ -105,8 +106,9 @@ STOCK_TURNOVER_BY_SOURCE = f"""
         FROM ({_SOLD_LINES}) JOIN ({PRODUCT_SOURCES}) USING (sku) SEMI JOIN stock USING (sku, country)
         WHERE {within("day", "2024-11-10", "2024-12-10")} GROUP BY ALL
     )
-    SELECT source, country, held.skus AS stocked_skus, coalesce(sold.skus, 0) AS selling_skus, held.value AS stock_value,
-           coalesce(sold.value, 0) AS sold_value, 30 * held.value / nullif(sold.value, 0) AS turnover_days
+    SELECT source, country, held.skus AS stocked_skus, coalesce(sold.skus, 0) AS selling_skus,
+           held.value AS stock_value, coalesce(sold.value, 0) AS sold_value,
+           30 * held.value / nullif(sold.value, 0) AS turnover_days
     FROM held LEFT JOIN sold USING (source, country)
 """
 
@@ -143,7 +145,9 @@ INBOUND_ARRIVAL_WEEKS = f"""
            min(arrival) AS first_arrival, max(arrival) AS last_arrival
     FROM (
         SELECT i.sku, t.site, s.ship_start::DATE + t.lead_days AS arrival
-        FROM plan_sheets s JOIN ({LISTING_IDENTIFIER_SPLIT}) i USING (row_id) JOIN ({SHIPMENT_LEAD_TIME}) t USING (row_id)
+        FROM plan_sheets s
+        JOIN ({LISTING_IDENTIFIER_SPLIT}) i USING (row_id)
+        JOIN ({SHIPMENT_LEAD_TIME}) t USING (row_id)
     ) WHERE COLUMNS(*) IS NOT NULL GROUP BY ALL
 """
 

@@ -89,7 +89,8 @@ def stock_cover_days(
     """Work out how many days each SKU's stock in a region lasts at its high-margin sales speed; null without sales."""
     tables, paid = SourceTables.of(spark, source), DateWindow.before(as_of, velocity.READ_DAYS)
     speeds = velocity.velocity_of(velocity.with_recency(velocity.daily_sales(tables, store, paid, min_rate)), paid.end)
-    covered = stock_by_region(tables).join(speeds, velocity.KEYS, "left").fillna({"daily_sales_7d": 0.0, "sales_30d": 0})
+    stock = stock_by_region(tables)
+    covered = stock.join(speeds, velocity.KEYS, "left").fillna({"daily_sales_7d": 0.0, "sales_30d": 0})
     return covered.selectExpr(
         "sku",
         "area",

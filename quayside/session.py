@@ -28,6 +28,10 @@ STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Adaptive execution describes the plan anew after every stage; the long form is slow for plans with many joins.
+    "spark.sql.ui.explainMode": "simple",
+    # One audit or sales report generates more classes than the default of 100, and each batch of a stream reuses them.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column expression doubles the time to build a wide plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from quayside.operators.columns import quoted
 from quayside.operators.joins import attach
+from quayside.operators.ranges import key_range
 from quayside.periods import DateWindow
 from quayside.sinks.store import COMPRESSION, Store, sql_text
 
@@ -92,7 +93,7 @@ class PartitionedTable:
     def upsert(self, rows: DataFrame, key: str) -> None:
         """Replace all stored rows of every key in ``rows``, in whatever partition, and keep all other keys.
 
-        Of the partitions that get no new rows, only the key column is read.
+        Of the partitions that get no new rows, only the key column is read, and only within the range of the new keys.
         """
         self.finish_rewrite()
         if not self.partitions():
@@ -100,7 +101,8 @@ class PartitionedTable:
             return
         incoming = self._save_pending(rows)
         keys = incoming.select(key).distinct()
-        outdated = self.read().select(key, self.column).distinct().join(keys, key, "left_semi")
+        candidates = self.read().select(key, self.column).where(key_range(incoming, key))
+        outdated = attach(candidates, keys, key, "left_semi")
         touched = self.partitions_of(incoming.select(self.column).union(outdated.select(self.column)))
         self.store.append(self._pending, attach(self.read_partitions(touched), keys, key, "left_anti"))
         self._commit_pending(emptied=touched - self.partitions_of(self.store.read(self._pending)))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import posixpath
+
 from pyspark.sql import DataFrame, DataFrameWriter
 
 from quayside import folders
@@ -13,11 +15,18 @@ _OUTPUT_NAMES = ("part-", ".part-", "_SUCCESS", "._SUCCESS", "_temporary")
 
 
 def _replacing(rows: DataFrame, path: str) -> DataFrameWriter:
-    """A writer that replaces an earlier output at ``path``, and refuses a path that holds anything else."""
-    foreign = [name for name in folders.entry_names(rows.sparkSession, path) if not name.startswith(_OUTPUT_NAMES)]
-    if foreign:
-        raise FileExistsError(f"{path} is not an earlier output (found {min(foreign)!r}) and will not be replaced")
-    return rows.write.mode("overwrite")
+    """A writer that replaces an earlier report at ``path``, and refuses a path that holds anything else.
+
+    A report is known by a hidden mark beside it, so a mistyped path cannot cost another Spark job its output.
+    """
+    spark = rows.sparkSession
+    folder, name = posixpath.split(path.rstrip("/"))
+    mark = posixpath.join(folder, f".{name}.report")
+    present = folders.entry_names(spark, path)
+    if present and not (folders.exists(spark, mark) and all(entry.startswith(_OUTPUT_NAMES) for entry in present)):
+        raise FileExistsError(f"{path} holds something other than an earlier report and will not be replaced")
+    folders.touch(spark, mark)
+    return rows.write.mode("overwrite" if present else "append")
 
 
 def write_parquet(rows: DataFrame, path: str) -> DataFrame:

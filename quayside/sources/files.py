@@ -53,7 +53,8 @@ def read_sheet(spark: SparkSession, path: str, schema: StructType | str | None =
 def read_sheets(spark: SparkSession, paths: Iterable[str], schema: StructType | str | None = None) -> DataFrame:
     """Read several sheets, each in its own format, as one table with the ``file_name`` that a row came from."""
     return union_all(
-        read_sheet(spark, path, schema).select(F.lit(PurePosixPath(path).name).alias("file_name"), "*") for path in paths
+        read_sheet(spark, path, schema).select(F.lit(PurePosixPath(path).name).alias("file_name"), "*")
+        for path in paths
     )
 
 

@@ -17,7 +17,8 @@ BUCKETS = 32
 
 def _current(entries: DataFrame) -> DataFrame:
     """The latest of some entries per key, each with its bucket."""
-    return latest_entries(entries, ["reg_status", "message"]).withColumn("bucket", F.pmod(F.hash(*KEYS), F.lit(BUCKETS)))
+    latest = latest_entries(entries, ["reg_status", "message"])
+    return latest.withColumn("bucket", F.pmod(F.hash(*KEYS), F.lit(BUCKETS)))
 
 
 def stream_latest_registration(
@@ -35,9 +36,11 @@ def stream_latest_registration(
     """
     tables, store = SourceTables.of(spark, source), store or Store.scratch(spark)
     log = tables.stream("sku_feeds", files_per_batch).where("feed = 'registration'")
-    entries = submitted_entries(log, tables).select(*KEYS, "reg_status", "message", "reg_time")
     table = PartitionedTable(store, "current_registrations", "bucket")
-    table.create(_current(entries).schema)
-    writer = entries.writeStream.foreachBatch(lambda batch, _: table.merge(_current(batch), _current))
-    run_stream(writer, store, table.name, every)
+    table.create(_current(submitted_entries(log, tables)).schema)
+
+    def merge_entries(batch: DataFrame, batch_id: int) -> None:
+        table.merge(_current(submitted_entries(batch, tables.replacing(sku_feeds=batch))), _current)
+
+    run_stream(log.writeStream.foreachBatch(merge_entries), store, table.name, every)
     return table.read().drop("bucket")

@@ -7,7 +7,7 @@ from quayside.folders import SHARED_FOLDER_SETTING
 from quayside.operators.skew import HOT_KEY_ROWS_SETTING
 from tests.rough_tables import write_rough_copy
 from tests.small_tables import write_tables
-from tests.support import data_folder, settings
+from tests.support import QUICK_JVM, data_folder, settings
 
 
 @pytest.fixture(scope="session")
@@ -15,10 +15,8 @@ def spark(tmp_path_factory):
     folder = tmp_path_factory.mktemp("spark")
     startup = {
         "spark.driver.memory": "4g",
-        # The tests run many plans once each, which the quick compiler serves best.
-        "spark.driver.extraJavaOptions": (
-            f"-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Dderby.stream.error.file={folder}/derby.log"
-        ),
+        "spark.driver.extraJavaOptions": f"{QUICK_JVM} -Dderby.stream.error.file={folder}/derby.log",
+        "spark.buffer.pageSize": "1m",
         "spark.log.level": "OFF",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(folder / "warehouse"),

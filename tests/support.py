@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-import io
 import math
 import os
 from collections import defaultdict
-from collections.abc import Iterator
-from contextlib import contextmanager, redirect_stdout
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from itertools import count
 from pathlib import Path
 from unittest.mock import patch
@@ -20,6 +20,9 @@ from pyspark.sql import DataFrame, SparkSession
 from quayside import Store
 from quayside.sources.schemas import SCHEMAS
 
+# The tests run many small plans once each, so start-up time matters more than peak speed.
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 def data_folder(name: str) -> str:
     """One of the prepared sets of source tables."""
@@ -73,10 +76,17 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
 
 
 def plan_of(result: DataFrame) -> str:
-    """The physical plan, as ``explain`` prints it."""
-    with redirect_stdout(io.StringIO()) as printed:
-        result.explain("formatted")
-    return printed.getvalue()
+    """The physical plan, as ``explain`` would print it."""
+    return result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
+
+
+def check_each(subtests: pytest.Subtests, cases: Mapping[str, object], check: Callable) -> None:
+    """Check named cases side by side, since a small job mostly waits, and report each one on its own."""
+    with ThreadPoolExecutor(4) as pool:
+        running = {name: pool.submit(check, case) for name, case in cases.items()}
+    for name, outcome in running.items():
+        with subtests.test(name):
+            outcome.result()
 
 
 def data_files(store: Store, table: str) -> dict[str, set[str]]:

@@ -42,11 +42,13 @@ def test_the_latest_registration_counts_and_explains_its_failure(spark, source):
 
 def test_the_required_area_is_looked_for_anywhere_in_the_marks(spark, source):
     marks = [("A", "1"), ("A", "1"), ("A", "2"), ("A", "3"), ("B", "3")]
+    areas = code_maps(attribute={"1": "非德国仓", "2": "美国仓", "3": None})
     folder = source(
         plan_sheets=[*audit("A", "B", "C"), *audit("A", site=None)],
-        code_maps=[{**row, "parent_id": 66} for row in code_maps(attribute={"1": "非德国仓", "2": "美国仓", "3": None})],
+        code_maps=[{**row, "parent_id": 66} for row in areas],
         sku_feeds=[
-            {"feed": "attribute", "sku": sku, "attr_value_id": mark, "attr_type_id": 1, "is_del": 0} for sku, mark in marks
+            {"feed": "attribute", "sku": sku, "attr_value_id": mark, "attr_type_id": 1, "is_del": 0}
+            for sku, mark in marks
         ],
     )
     assert rows_of(required_warehouse_check(spark, folder), "row_id", "attributes", "has_required_area") == [
@@ -63,19 +65,25 @@ def test_one_logistics_review_is_chosen_whole(spark, source):
         plan_sheets=audit("A"),
         code_maps=code_maps(site={"de": "德国"}),
         warehouses=[warehouse(1, code="X"), warehouse(2, code="X")],
-        sku_feeds=[{**review, "is_risk": 1, "shipping_status": 1}, {**review, "destination_warehouse_code": "X", "is_risk": 7}],
+        sku_feeds=[
+            {**review, "is_risk": 1, "shipping_status": 1},
+            {**review, "destination_warehouse_code": "X", "is_risk": 7},
+        ],
     )
     chosen = rows_of(logistics_attributes(spark, folder), "registered_warehouse", "risk_level", "shipping_review")
     assert chosen == [("W2", "7", None)]
 
 
 def test_findings_and_their_reasons_stay_in_step(spark, source):
-    findings = [("DE", "V", "a"), ("DE", "III", "z"), ("DE", "IV", None), ("DE", "IV", ""), ("DE", "II", "x"), ("WD", "V", "")]
+    findings = [("DE", "V", "a"), ("DE", "III", "z"), ("DE", "IV", None), ("DE", "IV", ""), ("DE", "II", "x")]
     grade = {"feed": "country_grade", "sku": "A", "is_del": 0}
     folder = source(
         plan_sheets=[*audit("A"), *audit("A", site="英国")],
         code_maps=code_maps(risk_country={"DE": "德国", "WD": "全球"}),
-        sku_feeds=[{**grade, **dict(zip(("country_code", "risk_grade_type", "infringement"), row))} for row in findings],
+        sku_feeds=[
+            {**grade, "country_code": country, "risk_grade_type": level, "infringement": reason}
+            for country, level, reason in [*findings, ("WD", "V", "")]
+        ],
     )
     assert rows_of(country_infringement(spark, folder).drop("sku", "country")) == [
         (1, "德国:3 德国:4 德国:5", "z  a", "全球侵权"),
@@ -86,7 +94,8 @@ def test_findings_and_their_reasons_stay_in_step(spark, source):
 def test_a_small_sheet_cuts_a_large_feed_down_while_it_is_scanned(spark, source):
     bans = [("A", "all"), ("A", "ALL"), ("A", "all"), ("A", "all "), *((f"S{number}", "all") for number in range(9000))]
     ban = {"feed": "platform_grade", "risk_grade_type": "V", "is_del": 0}
-    folder = source(plan_sheets=audit("A"), sku_feeds=[{**ban, "sku": sku, "platform_code": code} for sku, code in bans])
+    feed = [{**ban, "sku": sku, "platform_code": code} for sku, code in bans]
+    folder = source(plan_sheets=audit("A"), sku_feeds=feed)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": 20_000}):
         result = platform_ban(spark, folder)
         assert "BroadcastHashJoin LeftSemi" in plan_of(result)
@@ -95,8 +104,8 @@ def test_a_small_sheet_cuts_a_large_feed_down_while_it_is_scanned(spark, source)
 
 def test_purchasing_terms_with_zeros_and_gaps(spark, source):
     products = [
-        {"sku": "A", "last_price": 20.0, "tax_rate": 10.0, "ticketed_point": 50.0, "starting_qty": "无", "is_drawback": 0},
-        {"sku": "B", "last_price": 0.0, "tax_rate": 10.0, "ticketed_point": 0.0, "starting_qty": "00"},
+        dict(sku="A", last_price=20.0, tax_rate=10.0, ticketed_point=50.0, starting_qty="无", is_drawback=0),
+        dict(sku="B", last_price=0.0, tax_rate=10.0, ticketed_point=0.0, starting_qty="00"),
     ]
     result = product_attributes(spark, source(plan_sheets=audit("A", "B", "C"), products=products * 2))
     assert rows_of(result, "sku", "min_refund_qty", "starting_qty", "inside_number", "refundable", "supplier_rule") == [

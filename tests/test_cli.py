@@ -12,7 +12,7 @@ from quayside.cli import parse_arguments, run
 from quayside.jobs import JOBS
 from quayside.sources.files import read_sheet
 from tests.small_tables import header, warehouse, whole_orders
-from tests.support import rows_of
+from tests.support import QUICK_JVM, rows_of
 
 
 def test_every_job_explains_itself(capsys):
@@ -42,8 +42,10 @@ def test_a_list_comes_from_a_file_and_the_result_goes_to_one(spark, source, tmp_
 
 def test_a_store_outlasts_the_process(spark, source, tmp_path):
     days = {"earlier": "2024-12-01", "later": "2024-12-21"}
-    folder = source(warehouses=[warehouse(1)], **whole_orders(*(header(*order, unit="partner") for order in days.items())))
-    environment = {**os.environ, "PYTHONPATH": str(Path(quayside.__file__).parent.parent)}
+    orders = [header(name, day, unit="partner") for name, day in days.items()]
+    folder = source(warehouses=[warehouse(1)], **whole_orders(*orders))
+    root = Path(quayside.__file__).parent.parent
+    environment = {**os.environ, "PYTHONPATH": str(root), "JAVA_TOOL_OPTIONS": QUICK_JVM}
     for number, start in enumerate(days.values(), start=1):
         options = ["--start", start, "--run", str(number), "--store", "shop"]
         command = [sys.executable, "-m", "quayside", "partner_order_fact", folder, *options]

@@ -101,7 +101,7 @@ def test_unlisted_codes_show_as_themselves(check):
 
 
 def test_sku_cleaning(check):
-    cleaned = {"007 (old) x": "007", "a　b c\t": "abc", "a(x\r y\nb(z": "ab", "A（1）": "A（1）", "(x": ""}
+    cleaned = {"007 (old) x": "007", "a\u3000b\u00a0c\t": "abc", "a(x\r y\nb(z": "ab", "A（1）": "A（1）", "(x": ""}
     check(text.clean_sku, {**cleaned, **{sku: sku for sku in cleaned.values()}, None: None})
 
 

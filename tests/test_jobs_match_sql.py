@@ -2,10 +2,8 @@
 
 import importlib
 
-import pytest
-
 from quayside.jobs import JOBS
-from tests.support import assert_matches_sql, data_folder, plan_of
+from tests.support import assert_matches_sql, check_each, data_folder, plan_of
 
 
 def _sql_of(job):
@@ -14,7 +12,7 @@ def _sql_of(job):
     return getattr(importlib.import_module(f"{package}.sql"), job.__name__.upper(), None)
 
 
-stated_jobs = pytest.mark.parametrize("job", [job for job in JOBS if _sql_of(job)], ids=lambda job: job.__name__)
+STATED = {job.__name__: job for job in JOBS if _sql_of(job)}
 
 
 def test_only_jobs_with_tests_of_their_own_lack_sql():
@@ -30,15 +28,21 @@ def test_only_jobs_with_tests_of_their_own_lack_sql():
     }
 
 
-@stated_jobs
-def test_on_ordinary_tables(spark, job):
+def test_on_ordinary_tables(spark, subtests):
     folder = data_folder("sf0.001")
-    assert_matches_sql(job(spark, folder), folder, _sql_of(job))
+    check_each(subtests, STATED, lambda job: assert_matches_sql(job(spark, folder), folder, _sql_of(job)))
+
+
+def test_on_rough_tables_with_the_plans_for_large_ones(spark, rough_folder, as_if_large, subtests):
+    def check(job):
+        result = job(spark, rough_folder)
+        plan = plan_of(result)
+        assert not [step for step in ("Cartesian", "NestedLoop", "EvalPython", "SinglePartition") if step in plan]
+        assert_matches_sql(result, rough_folder, _sql_of(job))
+
+    check_each(subtests, STATED, check)
 
 
-@stated_jobs
-def test_on_rough_tables_with_the_plans_for_large_ones(spark, rough_folder, as_if_large, job):
-    result = job(spark, rough_folder)
-    plan = plan_of(result)
-    assert not [step for step in ("Cartesian", "NestedLoop", "EvalPython", "SinglePartition") if step in plan]
-    assert_matches_sql(result, rough_folder, _sql_of(job))
+def test_on_empty_tables(spark, source, subtests):
+    folder = source(plan_sheets=[{"sheet": "watch", "seller_sku": "L"}])
+    check_each(subtests, STATED, lambda job: assert_matches_sql(job(spark, folder), folder, _sql_of(job)))

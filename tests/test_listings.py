@@ -61,7 +61,8 @@ def test_profit_classes_fall_back_from_one_monitor_to_the_other(spark, source):
     ]
     names = ("order_id", "feed", "net_profit", "sales_amount")
     orders = [*map(header, ("even", "no FBA rate", "no rate", "unmonitored")), header("promotion", "2024-01-02")]
-    folder = source(listing_feeds=[{"seller_sku": "L", **dict(zip(names, row))} for row in monitored], **whole_orders(*orders))
+    feed = [{"seller_sku": "L", **dict(zip(names, row))} for row in monitored]
+    folder = source(listing_feeds=feed, **whole_orders(*orders))
     assert rows_of(order_profit_classes(spark, folder), "order_id", "channel", "net_rate", "order_class") == [
         ("even", "FBA", 0.0, "FBA负利润订单"),
         ("no FBA rate", "FBM", -0.1, "FBM负利润订单"),
@@ -102,7 +103,7 @@ def test_european_accounts_share_their_listings(spark, source):
     folder = source(
         account_group=[*ACCOUNTS, {"account_id": 3, "account_name_eu": "shop法国站"}],
         plan_sheets=watch("L", account="shop欧洲") + watch("L"),
-        listing_feeds=[{**listing, "account_id": account, "asin": asin} for account, asin in [(1, "B1"), (3, "B1"), (3, None)]],
+        listing_feeds=[{**listing, "account_id": who, "asin": asin} for who, asin in [(1, "B1"), (3, "B1"), (3, None)]],
     )
     assert rows_of(listing_asin_fill(spark, folder), "row_id", "asin") == [(1, "B1"), (1, None), (2, None)]
 
@@ -123,7 +124,8 @@ def test_families_equal_those_found_by_walking_the_links(spark, rough_folder):
 
 
 def test_families_with_one_very_common_asin(spark, source, as_if_large):
-    links = [(f"L{number:03}", "common") for number in range(200)] + [("L007", "rare"), ("A", "rare"), ("B", ""), ("C", "")]
+    links = [(f"L{number:03}", "common") for number in range(200)]
+    links += [("L007", "rare"), ("A", "rare"), ("B", ""), ("C", "")]
     folder = source(listing_feeds=[{"feed": "listing", "seller_sku": listing, "asin": asin} for listing, asin in links])
     families = listing_families(spark, folder).groupBy("family", "family_listings", "family_asins").count()
     assert rows_of(families) == [("A", 201, 2, 201), ("B", 1, 0, 1), ("C", 1, 0, 1)]

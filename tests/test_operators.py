@@ -43,6 +43,11 @@ def test_salting_splits_even_exact_copies(skewed, as_if_large):
     assert max(size for (size,) in rows_of(hot.spread(skewed).groupBy("key", SALT).count(), "count")) <= 75
 
 
+def test_a_task_that_is_run_again_deals_its_rows_the_same_way(skewed, as_if_large):
+    hot = HotKeys.find(skewed, "key")
+    assert rows_of(hot.spread(skewed)) == rows_of(hot.spread(skewed.sortWithinPartitions(F.desc("amount"))))
+
+
 def test_null_keys_alone_are_spread(skewed, facts, as_if_large):
     rows = skewed.where("amount > 0")
     assert HotKeys.find(rows, "key").values == ()
@@ -54,15 +59,21 @@ def test_even_keys_are_not_salted(skewed, facts, as_if_large):
 
 
 def test_a_parent_with_very_many_children_gets_no_blank_rows(skewed, facts, as_if_large):
-    joined = joins.join_children(facts, skewed, "key")
+    joined = joins.join_children_or_blanks(facts, skewed, "key")
     assert SALT in plan_of(joined)
     assert rows_of(joined) == rows_of(facts.join(skewed, "key", "left").fillna({"amount": 0}))
 
 
+def test_a_parent_meets_each_of_very_many_children_once(skewed, facts, as_if_large):
+    joined = joins.join_children(facts, skewed, "key")
+    assert SALT in plan_of(joined)
+    assert rows_of(joined) == rows_of(facts.join(skewed, "key"))
+
+
 def test_blanks_stand_for_a_missing_child_and_not_for_a_gap_in_one(spark):
     parents = spark.createDataFrame([(1,), (2,)], "key int")
     children = spark.createDataFrame([(1, None, None, None, 7)], "key int, a string, b double, c timestamp_ntz, d int")
-    assert rows_of(joins.join_children(parents, children, "key", stay_null=["d"])) == [
+    assert rows_of(joins.join_children_or_blanks(parents, children, "key", stay_null=["d"])) == [
         (1, None, None, None, 7),
         (2, "", 0.0, datetime(1970, 1, 1), None),
     ]
@@ -139,4 +150,5 @@ def test_dates_become_text_by_type_and_only_once(spark):
 
 def test_conform_reads_text_as_numbers_and_fills_missing_columns(spark):
     rows = spark.createDataFrame([("1e-5", 1), ("NaN", 2)], "rate string, other int")
-    assert rows_of(columns.conform(rows, StructType.fromDDL("area string, rate double"))) == [(None, 1e-5), (None, None)]
+    conformed = columns.conform(rows, StructType.fromDDL("area string, rate double"))
+    assert rows_of(conformed) == [(None, 1e-5), (None, None)]

@@ -92,7 +92,7 @@ def test_partner_loads_share_a_payment_day(spark, source, store):
     def shipped(name, day, warehouse_id):
         return header(name, unit="partner", ship_time=datetime(2024, 12, day), warehouse_id=warehouse_id)
 
-    orders = [shipped("first", 22, 1), shipped("own", 28, 100007), shipped("bare id", 28, 7), shipped("excluded", 28, 60)]
+    orders = [shipped("first", 22, 1), shipped("own", 28, 100007), shipped("bare", 28, 7), shipped("excluded", 28, 60)]
     folder = source(warehouses=[warehouse(1), warehouse(7, partner_type=8), warehouse(60)], **whole_orders(*orders))
     partner.partner_order_fact(spark, folder, end="2024-12-25", store=store, run=1)
     for _ in range(2):
@@ -109,14 +109,17 @@ def test_filler_rows_of_different_windows_do_not_replace_each_other(spark, sourc
     )
     reseller.reseller_order_fact(spark, folder, end="2024-12-15", store=store)
     for _ in range(2):
-        assert rows_of(reseller.reseller_order_fact(spark, folder, start="2024-12-15", store=store), "profit") == [("2",)]
+        loaded = reseller.reseller_order_fact(spark, folder, start="2024-12-15", store=store)
+        assert rows_of(loaded, "profit") == [("2",)]
     assert rows_of(store.read(reseller.DATASET), "order_id", "update_time", "profit", "profit_rate") == [
         ("", date(1970, 1, 1), "1", "0.3"),
         ("", date(1970, 1, 1), "2", "0.0"),
     ]
 
 
-@pytest.mark.parametrize(("owner", "method", "call", "redone"), [(DayTable, "upsert", 2, 1), (Store, "set_bookmark", 1, 2)])
+@pytest.mark.parametrize(
+    ("owner", "method", "call", "redone"), [(DayTable, "upsert", 2, 1), (Store, "set_bookmark", 1, 2)]
+)
 def test_a_stopped_backfill_goes_on_after_its_last_finished_step(spark, source, store, owner, method, call, redone):
     orders = [
         header("paid late", "2024-01-31", unit="reseller", payment_time=datetime(2024, 2, 1)),

@@ -27,7 +27,8 @@ def test_velocity_averages_the_last_seven_days_with_sales(spark, source, store,
     tables["order_profit"][-1]["profit_new1"] = "2.7"
     folder = source(warehouses=[warehouse(1)], code_maps=MAPS, **tables)
     sales_velocity(spark, folder, store=store, output=f"{tmp_path}/velocity.parquet")
-    assert rows_of(spark.read.parquet(f"{tmp_path}/velocity.parquet")) == [("S", "欧洲", 0.0, 0), ("S", "美国", 12.0, 90)]
+    report = spark.read.parquet(f"{tmp_path}/velocity.parquet")
+    assert rows_of(report) == [("S", "欧洲", 0.0, 0), ("S", "美国", 12.0, 90)]
     assert store.names("daily*") == ["daily_sales", "daily_sales_ranked_20241220"]
 
 
@@ -62,7 +63,7 @@ def test_settlement_lines_need_two_different_estimates(spark, source):
     orders = [(f"{platform}{at}", platform, *pair) for platform in rates for at, pair in enumerate(rates[platform])]
     folder = source(
         order_header=[header(name, platform_code=platform) for name, platform, *_ in orders] * 2,
-        order_profit=[profit(name, profit_rate=guess, true_profit_rate_new1=real) for name, _, guess, real in orders] * 2,
+        order_profit=[profit(name, profit_rate=x, true_profit_rate_new1=y) for name, _, x, y in orders] * 2,
     )
     assert rows_of(settled_profit_model(spark, folder), "platform_code", "training_orders", "predicted_rate") == [
         ("flat", 2, 0.5),

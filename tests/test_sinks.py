@@ -143,17 +143,26 @@ def test_a_key_that_was_added_in_part_is_completed(dataset, orders):
 
 @pytest.mark.parametrize(
     ("name", "outputs"),
-    [("r.csv", {"r.csv"}), ("r.PARQUET", {"r.PARQUET"}), ("r", {"r.csv", "r.parquet"}), ("r.xlsx", {"r.csv", "r.parquet"})],
+    [
+        ("r.csv", {"r.csv"}),
+        ("r.PARQUET", {"r.PARQUET"}),
+        ("r", {"r.csv", "r.parquet"}),
+        ("r.xlsx", {"r.csv", "r.parquet"}),
+    ],
 )
 def test_the_name_of_a_report_picks_its_format(spark, tmp_path, name, outputs):
     save_report(spark.range(2), f"{tmp_path}/new/folder/{name}")
-    assert {path.name for path in (tmp_path / "new/folder").iterdir()} == outputs
+    assert {path.name for path in (tmp_path / "new/folder").glob("[!.]*")} == outputs
 
 
 def test_a_report_replaces_an_earlier_one_and_nothing_else(spark, tmp_path):
     save_report(spark.range(5), f"{tmp_path}/report.parquet")
     assert rows_of(save_report(spark.range(1), f"{tmp_path}/report.parquet")) == [(0,)]
     (tmp_path / "mine.csv").write_text("sku\n1\n")
-    with pytest.raises(FileExistsError):
-        save_report(spark.range(1), f"{tmp_path}/mine.csv")
+    spark.range(5).write.parquet(f"{tmp_path}/theirs.parquet")
+    (tmp_path / "report.parquet/notes.txt").touch()
+    for name in ("mine.csv", "theirs.parquet", "report.parquet"):
+        with pytest.raises(FileExistsError):
+            save_report(spark.range(1), f"{tmp_path}/{name}")
     assert (tmp_path / "mine.csv").read_text() == "sku\n1\n"
+    assert spark.read.parquet(f"{tmp_path}/theirs.parquet").count() == 5

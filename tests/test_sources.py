@@ -76,9 +76,9 @@ def test_an_unreadable_shard_fails_the_job(spark, sharded):
 @pytest.mark.parametrize(("name", "separator"), [("sheet.csv", ","), ("sheet.TXT", "\t")])
 def test_any_text_survives_a_sheet(spark, tmp_path, name, separator):
     texts = ["007", " x ", " ", "\t", "a,b", '"', '""', 'a"b', '"a"', "\\", '\\"', "\n", "a\nb", "a\r\nb", "a\rb", "#x"]
-    texts += ["null", "\\N", "美国　", "﻿x", "x" * 100_000, "", None]
+    texts += ["null", "\\N", "美国\u3000", "\ufeffx", "x" * 100_000, "", None]
     moment = datetime(2024, 3, 10, 2, 30, 0, 123456)
-    rows = spark.createDataFrame([(text, moment, text) for text in texts], "first string, at timestamp_ntz, last string")
+    rows = spark.createDataFrame([(text, moment, text) for text in texts], "a string, at timestamp_ntz, z string")
     write_delimited(rows.coalesce(2), f"{tmp_path}/{name}", separator)
     assert rows_of(read_sheet(spark, f"{tmp_path}/{name}", rows.schema)) == rows_of(rows.replace("", None))
 
@@ -103,7 +103,8 @@ def test_day_folders_of_another_tool_are_read_imported_and_purged(spark, store,
     (tmp_path / "update_time=2024-01-03/data.parquet").write_bytes(b"no parquet here")
     window = {"start": "2023-12-30", "end": "2024-01-03"}
     rows = read_day_folders(spark, str(tmp_path), DateWindow.parse(**window))
-    assert rows_of(rows, "order_id", "note", "update_time") == [("A", None, date(2024, 1, 1)), ("B", "x", date(2024, 1, 2))]
+    expected = [("A", None, date(2024, 1, 1)), ("B", "x", date(2024, 1, 2))]
+    assert rows_of(rows, "order_id", "note", "update_time") == expected
     assert import_days(spark, str(tmp_path), store=store, dataset="old_order", **window).count() == 2
     remaining = purge_days(store=store, dataset="old_order", start="2024-01-01", end="2024-01-02")
     assert rows_of(remaining) == [(date(2024, 1, 2), 1, 1)]
@@ -161,7 +162,8 @@ def test_the_registry_routes_by_format_and_refuses_what_it_does_not_know(spark,
         (2, "jdbc", "ok", 30, 11),
         (9, None, "unknown", None, None),
     ]
-    for dataset_id, error, message in [(9, UnknownDatasetError, "9"), (3, ValueError, "tape"), (4, ValueError, "conflict")]:
+    refusals = [(9, UnknownDatasetError, "9"), (3, ValueError, "tape"), (4, ValueError, "conflict")]
+    for dataset_id, error, message in refusals:
         with pytest.raises(error, match=message):
             registry.read(dataset_id)
 

@@ -18,7 +18,8 @@ WAREHOUSES = [warehouse(number, real_warehouse_id=host) for number, host in [(1,
 
 
 def live(sku, warehouse_id, quantity, owner=8):
-    return {"feed": "live", "sku": sku, "warehouse_id": warehouse_id, "available_stock": quantity, "cargo_owner_id": owner}
+    held = {"sku": sku, "warehouse_id": warehouse_id, "available_stock": quantity}
+    return {"feed": "live", "cargo_owner_id": owner, **held}
 
 
 def staged(sku, destination, *quantities):
@@ -42,7 +43,11 @@ def test_transfer_lines_get_their_own_and_their_hosts_stock(spark, source):
     folder = source(
         warehouses=WAREHOUSES,
         plan_sheets=[{"sheet": "transfer", "sku": sku, "warehouse_id": 2, "warehouse_name": "W2"} for sku in "ABC"],
-        stock_levels=[live("A", 2, 1), live("A", 2, -4), live("A", 1, 9), *[live("B", 2, 1)] * 2, live("C", 2, 5, owner=1)],
+        stock_levels=[
+            *[live("A", 2, 1), live("A", 2, -4), live("A", 1, 9)],
+            *[live("B", 2, 1)] * 2,
+            live("C", 2, 5, owner=1),
+        ],
     )
     assert rows_of(available_stock_attach(spark, folder), "sku", "available_stock") == [("A", -3), ("B", 2), ("C", 0)]
     run_out = rows_of(exclusive_stock_transfers(spark, folder), "sku", "virtual_stock", "real_stock")
@@ -83,7 +88,8 @@ def test_turnover_and_dormant_stock_count_only_sales_in_the_region(spark, source
 
 
 def test_the_default_lead_time_is_for_missing_routes_and_weeks_but_not_for_empty_cells(spark, source):
-    starts = [("中东", "2024-12-30"), ("中东", "2024-12-29"), ("中东", "2024-12-22"), ("美国", "2024-12-30"), ("英国", "2024-12-30")]
+    starts = [("中东", day) for day in ("2024-12-30", "2024-12-29", "2024-12-22")]
+    starts += [("美国", "2024-12-30"), ("英国", "2024-12-30")]
     shipment = {"sheet": "shipment", "ship_method": "sea", "order_kind": "new"}
     folder = source(
         plan_sheets=[{**shipment, "site": site, "ship_start": datetime.fromisoformat(day)} for site, day in starts],

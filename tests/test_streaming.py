@@ -1,6 +1,5 @@
 """The streams end up with the batch result, whatever the order of arrival, the batches and the restarts."""
 
-import os
 import shutil
 import time
 from concurrent.futures import ThreadPoolExecutor
