@@ -25,6 +25,13 @@ DAY = "update_time"
 # The folder name under which Spark files rows whose partition value is null.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+_WRITE_OPTIONS = {
+    "partitionOverwriteMode": "dynamic",
+    # On a local disk, no checksum file beside each day's file: it takes a third of the time, and Parquet has its own.
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
@@ -93,7 +100,7 @@ class PartitionedTable:
     def upsert(self, rows: DataFrame, key: str) -> None:
         """Replace all stored rows of every key in ``rows``, in whatever partition, and keep all other keys.
 
-        Of the partitions that get no new rows, only the key column is read, and only within the range of the new keys.
+        Of the partitions that get no new rows, only the key column is read, within the range of the new keys.
         """
         self.finish_rewrite()
         if not self.partitions():
@@ -165,8 +172,8 @@ class PartitionedTable:
         # Rebalancing gives a small partition one file and splits a large one over as many tasks as its size needs.
         balanced = self.store.fitted(self.name, rows).hint("rebalance", self.column)
         mode = "OVERWRITE" if overwrite else "INTO"
-        statement = f"INSERT {mode} {self._table} WITH ('partitionOverwriteMode' = 'dynamic') SELECT * FROM {{rows}}"
-        rows.sparkSession.sql(statement, rows=balanced)
+        options = ", ".join(f"'{name}' = '{value}'" for name, value in _WRITE_OPTIONS.items())
+        rows.sparkSession.sql(f"INSERT {mode} {self._table} WITH ({options}) SELECT * FROM {{rows}}", rows=balanced)
 
     def _drop(self, values: Collection[str]) -> None:
         stored = sorted(self.partitions().intersection(values)) if values else []
