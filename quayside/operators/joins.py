@@ -56,9 +56,11 @@ def narrow_to(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     return rows.join(F.broadcast(wanted.select(key).distinct()), key, "left_semi")
 
 
-def keep_listed(rows: DataFrame, listed: DataFrame) -> DataFrame:
+def keep_listed(rows: DataFrame, listed: DataFrame, *, keys_like: DataFrame | None = None) -> DataFrame:
     """Keep the rows that equal a row of ``listed`` in all of its columns. The list may be of any size."""
-    return attach(rows, listed.distinct(), listed.columns, "left_semi").select(rows.columns)
+    # Catalyst moves a semi-join down to the scan. That suits a short list; a long one would shuffle all rows there.
+    how = "left_semi" if is_small(listed) else "inner"
+    return attach_all(rows, [Lookup(listed.distinct(), listed.columns)], how, keys_like=keys_like).select(rows.columns)
 
 
 def attach(rows: DataFrame, facts: DataFrame, on: str | list[str], how: str = "left") -> DataFrame:
@@ -66,15 +68,18 @@ def attach(rows: DataFrame, facts: DataFrame, on: str | list[str], how: str = "l
     return attach_all(rows, [Lookup(facts, [on] if isinstance(on, str) else on)], how)
 
 
-def attach_all(rows: DataFrame, lookups: Sequence[Lookup], how: str = "left") -> DataFrame:
+def attach_all(
+    rows: DataFrame, lookups: Sequence[Lookup], how: str = "left", *, keys_like: DataFrame | None = None
+) -> DataFrame:
     """Join several lookups, whose keys all start with the same column, like ``attach``.
 
     Small facts are broadcast. For the others, the hot keys of ``rows`` are found once and salted for all the joins.
+    Where ``rows`` are costly to compute, ``keys_like`` names the table to look in instead: the one their keys are from.
     """
     small, large = [], []
     for lookup in lookups:
         (small if is_small(lookup.facts) else large).append(lookup)
-    hot = HotKeys.find(rows, large[0].on[0]) if large else None
+    hot = HotKeys.find(rows if keys_like is None else keys_like, large[0].on[0]) if large else None
     if hot:
         rows = hot.spread(rows)
         large = [Lookup(hot.copy(facts), [*on, SALT]) for facts, on in large]

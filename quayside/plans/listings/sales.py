@@ -2,17 +2,15 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.folders import materialize
 from quayside.functions.dates import month_text
 from quayside.functions.numbers import sum_or_zero
 from quayside.operators.columns import drop_incomplete, union_all
 from quayside.operators.joins import join_children, keep_listed
-from quayside.operators.sizes import is_small
 from quayside.periods import DateWindow, Day
 from quayside.plans.dimensions.accounts import with_account_group
 from quayside.plans.orders.parts import OrderParts
@@ -38,12 +36,11 @@ def _channel_orders(tables: SourceTables, channel: Column, bought: DateWindow) -
     return orders.selectExpr("order_id", "account_id", "to_date(purchase_time) AS purchase_date", "purchase_time")
 
 
-def _listed_lines(parts: OrderParts, *lists: DataFrame) -> DataFrame:
-    """The listing lines that sold something and are on all of ``lists``."""
-    lines = parts.listing_lines().select("order_id", "order_detail_id", "seller_sku", "asin", "quantity")
-    listed = reduce(keep_listed, lists, drop_incomplete(lines.where("quantity > 0")))
-    # Short lists filter the scan. Long ones take a shuffle, which the search for hot orders should not repeat.
-    return listed if all(map(is_small, lists)) else materialize(listed)
+def _with_listed_lines(orders: DataFrame, parts: OrderParts, *lists: DataFrame) -> DataFrame:
+    """One row per order and listing line that sold something and is on all of ``lists``."""
+    listings = parts.listing_lines().select("order_id", "order_detail_id", "seller_sku", "asin", "quantity")
+    sold = drop_incomplete(listings.where("quantity > 0"))
+    return reduce(partial(keep_listed, keys_like=listings), lists, join_children(orders, sold, "order_id"))
 
 
 def _fba_orders(tables: SourceTables, bought: DateWindow) -> DataFrame:
@@ -60,7 +57,7 @@ def fba_stock_lines(tables: SourceTables, bought: DateWindow, listings: DataFram
     """The FBA sales of some listings as they were synced: one row per header, listing line and stock line."""
     orders = _fba_orders(tables, bought)
     parts = OrderParts(tables, orders)
-    lines = join_children(orders, _listed_lines(parts, listings), "order_id")
+    lines = _with_listed_lines(orders, parts, listings)
     return join_children(lines, _complete_stock_lines(parts), "order_detail_id")
 
 
@@ -77,15 +74,15 @@ def fba_sales(tables: SourceTables, bought: DateWindow, *lists: DataFrame) -> Da
     """
     orders = _fba_orders(tables, bought)
     parts = OrderParts(tables, orders)
-    lines = join_children(orders.distinct(), _listed_lines(parts, *lists), "order_id").distinct()
+    lines = _with_listed_lines(orders.distinct(), parts, *lists).distinct()
     stocked = _complete_stock_lines(parts).select("order_detail_id").distinct()
-    return _once_per_listing(lines.join(stocked, "order_detail_id", "left_semi"))
+    return _once_per_listing(lines.join(stocked, "order_detail_id"))
 
 
 def fbm_sales(tables: SourceTables, bought: DateWindow, asins: DataFrame) -> DataFrame:
     """The listing lines of some ASINs that the seller shipped."""
     orders = _channel_orders(tables, ~is_shipped_by_marketplace(), bought)
-    return join_children(orders, _listed_lines(OrderParts(tables, orders), asins), "order_id").drop("order_detail_id")
+    return _with_listed_lines(orders, OrderParts(tables, orders), asins).drop("order_detail_id")
 
 
 def fba_orders_for_listings(

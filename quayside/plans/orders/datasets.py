@@ -61,11 +61,13 @@ def order_lines(tables: SourceTables, store: Store | None, paid: DateWindow) ->
     """
     loaded = paid.widened(DAYS_TO_PAY, DAYS_TO_SHIP)
     if store is None:
-        datasets = {
-            overseas.DATASET: overseas.overseas_lines(tables, paid),
-            partner.DATASET: partner.partner_lines(tables, loaded),
-            reseller.DATASET: reseller.reseller_lines(tables, loaded, fillers=False),
+        in_window = tables.replacing(order_header=tables.read("order_header").where(paid.covers("payment_time")))
+        builders = {
+            overseas.DATASET: partial(overseas.overseas_lines, in_window),
+            partner.DATASET: partial(partner.partner_lines, in_window, loaded),
+            reseller.DATASET: partial(reseller.reseller_lines, in_window, loaded, fillers=False),
         }
+        datasets = dict(zip(builders, run_together(tables.spark, builders.values())))
     else:
         missing = [load for name, load in _LOADERS.items() if not store.exists(name)]
         run_together(tables.spark, [partial(load, tables, store, loaded) for load in missing])

@@ -63,17 +63,16 @@ class OrderParts:
         return rows if is_small(rows) else rows.where(self._order_range)
 
 
-def with_stock_lines(orders: DataFrame, tables: SourceTables, profit_meets: Column | None = None) -> DataFrame:
+def with_stock_lines(orders: DataFrame, stock: DataFrame, among: DataFrame | None = None) -> DataFrame:
     """One row per order and stock line (``sku``, ``quantity``), where rows that were synced twice count once.
 
-    With ``profit_meets``, only the orders whose profit row meets that condition are taken. Stock lines are made
-    distinct after the join: only the chosen orders' lines are left by then, and they are already partitioned by order.
+    With ``among``, only the orders whose id occurs there are taken. Stock lines are made distinct after the join: only
+    the chosen orders' lines are left by then, and they are already partitioned by order.
     """
-    parts = OrderParts(tables, orders)
     taken = orders.distinct()
-    if profit_meets is not None:
-        taken = taken.join(parts.profits().where(profit_meets).select("order_id").distinct(), "order_id", "left_semi")
-    return join_children(taken, parts.stock_lines(), "order_id").distinct()
+    if among is not None:
+        taken = taken.join(among.select("order_id").distinct(), "order_id")
+    return join_children(taken, stock, "order_id").distinct()
 
 
 def stamped(rows: DataFrame, run: int | None) -> DataFrame:

@@ -13,7 +13,7 @@ from quayside.plans.dimensions.accounts import with_account_group
 from quayside.plans.dimensions.products import with_product
 from quayside.plans.orders.fba import fba_lines
 from quayside.plans.orders.overseas import stored_overseas_lines
-from quayside.plans.orders.parts import with_stock_lines
+from quayside.plans.orders.parts import OrderParts, with_stock_lines
 from quayside.sinks.reports import save_report
 from quayside.sinks.store import Store
 from quayside.sources.tables import Source, SourceTables
@@ -29,7 +29,8 @@ def sales_at_cost(spark: SparkSession, source: Source, *, after: Day = "2024-11-
     tables = SourceTables.of(spark, source)
     is_taken = F.col("unit").isin(*BUSINESS_UNITS) & (F.col("purchase_time") > parse_day(after))
     orders = tables.read("order_header").where(is_taken).selectExpr("order_id", "unit = 'reseller' AS is_resold")
-    lines = with_stock_lines(orders, tables, profit_meets=F.col("is_oversea") == 1)
+    parts = OrderParts(tables, orders)
+    lines = with_stock_lines(orders, parts.stock_lines(), among=parts.profits().where("is_oversea = 1"))
     sold = lines.groupBy("sku").agg(
         F.sum("quantity").alias("units"), F.expr("coalesce(sum(IF(is_resold, quantity, 0)), 0)").alias("resold")
     )

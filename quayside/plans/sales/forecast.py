@@ -48,7 +48,7 @@ def weekly_sales(tables: SourceTables, as_of: date) -> DataFrame:
     is_known = F.col("payment_time") < as_of + timedelta(weeks=HORIZON_WEEKS)
     age = F.floor((F.datediff(F.lit(as_of), F.to_date("payment_time")) - 1) / 7)
     orders = tables.read("order_header").where(is_valid_sale() & is_known).select("order_id", age.alias("age"))
-    lines = with_stock_lines(orders, tables).where("quantity > 0 AND sku != ''")
+    lines = with_stock_lines(orders, tables.read("order_sku").where("quantity > 0 AND sku != ''"))
 
     def units(condition: Column) -> Column:
         return sum_or_zero(F.when(condition, F.col("quantity")))

@@ -10,7 +10,7 @@ from quayside.periods import DateWindow, Day
 from quayside.plans.dimensions.countries import destination_code, with_region
 from quayside.plans.dimensions.products import ASSUMED_PRICE, with_product
 from quayside.plans.orders.datasets import order_lines
-from quayside.plans.orders.parts import with_stock_lines
+from quayside.plans.orders.parts import OrderParts, with_stock_lines
 from quayside.plans.orders.rules import best_known_rate
 from quayside.sinks.reports import save_report
 from quayside.sinks.store import Store
@@ -25,7 +25,8 @@ def profitable_units(tables: SourceTables, bought: DateWindow) -> DataFrame:
     is_gain = (F.col("is_oversea") == 1) & (to_number(best_known_rate()) > 0)
     headers = tables.read("order_header").where(bought.covers("purchase_time"))
     orders = with_region(headers, tables, F.upper("ship_country"), SHOWN_APART).select("order_id", "country")
-    lines = with_stock_lines(orders, tables, profit_meets=is_gain).where("sku IS NOT NULL")
+    parts = OrderParts(tables, headers)
+    lines = with_stock_lines(orders, parts.stock_lines().where("sku IS NOT NULL"), parts.profits().where(is_gain))
     return lines.groupBy("country", "sku").agg(sum_or_zero("quantity").alias("quantity"))
 
 

@@ -39,7 +39,7 @@ def restricted_sku_sales(spark: SparkSession, source: Source) -> DataFrame:
     headers = tables.read("order_header").where(is_valid_sale())
     countries = tables.code_map("risk_country")
     orders = translate(headers, destination_code(RISK_CODES), countries, "country", default=F.lit(UNKNOWN_COUNTRY))
-    suspects = tables.replacing(order_sku=narrow_to(tables.read("order_sku"), restricted, "sku"))
+    suspects = narrow_to(tables.read("order_sku"), restricted, "sku")
     sold = (
         with_stock_lines(orders.select("order_id", "country"), suspects)
         .groupBy("sku", "country")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quayside.functions.numbers import sum_or_zero
 from quayside.periods import DateWindow, Day, parse_day
 from quayside.plans.dimensions.countries import destination_code, with_region
-from quayside.plans.orders.parts import with_stock_lines
+from quayside.plans.orders.parts import OrderParts, with_stock_lines
 from quayside.plans.orders.rules import is_valid_sale
 from quayside.plans.stock.value import VALUE_UNIT, stock_by_region
 from quayside.sources.tables import Source, SourceTables
@@ -16,11 +16,11 @@ from quayside.sources.tables import Source, SourceTables
 KEYS = ["sku", "country"]
 
 
-def _sold_lines(tables: SourceTables, headers: DataFrame) -> DataFrame:
+def _sold_lines(tables: SourceTables, headers: DataFrame, stock_lines: DataFrame) -> DataFrame:
     """The stock lines that sold something in the valid ones of some orders, with their region and payment day."""
     placed = with_region(headers.where(is_valid_sale()), tables, destination_code())
     orders = placed.select("order_id", "country", F.to_date("payment_time").alias("day"))
-    return with_stock_lines(orders, tables).where("quantity > 0")
+    return with_stock_lines(orders, stock_lines.where("quantity > 0"))
 
 
 def stock_turnover_by_source(
@@ -32,7 +32,8 @@ def stock_turnover_by_source(
     like the stock. ``turnover_days`` is how long the stock would last at that pace; null without sales.
     """
     tables, paid = SourceTables.of(spark, source), DateWindow.parse(start, end)
-    lines = _sold_lines(tables, tables.read("order_header").where(paid.covers("payment_time")))
+    headers = tables.read("order_header").where(paid.covers("payment_time"))
+    lines = _sold_lines(tables, headers, OrderParts(tables, headers).stock_lines())
     sold = lines.groupBy(KEYS).agg(F.sum("quantity").alias("units"))
     stock = stock_by_region(tables).groupBy(*KEYS, "source", "last_price").agg(F.sum("total_value").alias("value"))
     totals = (
@@ -54,7 +55,8 @@ def dormant_stock(spark: SparkSession, source: Source, *, as_of: Day = "2025-01-
     ``last_sale`` and ``idle_days`` are null for a SKU that has never sold there.
     """
     tables, today = SourceTables.of(spark, source), parse_day(as_of)
-    lines = _sold_lines(tables, tables.read("order_header").where(F.col("payment_time") < today))
+    headers = tables.read("order_header").where(F.col("payment_time") < today)
+    lines = _sold_lines(tables, headers, tables.read("order_sku"))
     last_sales = lines.groupBy(KEYS).agg(F.max("day").alias("last_sale"))
     abroad = stock_by_region(tables).where("overseas_qty > 0").join(last_sales, KEYS, "left")
     idle = F.datediff(F.lit(today), "last_sale")

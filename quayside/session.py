@@ -4,10 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Result = TypeVar("Result")
+
 JOB_SETTINGS = {
     # Split a hot join key even when the next step then needs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -60,18 +63,17 @@ def apply_job_settings(spark: SparkSession) -> None:
         settings["spark.sql.shuffle.partitions"] = cores
         settings["spark.sql.sources.parallelPartitionDiscovery.parallelism"] = cores
         # A small load still opens one file per day; this keeps all cores writing.
-        settings["spark.sql.adaptive.coalescePartitions.minPartitionSize"] = "16k"
+        settings["spark.sql.adaptive.coalescePartitions.minPartitionSize"] = "64k"
     for key, value in settings.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
 
 
-def run_together(spark: SparkSession, actions: Iterable[Callable[[], object]]) -> None:
+def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Submit independent Spark actions at once, so that one's last tasks don't leave the cluster idle.
 
-    Waits for all of them and then raises the first failure.
+    Waits for all of them, and then returns their results or raises the first failure.
     """
     with ThreadPoolExecutor() as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-    for action in running:
-        action.result()
+    return [action.result() for action in running]

@@ -13,6 +13,9 @@ from quayside.sources.schemas import SCHEMAS
 CURRENT_SHARDS = ("live", "archive")
 FIRST_SHARD_YEAR = 2020
 
+# A file name pattern for all shards, those of years to come included.
+ANY_SHARD = "{live,archive,[0-9][0-9][0-9][0-9]}"
+
 
 def shards_for(start: date, today: date) -> tuple[str, ...]:
     """The shards that may hold orders from ``start`` on.

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from quayside import folders
 from quayside.session import apply_job_settings
 from quayside.sources.schemas import SCHEMAS
-from quayside.sources.shards import read_shards, stored_shards
+from quayside.sources.shards import ANY_SHARD, read_shards, shard_path, stored_shards
 
 
 class SourceTables:
@@ -50,7 +50,10 @@ class SourceTables:
         reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
         # By default a stream passes over files that are a week older than the newest; a copied file may well be.
         reader = reader.option("maxFileAge", "36500d")
-        return reader.parquet(f"{self.folder}/{name}{{,_live,_archive,_[0-9][0-9][0-9][0-9]}}.parquet")
+        if self._shards(name):
+            return reader.parquet(shard_path(self.folder, name, ANY_SHARD))
+        # A stream takes a folder or a pattern. As a pattern, the table may also be a single file.
+        return reader.parquet(self._path(f"{{{name}}}"))
 
     def feed(self, table: str, *names: str) -> DataFrame:
         """The rows that one or more feeds have put into ``listing_feeds``, ``sku_feeds`` or ``stock_levels``."""
@@ -78,13 +81,18 @@ class SourceTables:
     def _path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
-    def _scan(self, name: str) -> DataFrame:
+    def _shards(self, name: str) -> list[str]:
+        """The shards of a table, which are none if it is in one piece. A table that is missing is refused."""
         if folders.exists(self.spark, self._path(name)):
-            return self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
-        shards = stored_shards(self.spark, self.folder, name)
-        if not shards:
-            raise FileNotFoundError(f"{self.folder} holds neither the table {name} nor any shard of it")
-        return read_shards(self.spark, self.folder, name, shards)
+            return []
+        if shards := stored_shards(self.spark, self.folder, name):
+            return shards
+        raise FileNotFoundError(f"{self.folder} holds neither the table {name} nor any shard of it")
+
+    def _scan(self, name: str) -> DataFrame:
+        if shards := self._shards(name):
+            return read_shards(self.spark, self.folder, name, shards)
+        return self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
 
 
 Source = str | SourceTables

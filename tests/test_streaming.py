@@ -5,6 +5,7 @@ import time
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -13,7 +14,7 @@ from quayside.plans.orders.overseas import DATASET, overseas_order_fact
 from quayside.streaming import sql
 from quayside.streaming.orders import stream_daily_order_totals, stream_order_line_match, stream_overseas_orders
 from quayside.streaming.registrations import stream_latest_registration
-from tests.small_tables import header, warehouse, whole_orders
+from tests.small_tables import arrow_schema, header, warehouse, whole_orders
 from tests.support import assert_matches_sql, data_files, rows_of, stopped_at
 
 STREAMS = {
@@ -89,3 +90,12 @@ def test_a_running_stream_sees_new_headers_and_their_new_lines(spark, source, st
             for query in spark.streams.active:
                 query.stop()
     assert rows_of(running.result(), "order_id", "sku") == [("first", "S"), ("second", "T")]
+
+
+def test_a_stream_reads_all_shards_and_refuses_a_missing_table(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="order_header"):
+        stream_daily_order_totals(spark, tmp_path)
+    for shard in ("live", "2021"):
+        rows = pa.Table.from_pylist([header(shard)], arrow_schema("order_header"))
+        pq.write_table(rows, tmp_path / f"order_header_{shard}.parquet")
+    assert rows_of(stream_daily_order_totals(spark, tmp_path), "orders", "total_price") == [(2, 20.0)]
