@@ -92,7 +92,10 @@ def attach_all(
 
 
 def join_children(parents: DataFrame, children: DataFrame, *keys: str) -> DataFrame:
-    """Give each parent one row per child, however many it has. Hot values are looked for in the first of ``keys``."""
+    """Give each parent one row per child, however many it has.
+
+    Hot values are looked for in the children's first key. A parent with very many copies is left to adaptive execution.
+    """
     if hot := HotKeys.find(children, keys[0]):
         return hot.copy(parents).join(hot.spread(children), [*keys, SALT]).drop(SALT)
     return parents.join(children, list(keys))

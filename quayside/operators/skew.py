@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -21,18 +23,20 @@ SIGHTINGS = 100
 # Bounds the list of hot keys. Any other key has under a thousandth of the rows, and is joined without salt.
 MOST_HOT_KEYS = 1000
 
+# Slices land on shuffle partitions by hash, so it takes a few per partition to load them evenly. More gain nothing.
+SLICES_PER_PARTITION = 4
+
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The values of a key column that are too frequent for one task, and the number of slices to deal them into."""
+    """The values of a key column that are too frequent for one task, each with the number of slices to deal it into."""
 
     key: str
-    values: tuple
-    slices: int
+    slices: Mapping[object, int]
 
     @classmethod
     def find(cls, rows: DataFrame, key: str) -> HotKeys | None:
-        """Look for hot keys with one scan of the key column. A small input is not scanned at all.
+        """Look for hot keys, null included, with one scan of the key column. A small input is not scanned at all.
 
         The estimate only decides how the work is split. Every row is joined, whether or not its key is found here.
         """
@@ -43,28 +47,38 @@ class HotKeys:
         rate = min(1.0, SIGHTINGS / slice_rows)
         needed = F.ceil(F.count("*") / (rate * slice_rows)).alias("_slices")
         estimates = rows.select(key).sample(rate, seed=0).groupBy(key).agg(needed)
-        heaviest = estimates.where("_slices > 1").orderBy(F.desc("_slices")).take(MOST_HOT_KEYS)
-        if not heaviest:
+        wanted = dict(estimates.where("_slices > 1").orderBy(F.desc("_slices")).take(MOST_HOT_KEYS))
+        if not wanted:
             return None
-        # Slices land on shuffle partitions by hash, so it takes a few per partition to load them evenly.
-        slices = min(heaviest[0]["_slices"], 4 * int(settings.get("spark.sql.shuffle.partitions")))
-        return cls(key, tuple(row[key] for row in heaviest if row[key] is not None), slices)
+        budget = SLICES_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions"))
+        granted = min(1.0, budget / sum(wanted.values()))
+        return cls(key, {value: math.ceil(count * granted) for value, count in wanted.items()})
 
     @property
     def is_hot(self) -> Column:
-        """Whether a row's key is one of the hot values."""
-        return F.coalesce(F.col(self.key).isin(*self.values), F.lit(False))
+        """Whether a row's key is hot and not null."""
+        return F.coalesce(F.col(self.key).isin(list(self._matchable)), F.lit(False))
 
     def spread(self, rows: DataFrame) -> DataFrame:
-        """Deal the rows of hot and null keys into the slices; all others go to slice 0.
+        """Deal the rows of each hot key into its slices; all others go to slice 0.
 
         The slice is a hash of the row and of its input partition. So even exact copies are split up, and a task that
         is run again deals its rows the same way, in whatever order they reach it.
         """
-        dealt = F.pmod(F.hash(F.spark_partition_id(), "*"), F.lit(self.slices))
+        slices = F.when(F.isnull(self.key), self.slices.get(None, 1)).otherwise(self._slices_of_row())
+        dealt = F.pmod(F.hash(F.spark_partition_id(), "*"), slices)
         return rows.withColumn(SALT, F.when(self.is_hot | F.isnull(self.key), dealt).otherwise(0))
 
     def copy(self, rows: DataFrame) -> DataFrame:
-        """Give every slice its own copy of the rows of hot keys, for the other side of the join."""
-        last_slice = F.when(self.is_hot, self.slices - 1).otherwise(0)
-        return rows.withColumn(SALT, F.explode(F.sequence(F.lit(0), last_slice)))
+        """Give every slice its own copy of the rows of its key, for the other side of the join."""
+        return rows.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._slices_of_row() - 1)))
+
+    @property
+    def _matchable(self) -> dict[object, int]:
+        return {value: count for value, count in self.slices.items() if value is not None}
+
+    def _slices_of_row(self) -> Column:
+        if not self._matchable:
+            return F.lit(1)
+        counts = F.map_from_arrays(F.lit(list(self._matchable)), F.lit(list(self._matchable.values())))
+        return F.when(self.is_hot, counts[F.col(self.key)]).otherwise(1)

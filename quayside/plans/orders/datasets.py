@@ -12,8 +12,9 @@ from pyspark.sql.types import StructType
 from quayside.operators.columns import conform, union_all
 from quayside.periods import DateWindow, Day
 from quayside.plans.orders import overseas, partner, reseller
+from quayside.plans.orders.parts import needs_loading
 from quayside.session import run_together
-from quayside.sinks.partitioned import DAY
+from quayside.sinks.partitioned import DAY, DayTable
 from quayside.sinks.store import Store
 from quayside.sources.tables import Source, SourceTables
 
@@ -56,7 +57,7 @@ def combine_datasets(datasets: Mapping[str, DataFrame], paid: DateWindow) -> Dat
 def order_lines(tables: SourceTables, store: Store | None, paid: DateWindow) -> DataFrame:
     """The order lines of all business units that were paid in a window.
 
-    They are read from the window's partitions in ``store``; a dataset that it lacks is loaded first. Without a store
+    They are read from the window's partitions in ``store``; a dataset without any is loaded first. Without a store
     they are computed straight from the source tables, and nothing is written.
     """
     loaded = paid.widened(DAYS_TO_PAY, DAYS_TO_SHIP)
@@ -69,7 +70,7 @@ def order_lines(tables: SourceTables, store: Store | None, paid: DateWindow) ->
         }
         datasets = dict(zip(builders, run_together(tables.spark, builders.values())))
     else:
-        missing = [load for name, load in _LOADERS.items() if not store.exists(name)]
+        missing = [load for name, load in _LOADERS.items() if needs_loading(DayTable(store, name), paid)]
         run_together(tables.spark, [partial(load, tables, store, loaded) for load in missing])
         datasets = {name: store.read(name) for name in store.names(f"*{DATASET_SUFFIX}")}
     return combine_datasets(datasets, paid)

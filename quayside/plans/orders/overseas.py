@@ -10,7 +10,7 @@ from quayside.operators.columns import drop_incomplete
 from quayside.operators.joins import join_children_or_blanks, join_dimension
 from quayside.periods import DateWindow, Day
 from quayside.plans.dimensions.warehouses import OVERSEAS_TYPES, with_warehouse
-from quayside.plans.orders.parts import OrderParts, stamped, unit_headers
+from quayside.plans.orders.parts import OrderParts, needs_loading, stamped, unit_headers
 from quayside.plans.orders.rules import CANCELLED, FULLY_REFUNDED, status_label
 from quayside.sinks.partitioned import DayTable
 from quayside.sinks.store import Store
@@ -91,10 +91,11 @@ def load_overseas_orders(tables: SourceTables, store: Store, paid: DateWindow, r
 
 
 def stored_overseas_lines(tables: SourceTables, store: Store, paid: DateWindow) -> DataFrame:
-    """A window of the stored dataset. A store that has no such dataset yet gets that window loaded first."""
-    if not store.exists(DATASET):
+    """A window of the stored dataset. If that holds none of its days, the window is loaded first."""
+    dataset = DayTable(store, DATASET)
+    if needs_loading(dataset, paid):
         load_overseas_orders(tables, store, paid)
-    return DayTable(store, DATASET).read_days(paid).select(*COLUMNS)
+    return dataset.read_days(paid).select(*COLUMNS)
 
 
 def overseas_order_fact(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -10,9 +11,13 @@ from pyspark.sql import functions as F
 from quayside.operators.joins import join_children
 from quayside.operators.ranges import key_range
 from quayside.operators.sizes import is_small
+from quayside.periods import DateWindow
 from quayside.plans.orders.rules import best_known_rate
+from quayside.sinks.partitioned import DayTable
 from quayside.sources.tables import SourceTables
 
+_log = logging.getLogger(__name__)
+
 # Stored order rows carry the number of the load that wrote them, where the scheduler gives one.
 RUN = "run"
 
@@ -75,6 +80,17 @@ def with_stock_lines(orders: DataFrame, stock: DataFrame, among: DataFrame | Non
     return join_children(taken, stock, "order_id").distinct()
 
 
+def needs_loading(dataset: DayTable, paid: DateWindow) -> bool:
+    """Whether a dataset holds no day of the window that a report is about to read.
+
+    Single missing days are only warned about, since they may have had no orders or have been purged on purpose.
+    """
+    missing = dataset.missing_days(paid)
+    if 0 < len(missing) < paid.length:
+        _log.warning("%s lacks %d of the days being read, the first being %s", dataset.name, len(missing), missing[0])
+    return len(missing) == paid.length
+
+
 def stamped(rows: DataFrame, run: int | None) -> DataFrame:
     """Mark rows with the number of the load that stores them."""
     return rows.withColumn(RUN, F.lit(run).cast("int"))

@@ -24,20 +24,20 @@ BUSINESS_UNITS = ("main", "partner", "reseller")
 def sales_at_cost(spark: SparkSession, source: Source, *, after: Day = "2024-11-10") -> DataFrame:
     """Value the overseas sales of all business units since a date at purchase price, per SKU.
 
-    The reseller unit buys at its own price. Units are summed first, so each SKU meets its prices once.
+    The reseller unit buys at its own price. Units are summed first, so each SKU meets each price once.
     """
     tables = SourceTables.of(spark, source)
     is_taken = F.col("unit").isin(*BUSINESS_UNITS) & (F.col("purchase_time") > parse_day(after))
     orders = tables.read("order_header").where(is_taken).selectExpr("order_id", "unit = 'reseller' AS is_resold")
     parts = OrderParts(tables, orders)
     lines = with_stock_lines(orders, parts.stock_lines(), among=parts.profits().where("is_oversea = 1"))
-    sold = lines.groupBy("sku").agg(
-        F.sum("quantity").alias("units"), F.expr("coalesce(sum(IF(is_resold, quantity, 0)), 0)").alias("resold")
-    )
-    return with_product(sold, tables, "last_price", "new_price", "source").selectExpr(
-        "sku",
-        "(units - resold) * coalesce(last_price, 0) + resold * coalesce(new_price, 0) AS cost_amount",
-        "coalesce(source, 'own') AS source",
+    sold = lines.groupBy("sku", "is_resold").agg(F.sum("quantity").alias("units"))
+    cost = F.expr("units * coalesce(IF(is_resold, new_price, last_price), 0)")
+    return (
+        with_product(sold, tables, "last_price", "new_price", "source")
+        .groupBy("sku", "source")
+        .agg(F.sum(cost).alias("cost_amount"))
+        .selectExpr("sku", "cost_amount", "coalesce(source, 'own') AS source")
     )
 
 

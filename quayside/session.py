@@ -35,7 +35,7 @@ STARTUP_SETTINGS = {
     "spark.sql.ui.explainMode": "simple",
     # One audit or sales report generates more classes than the default of 100, and each batch of a stream reuses them.
     "spark.sql.codegen.cache.maxEntries": "1000",
-    # Recording the Python call site of every column expression doubles the time to build a wide plan.
+    # Recording the Python call site of every column expression slows down the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

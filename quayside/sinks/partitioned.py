@@ -9,6 +9,7 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -193,6 +194,11 @@ class DayTable(PartitionedTable):
         """The rows of a window. The catalog picks its partitions, so the rest of the history is not even listed."""
         return self.read().where(window.covers(DAY))
 
+    def missing_days(self, window: DateWindow) -> list[date]:
+        """The days of a window for which nothing is stored."""
+        stored = self.partitions()
+        return [day for day in window.days() if str(day) not in stored]
+
     def replace_days(self, window: DateWindow, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of a window: its days that get no rows are cleared as well.
 

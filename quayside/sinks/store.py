@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 import uuid
 from collections.abc import Callable
 from typing import NamedTuple
@@ -14,6 +15,9 @@ from quayside.session import apply_job_settings
 
 COMPRESSION = "zstd"
 
+# A session has one current database for all of its threads.
+_CURRENT_DATABASE = threading.Lock()
+
 
 def sql_text(value: object) -> str:
     """A value as a string literal of Spark SQL."""
@@ -80,12 +84,13 @@ class Store:
         """The rows of SQL text, in which plain names mean this store's tables. A DataFrame is passed through."""
         if not isinstance(source, str):
             return source
-        previous = self.spark.catalog.currentDatabase()
-        self.spark.catalog.setCurrentDatabase(quoted(self.database))
-        try:
-            return self.spark.sql(source)
-        finally:
-            self.spark.catalog.setCurrentDatabase(previous)
+        with _CURRENT_DATABASE:
+            previous = self.spark.catalog.currentDatabase()
+            self.spark.catalog.setCurrentDatabase(quoted(self.database))
+            try:
+                return self.spark.sql(source)
+            finally:
+                self.spark.catalog.setCurrentDatabase(previous)
 
     def replace(self, name: str, source: DataFrame | str) -> DataFrame:
         """Create a table, or replace it with any columns and any number of rows, and return it as stored.

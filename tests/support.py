@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 import os
 from collections import defaultdict
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from itertools import count
@@ -80,10 +80,10 @@ def plan_of(result: DataFrame) -> str:
     return result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
 
 
-def check_each(subtests: pytest.Subtests, cases: Mapping[str, object], check: Callable) -> None:
-    """Check named cases side by side, since a small job mostly waits, and report each one on its own."""
+def check_each(subtests: pytest.Subtests, jobs: Iterable[Callable], check: Callable) -> None:
+    """Check several jobs side by side, since a small job mostly waits, and report each one on its own."""
     with ThreadPoolExecutor(4) as pool:
-        running = {name: pool.submit(check, case) for name, case in cases.items()}
+        running = {job.__name__: pool.submit(check, job) for job in jobs}
     for name, outcome in running.items():
         with subtests.test(name):
             outcome.result()

@@ -12,7 +12,7 @@ def _sql_of(job):
     return getattr(importlib.import_module(f"{package}.sql"), job.__name__.upper(), None)
 
 
-STATED = {job.__name__: job for job in JOBS if _sql_of(job)}
+STATED = [job for job in JOBS if _sql_of(job)]
 
 
 def test_only_jobs_with_tests_of_their_own_lack_sql():

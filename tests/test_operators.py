@@ -39,7 +39,7 @@ def test_a_salted_join_equals_the_plain_one(skewed, facts, as_if_large, how):
 
 def test_salting_splits_even_exact_copies(skewed, as_if_large):
     hot = HotKeys.find(skewed, "key")
-    assert hot.values == ("hot",)
+    assert list(hot.slices) == ["hot", None]
     assert max(size for (size,) in rows_of(hot.spread(skewed).groupBy("key", SALT).count(), "count")) <= 75
 
 
@@ -50,10 +50,17 @@ def test_a_task_that_is_run_again_deals_its_rows_the_same_way(skewed, as_if_larg
 
 def test_null_keys_alone_are_spread(skewed, facts, as_if_large):
     rows = skewed.where("amount > 0")
-    assert HotKeys.find(rows, "key").values == ()
+    assert list(HotKeys.find(rows, "key").slices) == [None]
     assert rows_of(joins.attach(rows, facts, "key")) == rows_of(rows.join(facts, "key", "left"))
 
 
+def test_each_hot_key_is_copied_only_as_often_as_its_share_needs(spark, as_if_large):
+    rows = spark.range(800).selectExpr("IF(id < 700, 1, 2) AS key")
+    hot = HotKeys.find(rows, "key")
+    assert hot.slices == {1: 28, 2: 4}
+    assert rows_of(hot.copy(spark.range(1, 4).toDF("key")).groupBy("key").count()) == [(1, 28), (2, 4), (3, 1)]
+
+
 def test_even_keys_are_not_salted(skewed, facts, as_if_large):
     assert SALT not in plan_of(joins.attach(skewed.where("key != 'hot'"), facts, "key"))
 

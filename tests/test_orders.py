@@ -12,7 +12,7 @@ from quayside.plans.orders.fba import fba_order_fact
 from quayside.plans.orders.quality import order_sync_lag, unmapped_destinations
 from quayside.plans.orders.rules import valid_order_screen
 from tests.small_tables import code_maps, detail, header, profit, stock_line, warehouse, whole_orders
-from tests.support import data_files, data_folder, plan_of, rows_of, run_sql, stopped_at
+from tests.support import check_each, data_files, data_folder, plan_of, rows_of, run_sql, stopped_at
 
 FACTS = [overseas.overseas_order_fact, fba_order_fact, partner.partner_order_fact, reseller.reseller_order_fact]
 
@@ -58,14 +58,16 @@ def test_overseas_lines_have_blanks_for_missing_rows_and_drop_rows_with_gaps(spa
     ]
 
 
-@pytest.mark.parametrize("fact", FACTS)
-def test_an_empty_window_keeps_the_schema_and_a_bad_date_is_refused(spark, fact):
+def test_an_empty_window_keeps_the_schema_and_a_bad_date_is_refused(spark, subtests):
+    def check(fact):
+        empty = fact(spark, folder, start="2023-13-01", end="2024-01-01")
+        assert empty.isEmpty()
+        assert empty.dtypes == fact(spark, folder).dtypes
+        with pytest.raises(ValueError, match="2023-24-01"):
+            fact(spark, folder, start="2023-24-01")
+
     folder = data_folder("sf0.001")
-    empty = fact(spark, folder, start="2023-13-01", end="2024-01-01")
-    assert empty.isEmpty()
-    assert empty.dtypes == fact(spark, folder).dtypes
-    with pytest.raises(ValueError, match="2023-24-01"):
-        fact(spark, folder, start="2023-24-01")
+    check_each(subtests, FACTS, check)
 
 
 def test_a_refresh_clears_a_day_whose_orders_were_withdrawn(spark, source, store):
@@ -79,6 +81,17 @@ def test_a_refresh_clears_a_day_whose_orders_were_withdrawn(spark, source, store
     assert set(data_files(store, overseas.DATASET)) == {"2024-12-19", "2024-12-20"}
 
 
+def test_a_report_loads_a_window_that_is_missing_and_warns_about_gaps(spark, source, store, caplog):
+    orders = [header("old", "2023-05-01"), header("loaded", "2024-12-21"), header("not loaded", "2024-12-19")]
+    tables = SourceTables(spark, source(warehouses=[warehouse(1)], **whole_orders(*orders)))
+    overseas.overseas_order_fact(spark, tables, store=store)
+    for month, expected in {"2023-05": "old", "2024-12": "loaded"}.items():
+        assert not caplog.messages
+        lines = overseas.stored_overseas_lines(tables, store, DateWindow.month(month))
+        assert rows_of(lines, "order_id") == [(expected,)]
+    assert "lacks 30 of the days" in caplog.text
+
+
 def test_large_line_tables_are_scanned_for_the_id_range_of_the_window_only(spark, as_if_large):
     tables = SourceTables(spark, data_folder("sf0.001"))
     plan = plan_of(overseas.overseas_lines(tables, DateWindow.parse("2024-12-20", "2024-12-27")))

@@ -15,7 +15,7 @@ from quayside.streaming import sql
 from quayside.streaming.orders import stream_daily_order_totals, stream_order_line_match, stream_overseas_orders
 from quayside.streaming.registrations import stream_latest_registration
 from tests.small_tables import arrow_schema, header, warehouse, whole_orders
-from tests.support import assert_matches_sql, data_files, rows_of, stopped_at
+from tests.support import assert_matches_sql, check_each, data_files, rows_of, stopped_at
 
 STREAMS = {
     stream_overseas_orders: (["order_header"], sql.STREAM_OVERSEAS_ORDERS),
@@ -33,27 +33,28 @@ def forget_last_commit(store):
         (commits / name).unlink(missing_ok=True)
 
 
-@pytest.mark.parametrize("stream", STREAMS)
-def test_shuffled_and_repeated_rows_over_several_runs(spark, rough_folder, store, tmp_path, stream):
-    streamed, expected = STREAMS[stream]
-    for file in Path(rough_folder).iterdir():
-        if file.stem in streamed:
-            (tmp_path / file.name).mkdir()
-        else:
-            shutil.copy(file, tmp_path)
-
-    def deliver(third):
-        for name in streamed:
-            rows = pq.read_table(f"{rough_folder}/{name}.parquet")
-            pq.write_table(rows[third::3], tmp_path / f"{name}.parquet/{third}.parquet")
-
-    assert stream(spark, tmp_path, store=store).isEmpty()
-    deliver(0)
-    deliver(1)
-    assert not stream(spark, tmp_path, store=store, files_per_batch=1).isEmpty()
-    forget_last_commit(store)
-    deliver(2)
-    assert_matches_sql(stream(spark, tmp_path, store=store), rough_folder, expected)
+def test_shuffled_and_repeated_rows_over_several_runs(spark, rough_folder, tmp_path, subtests):
+    def check(stream):
+        streamed, expected = STREAMS[stream]
+        folder, store = tmp_path / stream.__name__, Store.scratch(spark)
+        arriving = [f"{name}.parquet" for name in streamed]
+        shutil.copytree(rough_folder, folder, ignore=shutil.ignore_patterns(*arriving))
+        for table in arriving:
+            (folder / table).mkdir()
+
+        def deliver(third):
+            for table in arriving:
+                pq.write_table(pq.read_table(f"{rough_folder}/{table}")[third::3], folder / table / f"{third}.parquet")
+
+        assert stream(spark, folder, store=store).isEmpty()
+        deliver(0)
+        deliver(1)
+        assert not stream(spark, folder, store=store, files_per_batch=1).isEmpty()
+        forget_last_commit(store)
+        deliver(2)
+        assert_matches_sql(stream(spark, folder, store=store), rough_folder, expected)
+
+    check_each(subtests, STREAMS, check)
 
 
 def test_the_order_stream_takes_over_from_the_batch_job_and_survives_a_stop(spark, source, store):
