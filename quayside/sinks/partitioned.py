@@ -10,6 +10,7 @@ import json
 from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
 from datetime import date
+from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -208,14 +209,12 @@ class DayTable(PartitionedTable):
         self.finish_rewrite()
         stray = F.raise_error(F.lit(f"A row lies outside the days being replaced, {window.start} to {window.end}"))
         rows = rows.withColumn(DAY, F.when(window.covers(DAY), F.col(DAY)).otherwise(stray))
-        stored = self.partitions().intersection(map(str, window.days()))
-        if not stored:
-            self._write(rows, overwrite=True)
-            return
-        with cached(rows):
-            cleared = stored - self.partitions_of(rows)
-            self._write(rows, overwrite=True)
-        self._drop(cleared)
+        earlier_files = set(self.read_days(window).inputFiles()) if self.exists() else set()
+        self._write(rows, overwrite=True)
+        if earlier_files:
+            # Every write names its files anew, so a file that is still there belongs to a day that got no rows.
+            left_over = earlier_files.intersection(self.read_days(window).inputFiles())
+            self._drop({PurePosixPath(file).parent.name.removeprefix(f"{DAY}=") for file in left_over})
 
     def drop_days(self, window: DateWindow) -> None:
         """Take every day of a window out of the dataset."""

@@ -81,6 +81,16 @@ def test_replacing_days_clears_those_without_rows_and_touches_no_others(store, d
     assert all(after[day] == before[day] for day in ("2024-01-01", "2024-01-04", NULL_PARTITION))
 
 
+def test_a_replacement_that_stops_before_it_clears_a_day_can_be_run_again(dataset, orders):
+    window = DateWindow.parse("2024-01-02", "2024-01-04")
+    with stopped_at(PartitionedTable, "_drop"):
+        dataset.replace_days(window, orders("G2", version=2))
+    dataset.replace_days(window, orders("G2", version=2))
+    assert content(dataset) == {"A1": 1, "G2": 2, "E4": 1, "F": 1}
+    dataset.replace_days(window, orders())
+    assert content(dataset) == {"A1": 1, "E4": 1, "F": 1}
+
+
 def test_a_row_outside_the_replaced_days_changes_nothing(store, dataset, orders):
     before = data_files(store, "orders")
     with pytest.raises(Exception, match="outside the days"):
