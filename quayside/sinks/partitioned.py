@@ -143,7 +143,9 @@ class PartitionedTable:
             self.upsert(rows, key)
         else:
             with cached(rows):
-                known = self.read_partitions(self.partitions_of(rows)).select(key, self.column).distinct()
+                stored = self.read_partitions(self.partitions_of(rows)).select(key, self.column).distinct()
+                # Cached rows have a measured size, so the keys of a small batch filter the scan of the stored ones.
+                known = stored.join(rows.select(key).distinct(), key, "left_semi")
                 self._write(attach(rows, known, [key, self.column], "left_anti"), overwrite=False)
         self.store.set_bookmark(self.name, "appending", None)
 

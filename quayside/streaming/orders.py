@@ -31,7 +31,7 @@ def stream_overseas_orders(
     """Keep the overseas order dataset current as order headers arrive, in place of refreshing date ranges by hand.
 
     Each batch appends the orders that their payment day does not hold yet. So the stream needs no state, and it can
-    take over a dataset that the batch job has filled.
+    take over a dataset that the batch job has filled. Refreshing days with the batch job merges their small files.
     """
     tables, store = SourceTables.of(spark, source), store or Store.scratch(spark)
     dataset = DayTable(store, overseas.DATASET)

@@ -1,5 +1,7 @@
 """Column expressions and date parameters on awkward values."""
 
+import math
+import random
 import re
 from datetime import date, datetime, timedelta
 
@@ -35,6 +37,12 @@ TYPED_DATES = {
 }
 
 
+def random_texts(pieces, most=9):
+    """Two thousand texts of up to ``most`` pieces each, the same ones on every run."""
+    chance = random.Random(0)
+    return ["".join(chance.choices(pieces, k=chance.randint(0, most))) for _ in range(2000)]
+
+
 @pytest.fixture
 def check(spark):
     """Requires an expression to turn each key of a dict into its value."""
@@ -59,6 +67,18 @@ def test_date_parameters_follow_the_same_rule(typed, day):
         assert parse_day(typed) == day
 
 
+def test_typed_dates_and_date_parameters_agree_on_every_month_and_month_end(check):
+    def parsed(typed):
+        try:
+            return parse_day(typed)
+        except ValueError:
+            return None
+
+    years, days = (0, 1, 1582, 1900, 2023, 2024, 9998, 9999), (0, 1, 10, 28, 29, 30, 31, 32)
+    texts = [f"{year}-{month}-{day}" for year in years for month in range(39) for day in days]
+    check(dates.repair_date, {typed: parsed(typed) for typed in texts})
+
+
 def test_leading_date_needs_the_full_form(check):
     day = date(2024, 12, 3)
     check(dates.leading_date, {"2024-12-03": day, "2024-12-03 25:00": day, "2024-12-3": None, "2024-02-30": None})
@@ -82,6 +102,16 @@ def test_only_finite_decimal_text_is_a_number(check):
     check(numbers.to_number, {**numeric, **dict.fromkeys(others)})
 
 
+def test_numbers_equal_what_python_reads(check):
+    def number(typed):
+        try:
+            return float(typed) if math.isfinite(float(typed)) else None
+        except ValueError:
+            return None
+
+    check(numbers.to_number, {typed: number(typed) for typed in random_texts("0199.eE+- df", most=6)})
+
+
 def test_blank_amounts_count_zero_and_missing_ones_stay_null(check):
     check(numbers.number_or_zero, {"2": 2.0, "": 0.0, "n/a": 0.0, None: None})
 
@@ -105,6 +135,14 @@ def test_sku_cleaning(check):
     check(text.clean_sku, {**cleaned, **{sku: sku for sku in cleaned.values()}, None: None})
 
 
+def test_sku_cleaning_equals_cutting_line_by_line(check):
+    def cleaned(typed):
+        return "".join(word for line in typed.split("\n") for word in line.partition("(")[0].split())
+
+    pieces = [*"a0()（ \t\n\r", "\N{IDEOGRAPHIC SPACE}", "\N{NO-BREAK SPACE}", "\N{LINE SEPARATOR}"]
+    check(text.clean_sku, {typed: cleaned(typed) for typed in random_texts(pieces)})
+
+
 def test_chinese_characters(check):
     check(text.chinese_characters, {"shop德国-2站。": "德国站", "abc": "", None: None})
 
