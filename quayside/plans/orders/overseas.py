@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.numbers import number_or_zero, to_number
@@ -52,16 +52,18 @@ def overseas_lines(tables: SourceTables, paid: DateWindow | None = None) -> Data
     """
     headers = _overseas_headers(tables, paid)
     parts = OrderParts(tables, headers)
-    money = parts.profits().select("order_id", "total_price", "true_shipping_fee", "profit_new1", "true_profit_new1")
+    money = parts.profits().select("order_id", "total_price", "true_shipping_fee", _best_known_profit())
     listings = parts.listing_lines().selectExpr(
         "order_id", "order_detail_id", "seller_sku", "quantity AS seller_sku_quantity"
     )
     stock = parts.stock_lines_of_listings().withColumnsRenamed({"order_id": "sku_order_id", "quantity": "sku_quantity"})
-    orders = _with_profit(join_children_or_blanks(headers.distinct(), money, "order_id")).distinct()
+    orders = join_children_or_blanks(headers.distinct(), money, "order_id").distinct()
     lines = join_children_or_blanks(orders, listings, "order_id", stay_null=["order_detail_id"]).distinct()
     lines = join_children_or_blanks(lines, stock, "order_detail_id").distinct()
-    complete = drop_incomplete(lines.withColumn("complete_status", status_label()).select(*_LINE_COLUMNS))
-    return with_warehouse(complete, tables)
+    complete = drop_incomplete(lines.drop("order_detail_id", "sku_order_id"))
+    amounts = complete.withColumns({name: number_or_zero(F.col(name)) for name in ("total_price", "profit")})
+    rated = amounts.withColumn("profit_rate", F.expr("IF(total_price = 0, 0, profit / total_price)"))
+    return with_warehouse(rated.withColumn("complete_status", status_label()).select(*_LINE_COLUMNS), tables)
 
 
 def _overseas_headers(tables: SourceTables, paid: DateWindow | None) -> DataFrame:
@@ -73,14 +75,11 @@ def _overseas_headers(tables: SourceTables, paid: DateWindow | None) -> DataFram
     return join_dimension(orders, abroad, "warehouse_id", "left_semi").select(*_HEADER_COLUMNS, "order_status")
 
 
-def _with_profit(orders: DataFrame) -> DataFrame:
-    """Turn an order's money into numbers. The settled profit holds once a shipping fee has been billed."""
+def _best_known_profit() -> Column:
+    """An order's ``profit``, as text: the settled one once a shipping fee has been billed, else the estimate."""
     is_settled = to_number(F.col("true_shipping_fee")) > 0
-    profit = F.when(is_settled, F.col("true_profit_new1")).otherwise(F.coalesce("profit_new1", F.lit("0")))
-    price = number_or_zero(F.col("total_price"))
-    amounts = orders.withColumns({"total_price": price, "profit": number_or_zero(profit)})
-    rate = F.expr("IF(total_price = 0, 0, profit / total_price)")
-    return amounts.withColumn("profit_rate", rate).drop("profit_new1", "true_profit_new1")
+    estimate = F.coalesce("profit_new1", F.lit("0"))
+    return F.when(is_settled, F.col("true_profit_new1")).otherwise(estimate).alias("profit")
 
 
 def load_overseas_orders(tables: SourceTables, store: Store, paid: DateWindow, run: int | None = None) -> DayTable:
