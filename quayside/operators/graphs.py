@@ -6,6 +6,8 @@ shared scratch space, so plans stay short and a lost executor costs one pass at
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,20 +38,26 @@ def resolve_roots(links: DataFrame) -> DataFrame:
             return rooted
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(
+    links: DataFrame, *, finish: Callable[[DataFrame], DataFrame] | None = None, finish_links: int = 0
+) -> DataFrame:
     """Label linked nodes by the group that they belong to: ``(node, component)``.
 
     ``links`` has two columns of nodes. A component is labelled with one of its own nodes; nodes that are linked only
     to themselves are left out. The method is randomised contraction (Bögeholz, Brand and Todor, "In-database connected
     component analysis", 2020): each pass merges every node into the neighbour with the lowest hash. The graph shrinks
     by a constant factor whatever its shape, and no pass has more links than the one before.
+
+    The last passes have little to do. ``finish`` takes their place: it labels the nodes of at most ``finish_links``.
     """
     edges = materialize(_simplified(links.toDF("first", "second")))
     merges = []
-    while not edges.isEmpty():
+    while edges.count() > finish_links:
         leaders = materialize(_choose_leaders(edges, seed=len(merges)))
         merges.append(leaders)
         edges = materialize(_simplified(_moved(_moved(edges, "first", leaders), "second", leaders)))
+    if finish:
+        merges.append(materialize(finish(edges).toDF("node", "leader")))
     labels = merges.pop() if merges else edges.toDF("node", "leader")
     for leaders in reversed(merges):
         labels = _moved(leaders, "leader", labels)

@@ -16,8 +16,6 @@ JOB_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Join by hash table instead of sorting both sides, once every partition of one side has been measured to fit.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    # Codes and account names need no more than Java's case rules. Loading ICU's takes every executor seconds.
-    "spark.sql.icu.caseMappings.enabled": "false",
     # The streams accept rows of any age, so their state belongs on disk and not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -31,6 +29,8 @@ STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Codes and account names need no more than Java's case rules. Loading ICU's takes every executor seconds.
+    "spark.sql.icu.caseMappings.enabled": "false",
     # Adaptive execution describes the plan anew after every stage; the long form is slow for plans with many joins.
     "spark.sql.ui.explainMode": "simple",
     # One audit or sales report generates more classes than the default of 100, and each batch of a stream reuses them.
@@ -64,6 +64,11 @@ def apply_job_settings(spark: SparkSession) -> None:
         settings["spark.sql.sources.parallelPartitionDiscovery.parallelism"] = cores
         # A small load still opens one file per day; this keeps all cores writing.
         settings["spark.sql.adaptive.coalescePartitions.minPartitionSize"] = "64k"
+    fill_in_settings(spark, settings)
+
+
+def fill_in_settings(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    """Apply those of the settings that the session does not have yet."""
     for key, value in settings.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
