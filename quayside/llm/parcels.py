@@ -7,10 +7,14 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 
 from quayside.llm.arrays import Strings, changes, owners_of
 
-PARCELS = "destination int, sender int, kind string, records binary"
+PARCELS = "destination int, sender int, kind string, compressed boolean, records binary"
+
+# The shuffle's default codec finds repeats, but leaves the rest as it is. From this size, entropy coding pays.
+COMPRESSED_FROM_BYTES = 512
 
 
 class Delivery(NamedTuple):
@@ -32,12 +36,16 @@ def send(kind: str, records: np.ndarray, destinations: np.ndarray, sender: int)
     firsts = np.flatnonzero(changes(order >> 32))
     ordered = records.take(order & 0xFFFFFFFF)
     contents = Strings(ordered.view(np.uint8), np.append(firsts, len(order)) * records.itemsize)
+    column = contents.to_arrow(pa.binary())
+    if compressed := ordered.nbytes >= COMPRESSED_FROM_BYTES * len(firsts):
+        column = pa.array(map(zstandard.ZstdCompressor(level=1).compress, column.to_pylist()), pa.binary())
     return pa.table(
         {
             "destination": pa.array(order[firsts] >> 32, pa.int32()),
             "sender": np.full(len(firsts), sender, np.int32),
             "kind": pa.repeat(kind, len(firsts)),
-            "records": contents.to_arrow(pa.binary()),
+            "compressed": np.full(len(firsts), compressed),
+            "records": column,
         }
     )
 
@@ -50,6 +58,8 @@ def of_kind(kind: str, parcels: pa.Table) -> pa.Table:
 def receive(kind: str, parcels: pa.Table, record: np.dtype) -> Delivery:
     """Open the parcels of one kind."""
     chosen = of_kind(kind, parcels)
-    contents = Strings.of(chosen["records"])
-    senders = chosen["sender"].to_numpy().astype(np.int64)
+    compressed, plain = chosen.filter(chosen["compressed"]), chosen.filter(pc.invert(chosen["compressed"]))
+    opened = pa.array(map(zstandard.ZstdDecompressor().decompress, compressed["records"].to_pylist()), pa.binary())
+    contents = Strings.of(pa.chunked_array([opened, *plain["records"].chunks]))
+    senders = np.concatenate([compressed["sender"], plain["sender"]]).astype(np.int64)
     return Delivery(contents.data.view(record), contents.offsets // record.itemsize, senders)

@@ -25,7 +25,7 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -112,21 +112,24 @@ def _cut_repeats(docs: DataFrame, window: int, sizing: Sizing, whole_characters:
     partitions = max(n_bundles, int(spark.conf.get("spark.sql.shuffle.partitions")))
     bundles = bundled.repartition(partitions, "bundle").groupBy("bundle")
 
+    def delivered(parcels: DataFrame) -> GroupedData:
+        return parcels.repartition(partitions, "destination").groupBy("destination")
+
     tallies = bundles.applyInArrow(lambda bundle: steps.tally_anchors(bundle), PARCELS)
-    repeated = tallies.groupBy("destination").applyInArrow(lambda bucket: steps.find_repeated(bucket), PARCELS)
-    found = bundles.cogroup(repeated.groupBy("destination")).applyInArrow(
+    repeated = delivered(tallies).applyInArrow(lambda bucket: steps.find_repeated(bucket), PARCELS)
+    found = bundles.cogroup(delivered(repeated)).applyInArrow(
         lambda bundle, anchors: steps.search_shards(bundle, anchors), PARCELS
     )
     for salts in sorted({steps.salts, 1, 0}, reverse=True):
-        found = _merged(found, replace(steps, salts=salts))
+        found = _merged(delivered(found), replace(steps, salts=salts))
     result = T.StructType([bundled.schema["row"], *T.DataType.fromDDL(CUT_COLUMNS)])
-    return bundles.cogroup(found.groupBy("destination")).applyInArrow(
+    return bundles.cogroup(delivered(found)).applyInArrow(
         lambda bundle, spans: steps.cut(bundle, spans, whole_characters), result
     )
 
 
-def _merged(parcels: DataFrame, steps: _Steps) -> DataFrame:
-    return parcels.groupBy("destination").applyInArrow(lambda bucket: steps.merge(bucket), PARCELS)
+def _merged(buckets: GroupedData, steps: _Steps) -> DataFrame:
+    return buckets.applyInArrow(lambda bucket: steps.merge(bucket), PARCELS)
 
 
 @dataclass(frozen=True)
