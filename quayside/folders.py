@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +14,9 @@ from quayside.session import runs_on_one_machine
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# The scratch folder that was made for each materialized result.
+_made_for: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def _locate(spark: SparkSession, path: str):
     """The Hadoop file system that holds ``path``, and the path as it knows it."""
@@ -45,6 +50,13 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(located).toString()
 
 
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """Read a small file."""
+    file_system, located = _locate(spark, path)
+    with closing(file_system.open(located)) as stream:
+        return bytes(stream.readAllBytes())
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Write a small new file. An existing one is refused."""
     file_system, located = _locate(spark, path)
@@ -71,6 +83,24 @@ def materialize(rows: DataFrame) -> DataFrame:
     The result survives the loss of any executor, and later joins see its measured size instead of an estimate.
     """
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = scratch_folder(spark)
+    rows.write.parquet(f"{folder}/rows")
+    written = spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+    _made_for[written] = folder
+    return written
+
+
+def discard(written: DataFrame) -> None:
+    """Free the scratch space of a result of ``materialize`` that nothing will read any more."""
+    file_system, folder = _locate(written.sparkSession, _made_for.pop(written))
+    file_system.delete(folder, True)
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """Materialize rows for a while, as a step of a job that runs for weeks."""
+    written = materialize(rows)
+    try:
+        yield written
+    finally:
+        discard(written)

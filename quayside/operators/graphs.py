@@ -11,7 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.folders import materialize
+from quayside.folders import discard, materialize
 from quayside.operators.joins import attach
 
 
@@ -28,9 +28,12 @@ def resolve_roots(links: DataFrame) -> DataFrame:
     while True:
         onward = paths.toDF("root", "next_root", "next_depth", "next_arrived")
         extended = attach(paths, onward, "root", "inner")
+        shorter = paths
         paths = materialize(
             extended.selectExpr("node", "next_root AS root", "depth + next_depth AS depth", "next_arrived AS arrived")
         )
+        if reach:
+            discard(shorter)
         reach = 2 * reach + 1
         rooted = paths.where("arrived").drop("arrived")
         # Depths have no gaps: if no node lies at the full reach of this pass, none lies beyond it.
@@ -55,7 +58,9 @@ def connected_components(
     while edges.count() > finish_links:
         leaders = materialize(_choose_leaders(edges, seed=len(merges)))
         merges.append(leaders)
-        edges = materialize(_simplified(_moved(_moved(edges, "first", leaders), "second", leaders)))
+        contracted = materialize(_simplified(_moved(_moved(edges, "first", leaders), "second", leaders)))
+        discard(edges)
+        edges = contracted
     if finish:
         merges.append(materialize(finish(edges).toDF("node", "leader")))
     labels = merges.pop() if merges else edges.toDF("node", "leader")

@@ -45,16 +45,17 @@ def save_report(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Save a report in the format that its name asks for, and return it.
 
     ``.csv`` and ``.parquet`` give that format; any other suffix, or none, gives both under the same stem. Missing
-    folders are created. Without ``path`` the report goes to scratch space. Where Parquet was written, the result
-    reads from it, so using the report does not compute it again.
+    folders are created. Without ``path`` the report goes to scratch space. The result reads from Parquet, in
+    scratch space if need be, so using the report does not compute it again.
     """
     path = path.rstrip("/") if path else f"{folders.scratch_folder(rows.sparkSession)}/report.parquet"
     suffix = suffix_of(path)
     if suffix == ".parquet":
         return write_parquet(rows, path)
     if suffix == ".csv":
-        write_delimited(rows, path)
-        return rows
+        saved = folders.materialize(rows)
+        write_delimited(saved, path)
+        return saved
     stem = path[: len(path) - len(suffix)]
     saved = write_parquet(rows, f"{stem}.parquet")
     write_delimited(saved, f"{stem}.csv")

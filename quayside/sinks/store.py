@@ -18,6 +18,10 @@ COMPRESSION = "zstd"
 # A session has one current database for all of its threads.
 _CURRENT_DATABASE = threading.Lock()
 
+# A finished replacement waits under this suffix while the old table is dropped.
+_READY = "__ready"
+_SWAPPING = threading.Lock()
+
 
 def sql_text(value: object) -> str:
     """A value as a string literal of Spark SQL."""
@@ -60,17 +64,24 @@ class Store:
         return f"{self.spark.catalog.getDatabase(quoted(self.database)).locationUri}/{name}"
 
     def exists(self, name: str) -> bool:
-        """Whether there is such a table."""
-        return self.spark.catalog.tableExists(self.full_name(name))
+        """Whether there is such a table. If a stop has left only its replacement, that is put in its place first."""
+        if self._is_listed(name):
+            return True
+        with _SWAPPING:
+            if not self._is_listed(name) and self._is_listed(f"{name}{_READY}"):
+                self._rename(f"{name}{_READY}", name)
+            return self._is_listed(name)
 
     def names(self, pattern: str = "*") -> list[str]:
         """The tables whose names fit ``pattern``, in which ``*`` stands for any text."""
-        listed = self.spark.sql(f"SHOW TABLES IN {quoted(self.database)} LIKE {sql_text(pattern)}").collect()
-        return sorted(table.tableName for table in listed if not table.isTemporary)
+        patterns = sql_text(f"{pattern}|{pattern}{_READY}")
+        listed = self.spark.sql(f"SHOW TABLES IN {quoted(self.database)} LIKE {patterns}").collect()
+        return sorted({table.tableName.removesuffix(_READY) for table in listed if not table.isTemporary})
 
     def read(self, name: str) -> DataFrame:
         """A table as it is now, also when another session or a stream has just written to it."""
-        self.spark.catalog.refreshTable(self.full_name(name))
+        if self.exists(name):
+            self.spark.catalog.refreshTable(self.full_name(name))
         return self.spark.table(self.full_name(name))
 
     def state(self, name: str) -> TableState:
@@ -84,6 +95,8 @@ class Store:
         """The rows of SQL text, in which plain names mean this store's tables. A DataFrame is passed through."""
         if not isinstance(source, str):
             return source
+        for name in self.names(f"*{_READY}"):
+            self.exists(name)
         with _CURRENT_DATABASE:
             previous = self.spark.catalog.currentDatabase()
             self.spark.catalog.setCurrentDatabase(quoted(self.database))
@@ -96,12 +109,17 @@ class Store:
         """Create a table, or replace it with any columns and any number of rows, and return it as stored.
 
         The new rows are written under another name first. So a failed write leaves the old table, a table that exists
-        is complete, and the new rows may be computed from the old ones.
+        is complete, and the new rows may be computed from the old ones. After a stop in the middle of the swap, the
+        next use of the table completes it.
         """
-        draft = self.full_name(f"{name}__draft_{uuid.uuid4().hex[:12]}")
-        self.query(source).write.saveAsTable(draft, format="parquet", compression=COMPRESSION)
-        self.drop(name)
-        self.spark.sql(f"ALTER TABLE {draft} RENAME TO {self.full_name(name)}")
+        draft = f"{name}__draft_{uuid.uuid4().hex[:12]}"
+        self.query(source).write.saveAsTable(self.full_name(draft), format="parquet", compression=COMPRESSION)
+        if self.exists(name):
+            self._drop(f"{name}{_READY}")
+            self._rename(draft, f"{name}{_READY}")
+            self._drop(name)
+        else:
+            self._rename(draft, name)
         return self.read(name)
 
     def read_or_create(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
@@ -132,7 +150,8 @@ class Store:
 
     def drop(self, name: str) -> None:
         """Drop a table if it exists."""
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.full_name(name)}")
+        self._drop(f"{name}{_READY}")
+        self._drop(name)
 
     def bookmark(self, name: str, key: str) -> str | None:
         """What a job has noted on a table about its progress; ``None`` without the note or the table."""
@@ -148,3 +167,12 @@ class Store:
             self.spark.sql(f"ALTER TABLE {self.full_name(name)} UNSET TBLPROPERTIES IF EXISTS ({label})")
         else:
             self.spark.sql(f"ALTER TABLE {self.full_name(name)} SET TBLPROPERTIES ({label} = {sql_text(value)})")
+
+    def _is_listed(self, name: str) -> bool:
+        return self.spark.catalog.tableExists(self.full_name(name))
+
+    def _rename(self, name: str, new_name: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self.full_name(name)} RENAME TO {self.full_name(new_name)}")
+
+    def _drop(self, name: str) -> None:
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.full_name(name)}")

@@ -54,6 +54,22 @@ def test_a_failed_replacement_leaves_the_old_table(spark, store):
     assert store.state("t").row_count == 3
 
 
+@pytest.mark.parametrize(("method", "call", "survivor"), [("_drop", 2, "old"), ("_rename", 2, "new")])
+def test_a_replacement_that_stops_in_its_swap_leaves_a_whole_table(store, method, call, survivor):
+    store.replace("t", "SELECT 'old' AS version")
+    with stopped_at(Store, method, call):
+        store.replace("t", "SELECT 'new' AS version")
+    assert store.names() == ["t"]
+    store.append("t", "SELECT 'added' AS version")
+    assert rows_of(store.read("t")) == [("added",), (survivor,)]
+    store.drop("t")
+    assert not store.exists("t")
+
+
+def test_a_csv_report_is_not_computed_again(spark, tmp_path):
+    assert save_report(spark.range(2), f"{tmp_path}/report.csv").inputFiles()
+
+
 def test_appends_go_by_name_and_refuse_unknown_columns(store):
     store.append("t", "SELECT 'x' AS a, 'y' AS b, 1 AS c")
     store.append("t", "SELECT 'q' AS b, 'p' AS a")
