@@ -91,33 +91,35 @@ def attach_all(
     return rows.drop(SALT) if hot else rows
 
 
-def join_children(parents: DataFrame, children: DataFrame, *keys: str) -> DataFrame:
+def join_children(parents: DataFrame, children: DataFrame, *keys: str, hot: HotKeys | None = None) -> DataFrame:
     """Give each parent one row per child, however many it has.
 
-    Hot values are looked for in the children's first key. A parent with very many copies is left to adaptive execution.
+    Hot values are looked for in the children's first key, unless they are given. For parents with very many copies,
+    see ``skew.once_per_row``.
     """
-    if hot := HotKeys.find(children, keys[0]):
+    if hot := HotKeys.find(children, keys[0]) if hot is None else hot:
         return hot.copy(parents).join(hot.spread(children), [*keys, SALT]).drop(SALT)
     return parents.join(children, list(keys))
 
 
 def join_children_or_blanks(
-    parents: DataFrame, children: DataFrame, key: str, *, stay_null: Sequence[str] = ()
+    parents: DataFrame, children: DataFrame, *keys: str, stay_null: Sequence[str] = (), hot: HotKeys | None = None
 ) -> DataFrame:
     """Like ``join_children``, but a childless parent stays, with one row of blanks.
 
     Blanks are ``''``, 0 and 1970-01-01, except in the columns ``stay_null``. A null in a child stays null, so "there is
     no such row" and "the row has a gap" remain different.
     """
-    marked = children.where(F.isnotnull(key)).selectExpr("*", "true AS _matched")
-    if hot := HotKeys.find(marked, key):
+    marked = children.where(F.isnotnull(keys[0])).selectExpr("*", "true AS _matched")
+    if hot := HotKeys.find(marked, keys[0]) if hot is None else hot:
         # A hot key has children for certain, so a copy of its parent that meets none is not a childless parent.
-        joined = hot.copy(parents).join(hot.spread(marked), [key, SALT], "left").where(F.col("_matched") | ~hot.is_hot)
+        copies = hot.copy(parents).join(hot.spread(marked), [*keys, SALT], "left")
+        joined = copies.where(F.col("_matched") | ~hot.is_hot)
     else:
-        joined = parents.join(marked, key, "left")
+        joined = parents.join(marked, list(keys), "left")
     filled = {
         field.name: F.expr(f"IF(_matched, {quoted(field.name)}, {blank(field.dataType)})")
         for field in children.schema
-        if field.name != key and field.name not in stay_null
+        if field.name not in keys and field.name not in stay_null
     }
     return joined.withColumns(filled).drop("_matched", SALT)

@@ -5,11 +5,18 @@ from __future__ import annotations
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-# Bounds the number of ranges that are brought to the plan.
+from quayside.operators.joins import narrow_to
+from quayside.operators.sizes import is_small
+
+# These bound the number of ranges that are brought to the plan.
 MOST_RANGES = 16
+MOST_TIGHT_RANGES = 64
+
+# Ids that differ only in this many last characters share a tight range. The first that gives few enough ranges is used.
+FREE_CHARACTERS = (3, 5, 8)
 
 
 def key_range(rows: DataFrame, key: str) -> Column:
@@ -20,6 +27,28 @@ def key_range(rows: DataFrame, key: str) -> Column:
     merely saves nothing. Text ids get one range per first character, since each system counts on its own.
     """
     series = [F.pmod(F.ascii(key), F.lit(MOST_RANGES))] if dict(rows.dtypes)[key] == "string" else []
-    bounds = rows.groupBy(series).agg(F.min(key).alias("lowest"), F.max(key).alias("highest")).collect()
+    return _within(_bounds(rows, key, series).collect(), key)
+
+
+def tight_key_range(rows: DataFrame, key: str) -> Column:
+    """Like ``key_range``, with a range for each cluster of ids, so that one old id does not pull in the years since."""
+    text = F.col(key).cast("string")
+    for free in FREE_CHARACTERS:
+        bounds = _bounds(rows, key, [F.left(text, F.length(text) - free)]).take(MOST_TIGHT_RANGES + 1)
+        if len(bounds) <= MOST_TIGHT_RANGES:
+            return _within(bounds, key)
+    return key_range(rows, key)
+
+
+def rows_near(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Cut a large table down for a join with some scattered keys. All rows with a ``key`` of ``wanted`` stay."""
+    return rows if is_small(rows) else narrow_to(rows.where(tight_key_range(wanted, key)), wanted, key)
+
+
+def _bounds(rows: DataFrame, key: str, clusters: list[Column]) -> DataFrame:
+    return rows.groupBy(clusters).agg(F.min(key).alias("lowest"), F.max(key).alias("highest"))
+
+
+def _within(bounds: list[Row], key: str) -> Column:
     ranges = [F.col(key).between(row.lowest, row.highest) for row in bounds if row.lowest is not None]
     return reduce(or_, ranges, F.lit(False))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -54,6 +54,9 @@ class HotKeys:
         granted = min(1.0, budget / sum(wanted.values()))
         return cls(key, {value: math.ceil(count * granted) for value, count in wanted.items()})
 
+    def __bool__(self) -> bool:
+        return bool(self.slices)
+
     @property
     def is_hot(self) -> Column:
         """Whether a row's key is hot and not null."""
@@ -82,3 +85,19 @@ class HotKeys:
             return F.lit(1)
         counts = F.map_from_arrays(F.lit(list(self._matchable)), F.lit(list(self._matchable.values())))
         return F.when(self.is_hot, counts[F.col(self.key)]).otherwise(1)
+
+
+def once_per_row(parents: DataFrame, key: str, join: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply joins that keep all columns to parents that may have very many exact copies, with an unchanged result.
+
+    If some ``key`` is hot, equal rows are counted and joined once, and the copies are made again by many tasks.
+    """
+    if not HotKeys.find(parents, key):
+        return join(parents)
+    settings = parents.sparkSession.conf
+    run = int(settings.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    joined = join(parents.groupBy(parents.columns).agg(F.count("*").alias("_copies")))
+    runs = joined.selectExpr("*", f"explode(sequence(1L, _copies, {run}L)) AS _first")
+    dealt = runs.repartition(int(settings.get("spark.sql.shuffle.partitions")), F.hash("*"))
+    copies = dealt.selectExpr("*", f"explode(sequence(_first, least(_first + {run - 1}, _copies))) AS _copy")
+    return copies.drop("_copies", "_first", "_copy")

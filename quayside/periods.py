@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from datetime import date, timedelta
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,6 +16,9 @@ from quayside.functions.dates import TYPED_DATE
 
 Day = date | str
 
+# A date that may be left out in production too, since the job then goes by the calendar.
+OptionalDay = Day | None
+
 
 def parse_day(value: Day) -> date:
     """Read a date parameter by the same rule as ``functions.dates.repair_date``, but refuse a bad one.
@@ -95,9 +100,14 @@ class DateWindow:
             yield DateWindow(start, end)
             start = end
 
-    def widened(self, days_before: int, days_after: int) -> DateWindow:
-        """The window with a margin on each side."""
-        return DateWindow(self.start - timedelta(days_before), self.end + timedelta(days_after))
+    def without(self, others: Iterable[DateWindow]) -> list[DateWindow]:
+        """The stretches of the window that lie in none of the others."""
+        gaps, start = [], self.start
+        for other in united(others):
+            if start < min(other.start, self.end):
+                gaps.append(DateWindow(start, min(other.start, self.end)))
+            start = max(start, other.end)
+        return [*gaps, DateWindow(start, self.end)] if start < self.end else gaps
 
     def covers(self, column: str) -> Column:
         """Whether a date or timestamp column lies in the window. The column stays bare, so scans can prune by it."""
@@ -107,3 +117,22 @@ class DateWindow:
     def days_within(self, start: Column, end: Column) -> Column:
         """How many days of the period from ``start`` up to ``end`` lie in the window. A null bound is open."""
         return F.greatest(F.datediff(F.least(end, F.lit(self.end)), F.greatest(start, F.lit(self.start))), F.lit(0))
+
+
+ALL_DAYS = DateWindow(date.min, date.max)
+
+
+def united(windows: Iterable[DateWindow]) -> list[DateWindow]:
+    """The days of some windows as the fewest windows, in order."""
+    result = []
+    for window in sorted(windows, key=lambda window: window.start):
+        if result and window.start <= result[-1].end:
+            result[-1] = DateWindow(result[-1].start, max(result[-1].end, window.end))
+        elif window.length:
+            result.append(window)
+    return result
+
+
+def any_covers(windows: Iterable[DateWindow], column: str) -> Column:
+    """Whether a date or timestamp column lies in one of some windows."""
+    return reduce(or_, (window.covers(column) for window in windows), F.lit(False))

@@ -11,6 +11,7 @@ from quayside.functions.dates import month_text
 from quayside.functions.numbers import sum_or_zero
 from quayside.operators.columns import drop_incomplete, union_all
 from quayside.operators.joins import join_children, keep_listed
+from quayside.operators.skew import once_per_row
 from quayside.periods import DateWindow, Day
 from quayside.plans.dimensions.accounts import with_account_group
 from quayside.plans.orders.parts import OrderParts
@@ -40,7 +41,8 @@ def _with_listed_lines(orders: DataFrame, parts: OrderParts, *lists: DataFrame)
     """One row per order and listing line that sold something and is on all of ``lists``."""
     listings = parts.listing_lines().select("order_id", "order_detail_id", "seller_sku", "asin", "quantity")
     sold = drop_incomplete(listings.where("quantity > 0"))
-    return reduce(partial(keep_listed, keys_like=listings), lists, join_children(orders, sold, "order_id"))
+    lines = once_per_row(orders, "order_id", lambda parents: join_children(parents, sold, "order_id"))
+    return reduce(partial(keep_listed, keys_like=listings), lists, lines)
 
 
 def _fba_orders(tables: SourceTables, bought: DateWindow) -> DataFrame:

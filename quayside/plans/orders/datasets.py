@@ -2,35 +2,81 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from functools import partial
-
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
+from datetime import date
+from functools import partial, reduce
+from operator import or_
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quayside.operators.columns import conform, union_all
-from quayside.periods import DateWindow, Day
+from quayside.periods import DateWindow, Day, OptionalDay, any_covers
 from quayside.plans.orders import overseas, partner, reseller
-from quayside.plans.orders.parts import needs_loading
+from quayside.plans.orders.checks import load_totals
+from quayside.plans.orders.parts import RUN, OrderParts, stamped
 from quayside.session import run_together
-from quayside.sinks.partitioned import DAY, DayTable
+from quayside.sinks.partitioned import DAY, PAID, DayTable
 from quayside.sinks.store import Store
 from quayside.sources.tables import Source, SourceTables
 
 # Every table of a store whose name ends like this is an order dataset.
 DATASET_SUFFIX = "_order"
 
-# Two of the datasets are loaded by purchase or shipping time. To cover some payment days, a load starts this many days
-# earlier and ends this many days later.
-DAYS_TO_PAY = 18
-DAYS_TO_SHIP = 21
 
-_LOADERS = {
-    overseas.DATASET: overseas.load_overseas_orders,
-    partner.DATASET: partner.load_partner_orders,
-    reseller.DATASET: reseller.load_reseller_orders,
-}
+class Unit(NamedTuple):
+    """A business unit's dataset: the time that its loads go by, its order key and quantity, and how it is built."""
+
+    dataset: str
+    loaded_by: str
+    key: str
+    quantity: str
+    lines: Callable[..., DataFrame]
+
+
+_sold_by_reseller = partial(reseller.reseller_lines, fillers=False)
+UNITS = (
+    Unit(overseas.DATASET, PAID, "order_id", "sku_quantity", overseas.overseas_lines),
+    Unit(partner.DATASET, "ship_time", "order_id", "quantity", partner.partner_lines),
+    Unit(reseller.DATASET, "purchase_time", "source_order_id", "quantity", _sold_by_reseller),
+)
+
+
+@dataclass(frozen=True)
+class OrderSelection:
+    """The orders that a report covers: all that were ``paid`` in a window, whenever they were bought or shipped.
+
+    A job's ``load_window``, a start and an end, narrows that to the orders which each unit's own load of that window
+    brings. That reproduces a past report. A job that is given no dates at all shows the ``EXAMPLE``, which is one such.
+    """
+
+    paid: DateWindow
+    loaded: DateWindow | None = None
+
+    @classmethod
+    def between(cls, start: Day | None, end: Day | None, load_window: Sequence[str] | None) -> OrderSelection:
+        """The selection of a job that takes a start and an end."""
+        loaded = DateWindow.parse(*load_window) if load_window else None
+        if start is None and end is None:
+            return cls(EXAMPLE.paid, loaded or EXAMPLE.loaded)
+        if start is None or end is None:
+            raise ValueError("A window needs both its start and its end")
+        return cls(DateWindow.parse(start, end), loaded)
+
+    @classmethod
+    def before(cls, as_of: Day | None, days: int, load_window: Sequence[str] | None) -> OrderSelection:
+        """The selection of a job that looks back from an as-of date."""
+        return cls.between(as_of and DateWindow.before(as_of, days).start, as_of, load_window)
+
+    def admits(self, unit: Unit) -> Column:
+        """Whether a header or stored row of a unit lies in the load window, if there is one."""
+        return self.loaded.covers(unit.loaded_by) if self.loaded else F.lit(True)
+
+
+EXAMPLE = OrderSelection(DateWindow.parse("2024-11-19", "2024-12-20"), DateWindow.parse("2024-11-01", "2025-01-10"))
 
 _SHARED_COLUMNS = """
     update_time date, order_id string, sku string, ship_country string, warehouse_id bigint, quantity int,
@@ -54,35 +100,90 @@ def combine_datasets(datasets: Mapping[str, DataFrame], paid: DateWindow) -> Dat
     return lines.withColumn("units", F.coalesce("quantity", "sku_quantity"))
 
 
-def order_lines(tables: SourceTables, store: Store | None, paid: DateWindow) -> DataFrame:
-    """The order lines of all business units that were paid in a window.
+def _builders(tables: SourceTables, wanted: Mapping[Unit, Column]) -> dict[Unit, Callable[[], DataFrame]]:
+    """For each unit, a function that builds the lines of its wanted headers. All share the ranges and hot keys."""
+    headers = tables.read("order_header")
+    parts = OrderParts(tables, headers.where(reduce(or_, wanted.values(), F.lit(False))))
+    return {
+        unit: partial(unit.lines, tables.replacing(order_header=headers.where(condition)), parts=parts)
+        for unit, condition in wanted.items()
+    }
+
+
+def load_missing(
+    tables: SourceTables, store: Store, window: DateWindow, by: str | None = None, run: int | None = None
+) -> None:
+    """Load those days of a window that each dataset has never loaded, going by one time or else by each unit's own.
 
-    They are read from the window's partitions in ``store``; a dataset without any is loaded first. Without a store
-    they are computed straight from the source tables, and nothing is written.
+    A load replaces its orders and is noted only then, so one that was stopped is done again. Purged days stay so.
+    """
+    datasets = {unit: DayTable(store, unit.dataset) for unit in UNITS}
+    missing = {unit: dataset.unloaded(window, by or unit.loaded_by) for unit, dataset in datasets.items()}
+    wanted = {
+        unit: any_covers(missing[unit], by or unit.loaded_by) & ~any_covers(dataset.purged(), PAID)
+        for unit, dataset in datasets.items()
+        if missing[unit] or not dataset.exists()
+    }
+
+    def load(unit: Unit, build: Callable[[], DataFrame]) -> None:
+        datasets[unit].upsert(stamped(build(), run), unit.key)
+        datasets[unit].note_loaded(missing[unit], by or unit.loaded_by)
+
+    run_together(tables.spark, [partial(load, *builder) for builder in _builders(tables, wanted).items()])
+
+
+def order_lines(tables: SourceTables, store: Store | None, orders: OrderSelection) -> DataFrame:
+    """The selected order lines of all business units.
+
+    They are read from the window's partitions in ``store``, after loading any payment day that a dataset is not known
+    to hold in full. Without a store they are computed straight from the source tables, and nothing is written.
     """
-    loaded = paid.widened(DAYS_TO_PAY, DAYS_TO_SHIP)
     if store is None:
-        in_window = tables.replacing(order_header=tables.read("order_header").where(paid.covers("payment_time")))
-        builders = {
-            overseas.DATASET: partial(overseas.overseas_lines, in_window),
-            partner.DATASET: partial(partner.partner_lines, in_window, loaded),
-            reseller.DATASET: partial(reseller.reseller_lines, in_window, loaded, fillers=False),
-        }
-        datasets = dict(zip(builders, run_together(tables.spark, builders.values())))
+        builders = _builders(tables, {unit: orders.paid.covers(PAID) & orders.admits(unit) for unit in UNITS})
+        datasets = {unit.dataset: rows for unit, rows in zip(builders, run_together(tables.spark, builders.values()))}
     else:
-        missing = [load for name, load in _LOADERS.items() if needs_loading(DayTable(store, name), paid)]
-        run_together(tables.spark, [partial(load, tables, store, loaded) for load in missing])
+        load_missing(tables, store, orders.paid, PAID)
         datasets = {name: store.read(name) for name in store.names(f"*{DATASET_SUFFIX}")}
-    return combine_datasets(datasets, paid)
+        datasets |= {unit.dataset: datasets[unit.dataset].where(orders.admits(unit)) for unit in UNITS}
+    return combine_datasets(datasets, orders.paid)
 
 
 def order_datasets_union(
     spark: SparkSession,
     source: Source,
     *,
-    start: Day = "2024-11-19",
-    end: Day = "2024-12-20",
+    start: Day | None = None,
+    end: Day | None = None,
+    load_window: Sequence[str] | None = None,
     store: Store | None = None,
 ) -> DataFrame:
     """Read a window of all units' stored order datasets as one, although their columns and types differ."""
-    return order_lines(SourceTables.of(spark, source), store or Store.scratch(spark), DateWindow.parse(start, end))
+    orders = OrderSelection.between(start, end, load_window)
+    return order_lines(SourceTables.of(spark, source), store or Store.scratch(spark), orders)
+
+
+def catch_up_orders(
+    spark: SparkSession,
+    source: Source,
+    *,
+    store: Store,
+    start: Day,
+    end: OptionalDay = None,
+    today: OptionalDay = None,
+    run: int | None = None,
+) -> DataFrame:
+    """Bring all units' order datasets up to an end date or to today, loading only the days that were never loaded.
+
+    Days are those of payment for the main unit, of shipping for the partner, and of purchase for the reseller. A day
+    without orders counts as loaded, and headers that arrive for a loaded day wait for a refresh. Returns the totals of
+    the stored datasets per payment day and run.
+    """
+    window = DateWindow.parse(start, end or today or date.today())
+    load_missing(SourceTables.of(spark, source), store, window, run=run)
+    stored = union_all(
+        store.read(unit.dataset)
+        .select(DAY, RUN, "order_id", F.col(unit.quantity).alias("units"))
+        .withColumn("dataset", F.lit(unit.dataset.removesuffix(DATASET_SUFFIX)))
+        for unit in UNITS
+    )
+    return load_totals(stored, ["dataset", DAY, RUN], "units")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quayside.operators.columns import drop_incomplete
 from quayside.operators.joins import join_children
+from quayside.operators.skew import once_per_row
 from quayside.periods import DateWindow, Day
 from quayside.plans.dimensions.warehouses import with_warehouse
 from quayside.plans.orders.parts import OrderParts
@@ -23,9 +24,12 @@ def fba_lines(tables: SourceTables, bought: DateWindow) -> DataFrame:
     parts = OrderParts(tables, orders)
     listings = parts.listing_lines().where("quantity > 0").withColumnRenamed("quantity", "seller_sku_quantity")
     stock = parts.stock_lines_of_listings().selectExpr("order_detail_id", "sku", "quantity AS sku_quantity")
-    lines = join_children(join_children(orders, listings, "order_id"), stock, "order_detail_id")
+
+    def with_lines(parents: DataFrame) -> DataFrame:
+        return join_children(join_children(parents, listings, "order_id"), stock, "order_detail_id")
+
     return drop_incomplete(
-        lines.selectExpr(
+        once_per_row(orders, "order_id", with_lines).selectExpr(
             "order_id",
             "account_id",
             "to_date(purchase_time) AS update_time",

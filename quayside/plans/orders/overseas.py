@@ -10,7 +10,7 @@ from quayside.operators.columns import drop_incomplete
 from quayside.operators.joins import join_children_or_blanks, join_dimension
 from quayside.periods import DateWindow, Day
 from quayside.plans.dimensions.warehouses import OVERSEAS_TYPES, with_warehouse
-from quayside.plans.orders.parts import OrderParts, needs_loading, stamped, unit_headers
+from quayside.plans.orders.parts import OrderParts, stamped, unit_headers
 from quayside.plans.orders.rules import CANCELLED, FULLY_REFUNDED, status_label
 from quayside.sinks.partitioned import DayTable
 from quayside.sinks.store import Store
@@ -43,7 +43,7 @@ _LINE_COLUMNS = (
 COLUMNS = (*_LINE_COLUMNS, "warehouse_name", "warehouse_code", "warehouse_type", "area")
 
 
-def overseas_lines(tables: SourceTables, paid: DateWindow | None = None) -> DataFrame:
+def overseas_lines(tables: SourceTables, paid: DateWindow | None = None, parts: OrderParts | None = None) -> DataFrame:
     """One row per order, listing line and stock line, for the orders paid in a window or at any time.
 
     An order without lines or profit stays, with blanks. Its price and profit are repeated on each of its lines. Rows
@@ -51,16 +51,20 @@ def overseas_lines(tables: SourceTables, paid: DateWindow | None = None) -> Data
     copies of one table have not yet been multiplied by those of the next.
     """
     headers = _overseas_headers(tables, paid)
-    parts = OrderParts(tables, headers)
+    parts = parts or OrderParts(tables, headers)
     money = parts.profits().select("order_id", "total_price", "true_shipping_fee", _best_known_profit())
     listings = parts.listing_lines().selectExpr(
         "order_id", "order_detail_id", "seller_sku", "quantity AS seller_sku_quantity"
     )
     stock = parts.stock_lines_of_listings().withColumnsRenamed({"order_id": "sku_order_id", "quantity": "sku_quantity"})
-    orders = join_children_or_blanks(headers.distinct(), money, "order_id").distinct()
-    lines = join_children_or_blanks(orders, listings, "order_id", stay_null=["order_detail_id"]).distinct()
-    lines = join_children_or_blanks(lines, stock, "order_detail_id").distinct()
-    complete = drop_incomplete(lines.drop("order_detail_id", "sku_order_id"))
+    orders = join_children_or_blanks(headers.distinct(), money, "order_id", hot=parts.hot_profits()).distinct()
+    lines = join_children_or_blanks(
+        orders, listings, "order_id", stay_null=["order_detail_id"], hot=parts.hot_listing_lines()
+    ).distinct()
+    # A second key parts the orders without lines, which would all meet in one task under their null key.
+    sides = [rows.selectExpr("*", "IF(order_detail_id IS NULL, hash(*), 0) AS apart") for rows in (lines, stock)]
+    lines = join_children_or_blanks(*sides, "order_detail_id", "apart", hot=parts.hot_stock_lines()).distinct()
+    complete = drop_incomplete(lines.drop("order_detail_id", "sku_order_id", "apart"))
     amounts = complete.withColumns({name: number_or_zero(F.col(name)) for name in ("total_price", "profit")})
     rated = amounts.withColumn("profit_rate", F.expr("IF(total_price = 0, 0, profit / total_price)"))
     return with_warehouse(rated.withColumn("complete_status", status_label()).select(*_LINE_COLUMNS), tables)
@@ -90,10 +94,10 @@ def load_overseas_orders(tables: SourceTables, store: Store, paid: DateWindow, r
 
 
 def stored_overseas_lines(tables: SourceTables, store: Store, paid: DateWindow) -> DataFrame:
-    """A window of the stored dataset. If that holds none of its days, the window is loaded first."""
+    """A whole window of the stored dataset. Its days that were never loaded are loaded first."""
     dataset = DayTable(store, DATASET)
-    if needs_loading(dataset, paid):
-        load_overseas_orders(tables, store, paid)
+    for missing in dataset.unloaded(paid) if dataset.exists() else [paid]:
+        load_overseas_orders(tables, store, missing)
     return dataset.read_days(paid).select(*COLUMNS)
 
 

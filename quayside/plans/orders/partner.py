@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from quayside.functions.numbers import number_or_zero
 from quayside.operators.columns import drop_incomplete
 from quayside.operators.joins import join_children, join_children_or_blanks, join_dimension, translate
+from quayside.operators.skew import once_per_row
 from quayside.periods import DateWindow, Day
 from quayside.plans.orders.parts import OrderParts, stamped, unit_headers
 from quayside.plans.orders.rules import CANCELLED, is_valid_sale
@@ -49,23 +50,27 @@ _OUTCOME_COLUMNS = ("warehouse_id", "is_ship_process", "platform_status", "total
 COLUMNS = (*_ORDER_COLUMNS, "ship_country", *_OUTCOME_COLUMNS)
 
 
-def partner_lines(tables: SourceTables, shipped: DateWindow) -> DataFrame:
+def partner_lines(
+    tables: SourceTables, shipped: DateWindow | None = None, parts: OrderParts | None = None
+) -> DataFrame:
     """One row per paid order shipped in a window, listing line, stock line and profit row.
 
     ``total_price`` is that of the listing line. A missing stock line or profit row gives blanks.
     """
     orders = unit_headers(tables, "partner").where(f"payment_status = 1 AND order_status != {CANCELLED}")
-    orders = orders.where(shipped.covers("ship_time")).drop("total_price")
-    orders = join_dimension(orders, _typed_abroad(tables), "warehouse_id", "left_semi")
-    parts = OrderParts(tables, orders)
+    if shipped is not None:
+        orders = orders.where(shipped.covers("ship_time"))
+    orders = join_dimension(orders.drop("total_price"), _typed_abroad(tables), "warehouse_id", "left_semi")
+    parts = parts or OrderParts(tables, orders)
     listings = parts.listing_lines().select("order_id", "order_detail_id", "seller_sku", "total_price")
     stock = parts.stock_lines_of_listings().select("order_detail_id", "sku", "quantity")
-    lines = (
-        orders.transform(join_children_or_blanks, parts.reported_profits(), "order_id")
-        .transform(join_children, listings, "order_id")
-        .transform(join_children_or_blanks, stock, "order_detail_id")
-    )
-    complete = drop_incomplete(lines.select(*COLUMNS, "ship_time"))
+
+    def with_lines(parents: DataFrame) -> DataFrame:
+        priced = join_children_or_blanks(parents, parts.reported_profits(), "order_id", hot=parts.hot_profits())
+        listed = join_children(priced, listings, "order_id", hot=parts.hot_listing_lines())
+        return join_children_or_blanks(listed, stock, "order_detail_id", hot=parts.hot_stock_lines())
+
+    complete = drop_incomplete(once_per_row(orders, "order_id", with_lines).select(*COLUMNS, "ship_time"))
     return complete.withColumn("total_price", number_or_zero(F.col("total_price")))
 
 
@@ -93,6 +98,7 @@ def load_partner_orders(tables: SourceTables, store: Store, shipped: DateWindow,
     """
     dataset = DayTable(store, DATASET)
     dataset.upsert(stamped(partner_lines(tables, shipped), run), "order_id")
+    dataset.note_loaded([shipped], "ship_time")
     return dataset
 
 
@@ -128,9 +134,9 @@ def partner_market_orders(
     orders = translate(orders, F.col("ship_country_name"), tables.code_map("market"), "market").where("market != ''")
     parts = OrderParts(tables, orders)
     listings = parts.listing_lines().select("order_id", "order_detail_id", "seller_sku")
-    return (
-        orders.transform(join_children, parts.reported_profits(), "order_id")
-        .transform(join_children, listings, "order_id")
-        .transform(join_children, parts.stock_lines(), "order_detail_id", "order_id")
-        .select(*_ORDER_COLUMNS, "market", *_OUTCOME_COLUMNS)
-    )
+
+    def with_lines(parents: DataFrame) -> DataFrame:
+        listed = join_children(join_children(parents, parts.reported_profits(), "order_id"), listings, "order_id")
+        return join_children(listed, parts.stock_lines(), "order_detail_id", "order_id")
+
+    return once_per_row(orders, "order_id", with_lines).select(*_ORDER_COLUMNS, "market", *_OUTCOME_COLUMNS)

@@ -2,21 +2,21 @@
 
 from __future__ import annotations
 
-import logging
-from functools import cached_property
+import threading
+from collections.abc import Callable
+from typing import TypeVar
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.operators.joins import join_children
-from quayside.operators.ranges import key_range
+from quayside.operators.joins import join_children, narrow_to
+from quayside.operators.ranges import key_range, tight_key_range
 from quayside.operators.sizes import is_small
-from quayside.periods import DateWindow
+from quayside.operators.skew import HotKeys
 from quayside.plans.orders.rules import best_known_rate
-from quayside.sinks.partitioned import DayTable
 from quayside.sources.tables import SourceTables
 
-_log = logging.getLogger(__name__)
+Found = TypeVar("Found")
 
 # Stored order rows carry the number of the load that wrote them, where the scheduler gives one.
 RUN = "run"
@@ -31,12 +31,18 @@ class OrderParts:
     """The rows of the line and profit tables that can belong to some orders, ready to be joined to them.
 
     Only headers have dates. The other tables are therefore cut to the id range of the orders, so that a job for a few
-    days does not shuffle the lines of all years. Small tables are not worth cutting.
+    days does not shuffle the lines of all years. Small tables are not worth cutting. ``scattered`` orders, such as a
+    stream's batch with its late arrivals, get a range for each cluster of ids.
+
+    Ranges and hot keys take a scan to find. They are found once, also for several facts that are built side by side.
     """
 
-    def __init__(self, tables: SourceTables, orders: DataFrame) -> None:
+    def __init__(self, tables: SourceTables, orders: DataFrame, *, scattered: bool = False) -> None:
         self._tables = tables
         self._orders = orders
+        self._range_of = tight_key_range if scattered else key_range
+        self._found = {}
+        self._finding = threading.RLock()
 
     def listing_lines(self) -> DataFrame:
         """The listing lines, keyed by ``order_detail_id`` as their stock lines are."""
@@ -49,7 +55,9 @@ class OrderParts:
     def stock_lines_of_listings(self) -> DataFrame:
         """The stock lines, for a join by ``order_detail_id`` alone: one may name another order than its listing."""
         stock = self._tables.read("order_sku")
-        return stock if is_small(stock) else stock.where(key_range(self.listing_lines(), "order_detail_id"))
+        if is_small(stock):
+            return stock
+        return stock.where(self._once("detail ids", lambda: self._range_of(self.listing_lines(), "order_detail_id")))
 
     def profits(self) -> DataFrame:
         """The profit rows."""
@@ -59,13 +67,33 @@ class OrderParts:
         """Each profit row's ``profit`` and best known ``profit_rate``, as the text that the order system reports."""
         return self.profits().select("order_id", "profit", best_known_rate().alias("profit_rate"))
 
-    @cached_property
-    def _order_range(self) -> Column:
-        return key_range(self._orders, "order_id")
+    def hot_profits(self) -> HotKeys:
+        """The orders with very many profit rows."""
+        return self._hot(self.profits, "order_id")
+
+    def hot_listing_lines(self) -> HotKeys:
+        """The orders with very many listing lines."""
+        return self._hot(self.listing_lines, "order_id")
+
+    def hot_stock_lines(self) -> HotKeys:
+        """The listing lines with very many stock lines."""
+        return self._hot(self.stock_lines_of_listings, "order_detail_id")
+
+    def _hot(self, children: Callable[[], DataFrame], key: str) -> HotKeys:
+        return self._once(children.__name__, lambda: HotKeys.find(children(), key) or HotKeys(key, {}))
 
     def _near(self, table: str) -> DataFrame:
         rows = self._tables.read(table)
-        return rows if is_small(rows) else rows.where(self._order_range)
+        if is_small(rows):
+            return rows
+        in_range = self._once("order ids", lambda: self._range_of(self._orders, "order_id"))
+        return narrow_to(rows.where(in_range), self._orders, "order_id")
+
+    def _once(self, name: str, find: Callable[[], Found]) -> Found:
+        with self._finding:
+            if name not in self._found:
+                self._found[name] = find()
+            return self._found[name]
 
 
 def with_stock_lines(orders: DataFrame, stock: DataFrame, among: DataFrame | None = None) -> DataFrame:
@@ -80,17 +108,6 @@ def with_stock_lines(orders: DataFrame, stock: DataFrame, among: DataFrame | Non
     return join_children(taken, stock, "order_id").distinct()
 
 
-def needs_loading(dataset: DayTable, paid: DateWindow) -> bool:
-    """Whether a dataset holds no day of the window that a report is about to read.
-
-    Single missing days are only warned about, since they may have had no orders or have been purged on purpose.
-    """
-    missing = dataset.missing_days(paid)
-    if 0 < len(missing) < paid.length:
-        _log.warning("%s lacks %d of the days being read, the first being %s", dataset.name, len(missing), missing[0])
-    return len(missing) == paid.length
-
-
 def stamped(rows: DataFrame, run: int | None) -> DataFrame:
     """Mark rows with the number of the load that stores them."""
     return rows.withColumn(RUN, F.lit(run).cast("int"))

@@ -12,6 +12,7 @@ from quayside.functions.dates import month_text
 from quayside.operators.columns import drop_incomplete
 from quayside.operators.joins import join_children, join_children_or_blanks, join_dimension
 from quayside.operators.sizes import computed_once
+from quayside.operators.skew import once_per_row
 from quayside.periods import DateWindow, Day, parse_day
 from quayside.plans.dimensions.warehouses import OVERSEAS_TYPES
 from quayside.plans.orders.checks import load_totals
@@ -58,30 +59,38 @@ _PROFIT_COLUMNS = ("profit", "profit_rate")
 COLUMNS = (*_LINE_COLUMNS, *_PROFIT_COLUMNS)
 
 
-def reseller_lines(tables: SourceTables, bought: DateWindow, *, fillers: bool = True) -> DataFrame:
+def reseller_lines(
+    tables: SourceTables, bought: DateWindow | None = None, parts: OrderParts | None = None, *, fillers: bool = True
+) -> DataFrame:
     """One row per valid order bought in a window, listing line, stock line and profit row.
 
     With ``fillers``, an order that has profit but no lines gives a row with that profit and blanks elsewhere, so that
     the profit still adds up. ``source_order_id`` and ``source_purchase_time`` tell which order any row came from.
     """
-    orders = unit_headers(tables, "reseller").where(is_valid_sale() & bought.covers("purchase_time"))
+    orders = unit_headers(tables, "reseller").where(is_valid_sale())
+    if bought is not None:
+        orders = orders.where(bought.covers("purchase_time"))
     orders = join_dimension(orders.drop("platform_code"), _overseas_warehouses(tables), "warehouse_id", "inner")
-    parts = OrderParts(tables, orders)
+    parts = parts or OrderParts(tables, orders)
     listings = parts.listing_lines().select("order_id", "order_detail_id", "seller_sku", "platform_code")
     profits = parts.reported_profits().where(F.col("profit") != UNKNOWN_PROFIT)
     origin = {"source_order_id": F.col("order_id"), "source_purchase_time": F.col("purchase_time")}
 
     def with_lines(parents: DataFrame) -> DataFrame:
-        listed = join_children(parents, listings, "order_id")
-        return join_children(listed, parts.stock_lines(), "order_detail_id", "order_id").withColumns(origin)
+        listed = join_children(parents, listings, "order_id", hot=parts.hot_listing_lines())
+        stocked = join_children(listed, parts.stock_lines(), "order_detail_id", "order_id", hot=parts.hot_stock_lines())
+        return stocked.withColumns(origin)
+
+    def with_profits(parents: DataFrame) -> DataFrame:
+        return join_children(parents, profits, "order_id", hot=parts.hot_profits())
 
     if fillers:
-        taken = join_children(orders.select("order_id", "purchase_time").distinct(), profits, "order_id")
+        taken = with_profits(orders.select("order_id", "purchase_time").distinct())
         money = taken.withColumns(origin).select(*origin, *_PROFIT_COLUMNS)
-        lines = with_lines(orders).select("source_order_id", *_LINE_COLUMNS)
+        lines = once_per_row(orders, "order_id", with_lines).select("source_order_id", *_LINE_COLUMNS)
         rows = join_children_or_blanks(money, computed_once(lines), "source_order_id")
     else:
-        rows = with_lines(join_children(orders, profits, "order_id"))
+        rows = once_per_row(orders, "order_id", lambda parents: with_lines(with_profits(parents)))
     return drop_incomplete(rows.select(*COLUMNS, *origin))
 
 
@@ -108,6 +117,7 @@ def load_reseller_orders(
     """Merge the orders bought in a window into the stored dataset, keeping all other orders of their payment days."""
     dataset = DayTable(store, DATASET)
     dataset.upsert(stamped(reseller_lines(tables, bought, fillers=fillers), run), "source_order_id")
+    dataset.note_loaded([bought], "purchase_time")
     return dataset
 
 

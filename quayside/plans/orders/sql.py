@@ -43,7 +43,7 @@ VALID_HEADERS = f"""
 """
 
 
-def overseas_lines(condition: str) -> str:
+def overseas_lines(condition: str, headers: str = "order_header") -> str:
     """The overseas order lines of the headers that meet a condition."""
     return f"""
     WITH money AS (
@@ -61,7 +61,7 @@ def overseas_lines(condition: str) -> str:
                if(price = 0, 0, profit / price) AS profit_rate,
                if(s.order_id IS NULL, '', s.sku) AS sku, if(s.order_id IS NULL, 0, s.quantity) AS sku_quantity,
                if(s.order_id IS NULL, '', s.sales_status) AS sales_status
-        FROM (SELECT DISTINCT * FROM order_header WHERE {condition}) h
+        FROM (SELECT DISTINCT * FROM {headers} WHERE {condition}) h
         LEFT JOIN (SELECT DISTINCT * FROM order_detail) d ON d.order_id = h.order_id
         LEFT JOIN (SELECT DISTINCT * FROM order_sku) s ON s.order_detail_id = d.id
         LEFT JOIN money p ON p.order_id = h.order_id
@@ -74,6 +74,15 @@ def overseas_lines(condition: str) -> str:
     """
 
 
+def revised_overseas_lines(known: str) -> str:
+    """The overseas order lines by each order's newest version, among the versions that meet a condition."""
+    newest = f"""(
+        SELECT * EXCLUDE (revision_id) FROM (FROM order_header UNION ALL BY NAME FROM order_revisions) WHERE {known}
+        QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY revision_id DESC NULLS LAST) = 1
+    )"""
+    return overseas_lines("true", newest)
+
+
 def partner_lines(condition: str) -> str:
     """The partner order lines of the headers that meet a condition."""
     return f"""
@@ -98,7 +107,7 @@ def partner_lines(condition: str) -> str:
     """
 
 
-def reseller_lines(start: str, end: str) -> str:
+def reseller_lines(start: str, end: str, condition: str = "true") -> str:
     """The reseller order lines and filler rows of a purchase window."""
     return f"""
     WITH taken AS (
@@ -106,7 +115,7 @@ def reseller_lines(start: str, end: str) -> str:
         FROM ({VALID_HEADERS}) h
         JOIN warehouses w ON w.id = h.warehouse_id
         LEFT JOIN warehouses r ON r.id = w.real_warehouse_id
-        WHERE h.unit = 'reseller' AND {within("h.purchase_time", start, end)}
+        WHERE h.unit = 'reseller' AND {within("h.purchase_time", start, end)} AND {condition}
           AND (w.id IN (481, 854) OR w.type IN ('third', 'overseas') AND w.enabled = 1 AND w.country <> 'CN')
     ), lines AS (
         SELECT h.order_id, h.platform_order_id, h.account_id, d.seller_sku, s.sku, d.platform_code, s.quantity,

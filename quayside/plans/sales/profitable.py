@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from quayside.functions.numbers import sum_or_zero, to_number
 from quayside.periods import DateWindow, Day
 from quayside.plans.dimensions.countries import destination_code, with_region
 from quayside.plans.dimensions.products import ASSUMED_PRICE, with_product
-from quayside.plans.orders.datasets import order_lines
+from quayside.plans.orders.datasets import OrderSelection, order_lines
 from quayside.plans.orders.parts import OrderParts, with_stock_lines
 from quayside.plans.orders.rules import best_known_rate
 from quayside.sinks.reports import save_report
@@ -45,15 +47,16 @@ def total_vs_profitable_sales(
     spark: SparkSession,
     source: Source,
     *,
-    start: Day = "2024-11-19",
-    end: Day = "2024-12-20",
+    start: Day | None = None,
+    end: Day | None = None,
+    load_window: Sequence[str] | None = None,
     above_rate: float = 0.16,
     store: Store | None = None,
     output: str | None = None,
 ) -> DataFrame:
     """Compare all units sold with those sold above a profit rate, per SKU and region; store and report the result."""
-    tables, paid = SourceTables.of(spark, source), DateWindow.parse(start, end)
-    lines = with_region(order_lines(tables, store, paid), tables, destination_code(), SHOWN_APART)
+    tables, orders = SourceTables.of(spark, source), OrderSelection.between(start, end, load_window)
+    lines = with_region(order_lines(tables, store, orders), tables, destination_code(), SHOWN_APART)
     totals = lines.groupBy("country", "sku").agg(
         F.sum("units").alias("quantity"),
         sum_or_zero(F.when(F.col("profit_rate") > above_rate, F.col("units"))).alias("profitable_quantity"),

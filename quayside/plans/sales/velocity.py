@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -10,9 +11,9 @@ from pyspark.sql import functions as F
 from quayside.functions.numbers import sum_or_zero
 from quayside.functions.text import replace_all
 from quayside.operators.spines import fill_day_gaps
-from quayside.periods import DateWindow, Day
+from quayside.periods import Day
 from quayside.plans.dimensions.countries import DEPOT_COUNTRIES, with_region
-from quayside.plans.orders.datasets import order_lines
+from quayside.plans.orders.datasets import OrderSelection, order_lines
 from quayside.sinks.reports import save_report
 from quayside.sinks.store import Store
 from quayside.sources.tables import Source, SourceTables
@@ -28,9 +29,9 @@ RECENT_DAYS = 30
 WEEK = 7
 
 
-def daily_sales(tables: SourceTables, store: Store | None, paid: DateWindow, min_rate: float) -> DataFrame:
+def daily_sales(tables: SourceTables, store: Store | None, orders: OrderSelection, min_rate: float) -> DataFrame:
     """The units that all business units sold at ``min_rate`` or better, per SKU, region and payment day."""
-    lines = order_lines(tables, store, paid).where(F.col("profit_rate") >= min_rate)
+    lines = order_lines(tables, store, orders).where(F.col("profit_rate") >= min_rate)
     placed = with_region(lines, tables, replace_all(F.upper("ship_country"), DEPOT_COUNTRIES))
     return placed.groupBy(*KEYS, "update_time").agg(F.sum("units").alias("quantity"))
 
@@ -52,6 +53,11 @@ def velocity_of(ranked: DataFrame, as_of: date) -> DataFrame:
     )
 
 
+def sales_speeds(tables: SourceTables, store: Store | None, orders: OrderSelection, min_rate: float) -> DataFrame:
+    """The velocity as of the end of the selected payment days, without storing the steps on the way."""
+    return velocity_of(with_recency(daily_sales(tables, store, orders, min_rate)), orders.paid.end)
+
+
 def _store_ranked(daily: DataFrame, store: Store, as_of: date) -> DataFrame:
     # With the keys in the sort order, a busy day is split over several tasks.
     stored = store.replace("daily_sales", daily.orderBy(F.desc("update_time"), *KEYS))
@@ -62,45 +68,49 @@ def daily_sales_recency(
     spark: SparkSession,
     source: Source,
     *,
-    as_of: Day = "2024-12-20",
+    as_of: Day | None = None,
+    load_window: Sequence[str] | None = None,
     min_rate: float = HIGH_MARGIN,
     store: Store | None = None,
 ) -> DataFrame:
     """Total the high-margin daily sales per SKU and region, number the selling days, and store both tables."""
-    paid = DateWindow.before(as_of, READ_DAYS)
-    daily = daily_sales(SourceTables.of(spark, source), store, paid, min_rate)
-    return _store_ranked(daily, store or Store.scratch(spark), paid.end)
+    orders = OrderSelection.before(as_of, READ_DAYS, load_window)
+    daily = daily_sales(SourceTables.of(spark, source), store, orders, min_rate)
+    return _store_ranked(daily, store or Store.scratch(spark), orders.paid.end)
 
 
 def sales_velocity(
     spark: SparkSession,
     source: Source,
     *,
-    as_of: Day = "2024-12-20",
+    as_of: Day | None = None,
+    load_window: Sequence[str] | None = None,
     min_rate: float = HIGH_MARGIN,
     store: Store | None = None,
     output: str | None = None,
 ) -> DataFrame:
     """Report each SKU's high-margin sales speed per region, from the stored order datasets of all business units."""
-    store, paid = store or Store.scratch(spark), DateWindow.before(as_of, READ_DAYS)
-    ranked = _store_ranked(daily_sales(SourceTables.of(spark, source), store, paid, min_rate), store, paid.end)
-    return save_report(velocity_of(ranked, paid.end), output)
+    store, orders = store or Store.scratch(spark), OrderSelection.before(as_of, READ_DAYS, load_window)
+    daily = daily_sales(SourceTables.of(spark, source), store, orders, min_rate)
+    ranked = _store_ranked(daily, store, orders.paid.end)
+    return save_report(velocity_of(ranked, orders.paid.end), output)
 
 
 def daily_sales_gap_fill(
     spark: SparkSession,
     source: Source,
     *,
-    as_of: Day = "2024-12-20",
+    as_of: Day | None = None,
+    load_window: Sequence[str] | None = None,
     min_rate: float = HIGH_MARGIN,
     store: Store | None = None,
 ) -> DataFrame:
     """Give each SKU and region a gapless series of high-margin daily sales, with a seven-calendar-day average."""
-    paid = DateWindow.before(as_of, READ_DAYS)
-    daily = daily_sales(SourceTables.of(spark, source), store, paid, min_rate)
+    orders = OrderSelection.before(as_of, READ_DAYS, load_window)
+    daily = daily_sales(SourceTables.of(spark, source), store, orders, min_rate)
     last_week = Window.partitionBy(KEYS).orderBy("update_time").rowsBetween(1 - WEEK, 0)
     quantity = F.coalesce("quantity", F.lit(0))
-    return fill_day_gaps(daily, KEYS, "update_time", "quantity", paid).select(
+    return fill_day_gaps(daily, KEYS, "update_time", "quantity", orders.paid).select(
         *KEYS,
         "update_time",
         quantity.alias("quantity"),

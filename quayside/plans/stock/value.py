@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from quayside.operators.joins import translate
 from quayside.periods import DateWindow, Day
 from quayside.plans.dimensions.products import ASSUMED_PRICE, with_product
 from quayside.plans.dimensions.warehouses import area_of, country_of, enabled_by_name
+from quayside.plans.orders.datasets import OrderSelection
 from quayside.plans.sales import velocity
 from quayside.plans.sales.profitable import profitable_units
 from quayside.sinks.store import Store
@@ -82,13 +85,14 @@ def stock_cover_days(
     spark: SparkSession,
     source: Source,
     *,
-    as_of: Day = "2024-12-20",
+    as_of: Day | None = None,
+    load_window: Sequence[str] | None = None,
     min_rate: float = velocity.HIGH_MARGIN,
     store: Store | None = None,
 ) -> DataFrame:
     """Work out how many days each SKU's stock in a region lasts at its high-margin sales speed; null without sales."""
-    tables, paid = SourceTables.of(spark, source), DateWindow.before(as_of, velocity.READ_DAYS)
-    speeds = velocity.velocity_of(velocity.with_recency(velocity.daily_sales(tables, store, paid, min_rate)), paid.end)
+    tables, orders = SourceTables.of(spark, source), OrderSelection.before(as_of, velocity.READ_DAYS, load_window)
+    speeds = velocity.sales_speeds(tables, store, orders, min_rate)
     stock = stock_by_region(tables)
     covered = stock.join(speeds, velocity.KEYS, "left").fillna({"daily_sales_7d": 0.0, "sales_30d": 0})
     return covered.selectExpr(

@@ -7,7 +7,7 @@ Every change can be run again after a stop, and none touches the files of other
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Collection, Iterator
+from collections.abc import Callable, Collection, Iterable, Iterator
 from contextlib import contextmanager
 from datetime import date
 from pathlib import PurePosixPath
@@ -16,14 +16,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quayside.operators.columns import quoted
+from quayside.operators.columns import quoted, union_all
 from quayside.operators.joins import attach
-from quayside.operators.ranges import key_range
-from quayside.periods import DateWindow
+from quayside.operators.ranges import tight_key_range
+from quayside.periods import DateWindow, united
 from quayside.sinks.store import COMPRESSION, Store, sql_text
 
 DAY = "update_time"
 
+# The time that a dataset's days are the dates of. Loads may also go by another, such as the shipping time.
+PAID = "payment_time"
+
 # The folder name under which Spark files rows whose partition value is null.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -99,18 +102,18 @@ class PartitionedTable:
         self.finish_rewrite()
         self._drop(values)
 
-    def upsert(self, rows: DataFrame, key: str) -> None:
-        """Replace all stored rows of every key in ``rows``, in whatever partition, and keep all other keys.
+    def upsert(self, rows: DataFrame, key: str, withdrawn: DataFrame | None = None) -> None:
+        """Replace all stored rows of every key in ``rows`` or ``withdrawn``, in whatever partition, and keep the rest.
 
-        Of the partitions that get no new rows, only the key column is read, within the range of the new keys.
+        Of the partitions that get no new rows, only the key column is read, within the ranges of those keys.
         """
         self.finish_rewrite()
         if not self.partitions():
             self._write(rows, overwrite=True)
             return
         incoming = self._save_pending(rows)
-        keys = incoming.select(key).distinct()
-        candidates = self.read().select(key, self.column).where(key_range(incoming, key))
+        keys = union_all(listed.select(key) for listed in (incoming, withdrawn) if listed is not None).distinct()
+        candidates = self.read().select(key, self.column).where(tight_key_range(keys, key))
         outdated = attach(candidates, keys, key, "left_semi")
         touched = self.partitions_of(incoming.select(self.column).union(outdated.select(self.column)))
         self.store.append(self._pending, attach(self.read_partitions(touched), keys, key, "left_anti"))
@@ -188,7 +191,11 @@ class PartitionedTable:
 
 
 class DayTable(PartitionedTable):
-    """A dataset with one partition per day of its date column ``update_time``."""
+    """A dataset with one partition per day of its date column ``update_time``.
+
+    It remembers which days have been loaded and which purged, since neither shows in the partitions: a day without one
+    may have had no orders, and a day with one may hold only the orders that some other window brought along.
+    """
 
     def __init__(self, store: Store, name: str) -> None:
         super().__init__(store, name, DAY)
@@ -197,10 +204,17 @@ class DayTable(PartitionedTable):
         """The rows of a window. The catalog picks its partitions, so the rest of the history is not even listed."""
         return self.read().where(window.covers(DAY))
 
-    def missing_days(self, window: DateWindow) -> list[date]:
-        """The days of a window for which nothing is stored."""
-        stored = self.partitions()
-        return [day for day in window.days() if str(day) not in stored]
+    def unloaded(self, window: DateWindow, by: str = PAID) -> list[DateWindow]:
+        """The stretches of a window of the time ``by`` that were never loaded, and were not purged on purpose."""
+        return window.without([*self._noted(f"loaded.{by}"), *(self.purged() if by == PAID else [])])
+
+    def purged(self) -> list[DateWindow]:
+        """The days that were purged, and have not been replaced since."""
+        return self._noted("purged")
+
+    def note_loaded(self, windows: Iterable[DateWindow], by: str = PAID) -> None:
+        """Remember that all rows whose time ``by`` lies in some windows have been stored."""
+        self._note(f"loaded.{by}", [*self._noted(f"loaded.{by}"), *windows])
 
     def replace_days(self, window: DateWindow, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of a window: its days that get no rows are cleared as well.
@@ -217,7 +231,20 @@ class DayTable(PartitionedTable):
             # Every write names its files anew, so a file that is still there belongs to a day that got no rows.
             left_over = earlier_files.intersection(self.read_days(window).inputFiles())
             self._drop({PurePosixPath(file).parent.name.removeprefix(f"{DAY}=") for file in left_over})
+        if purged := self.purged():
+            self._note("purged", [rest for stretch in purged for rest in stretch.without([window])])
+        self.note_loaded([window])
 
     def drop_days(self, window: DateWindow) -> None:
-        """Take every day of a window out of the dataset."""
-        self.drop_partitions([str(day) for day in window.days()])
+        """Take every day of a window out of the dataset. Only a load that asks for these days brings them back."""
+        if self.exists():
+            self._note("purged", [*self.purged(), window])
+            self.drop_partitions([str(day) for day in window.days()])
+
+    def _noted(self, key: str) -> list[DateWindow]:
+        noted = json.loads(self.store.bookmark(self.name, key) or "[]")
+        return [DateWindow(*map(date.fromisoformat, bounds)) for bounds in noted]
+
+    def _note(self, key: str, windows: Iterable[DateWindow]) -> None:
+        bounds = [(window.start.isoformat(), window.end.isoformat()) for window in united(windows)]
+        self.store.set_bookmark(self.name, key, json.dumps(bounds))

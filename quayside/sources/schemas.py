@@ -55,3 +55,4 @@ SCHEMAS = {
     "account_group": "account_id bigint, account_name_eu string",
     "code_maps": "map_name string, code string, label string, parent_id int",
 }
+SCHEMAS["order_revisions"] = f"revision_id bigint, {SCHEMAS['order_header']}"

@@ -27,6 +27,7 @@ ALWAYS_FILLED = {
     "warehouses": {"id"},
     "account_group": {"account_id"},
     "code_maps": {"map_name", "code"},
+    "order_revisions": {"revision_id", "order_id", "shard", "sync_time", "unit"},
 }
 NEVER_REPEATED = {"plan_sheets", "warehouses", "account_group", "code_maps"}
 

@@ -12,7 +12,7 @@ from quayside.folders import materialize
 from quayside.operators import columns, joins
 from quayside.operators.graphs import connected_components, resolve_roots
 from quayside.operators.grouping import first_per_key
-from quayside.operators.ranges import key_range
+from quayside.operators.ranges import key_range, tight_key_range
 from quayside.operators.skew import SALT, HotKeys
 from quayside.operators.spines import expand_days, expand_months
 from tests.support import plan_of, rows_of
@@ -94,6 +94,14 @@ def test_a_dimension_is_broadcast_only_while_it_is_measured_small(skewed, facts,
     assert "Broadcast" not in plan_of(joins.join_dimension(skewed, stored, "key"))
 
 
+@pytest.mark.parametrize("key", ["id", "concat('A', id)"])
+def test_one_old_key_does_not_widen_a_tight_range(spark, key):
+    rows = spark.range(100_000, 900_000).selectExpr("id", f"{key} AS key")
+    assert rows.where(tight_key_range(rows.where("id = 100007 OR id > 897500"), "key")).count() == 2500
+    scattered = rows.where("id % 997 = 0")
+    assert scattered.where(tight_key_range(scattered, "key")).count() == scattered.count()
+
+
 def test_key_ranges_keep_each_series_of_ids_apart(spark):
     wanted = spark.createDataFrame([("A3",), ("A5",), ("B3",), ("",), (None,)], "id string")
     everything = spark.createDataFrame([(f"{letter}{digit}",) for letter in "ABC" for digit in range(9)], "id string")

@@ -1,5 +1,6 @@
 """Order facts, their loads and their checks, on a few orders whose results are worked out by hand."""
 
+from collections import Counter
 from datetime import date, datetime
 
 import pytest
@@ -12,7 +13,7 @@ from quayside.plans.orders.fba import fba_order_fact
 from quayside.plans.orders.quality import order_sync_lag, unmapped_destinations
 from quayside.plans.orders.rules import valid_order_screen
 from tests.small_tables import code_maps, detail, header, profit, stock_line, warehouse, whole_orders
-from tests.support import check_each, data_files, data_folder, plan_of, rows_of, run_sql, stopped_at
+from tests.support import check_each, data_files, data_folder, plan_of, rows_of, run_sql, settings, stopped_at
 
 FACTS = [overseas.overseas_order_fact, fba_order_fact, partner.partner_order_fact, reseller.reseller_order_fact]
 
@@ -81,15 +82,23 @@ def test_a_refresh_clears_a_day_whose_orders_were_withdrawn(spark, source, store
     assert set(data_files(store, overseas.DATASET)) == {"2024-12-19", "2024-12-20"}
 
 
-def test_a_report_loads_a_window_that_is_missing_and_warns_about_gaps(spark, source, store, caplog):
+def test_a_report_loads_every_day_of_its_window_that_is_missing(spark, source, store):
     orders = [header("old", "2023-05-01"), header("loaded", "2024-12-21"), header("not loaded", "2024-12-19")]
     tables = SourceTables(spark, source(warehouses=[warehouse(1)], **whole_orders(*orders)))
     overseas.overseas_order_fact(spark, tables, store=store)
-    for month, expected in {"2023-05": "old", "2024-12": "loaded"}.items():
-        assert not caplog.messages
-        lines = overseas.stored_overseas_lines(tables, store, DateWindow.month(month))
-        assert rows_of(lines, "order_id") == [(expected,)]
-    assert "lacks 30 of the days" in caplog.text
+    for month, expected in {"2023-05": [("old",)], "2024-12": [("loaded",), ("not loaded",)]}.items():
+        assert rows_of(overseas.stored_overseas_lines(tables, store, DateWindow.month(month)), "order_id") == expected
+
+
+def test_copies_of_a_header_and_orders_without_lines_are_spread_over_the_tasks(spark, source, as_if_large):
+    orders = whole_orders(*(header(f"P{number}", unit="partner") for number in range(600)))
+    orders["order_header"] += [orders["order_header"][0]] * 300 + [header(f"M{number}") for number in range(600)]
+    tables = SourceTables(spark, source(warehouses=[warehouse(1)], **orders))
+    with settings(spark, {"spark.sql.adaptive.enabled": False}):
+        for unit, lines in {"partner": partner.partner_lines(tables), "main": overseas.overseas_lines(tables)}.items():
+            ids, tasks = zip(*rows_of(lines.selectExpr("order_id", "spark_partition_id()")))
+            assert list(ids) == sorted(row["order_id"] for row in orders["order_header"] if row["unit"] == unit)
+            assert max(Counter(tasks).values()) < len(ids) / 5
 
 
 def test_large_line_tables_are_scanned_for_the_id_range_of_the_window_only(spark, as_if_large):
