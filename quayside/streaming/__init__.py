@@ -1,7 +1,8 @@
 """Structured Streaming jobs that keep stored tables current as source files arrive.
 
-Rows may be weeks late and may come twice, and none may be lost, so no stream sets a watermark. Where a stored table
-can say what has been seen, the stream keeps no state of its own; otherwise its state lies in RocksDB.
+Rows may be weeks late and may come twice, and none may be lost, so no stream sets a watermark. None keeps state of its
+own either. What it has to remember lies in stored tables, of which a batch reads only the days or ids that it brings,
+and every step of a batch can be run again.
 
 Besides ``source`` and ``store``, the jobs share these parameters:
 

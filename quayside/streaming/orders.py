@@ -7,17 +7,32 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.folders import materialized
+from quayside.operators.columns import union_all
 from quayside.operators.grouping import first_per_key
+from quayside.operators.joins import attach, keep_listed
+from quayside.operators.ranges import rows_near
+from quayside.periods import ALL_DAYS
 from quayside.plans.orders import overseas
 from quayside.plans.orders.parts import stamped
+from quayside.plans.orders.revisions import newest_versions, rebuild_orders, scattered_lines
 from quayside.plans.orders.rules import is_marketplace_order, is_shipped_by_marketplace, is_valid_sale
-from quayside.sinks.partitioned import DayTable, PartitionedTable
-from quayside.sinks.store import COMPRESSION, Store
+from quayside.sinks.partitioned import DAY, DayTable, PartitionedTable
+from quayside.sinks.store import Store
 from quayside.sources.tables import Source, SourceTables
-from quayside.streaming.runner import FILES_PER_BATCH, run_stream
+from quayside.streaming.runner import FILES_PER_BATCH, create_like, run_stream
 
-# The lines of one order are dealt into this many slices of the join's state. A checkpoint is tied to the number.
-ORDER_SLICES = 4
+# What the streams remember. Batches only append to these, sorted so that a lookup skips the other rows by their
+# Parquet statistics. A batch that is run again repeats rows, which no reader minds.
+APPLIED_REVISIONS = "applied_revisions"
+COUNTED_ORDERS = "counted_orders"
+SEEN_HEADERS = "seen_headers"
+
+WAITING_LINES = "waiting_lines"
+PAIRED_LINES = "paired_fba_lines"
+
+# Waiting lines are partitioned by their arrival, so that those whose header never comes are not rewritten for ever.
+BATCHES_PER_PARTITION = 100
 
 
 def stream_overseas_orders(
@@ -30,22 +45,76 @@ def stream_overseas_orders(
 ) -> DataFrame:
     """Keep the overseas order dataset current as order headers arrive, in place of refreshing date ranges by hand.
 
-    Each batch appends the orders that their payment day does not hold yet. So the stream needs no state, and it can
-    take over a dataset that the batch job has filled. Refreshing days with the batch job merges their small files.
+    Each batch appends the orders that their payment day does not hold yet, so the stream can take over a dataset that
+    the batch job has filled. When a line or profit row arrives that names a stored order, the order is built again.
+    Once the stream has caught up, all days count as loaded. Refreshing days with the batch job merges their files.
     """
     tables, store = SourceTables.of(spark, source), store or Store.scratch(spark)
     dataset = DayTable(store, overseas.DATASET)
     headers = tables.stream("order_header", files_per_batch)
-
-    def add_orders(batch: DataFrame, batch_id: int | None = None) -> None:
-        dataset.add_new(stamped(overseas.overseas_lines(tables.replacing(order_header=batch)), batch_id), "order_id")
-
-    run_stream(headers.writeStream.foreachBatch(add_orders), store, dataset.name, every)
+    parts = [tables.stream(name, files_per_batch) for name in ("order_detail", "order_sku", "order_profit")]
+    arrivals = union_all([headers.withColumn("is_header", F.lit(True)), *(rows.select("order_id") for rows in parts)])
+
+    def add_orders(arrived: DataFrame, batch_id: int | None = None) -> None:
+        dataset.add_new(stamped(scattered_lines(tables, arrived), batch_id), "order_id")
+
+    def complete_orders(named: DataFrame, batch_id: int) -> None:
+        dataset.finish_rewrite()
+        stored = rows_near(dataset.read().select("order_id"), named, "order_id")
+        with materialized(stored.distinct().join(named.distinct(), "order_id")) as affected:
+            if not affected.isEmpty():
+                known = rows_near(tables.replacing().read("order_header"), affected, "order_id")
+                rebuild_orders(tables, dataset, keep_listed(known, affected), batch_id)
+
+    def take_in(batch: DataFrame, batch_id: int) -> None:
+        if dataset.exists():
+            complete_orders(batch.where("is_header IS NULL").select("order_id"), batch_id)
+        add_orders(batch.where("is_header").drop("is_header"), batch_id)
+
+    checkpoint = f"{dataset.name}_arrivals"
+    run_stream(arrivals, take_in, store, checkpoint, every=None)
     if not dataset.exists():
         add_orders(spark.createDataFrame([], headers.schema))
+    dataset.note_loaded([ALL_DAYS])
+    if every:
+        run_stream(arrivals, take_in, store, checkpoint, every)
     return dataset.read().select(*overseas.COLUMNS)
 
 
+def stream_order_revisions(
+    spark: SparkSession,
+    source: Source,
+    *,
+    store: Store | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+    every: str | None = None,
+) -> DataFrame:
+    """Apply changed orders to the overseas dataset as they arrive: remove, correct or move them to their new day.
+
+    The first run loads all payment days from the headers. A revision is a whole header, and replaces its order's rows
+    unless one with a larger id has been applied. Returns the dataset's totals per order.
+    """
+    tables, store = SourceTables.of(spark, source), store or Store.scratch(spark)
+    dataset = DayTable(store, overseas.DATASET)
+    revisions = tables.stream("order_revisions", files_per_batch)
+    if not store.exists(APPLIED_REVISIONS):
+        dataset.upsert(stamped(overseas.overseas_lines(tables), None), "order_id")
+        dataset.note_loaded([ALL_DAYS])
+        create_like(store, APPLIED_REVISIONS, revisions.select("order_id", "revision_id"))
+
+    def take_in(batch: DataFrame, batch_id: int) -> None:
+        history = rows_near(store.read(APPLIED_REVISIONS), batch, "order_id")
+        applied = history.groupBy("order_id").agg(F.max("revision_id").alias("applied"))
+        offered = newest_versions(batch).join(applied, "order_id", "left")
+        with materialized(offered.where("applied IS NULL OR revision_id > applied")) as newer:
+            rebuild_orders(tables, dataset, newer.drop("revision_id", "applied"), batch_id)
+            store.append(APPLIED_REVISIONS, newer.select("order_id", "revision_id").sortWithinPartitions("order_id"))
+
+    run_stream(revisions, take_in, store, APPLIED_REVISIONS, every)
+    orders = dataset.read().groupBy("order_id", DAY, "complete_status", "warehouse_id", "ship_country")
+    return orders.agg(F.count("*").alias("row_count"), F.sum("sku_quantity").alias("sku_quantity"))
+
+
 def stream_daily_order_totals(
     spark: SparkSession,
     source: Source,
@@ -56,11 +125,11 @@ def stream_daily_order_totals(
 ) -> DataFrame:
     """Keep running totals of the valid orders per payment day, business unit and destination as headers arrive.
 
-    A batch sends on only the totals that it changed. Counts never fall, so of two versions of a total the one with
-    more orders is the newer, and a batch that is run again changes nothing.
+    A batch adds its orders to a narrow table, and counts the days that it touches again from there. Counts never fall,
+    so of two versions of a total the one with more orders is the newer.
     """
     tables, store = SourceTables.of(spark, source), store or Store.scratch(spark)
-    keys = ["year", "update_time", "unit", "ship_country"]
+    keys = ["year", DAY, "unit", "ship_country"]
     valid = tables.stream("order_header", files_per_batch).where(is_valid_sale() & F.isnotnull("payment_time"))
     orders = valid.selectExpr(
         "order_id",
@@ -70,18 +139,26 @@ def stream_daily_order_totals(
         "upper(ship_country) AS ship_country",
         "total_price",
         "payment_time",
-    ).dropDuplicates(["order_id"])
-    totals = orders.groupBy(keys).agg(
-        F.count("*").alias("orders"),
-        F.sum("total_price").alias("total_price"),
-        F.max("payment_time").alias("last_payment"),
     )
-    table = PartitionedTable(store, "daily_order_totals", "year")
-    table.create(totals.schema)
+
+    def totals_of(rows: DataFrame) -> DataFrame:
+        sums = [F.sum("total_price").alias("total_price"), F.max("payment_time").alias("last_payment")]
+        return rows.distinct().groupBy(keys).agg(F.count("*").alias("orders"), *sums)
+
+    totals = PartitionedTable(store, "daily_order_totals", "year")
+    totals.create(totals_of(orders).schema)
     newest = partial(first_per_key, keys=keys, order=[-F.col("orders")])
-    writer = totals.writeStream.outputMode("update").foreachBatch(lambda changed, _: table.merge(changed, newest))
-    run_stream(writer, store, table.name, every)
-    return table.read().drop("year")
+
+    def take_in(batch: DataFrame, batch_id: int) -> None:
+        # One range for each month's touched days; a scan prunes by ranges, but not by a long list.
+        touched = batch.groupBy(F.trunc(DAY, "month")).agg(F.min(DAY), F.max(DAY)).collect()
+        if touched:
+            store.append(COUNTED_ORDERS, batch.sortWithinPartitions(DAY))
+            days = " OR ".join(f"{DAY} >= DATE '{first}' AND {DAY} <= DATE '{last}'" for _, first, last in touched)
+            totals.merge(totals_of(store.read(COUNTED_ORDERS).where(days)), newest)
+
+    run_stream(orders, take_in, store, COUNTED_ORDERS, every)
+    return totals.read().drop("year")
 
 
 def stream_order_line_match(
@@ -94,30 +171,40 @@ def stream_order_line_match(
 ) -> DataFrame:
     """Pair valid FBA order headers with their listing lines while both arrive separately and in any order.
 
-    Both sides are filtered and cut down to the paired columns before they reach the state. The pairs go to the folder
-    ``fba_order_lines`` in the store, whose commit log lets readers see each of them once.
+    A line waits in a stored table only until its header has been seen, and is then paired or let go. Each pair is
+    written once, to the table ``paired_fba_lines``.
     """
     tables, store = SourceTables.of(spark, source), store or Store.scratch(spark)
-    headers = (
-        tables.stream("order_header", files_per_batch)
-        .where(is_marketplace_order() & is_shipped_by_marketplace() & is_valid_sale())
-        .select("order_id", "account_id", "purchase_time")
-        .dropDuplicates(["order_id"])
-        .withColumn("slice", F.explode(F.lit(list(range(ORDER_SLICES)))))
+    is_kept = is_marketplace_order() & is_shipped_by_marketplace() & is_valid_sale()
+    headers = tables.stream("order_header", files_per_batch).select(
+        "order_id", F.lit(True).alias("seen"), F.when(is_kept, F.struct("account_id", "purchase_time")).alias("kept")
     )
     lines = (
         tables.stream("order_detail", files_per_batch)
         .where("quantity > 0")
         .selectExpr("id AS order_detail_id", "order_id", "seller_sku", "asinval AS asin", "quantity")
-        .withColumn("slice", F.pmod(F.hash("order_detail_id"), F.lit(ORDER_SLICES)))
-    )
-    # Most lines never find a header, so repeats are dropped after the join, where that takes far less state.
-    pairs = (
-        lines.join(headers, ["order_id", "slice"])
-        .dropDuplicates(["order_detail_id"])
-        .select("order_detail_id", "order_id", "account_id", "purchase_time", "seller_sku", "asin", "quantity")
     )
-    name = "fba_order_lines"
-    writer = pairs.writeStream.format("parquet").options(path=store.path(name), compression=COMPRESSION)
-    run_stream(writer, store, name, every)
-    return spark.read.schema(pairs.schema).parquet(store.path(name))
+    arrivals = union_all([headers, lines])
+    paired_columns = ["order_detail_id", "order_id", "kept.*", "seller_sku", "asin", "quantity"]
+    create_like(store, PAIRED_LINES, arrivals.select(paired_columns))
+    waiting = PartitionedTable(store, WAITING_LINES, "arrival")
+    waiting.create(lines.withColumn("arrival", F.lit(0)).schema)
+
+    def take_in(batch: DataFrame, batch_id: int) -> None:
+        waiting.finish_rewrite()
+        store.append(SEEN_HEADERS, batch.where("seen").select(headers.columns).sortWithinPartitions("order_id"))
+        earlier = rows_near(waiting.read(), batch, "order_id")
+        candidates = union_all([batch.where("seen IS NULL"), earlier]).groupBy(lines.columns)
+        open_lines = candidates.agg(F.isnotnull(F.max("arrival")).alias("waited"))
+        known = rows_near(store.read(SEEN_HEADERS), batch, "order_id").distinct()
+        with materialized(attach(open_lines, known, "order_id")) as judged:
+            pairs = judged.where("kept IS NOT NULL").select(paired_columns)
+            written = rows_near(store.read(PAIRED_LINES), pairs, "order_detail_id")
+            unwritten = pairs.join(written, "order_detail_id", "left_anti")
+            store.append(PAIRED_LINES, unwritten.sortWithinPartitions("order_detail_id"))
+            early = judged.where("seen IS NULL AND NOT waited").select(lines.columns)
+            arrival = F.lit(batch_id // BATCHES_PER_PARTITION)
+            waiting.upsert(early.withColumn("arrival", arrival), "order_detail_id", judged.where("seen AND waited"))
+
+    run_stream(arrivals, take_in, store, PAIRED_LINES, every)
+    return store.read(PAIRED_LINES)

@@ -3,22 +3,23 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from quayside.plans.audit.customs import KEYS, latest_entries, submitted_entries
-from quayside.sinks.partitioned import PartitionedTable
+from quayside.operators.sizes import scanned_bytes
+from quayside.plans.audit.customs import latest_entries, submitted_entries
 from quayside.sinks.store import Store
 from quayside.sources.tables import Source, SourceTables
-from quayside.streaming.runner import FILES_PER_BATCH, run_stream
+from quayside.streaming.runner import FILES_PER_BATCH, create_like, run_stream
 
-# The table is split by a hash of its keys into this many partitions. A stored table is tied to the number.
-BUCKETS = 32
+TABLE = "registration_versions"
+FIELDS = ["reg_status", "message"]
 
+# The table is compacted when it has doubled in size, and also after this many batches, to merge their small files.
+BATCHES_PER_COMPACTION = 1000
 
-def _current(entries: DataFrame) -> DataFrame:
-    """The latest of some entries per key, each with its bucket."""
-    latest = latest_entries(entries, ["reg_status", "message"])
-    return latest.withColumn("bucket", F.pmod(F.hash(*KEYS), F.lit(BUCKETS)))
+
+def current_registrations(store: Store) -> DataFrame:
+    """The stored registration of each SKU, country and forwarder: the latest of its versions."""
+    return latest_entries(store.read(TABLE), FIELDS)
 
 
 def stream_latest_registration(
@@ -31,16 +32,20 @@ def stream_latest_registration(
 ) -> DataFrame:
     """Maintain the current customs registration per SKU, country and forwarder from the log as it arrives.
 
-    A batch's latest entries compete with the stored ones by the same rule, in the buckets that they fall into. The
-    outcome is the same in any order and after any replay, so the stream needs no state.
+    A batch is upserted by appending its latest entry for each key, which rewrites no file. Versions of a key compete by
+    the same rule when the table is read or compacted, so the outcome is the same in any order and after any replay.
     """
     tables, store = SourceTables.of(spark, source), store or Store.scratch(spark)
-    log = tables.stream("sku_feeds", files_per_batch).where("feed = 'registration'")
-    table = PartitionedTable(store, "current_registrations", "bucket")
-    table.create(_current(submitted_entries(log, tables)).schema)
-
-    def merge_entries(batch: DataFrame, batch_id: int) -> None:
-        table.merge(_current(submitted_entries(batch, tables.replacing(sku_feeds=batch))), _current)
-
-    run_stream(log.writeStream.foreachBatch(merge_entries), store, table.name, every)
-    return table.read().drop("bucket")
+    feeds = tables.stream("sku_feeds", files_per_batch)
+    log = feeds.where("feed = 'registration'").select("sku", "country_code", "company", *FIELDS, "reg_time")
+    create_like(store, TABLE, latest_entries(submitted_entries(log, tables), FIELDS))
+
+    def take_in(batch: DataFrame, batch_id: int) -> None:
+        store.append(TABLE, latest_entries(submitted_entries(batch, tables.replacing()), FIELDS))
+        has_doubled = scanned_bytes(store.read(TABLE)) > 2 * int(store.bookmark(TABLE, "compacted_bytes") or 0)
+        if has_doubled or batch_id % BATCHES_PER_COMPACTION == 0:
+            compacted = store.replace(TABLE, current_registrations(store))
+            store.set_bookmark(TABLE, "compacted_bytes", str(scanned_bytes(compacted)))
+
+    run_stream(log, take_in, store, TABLE, every)
+    return current_registrations(store)

@@ -2,18 +2,35 @@
 
 from __future__ import annotations
 
-from pyspark.sql.streaming import DataStreamWriter
+from collections.abc import Callable
 
+from pyspark.sql import DataFrame
+
+from quayside.folders import materialized
 from quayside.sinks.store import Store
 
 FILES_PER_BATCH = 1000
 
 
-def run_stream(writer: DataStreamWriter, store: Store, name: str, every: str | None) -> None:
+def create_like(store: Store, name: str, rows: DataFrame) -> None:
+    """Create an empty table for a stream's rows, unless it exists."""
+    store.read_or_create(name, lambda: store.spark.createDataFrame([], rows.schema).limit(0))
+
+
+def run_stream(
+    arrivals: DataFrame, take_in: Callable[[DataFrame, int], None], store: Store, name: str, every: str | None
+) -> None:
     """Run a stream until it has caught up, or with ``every`` until it is stopped.
 
     The checkpoint lies in the store, beside the table that the stream feeds, so the two are kept or lost together.
+    Each batch is written out first, so that it has a measured size and can be read again column by column.
     """
+
+    def take_in_written(batch: DataFrame, batch_id: int) -> None:
+        with materialized(batch) as written:
+            take_in(written, batch_id)
+
+    writer = arrivals.writeStream.foreachBatch(take_in_written)
     triggered = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     query = triggered.option("checkpointLocation", store.path(f"_checkpoints/{name}")).start()
     try:

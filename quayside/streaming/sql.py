@@ -1,10 +1,16 @@
 """What the streams' tables hold once they have caught up, in DuckDB SQL."""
 
 from quayside.plans.audit.sql import SUBMITTED_REGISTRATIONS
-from quayside.plans.orders.sql import VALID_HEADERS, overseas_lines
+from quayside.plans.orders.sql import VALID_HEADERS, overseas_lines, revised_overseas_lines
 
 STREAM_OVERSEAS_ORDERS = overseas_lines("true")
 
+STREAM_ORDER_REVISIONS = f"""
+    SELECT order_id, update_time, complete_status, warehouse_id, ship_country, count(*) AS row_count,
+           sum(sku_quantity)::BIGINT AS sku_quantity
+    FROM ({revised_overseas_lines("true")}) GROUP BY ALL
+"""
+
 STREAM_DAILY_ORDER_TOTALS = f"""
     SELECT payment_time::DATE AS update_time, unit, upper(ship_country) AS ship_country, count(*) AS orders,
            sum(total_price) AS total_price, max(payment_time) AS last_payment

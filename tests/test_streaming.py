@@ -11,14 +11,21 @@ import pytest
 
 from quayside import Store
 from quayside.plans.orders.overseas import DATASET, overseas_order_fact
-from quayside.streaming import sql
-from quayside.streaming.orders import stream_daily_order_totals, stream_order_line_match, stream_overseas_orders
+from quayside.streaming import registrations, sql
+from quayside.streaming.orders import (
+    WAITING_LINES,
+    stream_daily_order_totals,
+    stream_order_line_match,
+    stream_order_revisions,
+    stream_overseas_orders,
+)
 from quayside.streaming.registrations import stream_latest_registration
-from tests.small_tables import arrow_schema, header, warehouse, whole_orders
+from tests.small_tables import arrow_schema, detail, header, warehouse, whole_orders
 from tests.support import assert_matches_sql, check_each, data_files, rows_of, stopped_at
 
 STREAMS = {
     stream_overseas_orders: (["order_header"], sql.STREAM_OVERSEAS_ORDERS),
+    stream_order_revisions: (["order_revisions"], sql.STREAM_ORDER_REVISIONS),
     stream_daily_order_totals: (["order_header"], sql.STREAM_DAILY_ORDER_TOTALS),
     stream_order_line_match: (["order_header", "order_detail"], sql.STREAM_ORDER_LINE_MATCH),
     stream_latest_registration: (["sku_feeds"], sql.STREAM_LATEST_REGISTRATION),
@@ -46,7 +53,7 @@ def test_shuffled_and_repeated_rows_over_several_runs(spark, rough_folder, tmp_p
             for table in arriving:
                 pq.write_table(pq.read_table(f"{rough_folder}/{table}")[third::3], folder / table / f"{third}.parquet")
 
-        assert stream(spark, folder, store=store).isEmpty()
+        assert stream(spark, folder, store=store).isEmpty() == (stream is not stream_order_revisions)
         deliver(0)
         deliver(1)
         assert not stream(spark, folder, store=store, files_per_batch=1).isEmpty()
@@ -70,23 +77,74 @@ def test_the_order_stream_takes_over_from_the_batch_job_and_survives_a_stop(spar
     assert orders == [("loaded", "S"), ("same day", "S"), ("years late", "S")]
 
 
+def test_lines_that_arrive_after_their_header_replace_its_blanks(spark, source, store):
+    late = whole_orders(header("late", "2024-12-01", quantity=3), first_detail_id=2)
+    source(warehouses=[warehouse(1)], **whole_orders(header("whole")))
+    folder = source(order_header=late.pop("order_header"))
+    shown = ("order_id", "sku", "sku_quantity", "profit")
+    assert rows_of(stream_overseas_orders(spark, folder, store=store), *shown)[0] == ("late", "", 0, 0.0)
+    other_day = data_files(store, DATASET)["2024-12-21"]
+    source(**late)
+    completed = stream_overseas_orders(spark, folder, store=store)
+    assert rows_of(completed, *shown) == [("late", "S", 3, 3.0), ("whole", "S", 1, 3.0)]
+    assert data_files(store, DATASET)["2024-12-21"] == other_day
+
+
+def test_revisions_move_and_remove_orders_and_touch_no_other_day(spark, source, store, as_if_large):
+    days = {"moved": "2024-12-01", "cancelled": "2024-12-02", "same": "2024-12-03"}
+    folder = source(warehouses=[warehouse(1)], **whole_orders(*(header(name, day) for name, day in days.items())))
+    stream_order_revisions(spark, folder, store=store)
+    before = data_files(store, DATASET)
+    newest = [header("moved", "2024-12-09", revision_id=7), header("cancelled", revision_id=8, order_status=80)]
+    older = [header("cancelled", revision_id=1), header("same", "2024-12-03", revision_id=2, total_price=1.0)]
+    for revisions in (newest, older):
+        orders = stream_order_revisions(spark, source(order_revisions=revisions), store=store)
+        assert rows_of(orders, "order_id", "row_count") == [("moved", 1), ("same", 1)]
+    after = data_files(store, DATASET)
+    assert set(after) == {"2024-12-03", "2024-12-09"} and after["2024-12-03"] == before["2024-12-03"]
+
+
+def test_a_line_waits_only_until_its_header_is_seen(spark, source, store, as_if_large):
+    folder = source(order_detail=[detail(1, "kept"), detail(1, "kept"), detail(2, "rejected"), detail(3, "orphan")])
+    assert stream_order_line_match(spark, folder, store=store).isEmpty()
+    assert store.read(WAITING_LINES).count() == 3
+    source(order_header=[header("kept", warehouse_id=323), header("rejected")], order_detail=[detail(1, "kept")])
+    assert rows_of(stream_order_line_match(spark, folder, store=store), "order_detail_id") == [(1,)]
+    assert rows_of(store.read(WAITING_LINES), "order_id") == [("orphan",)]
+
+
+def test_a_small_batch_of_registrations_rewrites_no_file(spark, source, store):
+    def entry(sku, status):
+        return {"sku": str(sku), "feed": "registration", "country_code": "DE", "company": "F", "reg_status": status}
+
+    folder = source(sku_feeds=[entry(number**5, "3") for number in range(3000)])
+    before = set(stream_latest_registration(spark, folder, store=store).inputFiles())
+    current = stream_latest_registration(spark, source(sku_feeds=[entry(1, "1")]), store=store)
+    assert before < set(store.read(registrations.TABLE).inputFiles())
+    assert rows_of(current.groupBy("reg_status").count()) == [("1", 1), ("3", 2999)]
+
+
 def test_a_running_stream_sees_new_headers_and_their_new_lines(spark, source, store):
-    def wait_for_batches(count):
+    def wait_until(condition):
         deadline = time.monotonic() + 120
-        while sum(batch.numInputRows > 0 for query in spark.streams.active for batch in query.recentProgress) < count:
+        while not condition():
             assert time.monotonic() < deadline and not running.done()
             time.sleep(0.2)
 
+    def has_taken_in_headers():
+        feeds = (feed for query in spark.streams.active for batch in query.recentProgress for feed in batch.sources)
+        return any(feed.numInputRows for feed in feeds if "order_header" in feed.description)
+
     folder = source(warehouses=[warehouse(1)], **whole_orders(header("first")))
     later = whole_orders(header("second", sku="T"), first_detail_id=2)
     with ThreadPoolExecutor() as pool:
         running = pool.submit(stream_overseas_orders, spark, folder, store=store, every="1 second")
         try:
-            wait_for_batches(1)
+            wait_until(lambda: store.bookmark(DATASET, "loaded.payment_time"))
             headers = later.pop("order_header")
             source(**later)
             source(order_header=headers)
-            wait_for_batches(2)
+            wait_until(has_taken_in_headers)
         finally:
             for query in spark.streams.active:
                 query.stop()
