@@ -1,8 +1,9 @@
 """Forecasting each SKU's demand for the next two weeks.
 
 The model is exponential smoothing of the last eight weeks of sales, less a fixed number of units. That cut matters
-only for slow movers: their likeliest demand lies below their average, often at nothing. How fast old weeks fade and
-how much is cut are learned from all SKUs together, by forecasting fortnights that have already passed.
+only for slow movers: their likeliest demand lies below their average, often at nothing. How many weeks count, how
+fast they fade and how much is cut are learned from all SKUs together, by forecasting fortnights that have already
+passed. The plain average of the last four weeks is among the candidates.
 """
 
 from __future__ import annotations
@@ -31,9 +32,10 @@ RECENT_WEEKS = 4
 TRIAL_AGES = (2, 3)
 HISTORY_WEEKS = SMOOTHED_WEEKS + max(TRIAL_AGES)
 
-# The values that are tried: the weight of a week relative to the next one, and the units cut off.
+# The values that are tried: the weight of a week relative to the next one, the units cut off, and the weeks that count.
 DECAYS = (1.0, 0.9, 0.8, 0.6)
 CUTS = (0.0, 0.25, 0.5, 0.75, 1.0, 1.5)
+SPANS = (RECENT_WEEKS, SMOOTHED_WEEKS)
 
 
 class Smoothing(NamedTuple):
@@ -41,10 +43,14 @@ class Smoothing(NamedTuple):
 
     decay: float = DECAYS[0]
     cut: float = CUTS[0]
+    span: int = SPANS[0]
 
 
 def weekly_sales(tables: SourceTables, as_of: date) -> DataFrame:
-    """One row per SKU that sold before ``as_of``: its units per week, latest first, and its ``actual_units`` after."""
+    """One row per SKU that sold before ``as_of``: its units per week, latest first, and its ``actual_units`` after.
+
+    ``peaks`` has each week's largest order line, and ``oldest`` is the age in weeks of the SKU's first sale.
+    """
     is_known = F.col("payment_time") < as_of + timedelta(weeks=HORIZON_WEEKS)
     age = F.floor((F.datediff(F.lit(as_of), F.to_date("payment_time")) - 1) / 7)
     orders = tables.read("order_header").where(is_valid_sale() & is_known).select("order_id", age.alias("age"))
@@ -55,22 +61,30 @@ def weekly_sales(tables: SourceTables, as_of: date) -> DataFrame:
 
     history = lines.groupBy("sku").agg(
         F.array([units(F.col("age") == week) for week in range(HISTORY_WEEKS)]).alias("weeks"),
+        F.array([F.expr(f"max(IF(age = {week}, quantity, 0))") for week in range(HISTORY_WEEKS)]).alias("peaks"),
         units(F.col("age") < 0).alias("actual_units"),
         F.max("age").alias("oldest"),
     )
-    return history.where("oldest >= 0").drop("oldest")
+    return history.where("oldest >= 0")
 
 
 def _weeks(first: int, count: int) -> list[Column]:
     return [F.col("weeks")[age] for age in range(first, first + count)]
 
 
-def _forecast(age: int, decay: Column, cut: Column) -> Column:
-    """The forecast as of ``age`` weeks ago. The best week counts as the second best, since a bulk order is no trend."""
-    ceiling = F.sort_array(F.slice("weeks", age + 1, SMOOTHED_WEEKS), asc=False)[1]
+def _forecast(age: int, decay: Column, cut: Column, span: Column) -> Column:
+    """The forecast as of ``age`` weeks ago.
+
+    A bulk order is no trend, so the best week is lowered towards the second best, by at most its largest order line.
+    Beyond the recent weeks, those before a SKU's first sale do not count against it.
+    """
+    second_best = F.sort_array(F.slice("weeks", age + 1, SMOOTHED_WEEKS), asc=False)[1]
+    counted = F.least(span, F.greatest(F.col("oldest") - age + 1, F.lit(RECENT_WEEKS)))
     total, weight = F.lit(0.0), F.lit(0.0)
-    for units in reversed(_weeks(age, SMOOTHED_WEEKS)):
-        total, weight = total * decay + F.least(units, ceiling), weight * decay + 1
+    for back in reversed(range(SMOOTHED_WEEKS)):
+        units, share = F.col("weeks")[age + back], (counted > back).cast("int")
+        ordinary = F.least(units, F.greatest(second_best, units - F.col("peaks")[age + back]))
+        total, weight = total * decay + share * ordinary, weight * decay + share
     return F.greatest(HORIZON_WEEKS * total / weight - cut, F.lit(0.0))
 
 
@@ -80,21 +94,21 @@ def learn_smoothing(history: DataFrame) -> Smoothing:
     A miss is measured against the SKU's natural spread, so that the best sellers do not decide alone. Misses are added
     as decimals, which makes the choice independent of the order of rows.
     """
-    grid = product(DECAYS, CUTS)
-    candidates = [F.struct(F.lit(decay).alias("decay"), F.lit(cut).alias("cut")) for decay, cut in grid]
+    grid = product(DECAYS, CUTS, SPANS)
+    candidates = [F.struct(*(F.lit(value).alias(name) for name, value in zip(Smoothing._fields, row))) for row in grid]
     misses = []
     for age in TRIAL_AGES:
         sold = reduce(add, _weeks(age - HORIZON_WEEKS, HORIZON_WEEKS))
         spread = F.sqrt(1 + reduce(add, _weeks(age, SMOOTHED_WEEKS)))
-        misses.append(F.abs(_forecast(age, F.col("decay"), F.col("cut")) - sold) / spread)
+        misses.append(F.abs(_forecast(age, *map(F.col, Smoothing._fields)) - sold) / spread)
     best = (
-        history.select("weeks", F.inline(F.array(candidates)))
-        .groupBy("decay", "cut")
+        history.select("*", F.inline(F.array(candidates)))
+        .groupBy(*Smoothing._fields)
         .agg(F.sum(reduce(add, misses).cast("decimal(24, 4)")).alias("miss"))
-        .orderBy("miss", F.desc("decay"), "cut")
+        .orderBy("miss", F.desc("decay"), "cut", "span")
         .first()
     )
-    return Smoothing(best.decay, best.cut) if best else Smoothing()
+    return Smoothing(best.decay, best.cut, best.span) if best else Smoothing()
 
 
 def sku_demand_forecast(spark: SparkSession, source: Source, *, as_of: Day = "2025-01-01") -> DataFrame:
@@ -103,10 +117,10 @@ def sku_demand_forecast(spark: SparkSession, source: Source, *, as_of: Day = "20
     Nothing sold on or after ``as_of`` has any part in the forecast.
     """
     history = materialize(weekly_sales(SourceTables.of(spark, source), parse_day(as_of)))
-    decay, cut = learn_smoothing(history)
+    smoothing = learn_smoothing(history)
     return history.select(
         "sku",
         reduce(add, _weeks(0, RECENT_WEEKS)).alias("recent_units"),
         "actual_units",
-        _forecast(0, F.lit(decay), F.lit(cut)).alias("forecast_units"),
+        _forecast(0, *map(F.lit, smoothing)).alias("forecast_units"),
     )

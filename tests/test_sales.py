@@ -123,6 +123,14 @@ def test_the_forecast_beats_the_recent_average_without_seeing_the_future(spark):
     assert rows_of(blind, "sku", "forecast_units") == rows_of(result, "sku", "forecast_units")
 
 
+def test_a_sku_that_was_launched_last_week_has_a_forecast(spark, source):
+    days = [str(date(2024, 12, 25) + timedelta(offset)) for offset in range(21)]
+    folder = source(**whole_orders(*(header(day, day, quantity=100) for day in days)))
+    ((_, recent, actual, forecast),) = rows_of(sku_demand_forecast(spark, folder))
+    assert (recent, actual) == (700, 1400)
+    assert abs(forecast - actual) <= 1.1 * abs(recent / 2 - actual) + 20
+
+
 def test_steady_sales_go_on_and_one_bulk_order_does_not(spark, source):
     weeks = [str(date(2024, 12, 31) - timedelta(weeks=age)) for age in range(12)]
     orders = [header(day, day, quantity=10) for day in weeks]
