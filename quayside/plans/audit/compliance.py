@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from quayside.functions.labels import label_of
 from quayside.operators.grouping import join_distinct
 from quayside.operators.joins import Lookup, translate
+from quayside.plans.audit.logistics import area_attributes, with_area_marks
 from quayside.plans.audit.sheet import audit_step, feed_for
 from quayside.sources.tables import Source, SourceTables
 
@@ -18,11 +19,22 @@ SERIOUS_GRADES = {"III": "3", "IV": "4", "V": "5"}
 WORLDWIDE = "全球"
 UNKNOWN_COUNTRY = "未知国家"
 
+WORLDWIDE_FLAG = "全球侵权"
+
 
 def _is_serious() -> Column:
     return (F.col("is_del") == 0) & F.col("risk_grade_type").isin(*SERIOUS_GRADES)
 
 
+def _is_ban() -> Column:
+    return (F.col("feed") == "platform_grade") & _is_serious() & (F.lower("platform_code") == "all")
+
+
+def _ban_info() -> Column:
+    bans = join_distinct(F.when(_is_ban(), F.concat_ws(":", "platform_code", "risk_grade_type")), " ")
+    return F.when(bans != "", bans).alias("ban_info")
+
+
 def serious_findings(grades: DataFrame, tables: SourceTables) -> DataFrame:
     """The infringement findings that forbid a sale: ``sku``, ``country``, ``grade`` and ``reason``."""
     countries = tables.code_map("risk_country")
@@ -33,7 +45,7 @@ def serious_findings(grades: DataFrame, tables: SourceTables) -> DataFrame:
 
 def bans_everywhere(grades: DataFrame) -> DataFrame:
     """The rows of a platform grade feed that ban a SKU on all sales platforms."""
-    return grades.where(_is_serious() & (F.lower("platform_code") == "all"))
+    return grades.where(_is_ban())
 
 
 def infringements(tables: SourceTables, lines: DataFrame) -> Lookup:
@@ -56,14 +68,23 @@ def worldwide_infringements(tables: SourceTables, lines: DataFrame) -> Lookup:
     """A flag for the SKUs with a finding that holds in every country."""
     findings = serious_findings(feed_for(tables, lines, "country_grade"), tables)
     flagged = findings.where(F.col("country") == WORLDWIDE).select("sku").distinct()
-    return Lookup(flagged.withColumn("global_infringement", F.lit("全球侵权")), ["sku"])
+    return Lookup(flagged.withColumn("global_infringement", F.lit(WORLDWIDE_FLAG)), ["sku"])
 
 
 def platform_bans(tables: SourceTables, lines: DataFrame) -> Lookup:
     """Each SKU's bans on all platforms, as one text."""
     bans = bans_everywhere(feed_for(tables, lines, "platform_grade"))
-    text = join_distinct(F.concat_ws(":", "platform_code", "risk_grade_type"), " ")
-    return Lookup(bans.groupBy("sku").agg(text.alias("ban_info")), ["sku"])
+    return Lookup(bans.groupBy("sku").agg(_ban_info()), ["sku"])
+
+
+def sku_wide_findings(tables: SourceTables, lines: DataFrame) -> Lookup:
+    """The permitted areas, the worldwide flag and the bans of each SKU together, from one scan and one shuffle."""
+    feeds = feed_for(tables, lines, "attribute", "country_grade", "platform_grade").where("is_del = 0")
+    named = translate(with_area_marks(feeds, tables), F.col("country_code"), tables.code_map("risk_country"), "country")
+    is_worldwide = (F.col("feed") == "country_grade") & _is_serious() & (F.col("country") == WORLDWIDE)
+    flag = F.when(F.bool_or(is_worldwide), WORLDWIDE_FLAG).alias("global_infringement")
+    relevant = named.where(F.col("marks_area") | is_worldwide | _is_ban())
+    return Lookup(relevant.groupBy("sku").agg(area_attributes(), flag, _ban_info()), ["sku"])
 
 
 def country_infringement(spark: SparkSession, source: Source, *, sheet: str | None = None) -> DataFrame:

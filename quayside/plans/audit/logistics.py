@@ -30,13 +30,25 @@ REVIEW_CODES = {
 }
 
 
-def permitted_areas(tables: SourceTables, lines: DataFrame) -> Lookup:
-    """The warehouse areas that each SKU is marked for, as one text, ``attributes``; 未知 if no mark has a name."""
+def with_area_marks(feeds: DataFrame, tables: SourceTables) -> DataFrame:
+    """Add to rows of ``sku_feeds`` whether each ``marks_area``, and that area's ``area_name``."""
     areas = tables.read("code_maps").where(f"map_name = 'attribute' AND parent_id = {AREA_ATTRIBUTE_PARENT}")
-    marks = feed_for(tables, lines, "attribute").where(f"attr_type_id = {AREA_ATTRIBUTE_TYPE} AND is_del = 0")
-    named = join_dimension(marks, areas.selectExpr("code AS attr_value_id", "label"), "attr_value_id", "inner")
-    attributes = F.when(F.count("label") > 0, join_distinct("label", ",")).otherwise("未知")
-    return Lookup(named.groupBy("sku").agg(attributes.alias("attributes")), ["sku"])
+    is_mark = f"feed = 'attribute' AND attr_type_id = {AREA_ATTRIBUTE_TYPE} AND is_del = 0"
+    coded = feeds.withColumn("area_code", F.when(F.expr(is_mark), F.col("attr_value_id")))
+    names = areas.selectExpr("code AS area_code", "true AS marks_area", "label AS area_name")
+    return join_dimension(coded, names, "area_code")
+
+
+def area_attributes() -> Column:
+    """An aggregate: the areas that a SKU is marked for, as one text; 未知 if no mark has a name, and null without any."""
+    named = F.when(F.count("area_name") > 0, join_distinct("area_name", ","))
+    return named.when(F.count("marks_area") > 0, "未知").alias("attributes")
+
+
+def permitted_areas(tables: SourceTables, lines: DataFrame) -> Lookup:
+    """The warehouse areas that each SKU is marked for."""
+    marks = with_area_marks(feed_for(tables, lines, "attribute"), tables).where("marks_area")
+    return Lookup(marks.groupBy("sku").agg(area_attributes()), ["sku"])
 
 
 def with_area_check(lines: DataFrame) -> DataFrame:

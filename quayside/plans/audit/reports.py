@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.periods import DateWindow, Day
-from quayside.plans.audit.compliance import infringements, platform_bans, worldwide_infringements
+from quayside.plans.audit.compliance import infringements, sku_wide_findings
 from quayside.plans.audit.customs import registrations
-from quayside.plans.audit.logistics import logistics_reviews, permitted_areas, with_area_check
+from quayside.plans.audit.logistics import logistics_reviews, with_area_check
 from quayside.plans.audit.purchasing import purchasing_terms
 from quayside.plans.audit.restock import RATE_DAYS, owners, recent_sales, restock_blocks, with_sales_band
 from quayside.plans.audit.sheet import audit_lines, with_findings
@@ -18,15 +18,7 @@ from quayside.sinks.store import Store
 from quayside.sources.tables import Source, SourceTables
 
 # Each of these has one row per key, so none adds or removes a line.
-AUDIT_FINDINGS = (
-    registrations,
-    permitted_areas,
-    logistics_reviews,
-    infringements,
-    worldwide_infringements,
-    platform_bans,
-    purchasing_terms,
-)
+AUDIT_FINDINGS = (registrations, logistics_reviews, infringements, sku_wide_findings, purchasing_terms)
 
 RESTOCK_COLUMNS = (
     "row_id",
@@ -67,7 +59,10 @@ def sku_site_audit(
     and purchasing terms. The stored warehouse dimension is refreshed along with it.
     """
     tables = SourceTables.of(spark, source)
-    audited = with_area_check(with_findings(audit_lines(tables, sheet), tables, AUDIT_FINDINGS))
+    found = with_findings(audit_lines(tables, sheet), tables, AUDIT_FINDINGS)
+    columns = [name for name in found.columns if name != "attributes"]
+    columns.insert(columns.index("reg_time") + 1, "attributes")
+    audited = with_area_check(found.select(columns))
     warehouse_dimension(spark, tables, store=store)
     return save_report(audited, output)
 

@@ -54,9 +54,9 @@ def audit_lines(tables: SourceTables, sheet: str | None = None) -> DataFrame:
     return translate(lines.where("sku != ''"), F.col("country"), tables.code_map("forwarder"), "forwarder")
 
 
-def feed_for(tables: SourceTables, lines: DataFrame, name: str) -> DataFrame:
-    """One feed of ``sku_feeds``. For a small sheet it is cut down to the sheet's SKUs while it is scanned."""
-    return narrow_to(tables.feed("sku_feeds", name), lines, "sku")
+def feed_for(tables: SourceTables, lines: DataFrame, *names: str) -> DataFrame:
+    """Some feeds of ``sku_feeds``. For a small sheet they are cut down to its SKUs while they are scanned."""
+    return narrow_to(tables.feed("sku_feeds", *names), lines, "sku")
 
 
 def with_findings(lines: DataFrame, tables: SourceTables, findings: Iterable[Finding]) -> DataFrame:

@@ -165,3 +165,11 @@ RESTOCK_REVIEW = f"""
     JOIN ({PROFIT_RATE_VELOCITY}) v ON v.row_id = o.row_id
     JOIN ({SKU_SITE_AUDIT}) a ON a.row_id = o.row_id
 """
+
+CODE_MAP_USAGE = f"""
+    SELECT map_name, code, label, CASE map_name
+        WHEN 'country' THEN (SELECT count(*) FROM order_header WHERE upper(ship_country) = m.code)
+        WHEN 'site' THEN (SELECT count(*) FROM sku_feeds WHERE feed = 'logistics' AND station_code = m.code)
+        ELSE (SELECT count(*) FROM ({AUDIT_SHEET_PREPARE}) WHERE country = m.code) END AS labelled_rows
+    FROM code_maps m WHERE map_name IN ('country', 'site', 'forwarder') AND label IS NOT NULL
+"""

@@ -4,12 +4,14 @@ from datetime import datetime
 
 import pytest
 
+from quayside import SourceTables
 from quayside.plans.audit.compliance import country_infringement, platform_ban
 from quayside.plans.audit.customs import customs_registration_status
 from quayside.plans.audit.logistics import logistics_attributes, required_warehouse_check
 from quayside.plans.audit.purchasing import product_attributes
-from quayside.plans.audit.reports import sku_site_audit
+from quayside.plans.audit.reports import AUDIT_FINDINGS, sku_site_audit
 from quayside.plans.audit.restock import owner_and_restock_block, profit_rate_velocity
+from quayside.plans.audit.sheet import audit_lines, with_findings
 from quayside.sources.files import read_sheet
 from tests.small_tables import code_maps, header, warehouse, whole_orders
 from tests.support import plan_of, rows_of, settings
@@ -170,3 +172,8 @@ def test_a_sheet_without_sites_is_refused(spark, source, tmp_path):
     (tmp_path / "sheet.csv").write_text("sku\n007\n")
     with pytest.raises(ValueError, match="site"):
         sku_site_audit(spark, source(), sheet=f"{tmp_path}/sheet.csv")
+
+
+def test_the_findings_by_sku_alone_share_one_scan_of_the_feeds(spark, source, as_if_large):
+    tables = SourceTables(spark, source(plan_sheets=audit("S")))
+    assert plan_of(with_findings(audit_lines(tables), tables, AUDIT_FINDINGS)).count("sku_feeds.parquet") == 4
