@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 # A plain cast would also take 'NaN', 'Infinity', '1d' and hexadecimal numbers.
 _DECIMAL_NUMBER = r"\A *[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)? *\z"
-_WHOLE_NUMBER = r"\A *([+-]?[0-9]+)(?:\.0*)? *\z"
 
 
 def to_number(text: Column) -> Column:
@@ -24,8 +23,12 @@ def number_or_zero(text: Column) -> Column:
 
 
 def to_whole_number(text: Column) -> Column:
-    """A whole number as ``bigint``; null for a fraction or any other text."""
-    return F.regexp_extract(text, _WHOLE_NUMBER, 1).try_cast("bigint")
+    """A whole number as ``bigint``, in any notation; null for a fraction or any other text.
+
+    A decimal keeps all digits of a large number, and a double notices a fraction that is too small for the decimal.
+    """
+    exact = text.try_cast("decimal(38, 18)")
+    return F.when((to_number(text) % 1 == 0) & (exact % 1 == 0), exact.try_cast("bigint"))
 
 
 def sum_or_zero(value: Column | str) -> Column:

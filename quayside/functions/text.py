@@ -44,11 +44,15 @@ def identifier_fields(identifier: Column) -> dict[str, Column]:
     }
 
 
-def parse_whole_json(text: Column) -> Column:
-    """JSON text as a variant; null unless all of the text is one well-formed value.
+def is_whole_json(text: Column) -> Column:
+    """Whether all of a text is one well-formed JSON value. An object may repeat a key.
 
-    Spark's parser stops after the first value and ignores what follows it. So the text is parsed inside an envelope,
-    whose closing field is reached only if nothing stands between the value and the end.
+    Spark's parser stops after the first value and ignores what follows it. So the text is parsed as the only content of
+    an object, and again as that of an array: whatever might follow a value in the one is an error in the other.
     """
-    envelope = F.try_parse_json(F.concat(F.lit('{"value":'), text, F.lit(',"closed":true}')))
-    return F.when(F.try_variant_get(envelope, "$.closed", "boolean"), F.try_variant_get(envelope, "$.value", "variant"))
+    options = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
+
+    def parses_between(opening: str, closing: str) -> Column:
+        return F.from_json(F.concat(F.lit(opening), text, F.lit(closing)), "broken string", options)["broken"].isNull()
+
+    return text.isNotNull() & parses_between('{"value":', "}") & parses_between('{"value":[', "]}")

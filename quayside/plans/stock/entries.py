@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.numbers import to_whole_number
-from quayside.functions.text import parse_whole_json
+from quayside.functions.text import is_whole_json
 from quayside.sources.tables import Source, SourceTables
 
 # The counts of an entry, and their JSON fields.
@@ -19,12 +19,14 @@ def product_stock_json(spark: SparkSession, source: Source) -> DataFrame:
     Text that is cut off or otherwise malformed gives no row, even where its first entry is whole.
     """
     products = SourceTables.of(spark, source).read("products").where("sku != ''")
-    parsed = products.select("sku", parse_whole_json(F.col("product_stock_maps")).alias("entries"))
-    fields = {name: F.try_variant_get("entries", f"$[0].{field}", "string") for name, field in COUNTS.items()}
+    text = F.col("product_stock_maps")
+    fields = ", ".join(f"{field} string" for field in ("stockId", *COUNTS.values()))
+    entry = F.from_json(F.from_json(text, "array<string>")[0], fields)
+    parsed = products.select("sku", F.when(text.rlike(r"\A\s*\[\s*\{") & is_whole_json(text), entry).alias("entry"))
     first = parsed.select(
         "sku",
-        F.try_variant_get("entries", "$[0].stockId", "string").alias("stock_id"),
-        *(to_whole_number(text).alias(name) for name, text in fields.items()),
+        F.col("entry.stockId").alias("stock_id"),
+        *(to_whole_number(F.col(f"entry.{field}")).alias(name) for name, field in COUNTS.items()),
     )
     # Filtered after the repeats are dropped, each text is parsed once and not again for every count.
     return first.dropDuplicates(["sku"]).where(F.greatest(*COUNTS) > 0)

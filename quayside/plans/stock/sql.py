@@ -1,9 +1,10 @@
 """The stock jobs in DuckDB SQL."""
 
+from quayside.plans.audit.sql import BANS_EVERYWHERE
 from quayside.plans.dimensions.sql import PRODUCT_SOURCES, WAREHOUSE_DIMENSION
 from quayside.plans.orders.sql import DESTINATION_CODE, VALID_HEADERS
 from quayside.plans.sales.sql import POSITIVE_PROFIT_SALES, REGIONS, SALES_VELOCITY
-from quayside.plans.sql import label, within
+from quayside.plans.sql import label, number, within
 
 _OWN_STOCK = "SELECT sku, warehouse_id, available_stock FROM stock_levels WHERE feed = 'live' AND cargo_owner_id = 8"
 
@@ -127,11 +128,34 @@ LISTING_IDENTIFIER_SPLIT = """
     FROM plan_sheets WHERE sheet = 'shipment'
 """
 
-SHIPMENT_LEAD_TIME = """
-    WITH cells AS (
-        FROM (SELECT code, weeks.* FROM code_maps WHERE map_name = 'lead_time')
-        UNPIVOT INCLUDE NULLS (days FOR week IN (COLUMNS(* EXCLUDE (code))))
-    ), shipments AS (
+LEAD_TIME_CELLS = """
+    FROM (SELECT code, weeks.* FROM code_maps WHERE map_name = 'lead_time')
+    UNPIVOT INCLUDE NULLS (days FOR week IN (COLUMNS(* EXCLUDE (code))))
+"""
+
+RESTOCK_QUANTITIES = f"""
+    WITH blocks AS (
+        SELECT sku, coalesce({label("region", "site")}, site) AS country
+        FROM plan_sheets WHERE sheet IN ('block_main', 'block_extra')
+    ), packing AS (
+        SELECT DISTINCT sku,
+               greatest(TRY_CAST(regexp_extract(inside_number, '^[0-9]{{1,9}}$') AS INT), 1) AS box_qty,
+               greatest(TRY_CAST(regexp_extract(starting_qty, '^[0-9]{{1,9}}$') AS INT), 1) AS min_order_qty
+        FROM products
+    ), held AS (SELECT sku, country, sum(total_qty) AS units FROM ({_STOCK_BY_REGION}) GROUP BY ALL)
+    SELECT sku, country, daily_sales_7d, coalesce(units, 0)::BIGINT AS stock_qty, coalesce(days, 90) AS lead_days,
+           greatest(ceil(round(7 * daily_sales_7d) * (lead_days + 30) / 7) - stock_qty, 0)::BIGINT AS needed_qty,
+           box_qty, min_order_qty,
+           if(needed_qty = 0, 0, box_qty * ceil(greatest(needed_qty, min_order_qty) / box_qty))::BIGINT AS suggested_qty
+    FROM ({SALES_VELOCITY}) JOIN packing USING (sku) LEFT JOIN held USING (sku, country)
+    ANTI JOIN ({BANS_EVERYWHERE}) USING (sku) ANTI JOIN blocks USING (sku, country)
+    LEFT JOIN ({LEAD_TIME_CELLS})
+      ON week = 'w2024_51' AND code = replace(if(country = '欧洲', '德国', country), '中东', '阿联酋') || '海运常规'
+    WHERE daily_sales_7d > 0
+"""
+
+SHIPMENT_LEAD_TIME = f"""
+    WITH cells AS ({LEAD_TIME_CELLS}), shipments AS (
         SELECT row_id, replace(site, '中东', '阿联酋') AS place, place || ship_method || order_kind AS route, ship_start
         FROM plan_sheets WHERE sheet = 'shipment'
     )
@@ -151,7 +175,9 @@ INBOUND_ARRIVAL_WEEKS = f"""
     ) WHERE COLUMNS(*) IS NOT NULL GROUP BY ALL
 """
 
-PRODUCT_STOCK_JSON = """
+_COUNT = number("COLUMNS('_count$')")
+
+PRODUCT_STOCK_JSON = f"""
     WITH entries AS (
         SELECT DISTINCT sku, if(json_valid(product_stock_maps), product_stock_maps, NULL) -> '$[0]' AS entry
         FROM products WHERE sku <> ''
@@ -161,7 +187,7 @@ PRODUCT_STOCK_JSON = """
         FROM entries
     )
     SELECT * FROM (
-        SELECT sku, stock_id, TRY_CAST(regexp_extract(COLUMNS('_count$'), '^ *([+-]?[0-9]+)([.]0*)? *$', 1) AS BIGINT)
+        SELECT sku, stock_id, TRY_CAST(if(({_COUNT}) % 1 = 0, COLUMNS('_count$'), NULL) AS BIGINT)
         FROM texts
     ) WHERE stock_count > 0 OR assigned_count > 0 OR on_way_count > 0
 """

@@ -118,6 +118,7 @@ def test_blank_amounts_count_zero_and_missing_ones_stay_null(check):
 
 def test_whole_numbers(check):
     check(numbers.to_whole_number, {"7": 7, "-7": -7, "7.0": 7, "7.5": None, "true": None, "9" * 30: None})
+    check(numbers.to_whole_number, {"1e7": 10**7, "1.5E1": 15, "1e-30": None, str(2**60 + 1): 2**60 + 1})
 
 
 def test_bands_on_their_edges(check):
@@ -162,8 +163,8 @@ def test_identifiers_with_missing_and_extra_pieces(check):
 
 def test_json_must_be_well_formed_to_its_end(check):
     # The broken texts are made up for the test.
-    broken = (None, "", "[1", "[1],", "[1] x", "[1][2]", "[1]}")
-    check(lambda value: F.to_json(text.parse_whole_json(value)), {" [1] ": "[1]", **dict.fromkeys(broken)})
+    broken = (None, "", "[1", "[1],", "[1] x", "[1][2]", "[1]}", "[1]]} x", '[1],"x":1', "[1],2", "['a']", "[NaN]")
+    check(text.is_whole_json, {" [1] ": True, '{"a": 1, "a": 2}': True, **dict.fromkeys(broken, False)})
 
 
 def test_a_window_may_be_empty_but_not_reversed():

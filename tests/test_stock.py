@@ -116,6 +116,13 @@ def test_only_the_first_entry_of_well_formed_json_counts(spark, source):
         "no array": '{"stockCount": 3}',
         "other case": '[{"STOCKCOUNT": 3}]',
         "empty": "[]",
+        "extended": '[{"stockId":1,"stockCount":5}],"x":1',
+        "escaped": '[{"stockId":1,"stockCount":5}],"closed":true} junk',
+        "entry in a string": '["{\\"stockCount\\": 3}"]',
+        "repeated key": '[{"stockId":1,"stockCount":1e7},{"a":1,"a":2},7,null]',
     }
     folder = source(products=[{"sku": sku, "product_stock_maps": text} for sku, text in texts.items()] * 2)
-    assert rows_of(product_stock_json(spark, folder)) == [("quoted", "a", 3, -1, None)]
+    assert rows_of(product_stock_json(spark, folder)) == [
+        ("quoted", "a", 3, -1, None),
+        ("repeated key", "1", 10**7, None, None),
+    ]
