@@ -1,12 +1,12 @@
 """Every job that can be run by name."""
 
-from quayside.plans.audit import compliance, customs, logistics, purchasing, reports, restock, sheet
+from quayside.plans.audit import compliance, customs, logistics, purchasing, reports, restock, sheet, usage
 from quayside.plans.dimensions import accounts, products, warehouses
-from quayside.plans.exports import extracts, windows
-from quayside.plans.listings import asins, clearance, profit, review, sales, traffic
-from quayside.plans.orders import archive, checks, datasets, fba, overseas, partner, quality, reseller, rules
+from quayside.plans.exports import enrichment, extracts, windows
+from quayside.plans.listings import asins, campaigns, clearance, profit, review, sales, traffic
+from quayside.plans.orders import archive, checks, datasets, fba, overseas, partner, quality, reseller, revisions, rules
 from quayside.plans.sales import cost, forecast, profitable, restricted, settlement, spread, velocity
-from quayside.plans.stock import entries, live, shipments, turnover, value
+from quayside.plans.stock import entries, live, restocking, shipments, turnover, value
 from quayside.streaming import orders, registrations
 
 JOBS = (
@@ -17,6 +17,8 @@ JOBS = (
     reseller.reseller_order_fact,
     reseller.reseller_order_backfill,
     datasets.order_datasets_union,
+    datasets.catch_up_orders,
+    revisions.drifted_days,
     rules.valid_order_screen,
     rules.order_status_labels,
     checks.order_link_check,
@@ -42,11 +44,13 @@ JOBS = (
     purchasing.product_attributes,
     restock.profit_rate_velocity,
     restock.owner_and_restock_block,
+    usage.code_map_usage,
     sales.fba_orders_for_listings,
     sales.fbm_orders_for_asins,
     sales.asin_channel_split,
     profit.order_profit_classes,
     clearance.clearance_day_features,
+    campaigns.clearance_campaign_results,
     traffic.monthly_listing_sessions,
     review.listing_month_review,
     asins.listing_asin_fill,
@@ -67,6 +71,7 @@ JOBS = (
     value.four_stage_stock_value,
     value.stock_value_with_sales,
     value.stock_cover_days,
+    restocking.restock_quantities,
     turnover.stock_turnover_by_source,
     turnover.dormant_stock,
     live.available_stock_attach,
@@ -77,6 +82,7 @@ JOBS = (
     shipments.shipment_lead_time,
     shipments.inbound_arrival_weeks,
     entries.product_stock_json,
+    enrichment.enrich_sheet,
     extracts.timestamps_to_text,
     extracts.sql_result_to_parquet,
     extracts.sku_line_totals,
@@ -84,6 +90,7 @@ JOBS = (
     windows.window_day_spine,
     windows.window_month_spine,
     orders.stream_overseas_orders,
+    orders.stream_order_revisions,
     orders.stream_daily_order_totals,
     orders.stream_order_line_match,
     registrations.stream_latest_registration,

@@ -33,16 +33,22 @@ DAY_BANDS = {
 }
 
 
-def days_per_account(tables: SourceTables, window: DateWindow) -> DataFrame:
-    """The ``clearance_days`` inside a window per account and listing. Overlapping periods all add.
+def selling_off_periods(tables: SourceTables) -> DataFrame:
+    """The periods from ``start_date`` up to ``end_date`` in which an ``account_id`` sold a ``seller_sku`` off.
 
     A period without an end is still running; one with a date that cannot be read is skipped.
     """
     start, end = leading_date("start_time"), leading_date("end_time")
     is_readable = start.isNotNull() & (end.isNotNull() | F.expr("coalesce(end_time, '') = ''"))
     periods = tables.feed("listing_feeds", "clearance").where(F.col("adjustment_priority") == SELLING_OFF)
-    days = F.sum(window.days_within(start, end)).alias("clearance_days")
-    return periods.where(is_readable).groupBy("account_id", "seller_sku").agg(days).where("clearance_days > 0")
+    dates = [start.alias("start_date"), end.alias("end_date")]
+    return periods.where(is_readable).select("account_id", "seller_sku", *dates)
+
+
+def days_per_account(tables: SourceTables, window: DateWindow) -> DataFrame:
+    """The ``clearance_days`` inside a window per account and listing. Overlapping periods all add."""
+    days = F.sum(window.days_within(F.col("start_date"), F.col("end_date"))).alias("clearance_days")
+    return selling_off_periods(tables).groupBy("account_id", "seller_sku").agg(days).where("clearance_days > 0")
 
 
 def days_per_group(per_account: DataFrame, tables: SourceTables) -> DataFrame:
@@ -51,6 +57,17 @@ def days_per_group(per_account: DataFrame, tables: SourceTables) -> DataFrame:
     return named.groupBy(KEYS).agg(F.max("clearance_days").alias("clearance_days"))
 
 
+def with_clearance_days(lines: DataFrame, per_account: DataFrame, tables: SourceTables) -> DataFrame:
+    """Add ``status``, ``clearance_days`` and their ``band`` to lines with ``account_name_eu`` and ``seller_sku``."""
+    days = F.coalesce("clearance_days", F.lit(0))
+    return attach(lines, days_per_group(per_account, tables), KEYS).select(
+        *lines.columns,
+        F.when(days > 0, SELLING_OFF).otherwise(NOT_SELLING_OFF).alias("status"),
+        days.alias("clearance_days"),
+        band(days, DAY_BANDS).alias("band"),
+    )
+
+
 def clearance_day_features(
     spark: SparkSession,
     source: Source,
@@ -67,10 +84,4 @@ def clearance_day_features(
     window = DateWindow.parse(start, end)
     per_account = store.read_or_create(f"clearance_days_{window.tag}", lambda: days_per_account(tables, window))
     watched = tables.sheet("watch").select("row_id", "account_name_eu", "seller_sku")
-    days = F.coalesce("clearance_days", F.lit(0))
-    return attach(watched, days_per_group(per_account, tables), KEYS).select(
-        *watched.columns,
-        F.when(days > 0, SELLING_OFF).otherwise(NOT_SELLING_OFF).alias("status"),
-        days.alias("clearance_days"),
-        band(days, DAY_BANDS).alias("band"),
-    )
+    return with_clearance_days(watched, per_account, tables)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from quayside.functions.dates import day_text
 from quayside.operators.columns import drop_incomplete
 from quayside.operators.grouping import first_per_key
-from quayside.operators.joins import join_children
+from quayside.operators.joins import attach, join_children
 from quayside.plans.orders.rules import is_marketplace_order
 from quayside.sources.tables import Source, SourceTables
 
@@ -54,9 +54,13 @@ def _is_promotion_day() -> Column:
     return reduce(or_, (F.col("purchase_date").between(first, last) for first, last in PROMOTIONS))
 
 
-def with_profit_class(lines: DataFrame, tables: SourceTables) -> DataFrame:
-    """Add net profit and ``order_class`` to lines that have ``order_id``, ``seller_sku`` and ``purchase_date``."""
-    rated = lines.join(monitored_profit(tables), KEYS, "left").withColumns(
+def with_profit_class(lines: DataFrame, tables: SourceTables, *, repeated: bool = False) -> DataFrame:
+    """Add net profit and ``order_class`` to lines that have ``order_id``, ``seller_sku`` and ``purchase_date``.
+
+    Where an order and listing may be ``repeated`` among the lines, hot ones are looked for and split.
+    """
+    profits = monitored_profit(tables)
+    rated = (attach(lines, profits, KEYS) if repeated else lines.join(profits, KEYS, "left")).withColumns(
         {"channel": F.coalesce("channel", F.lit(UNMONITORED)), "net_rate": F.coalesce("net_rate", F.lit(UNKNOWN_RATE))}
     )
     shipper = F.when(F.col("channel") == "FBA", "FBA").otherwise("FBM")

@@ -1,6 +1,7 @@
 """The listing jobs in DuckDB SQL."""
 
 from quayside.plans.dimensions.sql import ACCOUNT_DIMENSION
+from quayside.plans.orders.sql import VALID_HEADERS
 from quayside.plans.sql import within
 
 _MARKETPLACE_ORDERS = f"""
@@ -95,6 +96,36 @@ CLEARANCE_DAY_FEATURES = f"""
     FROM plan_sheets w LEFT JOIN ({_CLEARANCE_DAYS}) USING (account_name_eu, seller_sku) WHERE w.sheet = 'watch'
 """
 
+CLEARANCE_CAMPAIGN_RESULTS = f"""
+    WITH periods AS (
+        SELECT account_id, seller_sku, left(start_time, 10) AS first_day,
+               if(coalesce(end_time, '') = '', '9999-12-31', left(end_time, 10)) AS end_day
+        FROM listing_feeds WHERE feed = 'clearance' AND adjustment_priority = '负利润加快动销'
+    ), days AS (
+        SELECT DISTINCT account_id, seller_sku, unnest(range(
+            TRY_CAST(first_day AS DATE), least(TRY_CAST(end_day AS DATE), DATE '2025-01-10'), INTERVAL 1 DAY
+        ))::DATE AS day
+        FROM periods
+        WHERE regexp_full_match(first_day || end_day, '([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}){{2}}')
+          AND TRY_CAST(end_day AS DATE) IS NOT NULL AND account_id IS NOT NULL AND seller_sku IS NOT NULL
+    ), campaigns AS (
+        SELECT account_id, seller_sku, min(day) AS start_date, max(day) + 1 AS end_date
+        FROM (SELECT *, day - rank() OVER (PARTITION BY account_id, seller_sku ORDER BY day)::INT AS run FROM days)
+        GROUP BY account_id, seller_sku, run
+    ), sales AS (
+        SELECT account_id, seller_sku, order_id, purchase_time::DATE AS day, net_profit, sum(quantity) AS sold
+        FROM (SELECT DISTINCT * FROM order_detail) JOIN (SELECT DISTINCT * FROM ({VALID_HEADERS})) USING (order_id)
+        LEFT JOIN ({ORDER_PROFIT_CLASSES}) USING (order_id, seller_sku)
+        WHERE quantity > 0 GROUP BY ALL
+    )
+    SELECT c.*, count(*) FILTER (day >= start_date) AS orders, sum(if(day >= start_date, sold, 0))::BIGINT AS units,
+           sum(if(day < start_date, sold, 0))::BIGINT AS units_before,
+           sum(s.net_profit) FILTER (day >= start_date) AS net_profit
+    FROM campaigns c LEFT JOIN sales s ON s.account_id = c.account_id AND s.seller_sku = c.seller_sku
+     AND day < end_date AND start_date - day <= end_date - start_date
+    GROUP BY c.account_id, c.seller_sku, start_date, end_date
+"""
+
 MONTHLY_LISTING_SESSIONS = f"""
     SELECT account_name_eu, seller_sku, asin, '2024-12' AS month, max(sessions) AS sessions
     FROM listing_feeds JOIN ({ACCOUNT_DIMENSION}) USING (account_id)

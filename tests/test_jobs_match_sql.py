@@ -20,6 +20,9 @@ def test_only_jobs_with_tests_of_their_own_lack_sql():
         "approx_active_skus",
         "approx_profit_rate_quantiles",
         "approx_table_rows",
+        "catch_up_orders",
+        "drifted_days",
+        "enrich_sheet",
         "import_days",
         "listing_families",
         "purge_days",
