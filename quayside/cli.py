@@ -14,6 +14,8 @@ from quayside.session import build_session
 from quayside.sinks.reports import save_report
 from quayside.sinks.store import Store
 from quayside.sources.files import read_sheet
+from quayside.sources.maps import with_code_maps
+from quayside.sources.tables import SourceTables
 
 # How a parameter is read, by the first type in its annotation. All others are text.
 _READERS = {"int": {"type": int}, "float": {"type": float}, "Sequence[str]": {"nargs": "+"}}
@@ -21,7 +23,8 @@ _READERS = {"int": {"type": int}, "float": {"type": float}, "Sequence[str]": {"n
 _HELP = {
     "source": "the folder of the source tables",
     "store": "the catalog database that keeps tables between runs",
-    "sheet": "a .csv, .txt or .parquet file with the columns sku and site",
+    "sheet": "a .csv, .txt or .parquet file with the columns that the job needs: for an audit, sku and site",
+    "load_window": "a start and an end: count only the orders that each unit's load of this window brings",
     "listings": "a .csv, .txt or .parquet file with the column seller_sku",
     "asins": "a .csv, .txt or .parquet file with the column asin",
     "run": "a number to mark the stored rows with",
@@ -32,6 +35,11 @@ _HELP = {
 _LISTS = ("listings", "asins")
 
 
+def _is_date(parameter: inspect.Parameter) -> bool:
+    """Whether a parameter says which period a job is about. Its default is only an example, so it must be given."""
+    return parameter.annotation.startswith("Day") or parameter.name in ("month", "year")
+
+
 def _add_job(commands, job: Callable[..., DataFrame]) -> None:
     description = inspect.getdoc(job)
     command = commands.add_parser(job.__name__, help=description.splitlines()[0], description=description)
@@ -40,8 +48,10 @@ def _add_job(commands, job: Callable[..., DataFrame]) -> None:
             continue
         if parameter.kind is not parameter.KEYWORD_ONLY:
             command.add_argument(name, help=_HELP.get(name))
+            if parameter.annotation == "Source":
+                command.add_argument("--maps", help="a YAML file whose code maps are used in place of the table's")
             continue
-        required = parameter.default is parameter.empty
+        required = parameter.default is parameter.empty or _is_date(parameter)
         command.add_argument(
             f"--{name.replace('_', '-')}",
             required=required,
@@ -53,11 +63,11 @@ def _add_job(commands, job: Callable[..., DataFrame]) -> None:
     command.set_defaults(job=job)
 
 
-def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
+def parse_arguments(argv: Sequence[str] | None = None, jobs: Sequence[Callable] = JOBS) -> argparse.Namespace:
     """Read a command line. A wrong one ends the process with a usage message, before Spark is started."""
-    parser = argparse.ArgumentParser(prog="quayside", description="Order, stock and product analytics on Spark.")
+    parser = argparse.ArgumentParser(prog="quayside", description="Run one job on Spark.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for job in JOBS:
+    for job in jobs:
         _add_job(commands, job)
     return parser.parse_args(argv)
 
@@ -67,6 +77,8 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     given = {**vars(arguments), "spark": spark}
     if given.get("store"):
         given["store"] = Store(spark, given["store"])
+    if given.get("maps"):
+        given["source"] = with_code_maps(SourceTables(spark, given["source"]), given["maps"])
     for name in _LISTS:
         if given.get(name):
             given[name] = read_sheet(spark, given[name])
@@ -78,9 +90,9 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
         save_report(result, arguments.output)
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Sequence[Callable] = JOBS) -> None:
     """Run one job in a session of its own. A store has to outlast the session, so it is kept in the Hive metastore."""
-    arguments = parse_arguments(argv)
+    arguments = parse_arguments(argv, jobs)
     logging.basicConfig()
     logging.getLogger("quayside").setLevel(logging.INFO)
     catalog = {"spark.sql.catalogImplementation": "hive" if getattr(arguments, "store", None) else "in-memory"}

@@ -2,27 +2,54 @@
 
 from __future__ import annotations
 
-from pathlib import Path
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from quayside.folders import materialize
+from quayside.folders import materialize, read_bytes
 from quayside.sources.schemas import SCHEMAS
+from quayside.sources.tables import SourceTables
 
 try:
     import yaml
 except ImportError:
     yaml = None
 
+# The headings under which hand-kept files have some of the maps. Any other heading is the name of its map.
+SECTIONS = {"country_code_to_name": "country", "sites_to_names": "site", "freight_forwarding": "forwarder"}
+
 
 def read_code_maps(spark: SparkSession, path: str) -> DataFrame:
-    """Read a local YAML file of the form ``map_name: {code: label}`` as rows for the table ``code_maps``.
+    """Read a YAML file as rows for the table ``code_maps``.
 
-    Everything is taken as text. By YAML's own rules Norway's code, ``NO``, would be a boolean, and ``010`` a number.
+    A section holds ``code: label`` pairs, or a list of entries with ``code`` and ``name``. Everything is taken as text:
+    by YAML's own rules Norway's code, ``NO``, would be a boolean, and ``010`` a number. A missing label is null.
     """
+    return _as_rows(spark, _parse(spark, path))
+
+
+def with_code_maps(tables: SourceTables, path: str) -> SourceTables:
+    """The same tables, with each map that a YAML file has taken from there, as a whole. The other maps stay."""
+    maps = _parse(tables.spark, path)
+    others = tables.read("code_maps").where(~F.col("map_name").isin(*maps))
+    return tables.replacing(code_maps=others.unionByName(_as_rows(tables.spark, maps), allowMissingColumns=True))
+
+
+def _parse(spark: SparkSession, path: str) -> dict[str, dict[str, str | None]]:
     if yaml is None:
         raise ImportError("Reading code maps from YAML needs the package PyYAML")
-    maps = yaml.load(Path(path).read_text(encoding="utf-8"), Loader=yaml.BaseLoader)
-    entries = [(name, code, label or None, None) for name, labels in maps.items() for code, label in labels.items()]
+
+    class TextLoader(yaml.BaseLoader):
+        def construct_scalar(self, node: yaml.ScalarNode) -> str | None:
+            return node.value if node.value or node.style else None
+
+    maps = {}
+    for section, entries in (yaml.load(read_bytes(spark, str(path)), Loader=TextLoader) or {}).items():
+        pairs = {entry["code"]: entry.get("name") for entry in entries} if isinstance(entries, list) else entries
+        maps[SECTIONS.get(section, section)] = pairs or {}
+    return maps
+
+
+def _as_rows(spark: SparkSession, maps: dict[str, dict[str, str | None]]) -> DataFrame:
+    entries = [(name, code, label, None) for name, labels in maps.items() for code, label in labels.items()]
     # Written out, the maps have a measured size and can be broadcast.
     return materialize(spark.createDataFrame(entries, SCHEMAS["code_maps"]))

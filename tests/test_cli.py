@@ -11,7 +11,7 @@ import quayside
 from quayside.cli import parse_arguments, run
 from quayside.jobs import JOBS
 from quayside.sources.files import read_sheet
-from tests.small_tables import header, warehouse, whole_orders
+from tests.small_tables import code_maps, header, warehouse, whole_orders
 from tests.support import QUICK_JVM, rows_of
 
 
@@ -32,10 +32,35 @@ def test_options_take_the_types_of_the_parameters():
         parse_arguments(["purge_days", "--store", "shop", "--dataset", "overseas_order"])
 
 
+def test_a_missing_date_is_refused(capsys):
+    incomplete = {"--end": ["overseas_order_fact", "--start", "2024-12-01"], "--as-of": ["sales_velocity"]}
+    for option, words in {**incomplete, "--year": ["yearly_sku_day_sales"]}.items():
+        with pytest.raises(SystemExit, match="2"):
+            parse_arguments([*words, "tables"])
+        assert f"required: {option}" in capsys.readouterr().err
+    assert parse_arguments(["catch_up_orders", "tables", "--store", "shop", "--start", "2024-01-01"]).end is None
+
+
+def test_maps_from_a_file_replace_those_of_the_table(spark, source, tmp_path):
+    pytest.importorskip("yaml")
+    maps = code_maps(country={"US": "美国"}, site={"1": "美西"}, forwarder={"美国": "kept"})
+    folder = source(order_header=[header("A", ship_country="no")] * 2, code_maps=maps)
+    sections = "country_code_to_name:\n  NO: 挪威\nsites_to_names:\n  - code: 010\n    name: null\n"
+    (tmp_path / "maps.yaml").write_text(sections, encoding="utf-8")
+    options = ["--maps", f"{tmp_path}/maps.yaml", "--output", f"{tmp_path}/usage.parquet"]
+    run(spark, parse_arguments(["code_map_usage", folder, *options]))
+    assert rows_of(read_sheet(spark, f"{tmp_path}/usage.parquet")) == [
+        ("country", "NO", "挪威", 2),
+        ("forwarder", "美国", "kept", 0),
+        ("site", "010", "null", 0),
+    ]
+
+
 def test_a_list_comes_from_a_file_and_the_result_goes_to_one(spark, source, tmp_path):
     folder = source(**whole_orders(header("A")))
     (tmp_path / "asins.txt").write_text("asin\nB1\n")
     options = ["--asins", f"{tmp_path}/asins.txt", "--output", f"{tmp_path}/sales.csv"]
+    options += ["--start", "2024-12-01", "--end", "2025-01-01"]
     run(spark, parse_arguments(["fbm_orders_for_asins", folder, *options]))
     assert rows_of(read_sheet(spark, f"{tmp_path}/sales.csv"), "order_id", "asin") == [("A", "B1")]
 
@@ -47,7 +72,7 @@ def test_a_store_outlasts_the_process(spark, source, tmp_path):
     root = Path(quayside.__file__).parent.parent
     environment = {**os.environ, "PYTHONPATH": str(root), "JAVA_TOOL_OPTIONS": QUICK_JVM}
     for number, start in enumerate(days.values(), start=1):
-        options = ["--start", start, "--run", str(number), "--store", "shop"]
+        options = ["--start", start, "--end", "2025-01-10", "--run", str(number), "--store", "shop"]
         command = [sys.executable, "-m", "quayside", "partner_order_fact", folder, *options]
         finished = subprocess.run(command, cwd=tmp_path, env=environment, capture_output=True, text=True, timeout=300)
         assert finished.returncode == 0, finished.stderr

@@ -131,7 +131,8 @@ def test_a_split_scan_reads_every_row_once(database, column):
 def test_rows_for_keys_are_the_same_for_short_and_long_lists(spark, database, monkeypatch, most_sent_keys):
     monkeypatch.setattr(databases, "MOST_SENT_KEYS", most_sent_keys)
     monkeypatch.setattr(databases, "KEYS_PER_STATEMENT", 2)
-    keys = spark.createDataFrame([("S9",), ("S9",), ("it's",), ("unknown",), (None,)], "sku string")
+    listed = [("S9",), ("S9",), ("it's",), ("unknown",), (None,), ("S9 ",), ("S1 ",), ("s2",)]
+    keys = spark.createDataFrame(listed, "sku string")
     assert rows_of(database.read_for_keys("stock", keys), "sku", "qty__pcs_") == [("S9", 9), ("S9", 19), ("it's", None)]
     assert database.read_for_keys("stock", keys.limit(0)).isEmpty()
 
@@ -168,6 +169,20 @@ def test_the_registry_routes_by_format_and_refuses_what_it_does_not_know(spark,
             registry.read(dataset_id)
 
 
+def test_a_passing_result_frees_its_scratch_space(spark):
+    with folders.materialized(spark.range(3).coalesce(1)) as rows:
+        (file,) = rows.inputFiles()
+        assert folders.exists(spark, file)
+    assert not folders.exists(spark, file)
+
+
+def test_opening_tables_leaves_the_case_rules_of_a_session_alone(spark, tmp_path):
+    own = spark.newSession()
+    own.conf.unset("spark.sql.icu.caseMappings.enabled")
+    SourceTables(own, tmp_path)
+    assert own.conf.get("spark.sql.icu.caseMappings.enabled") == "true"
+
+
 def test_scratch_space_lies_in_the_shared_folder(spark):
     shared = spark.conf.get(folders.SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     first, second = folders.scratch_folder(spark), folders.scratch_folder(spark)
