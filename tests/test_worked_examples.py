@@ -284,3 +284,11 @@ def test_an_own_sheet_keeps_its_lines_and_columns(spark, source, tmp_path):
     assert rows_of(short) == [("1", "S", 5)] * 2
     with pytest.raises(ValueError, match="lacks the columns.*seller_sku"):
         enrich_sheet(spark, folder, sheet=f"{tmp_path}/short.csv", enrichments=["asins"])
+
+
+def test_an_inventory_names_and_counts_each_column(spark):
+    extract = spark.createDataFrame([("", None), (None, None), ("b", 1)], "`x.supplier code` string, `采购价(元)` int")
+    assert rows_of(column_inventory(extract)) == [
+        (1, "x.supplier code", "x_supplier_code", 2),
+        (2, "采购价(元)", "采购价_元_", 1),
+    ]
