@@ -123,9 +123,24 @@ def near_duplicates(spark: SparkSession, source: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
-    """Score each document for toxicity, and mark those whose labels the model has not seen."""
+    """Score each document for toxicity, and mark those whose labels the model has not seen; null without an id."""
     scored = toxicity.with_toxicity(read_table(spark, source, "documents"), train_toxicity(spark, source))
     predicted = (F.col("toxicity") >= 0.5).cast("int").alias("predicted")
     return scored.select(
         "doc_id", is_held_out().alias("held_out"), F.col("toxicity").alias("score"), predicted, "toxic_clauses"
     )
+
+
+JOBS = (
+    document_fingerprints,
+    archived_pages,
+    quality_verdicts,
+    quality_ablations,
+    source_mix,
+    document_token_counts,
+    document_shards,
+    encoded_documents,
+    repeated_passages,
+    near_duplicates,
+    toxicity_scores,
+)
