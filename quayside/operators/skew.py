@@ -98,6 +98,6 @@ def once_per_row(parents: DataFrame, key: str, join: Callable[[DataFrame], DataF
     run = int(settings.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
     joined = join(parents.groupBy(parents.columns).agg(F.count("*").alias("_copies")))
     runs = joined.selectExpr("*", f"explode(sequence(1L, _copies, {run}L)) AS _first")
-    dealt = runs.repartition(int(settings.get("spark.sql.shuffle.partitions")), F.hash("*"))
+    dealt = runs.repartition(int(settings.get("spark.sql.shuffle.partitions")), *runs.columns)
     copies = dealt.selectExpr("*", f"explode(sequence(_first, least(_first + {run - 1}, _copies))) AS _copy")
     return copies.drop("_copies", "_first", "_copy")
