@@ -49,6 +49,9 @@ LEAST_CERTAINTY = 0.45
 PRIOR_CURVE = (-3.0, 1.0, 6.0)
 PRIOR_FIRMNESS = 0.05
 
+# Whatever the labels say, a text without a matched clause is not toxic, and more abuse never lowers a score.
+LOWEST_CURVE, HIGHEST_CURVE = np.array([-np.inf, 0, 0]), np.array([-1, np.inf, np.inf])
+
 # A text's density is its clause scores per 100 words, as if it had this many words more.
 DENSITY_PADDING = 100
 
@@ -162,7 +165,7 @@ class ToxicityModel:
 def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``toxicity``, from 0 to 1, and ``toxic_clauses`` to every row, from its whole text alone.
 
-    A text without a matched clause, such as a null or empty one, has the lowest score that the model gives.
+    A text without a matched clause, such as a null or empty one, has the lowest score, which is below 0.5.
     """
     scores = _scores(docs, model)
     return docs.withColumns({name: scores[name] for name in ("toxicity", "toxic_clauses")})
@@ -248,7 +251,7 @@ def _logistic(logits: np.ndarray) -> np.ndarray:
 
 
 def _fit_curve(examples: DataFrame, matcher: ClauseMatcher) -> np.ndarray:
-    """Logistic regression by Newton's method, on a histogram of the inputs in steps of 0.02. No slope is negative."""
+    """Logistic regression by Newton's method, on a histogram of the inputs in steps of 0.02."""
     shared = examples.sparkSession.sparkContext.broadcast(matcher)
 
     def binned(texts: Strings, labels: pa.Array) -> pa.RecordBatch:
@@ -264,12 +267,13 @@ def _fit_curve(examples: DataFrame, matcher: ClauseMatcher) -> np.ndarray:
         misfit = count @ np.logaddexp(0, (1 - 2 * toxic) * (inputs @ curve))
         return misfit + PRIOR_FIRMNESS / 2 * np.sum((curve - prior) ** 2)
 
-    curve, lowest = prior, np.array([-np.inf, 0, 0])
+    curve = prior
     for _ in range(50):
         predicted = _logistic(inputs @ curve)
         slope = inputs.T @ (count * (predicted - toxic)) + PRIOR_FIRMNESS * (curve - prior)
-        free = (curve > lowest) | (slope < 0)
+        free = np.where(slope > 0, curve > LOWEST_CURVE, curve < HIGHEST_CURVE)
         bend = (inputs * free).T * (count * predicted * (1 - predicted)) @ (inputs * free) + PRIOR_FIRMNESS * np.eye(3)
         step = np.linalg.solve(bend, slope * free)
-        curve = min([curve, *(np.maximum(curve - step / 2**halvings, lowest) for halvings in range(12))], key=loss)
+        tried = (np.clip(curve - step / 2**halvings, LOWEST_CURVE, HIGHEST_CURVE) for halvings in range(12))
+        curve = min([curve, *tried], key=loss)
     return curve

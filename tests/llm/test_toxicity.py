@@ -63,6 +63,12 @@ def test_new_insults_are_learned_and_innocent_words_unlearned(spark):
     assert [score >= 0.5 for score in scores(model, new)] == [True, False, False]
 
 
+def test_clean_texts_stay_even_if_most_labels_say_toxic(spark):
+    docs = documents(spark, [(at, f"{at} is a number") for at in range(10)])
+    labels = spark.createDataFrame([(at, int(at > 0)) for at in range(10)], "doc_id long, toxic int")
+    assert toxicity.drop_toxic(docs, ToxicityModel.fit(docs, labels)).count() == 10
+
+
 def test_odd_rows_and_empty_tables(spark):
     nothing = documents(spark, [])
     model = ToxicityModel.fit(nothing, spark.createDataFrame([], "doc_id long, toxic int"))
