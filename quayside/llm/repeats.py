@@ -103,7 +103,7 @@ def _cut_repeats(docs: DataFrame, window: int, sizing: Sizing, whole_characters:
 
     # The three steps that read the texts get the very same columns, so that they share this one shuffle.
     bundled = docs.select(
-        F.pmod(F.xxhash64("doc_id"), F.lit(n_bundles)).cast("int").alias("bundle"),
+        F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_bundles)).cast("int").alias("bundle"),
         F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_DOCUMENT)).alias("doc_id"),
         F.coalesce("text", F.lit("")).cast("binary").alias("text"),
         F.isnotnull("text").alias("has_text"),

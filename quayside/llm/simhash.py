@@ -61,8 +61,8 @@ def drop_near_duplicates(
     """
     identified = docs.where(F.isnotnull("doc_id"))
     groups = near_duplicate_groups(identified, shingle_words, max_distance)
-    leaders = identified.join(groups.where("doc_id = component_id").select("doc_id").distinct(), "doc_id")
-    return docs.where(F.isnull("doc_id")).unionByName(leaders.dropDuplicates(["doc_id"]))
+    leaders = groups.where("doc_id = component_id").select("doc_id").distinct()
+    return docs.where(F.isnull("doc_id")).unionByName(identified.dropDuplicates(["doc_id"]).join(leaders, "doc_id"))
 
 
 def _fingerprints(texts: Strings, shingle_words: int) -> pa.Array:
