@@ -120,7 +120,9 @@ class Mix:
         """The mix for readers that take no excerpts: each row of ``docs`` as often as it is taken, rounded."""
         copies = self.usage().where("taken > 0").selectExpr("document", "(2 * taken + size) DIV (2 * size) AS copies")
         chosen = materialize(copies.where("copies > 0"))
-        rows = packed(docs, document=_document()).dropDuplicates(["document"]).join(chosen, "document")
+        # With exactly the stored type, the key needs no cast for the join, which then shares the shuffle before it.
+        document = _document().cast(chosen.schema["document"].dataType)
+        rows = packed(docs, document=document).dropDuplicates(["document"]).join(chosen, "document")
         return unpacked(rows.selectExpr("row", "explode(sequence(1, copies))"))
 
 
