@@ -15,7 +15,7 @@ from quayside.llm.arrays import Strings, ranges
 from quayside.llm.popcount_grid import Grids, linked_groups
 from quayside.llm.tasks import text_function
 from quayside.llm.words import words
-from quayside.operators.joins import attach
+from quayside.operators.skew import SLICES_PER_PARTITION
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
@@ -42,14 +42,15 @@ def near_duplicate_groups(
     Fingerprints link if they differ in at most ``max_distance`` bits, directly or through others. All texts without
     words are thus one group. Equal fingerprints are searched once, however many rows have them.
     """
-    marked = materialize(with_fingerprints(docs.select("doc_id", "text"), shingle_words).drop("text"))
-    points = materialize(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
+    marked = _in_slices(with_fingerprints(docs.select("doc_id", "text"), shingle_words).drop("text"))
+    points = materialize(_smallest(marked, "fingerprint", "doc_id"))
     labels = linked_groups(points.select("fingerprint"), max_distance, grids)
-    linked = materialize(points.join(labels, "fingerprint"))
-    leaders = materialize(linked.groupBy("component").agg(F.min("first_id").alias("leader")))
-    led = attach(linked, leaders, "component").select("fingerprint", "leader")
-    groups = points.join(led, "fingerprint", "left").selectExpr("fingerprint", "nvl(leader, first_id) AS component_id")
-    return attach(marked, groups, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    linked = _in_slices(points.select("fingerprint", F.col("doc_id").alias("leader")).join(labels, "fingerprint"))
+    led = _join_by_slice(linked.drop("leader"), _smallest(linked, "component", "leader"), "component")
+    groups = points.join(led, "fingerprint", "left").selectExpr(
+        "fingerprint", "slices", "nvl(leader, doc_id) AS component_id"
+    )
+    return _join_by_slice(marked, groups, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(
@@ -65,6 +66,22 @@ def drop_near_duplicates(
     return docs.where(F.isnull("doc_id")).unionByName(identified.dropDuplicates(["doc_id"]).join(leaders, "doc_id"))
 
 
+def _in_slices(rows: DataFrame) -> DataFrame:
+    """Store rows with a ``slice``, by the task that made them. A frequent key is thus spread as widely as its rows."""
+    n_slices = SLICES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return materialize(rows.withColumn("slice", F.spark_partition_id() % n_slices))
+
+
+def _smallest(rows: DataFrame, key: str, value: str) -> DataFrame:
+    """Each key's smallest ``value``, and the ``slices`` that it occurs in. A task sends one row per key."""
+    return rows.groupBy(key).agg(F.min(value).alias(value), F.collect_set("slice").alias("slices"))
+
+
+def _join_by_slice(rows: DataFrame, facts: DataFrame, key: str) -> DataFrame:
+    """Send each key's facts to the slices that need them, so that the rows of a key never have to meet."""
+    return rows.join(facts.withColumn("slice", F.explode("slices")), [key, "slice"]).drop("slice", "slices")
+
+
 def _fingerprints(texts: Strings, shingle_words: int) -> pa.Array:
     found = words(Strings(texts.data + 32 * texts.within("A", "Z").view(np.uint8), texts.offsets))
     spaced = np.insert(found.strings.data, found.strings.offsets[1:], ord(" ")).tobytes()

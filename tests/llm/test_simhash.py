@@ -1,7 +1,7 @@
 """SimHash groups, against comparing all pairs."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import combinations
 
 import pytest
@@ -11,7 +11,7 @@ from quayside.llm import simhash
 from quayside.llm.popcount_grid import Grids, linked_groups
 from quayside.llm.queries import near_duplicates, read_table
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashes
-from tests.support import data_folder, rows_of
+from tests.support import data_folder, rows_of, settings
 
 
 def fingerprint(text):
@@ -85,6 +85,15 @@ def test_odd_rows_and_many_copies(spark, as_if_large):
     assert [doc_id for (doc_id,) in rows_of(kept, "doc_id")] == [*sorted({row[2] for row in expected}), None]
 
 
+def test_the_copies_of_a_text_do_not_meet_in_one_task(spark, as_if_large):
+    rows = [(at, prose(at if at % 3 else 0, 12)) for at in range(600)]
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        groups = simhash.near_duplicate_groups(documents(spark, rows, partitions=16))
+        placed = rows_of(groups.selectExpr("component_id", "spark_partition_id()"))
+    copies = Counter(task for component, task in placed if component == 0)
+    assert copies.total() == 200 and max(copies.values()) < 100
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert simhash.drop_near_duplicates(documents(spark, [])).collect() == []
 
