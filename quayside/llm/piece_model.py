@@ -15,7 +15,7 @@ SPACE_MARK = "▁"
 UNKNOWN_SURFACE = " ⁇ "
 
 # Field numbers of the model file, which is a protocol buffer.
-PIECES, TRAINER, NORMALIZER = 1, 2, 3
+PIECES, TRAINER, NORMALIZER, DENORMALIZER = 1, 2, 3, 5
 PIECE_TEXT, PIECE_SCORE, PIECE_KIND = 1, 2, 3
 ALGORITHM, SPACE_AS_SUFFIX = 3, 24
 CHARACTER_MAP, DUMMY_PREFIX, COLLAPSE_SPACES, ESCAPE_SPACES = 2, 3, 4, 5
@@ -43,6 +43,7 @@ class PieceModel:
     merges_pairs: bool
     dummy_prefix: bool
     collapses_spaces: bool
+    character_map: bytes
 
     @classmethod
     def load(cls, path: str | None = None) -> PieceModel:
@@ -64,12 +65,13 @@ class PieceModel:
             merges_pairs=trainer.get(ALGORITHM) == BYTE_PAIR,
             dummy_prefix=bool(normalizer.get(DUMMY_PREFIX, True)),
             collapses_spaces=bool(normalizer.get(COLLAPSE_SPACES, True)),
+            character_map=normalizer.get(CHARACTER_MAP, b""),
         )
         unsupported = {
             "a word or character vocabulary": trainer.get(ALGORITHM, UNIGRAM) not in (UNIGRAM, BYTE_PAIR),
             "no byte fallback": np.count_nonzero(kinds == Kind.BYTE) != 256,
             "user-defined or unused pieces": np.isin(kinds, [Kind.USER_DEFINED, Kind.UNUSED]).any(),
-            "a character map": normalizer.get(CHARACTER_MAP),
+            "rules for decoding": dict(_fields(dict(sections).get(DENORMALIZER, b""))).get(CHARACTER_MAP),
             "unusual space marks": trainer.get(SPACE_AS_SUFFIX) or not normalizer.get(ESCAPE_SPACES, True),
             "collapsed spaces but no dummy prefix": model.collapses_spaces and not model.dummy_prefix,
         }

@@ -1,6 +1,6 @@
 """A SentencePiece model compiled into a cascade of weighted finite-state transducers.
 
-1. The normaliser rewrites spaces.
+1. The normaliser applies the model's character map, if it has one, and rewrites spaces.
 2. The lexicon reads the bytes of a piece and writes its id, at the cost of its negative log probability. Its fallback
    arcs write any byte as its byte piece, at a cost above that of all other paths.
 3. For a byte-pair model, a filter whose state is the last piece admits only the neighbours that the merges would leave
@@ -22,6 +22,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from quayside.llm.arrays import Strings, Tokens, numbered, offsets_of, owners_of, sums
+from quayside.llm.character_map import CharacterMap
 from quayside.llm.piece_model import SPACE_MARK, Kind, PieceModel
 from quayside.llm.tries import Trie
 
@@ -41,6 +42,8 @@ class Normalizer:
     NOTHING, ITSELF, SPACE_AND_ITSELF = range(3)
 
     def __init__(self, model: PieceModel) -> None:
+        self.characters = CharacterMap(model.character_map) if model.character_map else None
+        self.keeps_bare_prefix = model.dummy_prefix and not model.collapses_spaces
         # What the arc from one state to another writes.
         self.writes = np.full((3, 3), self.ITSELF, np.uint8)
         if model.dummy_prefix:
@@ -51,6 +54,14 @@ class Normalizer:
 
     def apply(self, texts: Strings) -> Strings:
         """Each text as the lexicon reads it. The space mark and the space are the same symbol."""
+        if not self.characters:
+            return self._rewrite_spaces(texts)
+        spaced = self._rewrite_spaces(self.characters.apply(texts))
+        # A text whose characters are all deleted still has its dummy prefix, unless trailing spaces are dropped.
+        bare = (texts.lengths > 0) & (spaced.lengths == 0) & self.keeps_bare_prefix
+        return Strings(np.insert(spaced.data, spaced.offsets[:-1][bare], ord(" ")), offsets_of(spaced.lengths + bare))
+
+    def _rewrite_spaces(self, texts: Strings) -> Strings:
         texts = Strings.of(pc.replace_substring(texts.to_arrow(), SPACE_MARK, " "))
         after = self.OTHER - texts.among(" ").view(np.uint8)
         before = np.roll(after, 1)

@@ -8,9 +8,9 @@ from pathlib import Path
 
 import pyarrow as pa
 import pytest
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
-from quayside.llm import piece_codec, token_counts
+from quayside.llm import piece_codec, piece_model, token_counts
 from quayside.llm.piece_model import DEFAULT_MODEL, Kind, PieceModel
 from quayside.llm.piece_transducer import PieceTransducer
 from quayside.llm.queries import with_round_trip
@@ -34,11 +34,12 @@ def noise(alphabet, count=400):
     return ["".join(chance.choices(alphabet, k=chance.randrange(40))) for _ in range(count)]
 
 
-def unigram_model(dummy_prefix, collapses_spaces, byte_pieces=256):
+def unigram_model(dummy_prefix, collapses_spaces, byte_pieces=256, rules="identity"):
     """A model file with a vocabulary that is made up for the tests."""
 
     def field(number, content):
-        return bytes([number << 3 | 2, len(content)]) + content
+        size = len(content)
+        return bytes([number << 3 | 2, size & 0x7F | 0x80, size >> 7 & 0x7F | 0x80, size >> 14]) + content
 
     def piece(text, score, kind):
         return field(1, field(1, text.encode()) + b"\x15" + struct.pack("<f", score) + bytes([0x18, kind]))
@@ -47,7 +48,8 @@ def unigram_model(dummy_prefix, collapses_spaces, byte_pieces=256):
     pieces = [piece("<unk>", 0, Kind.UNKNOWN), *(piece(f"<0x{byte:02X}>", 0, Kind.BYTE) for byte in range(byte_pieces))]
     for text in "▁ a b é ▁a ▁b ab ba aé ▁ab aba bab abab ▁▁ a▁b".split():
         pieces.append(piece(text, -chance.randrange(256, 2048) / 256, Kind.NORMAL))
-    normalizer = bytes([0x18, dummy_prefix, 0x20, collapses_spaces])
+    built_in = dict(piece_model._fields(SentencePieceNormalizer(rule_name=rules).serialized_model_proto()))
+    normalizer = built_in[piece_model.NORMALIZER] + bytes([0x18, dummy_prefix, 0x20, collapses_spaces, 0x28, True])
     return b"".join([*pieces, field(2, b"\x18\x01\x98\x02\x01"), field(3, normalizer)])
 
 
@@ -79,6 +81,18 @@ def test_shortest_paths_are_the_unigram_encoding(normalizer):
     assert piece_codec.decode_ids(own, encoded).to_pylist() == [library.decode(ids) for ids in encoded.to_pylist()]
 
 
+@pytest.mark.parametrize("rules", ["nfkc", "nmt_nfkc", "nmt_nfkc_cf"])
+@pytest.mark.parametrize("normalizer", [(True, True), (True, False), (False, False)])
+def test_characters_are_rewritten_as_the_library_does(normalizer, rules):
+    content = unigram_model(*normalizer, rules=rules)
+    texts = [*ODD_TEXTS[1:], "\x01", "e", "\u0301", "ﷺ", *noise("aAａbe \u0301\u0323\u0308\x01\n\u3000ﬁ㎒ｶﾞ\u1100\u1161¨")]
+    texts += [f"a{chr(code)}" for code in range(0, 0xD800, 7) if chr(code) != piece_model.SPACE_MARK]
+    transducer = PieceTransducer(PieceModel.parse(content))
+    for some in (texts, [""], ["ab"]):
+        encoded = piece_codec.encode_texts(transducer, strings(some))
+        assert encoded.to_pylist() == SentencePieceProcessor(model_proto=content).encode(some)
+
+
 def test_a_model_that_would_be_encoded_wrongly_is_refused():
     with pytest.raises(ValueError, match="no byte fallback"):
         PieceModel.parse(unigram_model(True, True, byte_pieces=0))
