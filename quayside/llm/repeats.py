@@ -60,12 +60,14 @@ SPAN = np.dtype([("start", "<u4"), ("windows", "<u4")])
 class Sizing:
     """How the work is divided, which has no effect on the result.
 
-    An anchor with more excerpts than fill a shard is crowded. At most ``fan_in`` senders share a salt.
+    An anchor with more excerpts than fill a shard is crowded. At most ``fan_in`` senders share a salt. Spark tracks a
+    shuffle's blocks by pairs of tasks, so beyond ``most_tasks`` bundles, a task takes several, one after the other.
     """
 
     bundle_bytes: int = 8 * 1024**2
     shard_bytes: int = 512 * 1024
     fan_in: int = 4096
+    most_tasks: int = 50_000
 
 
 def find_repeats(docs: DataFrame, window: int = WINDOW_BYTES, sizing: Sizing = Sizing()) -> DataFrame:
@@ -109,7 +111,7 @@ def _cut_repeats(docs: DataFrame, window: int, sizing: Sizing, whole_characters:
         F.isnotnull("text").alias("has_text"),
         F.struct(*(quoted(name) for name in docs.columns if name != "text")).alias("row"),
     )
-    partitions = max(n_bundles, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    partitions = max(min(n_bundles, sizing.most_tasks), int(spark.conf.get("spark.sql.shuffle.partitions")))
     bundles = bundled.repartition(partitions, "bundle").groupBy("bundle")
 
     def delivered(parcels: DataFrame) -> GroupedData:

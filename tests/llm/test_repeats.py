@@ -68,7 +68,12 @@ def test_sorted_runs_are_merged():
 
 @pytest.mark.parametrize(
     ("window", "sizing"),
-    [(50, repeats.Sizing()), (50, repeats.Sizing(6000, 500, fan_in=3)), (24, repeats.Sizing(20_000, 2000))],
+    [
+        (50, repeats.Sizing()),
+        (50, repeats.Sizing(6000, 500, fan_in=3)),
+        (50, repeats.Sizing(2000, 1000, most_tasks=8)),
+        (24, repeats.Sizing(20_000, 2000)),
+    ],
 )
 def test_the_result_does_not_depend_on_how_the_work_is_divided(spark, window, sizing):
     rows = patchwork()
