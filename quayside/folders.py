@@ -38,6 +38,19 @@ def entry_names(spark: SparkSession, path: str) -> list[str]:
     return [entry.getPath().getName() for entry in file_system.listStatus(located)]
 
 
+def any_data_file(spark: SparkSession, folder: str) -> str | None:
+    """The path of one of a folder's data files, if it has any. The others are not listed."""
+    file_system, located = _locate(spark, folder)
+    if not file_system.exists(located):
+        return None
+    entries = file_system.listStatusIterator(located)
+    while entries.hasNext():
+        name = entries.next().getPath().getName()
+        if not name.startswith((".", "_")):
+            return f"{folder}/{name}"
+    return None
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Make an empty file, and the folders above it, unless it exists."""
     file_system, located = _locate(spark, path)

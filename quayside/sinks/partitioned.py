@@ -10,12 +10,12 @@ import json
 from collections.abc import Callable, Collection, Iterable, Iterator
 from contextlib import contextmanager
 from datetime import date
-from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from quayside import folders
 from quayside.operators.columns import quoted, union_all
 from quayside.operators.joins import attach
 from quayside.operators.ranges import tight_key_range
@@ -225,12 +225,10 @@ class DayTable(PartitionedTable):
         self.finish_rewrite()
         stray = F.raise_error(F.lit(f"A row lies outside the days being replaced, {window.start} to {window.end}"))
         rows = rows.withColumn(DAY, F.when(window.covers(DAY), F.col(DAY)).otherwise(stray))
-        earlier_files = set(self.read_days(window).inputFiles()) if self.exists() else set()
+        witnesses = self._one_file_per_day(window)
         self._write(rows, overwrite=True)
-        if earlier_files:
-            # Every write names its files anew, so a file that is still there belongs to a day that got no rows.
-            left_over = earlier_files.intersection(self.read_days(window).inputFiles())
-            self._drop({PurePosixPath(file).parent.name.removeprefix(f"{DAY}=") for file in left_over})
+        # Every write names its files anew, so a file that is still there belongs to a day that got no rows.
+        self._drop({day for day, file in witnesses.items() if file and folders.exists(self._spark, file)})
         if purged := self.purged():
             self._note("purged", [rest for stretch in purged for rest in stretch.without([window])])
         self.note_loaded([window])
@@ -241,6 +239,13 @@ class DayTable(PartitionedTable):
             self._note("purged", [*self.purged(), window])
             self.drop_partitions([str(day) for day in window.days()])
 
+    def _one_file_per_day(self, window: DateWindow) -> dict[str, str | None]:
+        days = self.partitions().intersection(map(str, window.days()))
+        if not days:
+            return {}
+        table = json.loads(self._spark.sql(f"DESCRIBE EXTENDED {self._table} AS JSON").first()[0])["location"]
+        return {day: folders.any_data_file(self._spark, f"{table}/{DAY}={day}") for day in days}
+
     def _noted(self, key: str) -> list[DateWindow]:
         noted = json.loads(self.store.bookmark(self.name, key) or "[]")
         return [DateWindow(*map(date.fromisoformat, bounds)) for bounds in noted]

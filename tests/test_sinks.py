@@ -97,6 +97,14 @@ def test_replacing_days_clears_those_without_rows_and_touches_no_others(store, d
     assert all(after[day] == before[day] for day in ("2024-01-01", "2024-01-04", NULL_PARTITION))
 
 
+def test_days_are_cleared_in_a_table_whose_folder_is_spelled_otherwise(spark, store):
+    dataset, window = DayTable(store, "MixedCase"), DateWindow.parse("2024-01-01", "2024-01-03")
+    rows = spark.sql("SELECT id, date_add(DATE '2024-01-01', int(id)) AS update_time FROM range(2)")
+    dataset.replace_days(window, rows)
+    dataset.replace_days(window, rows.where("id = 1"))
+    assert rows_of(dataset.read(), "id") == [(1,)]
+
+
 def test_a_replacement_that_stops_before_it_clears_a_day_can_be_run_again(dataset, orders):
     window = DateWindow.parse("2024-01-02", "2024-01-04")
     with stopped_at(PartitionedTable, "_drop"):
