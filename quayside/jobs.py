@@ -19,6 +19,8 @@ JOBS = (
     datasets.order_datasets_union,
     datasets.catch_up_orders,
     revisions.drifted_days,
+    revisions.refresh_drifted_days,
+    revisions.order_revision_summary,
     rules.valid_order_screen,
     rules.order_status_labels,
     checks.order_link_check,

@@ -2,20 +2,26 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.folders import materialized
+from quayside.folders import materialize, materialized
 from quayside.operators.columns import union_all
 from quayside.operators.grouping import first_per_key
-from quayside.operators.joins import keep_listed
+from quayside.operators.joins import join_dimension, keep_listed
 from quayside.operators.ranges import rows_near
+from quayside.periods import DateWindow, any_covers
 from quayside.plans.orders import overseas
 from quayside.plans.orders.parts import OrderParts, stamped
 from quayside.sinks.partitioned import DAY, DayTable
 from quayside.sinks.store import Store
 from quayside.sources.tables import Source, SourceTables
 
+# The header fields that decide whether an order counts, on which day, where and for how much.
+WATCHED_FIELDS = ("order_status", "refund_status", "payment_time", "warehouse_id", "ship_country", "total_price")
+
 
 def newest_versions(versions: DataFrame) -> DataFrame:
     """Each order's version with the largest ``revision_id``. The first version, which has none, is the oldest."""
@@ -62,8 +68,52 @@ def drifted_days(spark: SparkSession, source: Source, *, store: Store) -> DataFr
     day can differ although its totals agree. The dataset is only read.
     """
     fresh = overseas.overseas_lines(revised(SourceTables.of(spark, source)))
+    return _drift(store.read(overseas.DATASET), fresh)
+
+
+def refresh_drifted_days(spark: SparkSession, source: Source, *, store: Store, run: int | None = None) -> DataFrame:
+    """Rewrite just the days of the overseas dataset that differ from the revised source tables, and list them.
+
+    A day that has no orders left is cleared, and a purged day stays purged. A run that was stopped is simply repeated:
+    the days that it did not reach still differ.
+    """
+    dataset = DayTable(store, overseas.DATASET)
+    dataset.finish_rewrite()
+    lines = overseas.overseas_lines(revised(SourceTables.of(spark, source)))
+    with materialized(lines.where(~any_covers(dataset.purged(), DAY))) as fresh:
+        drift = materialize(_drift(dataset.read(), fresh))
+        dataset.overwrite_partitions(stamped(join_dimension(fresh, drift, DAY, "left_semi"), run))
+    rows_by_day = dict(drift.select(DAY, "source_rows").collect())
+    dataset.drop_partitions([str(day) for day, rows in rows_by_day.items() if not rows])
+    dataset.note_loaded(DateWindow(day, day + timedelta(1)) for day in rows_by_day)
+    return drift
+
+
+def order_revision_summary(spark: SparkSession, source: Source) -> DataFrame:
+    """Show per business unit and payment month which header fields were revised, and how long after payment.
+
+    An order's newest version is held against its first, so a change that was undone does not count, and one to or from
+    null does. The days run until that version arrived. Unpaid orders have a null month; those without a header no row.
+    """
+    tables = SourceTables.of(spark, source)
+    first = tables.read("order_header").select("order_id", "unit", *WATCHED_FIELDS).distinct()
+    revisions = tables.read("order_revisions").select("order_id", "revision_id", "sync_time", *WATCHED_FIELDS)
+    newest = newest_versions(revisions).select("order_id", "sync_time", F.struct(*WATCHED_FIELDS).alias("newest"))
+    changed = F.array([F.when(~F.col(name).eqNullSafe(F.col("newest")[name]), name) for name in WATCHED_FIELDS])
+    changes = first.join(newest, "order_id").select(
+        "unit",
+        F.trunc(F.to_date("payment_time"), "month").alias("payment_month"),
+        F.explode(F.array_compact(changed)).alias("field"),
+        F.datediff(F.to_date("sync_time"), F.to_date("payment_time")).alias("days"),
+    )
+    return changes.groupBy("unit", "payment_month", "field").agg(
+        F.count("*").alias("orders"), F.avg("days").alias("mean_days"), F.max("days").alias("most_days")
+    )
+
+
+def _drift(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     orders = (
-        compare_lines(store.read(overseas.DATASET), fresh)
+        compare_lines(stored, fresh)
         .groupBy(DAY, "order_id")
         .agg(
             F.sum("in_store").alias("stored_rows"),

@@ -249,3 +249,21 @@ UNMAPPED_DESTINATIONS = f"""
         WHERE unit = 'partner' AND {label("market", "ship_country_name")} IS NULL
     ) GROUP BY ALL
 """
+
+ORDER_REVISION_SUMMARY = """
+    WITH newest AS (
+        FROM order_revisions QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY revision_id DESC) = 1
+    ), changes AS (
+        SELECT h.unit, date_trunc('month', h.payment_time)::DATE AS payment_month,
+               r.sync_time::DATE - h.payment_time::DATE AS lag_days,
+               unnest([if(h.order_status IS DISTINCT FROM r.order_status, 'order_status', NULL),
+                       if(h.refund_status IS DISTINCT FROM r.refund_status, 'refund_status', NULL),
+                       if(h.payment_time IS DISTINCT FROM r.payment_time, 'payment_time', NULL),
+                       if(h.warehouse_id IS DISTINCT FROM r.warehouse_id, 'warehouse_id', NULL),
+                       if(h.ship_country IS DISTINCT FROM r.ship_country, 'ship_country', NULL),
+                       if(h.total_price IS DISTINCT FROM r.total_price, 'total_price', NULL)]) AS field
+        FROM (SELECT DISTINCT * FROM order_header) h JOIN newest r USING (order_id)
+    )
+    SELECT unit, payment_month, field, count(*) AS orders, avg(lag_days) AS mean_days, max(lag_days)::INT AS most_days
+    FROM changes WHERE field IS NOT NULL GROUP BY ALL
+"""

@@ -26,6 +26,7 @@ def test_only_jobs_with_tests_of_their_own_lack_sql():
         "import_days",
         "listing_families",
         "purge_days",
+        "refresh_drifted_days",
         "shard_coverage",
         "sku_demand_forecast",
     }

@@ -10,7 +10,7 @@ from quayside.operators.skew import HotKeys
 from quayside.plans.orders import overseas, parts, partner, reseller
 from quayside.plans.orders.archive import purge_days
 from quayside.plans.orders.datasets import catch_up_orders, order_datasets_union
-from quayside.plans.orders.revisions import drifted_days
+from quayside.plans.orders.revisions import drifted_days, order_revision_summary, refresh_drifted_days
 from tests.small_tables import header, warehouse, whole_orders
 from tests.support import check_each, data_files, rows_of, stopped_at
 
@@ -114,3 +114,38 @@ def test_drift_names_the_days_whose_rows_differ(spark, source, store):
         (date(2024, 12, 25), 1, 0, 1, 0, 1),
     ]
     assert data_files(store, overseas.DATASET) == before
+
+
+def test_a_stopped_refresh_of_drifted_days_is_completed_and_spares_the_others(spark, source, store):
+    days = {"moved": "2024-12-21", "same": "2024-12-24", "cancelled": "2024-12-25", "purged": "2024-12-26"}
+    revisions = [header("moved", "2024-12-22", revision_id=1), header("cancelled", revision_id=2, order_status=80)]
+    orders = whole_orders(*(header(name, day) for name, day in days.items()))
+    folder = source(warehouses=[warehouse(1)], order_revisions=revisions, **orders)
+    overseas.overseas_order_fact(spark, folder, store=store, run=1)
+    purge_days(store=store, dataset=overseas.DATASET, start="2024-12-26", end="2024-12-27")
+    before = data_files(store, overseas.DATASET)
+    with stopped_at(DayTable, "drop_partitions"):
+        refresh_drifted_days(spark, folder, store=store, run=2)
+    left_to_do = refresh_drifted_days(spark, folder, store=store, run=3)
+    assert rows_of(left_to_do, "update_time") == [(date(2024, 12, 21),), (date(2024, 12, 25),)]
+    stored = rows_of(store.read(overseas.DATASET), "order_id", "update_time", "run")
+    assert stored == [("moved", date(2024, 12, 22), 2), ("same", date(2024, 12, 24), 1)]
+    assert data_files(store, overseas.DATASET)["2024-12-24"] == before["2024-12-24"]
+
+
+def test_revisions_count_by_what_the_newest_version_changes(spark, source):
+    def version(name, number, day, **fields):
+        return header(name, "2024-12-01", revision_id=number, sync_time=datetime(2024, 12, day), **fields)
+
+    revisions = [
+        *[version("cancelled", 1, 3, order_status=80)] * 2,
+        version("blanked", 2, 8, order_status=80, ship_country=None),
+        version("undone", 4, 2),
+        version("undone", 3, 9, order_status=80),
+        version("without a header", 5, 4),
+    ]
+    headers = [header(name, "2024-12-01") for name in ("cancelled", "cancelled", "blanked", "undone", "untouched")]
+    assert rows_of(order_revision_summary(spark, source(order_header=headers, order_revisions=revisions))) == [
+        ("main", date(2024, 12, 1), "order_status", 2, 4.5, 7),
+        ("main", date(2024, 12, 1), "ship_country", 1, 7.0, 7),
+    ]
