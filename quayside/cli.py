@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quayside.folders import scratch_scope
 from quayside.jobs import JOBS
 from quayside.session import build_session
 from quayside.sinks.reports import save_report
@@ -73,7 +74,7 @@ def parse_arguments(argv: Sequence[str] | None = None, jobs: Sequence[Callable]
 
 
 def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    """Run the chosen job, then save or show its result."""
+    """Run the chosen job, save or show its result, and free its scratch space."""
     given = {**vars(arguments), "spark": spark}
     if given.get("store"):
         given["store"] = Store(spark, given["store"])
@@ -83,11 +84,12 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
         if given.get(name):
             given[name] = read_sheet(spark, given[name])
     accepted = inspect.signature(arguments.job).parameters
-    result = arguments.job(**{name: given[name] for name in accepted})
-    if arguments.output is None:
-        result.show()
-    elif "output" not in accepted:
-        save_report(result, arguments.output)
+    with scratch_scope():
+        result = arguments.job(**{name: given[name] for name in accepted})
+        if arguments.output is None:
+            result.show()
+        elif "output" not in accepted:
+            save_report(result, arguments.output)
 
 
 def main(argv: Sequence[str] | None = None, jobs: Sequence[Callable] = JOBS) -> None:

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import closing, contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, closing, contextmanager
+from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,9 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # The scratch folder that was made for each materialized result.
 _made_for: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
+# What the innermost open scratch scope has to free.
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def _locate(spark: SparkSession, path: str):
     """The Hadoop file system that holds ``path``, and the path as it knows it."""
@@ -77,8 +81,28 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.write(content)
 
 
-def scratch_folder(spark: SparkSession) -> str:
-    """Make a new, empty folder inside the cluster's shared folder. It goes away when the application ends."""
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free the scratch folders and scratch stores that are made inside the block when it ends, also by a failure.
+
+    A job's result may read from them, so write or collect it inside. Scopes can be nested, and each thread has its own.
+    """
+    with ExitStack() as made:
+        made.callback(_scope.reset, _scope.set(made))
+        yield
+
+
+def at_end_of_scope(free: Callable[[], object]) -> None:
+    """Have ``free`` called when the innermost scratch scope ends, latest first. Without a scope it is not called."""
+    if (made := _scope.get()) is not None:
+        made.callback(free)
+
+
+def scratch_folder(spark: SparkSession, *, until_exit: bool = False) -> str:
+    """Make a new, empty folder inside the cluster's shared folder.
+
+    It goes away with its ``scratch_scope``. Outside of one, or ``until_exit``, it lasts as long as the application.
+    """
     shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not shared:
         if not runs_on_one_machine(spark):
@@ -87,6 +111,8 @@ def scratch_folder(spark: SparkSession) -> str:
     file_system, folder = _locate(spark, f"{shared}/quayside-{uuid.uuid4().hex}")
     file_system.mkdirs(folder)
     file_system.deleteOnExit(folder)
+    if not until_exit:
+        at_end_of_scope(lambda: file_system.delete(folder, True))
     return file_system.makeQualified(folder).toString()
 
 
@@ -95,10 +121,19 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     The result survives the loss of any executor, and later joins see its measured size instead of an estimate.
     """
-    spark = rows.sparkSession
+    return _write_scratch(rows, scratch_folder(rows.sparkSession))
+
+
+def materialize_step(spark: SparkSession, step: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``step`` returns, and then free all scratch space that it has used on the way."""
     folder = scratch_folder(spark)
+    with scratch_scope():
+        return _write_scratch(step(), folder)
+
+
+def _write_scratch(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(f"{folder}/rows")
-    written = spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+    written = rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
     _made_for[written] = folder
     return written
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -70,8 +71,9 @@ def fill_in_settings(spark: SparkSession, settings: Mapping[str, str]) -> None:
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Submit independent Spark actions at once, so that one's last tasks don't leave the cluster idle.
 
-    Waits for all of them, and then returns their results or raises the first failure.
+    Waits for all of them, and then returns their results or raises the first failure. They run in the caller's
+    scratch scope.
     """
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]

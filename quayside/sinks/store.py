@@ -9,7 +9,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quayside.folders import scratch_folder
+from quayside.folders import at_end_of_scope, scratch_folder
 from quayside.operators.columns import quoted
 from quayside.session import apply_job_settings
 
@@ -52,8 +52,11 @@ class Store:
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Store:
-        """A new, empty store in shared scratch space, for a run whose tables need not outlast the application."""
-        return cls(spark, f"quayside_scratch_{uuid.uuid4().hex}", scratch_folder(spark))
+        """A new, empty store in shared scratch space. At the end of a ``scratch_scope`` it leaves the catalog too."""
+        database = f"quayside_scratch_{uuid.uuid4().hex}"
+        store = cls(spark, database, scratch_folder(spark))
+        at_end_of_scope(lambda: spark.sql(f"DROP DATABASE IF EXISTS {database} CASCADE"))
+        return store
 
     def full_name(self, name: str) -> str:
         """The name of a table as SQL outside this store has to write it."""

@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from quayside.folders import materialized
+from quayside.folders import materialize, scratch_scope
 from quayside.sinks.store import Store
 
 FILES_PER_BATCH = 1000
@@ -24,11 +24,12 @@ def run_stream(
 
     The checkpoint lies in the store, beside the table that the stream feeds, so the two are kept or lost together.
     Each batch is written out first, so that it has a measured size and can be read again column by column.
+    All scratch space that it uses is freed when it ends.
     """
 
     def take_in_written(batch: DataFrame, batch_id: int) -> None:
-        with materialized(batch) as written:
-            take_in(written, batch_id)
+        with scratch_scope():
+            take_in(materialize(batch), batch_id)
 
     writer = arrivals.writeStream.foreachBatch(take_in_written)
     triggered = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
