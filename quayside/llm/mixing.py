@@ -6,8 +6,8 @@ and the highest quotients win. Since a larger house never takes a seat away, con
 number of blocks from each source, and training on the first shards alone still keeps the proportions. A seeded
 permutation then picks which of a source's blocks fill its seats.
 
-Only the list of sources is ever ordered in one task. Documents and seats are numbered in two levels, so that the size
-of a source does not matter.
+Sources, documents and seats are all numbered in two levels, so that neither the size of a source nor the number of
+sources, which may be that of the web's hosts, has to fit one task.
 """
 
 from __future__ import annotations
@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 from quayside.folders import materialize
 from quayside.llm.rows import packed, unpacked
 from quayside.llm.words import WORD_PATTERN
-from quayside.operators.joins import join_dimension
+from quayside.operators.joins import DIMENSION_BYTES, Lookup, attach_all, join_dimension
+from quayside.operators.sizes import scanned_bytes
 
 # Blocks have the length of a training sequence. A small corpus gets shorter ones, so that quotas stay near targets.
 LONGEST_BLOCK = 4096
@@ -45,29 +46,27 @@ def size_documents(docs: DataFrame) -> DataFrame:
 
 def cyclic_weights(sizes: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """Give the sources the weights of ``cycle`` in turn, by code point and with null last: ``(source, weight)``."""
-    turn = (F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1) % len(cycle)
-    return sizes.select("origin.source").distinct().withColumn("weight", F.lit([*map(float, cycle)])[turn])
+    sources = sizes.select(F.isnull("origin.source").alias("unnamed"), "origin.source").distinct()
+    ranged = materialize(sources.repartitionByRange(*sources.columns).withColumn("part", F.spark_partition_id()))
+    ranked = _with_total_before(ranged, F.lit(1), [], F.col("part"), sources.columns)
+    turn = (F.col("before") % len(cycle)).cast("int")
+    return ranked.select("source", F.lit([*map(float, cycle)])[turn].alias("weight"))
 
 
 def source_targets(sizes: DataFrame, weights: DataFrame, *, budget: float, max_epochs: float) -> DataFrame:
     """Share ``budget`` times all words by weight: ``(origin, source_size, most, target)``.
 
-    No target exceeds ``max_epochs`` times its source's size, and the excess is shared again by weight. The sources that
-    run out are those with the least to give per weight, so one pass in that order finds the words per weight that the
-    others get. A source without a positive weight gets nothing.
+    No target exceeds ``max_epochs`` times its source's size, and the excess is shared again by weight. A source without
+    a positive weight gets nothing, and one that ``weights`` lists more than once has the largest of its weights.
     """
     totals = sizes.groupBy("origin").agg(F.sum("size").alias("source_size"))
-    weighed = totals.join(weights.select(F.struct("source").alias("origin"), "weight"), "origin", "left").withColumns(
+    listed = weights.groupBy(F.struct("source").alias("origin")).agg(F.max("weight").alias("weight"))
+    weighed = totals.join(listed, "origin", "left").withColumns(
         {"weight": F.greatest("weight", F.lit(0.0)), "most": F.col("source_size") * float(max_epochs)}
     )
-    ordered = Window.orderBy(F.try_divide("most", "weight").asc_nulls_last(), "origin")
-    before = ordered.rowsBetween(Window.unboundedPreceding, -1)
-    overall = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    words_left = budget * F.sum("source_size").over(overall) - F.zeroifnull(F.sum("most").over(before))
-    weight_left = F.sum("weight").over(overall) - F.zeroifnull(F.sum("weight").over(before))
-    levels = weighed.withColumn("level", F.when(F.col("weight") > 0, F.try_divide(words_left, weight_left)))
-    target = F.least("most", F.col("weight") * F.zeroifnull(F.max("level").over(overall)))
-    return materialize(levels.select("origin", "source_size", "most", target.alias("target")))
+    sources = materialize(weighed)
+    target = F.least("most", F.col("weight") * _words_per_weight(sources, budget))
+    return sources.select("origin", "source_size", "most", target.alias("target"))
 
 
 @dataclass(frozen=True)
@@ -90,7 +89,7 @@ class Mix:
         drawn = self.sizes.where("size > 0").withColumn("lot", F.xxhash64(F.lit(self.seed), "document"))
         band = F.shiftright("lot", 63 - self.sizes.count().bit_length() // 2)
         lined_up = _with_total_before(drawn, F.col("size"), ["origin"], band, ["lot", "document"])
-        epochs = join_dimension(lined_up, self.targets, "origin").selectExpr(
+        epochs = _with_source_facts(lined_up, self.targets, self.sizes).selectExpr(
             "origin",
             "document",
             "size",
@@ -111,7 +110,7 @@ class Mix:
     def usage(self) -> DataFrame:
         """Every document with the words ``taken`` from it, repeats counted, and with its source's size and target."""
         taken = self.placements().groupBy("document").agg(F.sum("words").alias("taken"))
-        used = join_dimension(self.sizes.join(taken, "document", "left"), self.targets, "origin")
+        used = _with_source_facts(self.sizes.join(taken, "document", "left"), self.targets, self.sizes)
         return used.selectExpr(
             "document.doc_id", "size", "source_size", "target", "nvl(taken, 0) AS taken", "origin.source", "document"
         )
@@ -157,6 +156,35 @@ def _document() -> Column:
     return F.struct("doc_id", F.xxhash64("text", F.isnull("source"), "source").alias("content"))
 
 
+def _words_per_weight(sources: DataFrame, budget: float) -> float:
+    """What a unit of weight is worth to the sources that do not run out.
+
+    Each pass shares what the full sources leave among the others, until no more fill up. Its sums are decimal, so
+    they do not depend on the order of the rows.
+    """
+
+    def total(column: str, condition: Column) -> Column:
+        return F.zeroifnull(F.sum(F.when(condition, F.col(column).cast("decimal(38, 18)"))).cast("double"))
+
+    level = 0.0
+    while True:
+        is_full = F.col("most") <= F.col("weight") * level
+        sums = sources.agg(F.sum("source_size"), total("most", is_full), total("weight", ~is_full))
+        all_words, given, open_weight = sums.first()
+        raised = (budget * all_words - given) / open_weight if open_weight else level
+        if raised <= level:
+            return level
+        level = raised
+
+
+def _with_source_facts(rows: DataFrame, facts: DataFrame, keys_like: DataFrame) -> DataFrame:
+    """Join one row per ``origin``. Beyond a broadcast, the sources that are large in ``keys_like`` are salted."""
+    if scanned_bytes(facts) <= DIMENSION_BYTES:
+        return join_dimension(rows, facts, "origin")
+    rows, facts, keys_like = (frame.withColumn("hashed", F.xxhash64("origin")) for frame in (rows, facts, keys_like))
+    return attach_all(rows, [Lookup(facts, ["hashed", "origin"])], keys_like=keys_like).drop("hashed")
+
+
 def _bids(bidders: DataFrame, words: int, run_seats: int) -> DataFrame:
     """A row for each seat that a source may win, with the reciprocal of its quotient as ``price``.
 
@@ -186,7 +214,7 @@ def _select_blocks(seats: DataFrame, targets: DataFrame, words: int, seed: int)
         f"xxhash64({seed}L, origin) AS rotation",
     )
     drawn = f"CAST(pmod(CAST(seat AS DECIMAL(18, 0)) * {STRIDE} + rotation, choices) AS LONG)"
-    return join_dimension(seats, materialize(draws), "origin").selectExpr(
+    return _with_source_facts(seats, materialize(draws), seats).selectExpr(
         *seats.columns, f"IF(seat < certain, seat, certain + {drawn}) AS block"
     )
 

@@ -8,8 +8,9 @@ import pytest
 from quayside.llm import mixing
 from quayside.llm.queries import plan_mix
 from quayside.llm.words import WORD_PATTERN
+from quayside.operators.skew import SALT
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashes
-from tests.support import plan_of, rows_of
+from tests.support import plan_of, rows_of, settings
 
 # By code point, these weigh 5, 2, 1, 5, 2.
 SOURCES = {"Zed": 3, "alpha": 12, "hot": 90, "é": 40, None: 25}
@@ -79,9 +80,24 @@ def test_odd_rows_are_mixed_alike_however_they_are_partitioned(spark, as_if_larg
     assert Counter(row.doc_id for row in whole.collect()) == copies
 
 
+def test_very_many_sources_are_ranked_in_ranges_and_a_large_one_is_salted(spark, as_if_large, monkeypatch):
+    hosts = [*sorted(f"host{number}" for number in range(300)), None]
+    rows = [(at, "word " * (1 + at * 37 % 60), host) for at, host in enumerate([*hosts, *["host7"] * 150])]
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        broadcast = plan_mix(documents(spark, rows)).usage()
+    words = Counter(host for _, text, host in rows for _ in text.split())
+    expected = shared_again_and_again(words, {host: (5, 2, 1)[at % 3] for at, host in enumerate(hosts)})
+    assert dict(rows_of(broadcast, "source", "target")) == pytest.approx(expected)
+
+    monkeypatch.setattr(mixing, "DIMENSION_BYTES", 0)
+    salted = plan_mix(documents(spark, rows)).usage()
+    assert SALT in plan_of(salted) and SALT not in plan_of(broadcast)
+    assert Counter(salted.collect()) == Counter(broadcast.collect())
+
+
 def test_own_weights_leave_out_unlisted_sources_and_stop_at_what_there_is(spark):
     sizes = mixing.size_documents(documents(spark, [(1, "a " * 100, "x"), (2, "b " * 10, "y"), (3, "c " * 50, "z")]))
-    weights = spark.createDataFrame([("x", 1), ("y", 9), ("absent", 3)], "source string, weight int")
+    weights = spark.createDataFrame([("x", 1), ("x", 0), ("y", 9), ("absent", 3)], "source string, weight int")
     mix = mixing.apportion(sizes, mixing.source_targets(sizes, weights, budget=10, max_epochs=1.5))
     assert rows_of(mix.usage(), "doc_id", "target", "taken") == [(1, 150, 150), (2, 15, 15), (3, 0, 0)]
 
