@@ -9,10 +9,12 @@ Repeated rows become one in the second stage. Further columns are carried along,
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.folders import materialize
+from quayside.folders import discard, materialize_step
 from quayside.llm.piece_model import PieceModel
 from quayside.llm.queries import plan_mix, read_table, train_toxicity, with_round_trip
 from quayside.llm.repeats import remove_repeats
@@ -55,8 +57,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` in a folder, which also holds their ``labels``."""
-    docs = read_table(spark, sf_dir, "documents")
+    """Apply all stages to the ``documents`` in a folder, which also holds their ``labels``.
+
+    Once a stage's result is written, its working tables and the result before it are freed. So the shared folder never
+    holds more than two stages' results.
+    """
+    docs = corpus = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        given, docs = docs, materialize_step(spark, partial(stage, spark, docs, sf_dir))
+        if given is not corpus:
+            discard(given)
     return docs

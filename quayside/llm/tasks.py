@@ -37,7 +37,8 @@ def equip_workers(spark: SparkSession) -> None:
         with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED, strict_timestamps=False) as archive:
             for module in sorted(package.rglob("*.py")):
                 archive.write(module, module.relative_to(package.parent))
-        path = f"{folders.scratch_folder(spark)}/{package.name}-modules.zip"
+        # An executor that replaces a lost one fetches the archive again.
+        path = f"{folders.scratch_folder(spark, until_exit=True)}/{package.name}-modules.zip"
         folders.write_bytes(spark, path, content.getvalue())
         spark.sparkContext.addPyFile(path)
         _equipped.add(spark.sparkContext)

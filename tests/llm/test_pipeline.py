@@ -1,13 +1,16 @@
 """The stages of the corpus pipeline, one after the other. The abusive text is made up for the test."""
 
+import posixpath
 from collections import Counter
 
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from quayside import folders
 from quayside.folders import materialize
 from quayside.llm.piece_codec import decode
 from quayside.llm.piece_model import PieceModel
+from quayside.llm.tasks import equip_workers
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashes
 from tests.support import rows_of
 
@@ -49,7 +52,12 @@ def test_every_stage_takes_effect_and_leaves_clean_documents_alone(spark, tmp_pa
     assert Counter(rows_of(decode(results[-1], PieceModel.load()), "doc_id", "decoded")) == mixed
 
 
-def test_an_empty_corpus_runs_through(spark, tmp_path):
+def test_an_empty_corpus_runs_through_and_leaves_only_its_result(spark, tmp_path):
     write_corpus(spark, tmp_path, [])
+    equip_workers(spark)
+    shared = posixpath.dirname(folders.scratch_folder(spark))
+    before = set(folders.entry_names(spark, shared))
     result = corpus_pipeline.run(spark, str(tmp_path))
     assert "token_ids" in result.columns and result.collect() == []
+    assert len(set(folders.entry_names(spark, shared)) - before) == 1
+    assert (tmp_path / "documents.parquet").exists()
