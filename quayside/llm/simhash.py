@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 from quayside.folders import materialize
 from quayside.llm.arrays import Strings, ranges
 from quayside.llm.popcount_grid import Grids, linked_groups
+from quayside.llm.rows import packed, unpacked
 from quayside.llm.tasks import text_function
 from quayside.llm.words import words
+from quayside.operators.joins import attach
 from quayside.operators.skew import SLICES_PER_PARTITION
 
 SHINGLE_WORDS = 4
@@ -59,11 +61,17 @@ def drop_near_duplicates(
     """Keep the document with the smallest id of each group, with all its columns.
 
     Rows that share an id are one document, of which one row stays. Rows without an id cannot be ranked, and all stay.
+    Only the ids that lose a row are joined to the texts, which are not shuffled while that list is measured small.
     """
-    identified = docs.where(F.isnotnull("doc_id"))
-    groups = near_duplicate_groups(identified, shingle_words, max_distance)
-    leaders = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.where(F.isnull("doc_id")).unionByName(identified.dropDuplicates(["doc_id"]).join(leaders, "doc_id"))
+    groups = near_duplicate_groups(docs.where(F.isnotnull("doc_id")), shingle_words, max_distance)
+    ids = groups.groupBy("doc_id").agg(F.expr("any(doc_id = component_id) AS leads"), F.count("*").alias("n_rows"))
+    losing = materialize(ids.where("NOT leads OR n_rows > 1"))
+    rows = packed(docs, doc_id=F.col("doc_id"))
+    kept = attach(rows, losing.select("doc_id"), "doc_id", "left_anti")
+    repeated = losing.where("leads").select("doc_id")
+    if not repeated.isEmpty():
+        kept = kept.unionByName(attach(rows, repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+    return unpacked(kept)
 
 
 def _in_slices(rows: DataFrame) -> DataFrame:

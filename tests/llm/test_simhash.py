@@ -7,11 +7,12 @@ from itertools import combinations
 import pytest
 import xxhash
 
+from quayside.folders import materialize
 from quayside.llm import simhash
 from quayside.llm.popcount_grid import Grids, linked_groups
 from quayside.llm.queries import near_duplicates, read_table
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashes
-from tests.support import data_folder, rows_of, settings
+from tests.support import data_folder, plan_of, rows_of, settings
 
 
 def fingerprint(text):
@@ -94,6 +95,13 @@ def test_the_copies_of_a_text_do_not_meet_in_one_task(spark, as_if_large):
     assert copies.total() == 200 and max(copies.values()) < 100
 
 
+def test_dropping_a_few_copies_does_not_shuffle_the_texts(spark):
+    docs = materialize(documents(spark, [(at, prose(at % 8, 40)) for at in range(10)]))
+    kept = simhash.drop_near_duplicates(docs)
+    assert "hashpartitioning" not in plan_of(kept)
+    assert rows_of(kept) == rows_of(docs.where("doc_id < 8"))
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert simhash.drop_near_duplicates(documents(spark, [])).collect() == []
 
