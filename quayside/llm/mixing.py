@@ -37,11 +37,12 @@ def size_documents(docs: DataFrame) -> DataFrame:
     """Read the texts once, and keep ``document``, ``origin`` and ``size``, the number of words.
 
     The first two are structs around ``doc_id`` and ``source``, so that nulls join like any value: the null source is a
-    source. Rows that agree in id, source and text are one document. A null or empty text has size 0, and is not taken.
+    source. Rows that agree in id, source and text are one document, and ``n_rows`` counts them. A null or empty text
+    has size 0, and is not taken.
     """
     size = F.coalesce(F.regexp_count("text", F.lit(WORD_PATTERN)), F.lit(0)).cast("long")
     sized = docs.select(_document().alias("document"), F.struct("source").alias("origin"), size.alias("size"))
-    return materialize(sized.distinct())
+    return materialize(sized.groupBy(sized.columns).agg(F.count("*").alias("n_rows")))
 
 
 def cyclic_weights(sizes: DataFrame, cycle: Sequence[float]) -> DataFrame:
@@ -116,13 +117,19 @@ class Mix:
         )
 
     def whole_documents(self, docs: DataFrame) -> DataFrame:
-        """The mix for readers that take no excerpts: each row of ``docs`` as often as it is taken, rounded."""
+        """The mix for readers that take no excerpts: each row of ``docs`` as often as it is taken, rounded.
+
+        The texts are shuffled at most once: if rows are repeated, or the chosen documents are too many to broadcast.
+        """
         copies = self.usage().where("taken > 0").selectExpr("document", "(2 * taken + size) DIV (2 * size) AS copies")
         chosen = materialize(copies.where("copies > 0"))
         # With exactly the stored type, the key needs no cast for the join, which then shares the shuffle before it.
         document = _document().cast(chosen.schema["document"].dataType)
-        rows = packed(docs, document=document).dropDuplicates(["document"]).join(chosen, "document")
-        return unpacked(rows.selectExpr("row", "explode(sequence(1, copies))"))
+        rows = packed(docs, document=document)
+        if not self.sizes.where("n_rows > 1").isEmpty():
+            rows = rows.dropDuplicates(["document"])
+        taken = join_dimension(rows, chosen, "document", "inner")
+        return unpacked(taken.selectExpr("row", "explode(sequence(1, copies))"))
 
 
 def apportion(
