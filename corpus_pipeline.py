@@ -38,7 +38,7 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def mixed_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat each document, whole, as often as the mix of the sources takes it: twice, once or not at all."""
+    """Take each document whole, twice, once or not at all, so that every source has the words the mix gives it."""
     return plan_mix(docs).whole_documents(docs)
 
 

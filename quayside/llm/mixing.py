@@ -87,10 +87,7 @@ class Mix:
     def placements(self) -> DataFrame:
         """What fills the blocks: ``words`` of a ``document`` from its ``first_word``, at ``offset`` in a block."""
         words = self.block_words
-        drawn = self.sizes.where("size > 0").withColumn("lot", F.xxhash64(F.lit(self.seed), "document"))
-        band = F.shiftright("lot", 63 - self.sizes.count().bit_length() // 2)
-        lined_up = _with_total_before(drawn, F.col("size"), ["origin"], band, ["lot", "document"])
-        epochs = _with_source_facts(lined_up, self.targets, self.sizes).selectExpr(
+        epochs = _with_source_facts(self._lined_up(), self.targets, self.sizes).selectExpr(
             "origin",
             "document",
             "size",
@@ -117,11 +114,19 @@ class Mix:
         )
 
     def whole_documents(self, docs: DataFrame) -> DataFrame:
-        """The mix for readers that take no excerpts: each row of ``docs`` as often as it is taken, rounded.
+        """The mix for readers that take no excerpts: whole rows of ``docs``, up to the words of each source's blocks.
+
+        Every document is repeated for the epochs that its source's quota covers in full. Then documents are added once
+        more, in seeded order, until the quota is met. So no source falls short, and each is over by less than the last
+        document added.
 
         The texts are shuffled at most once: if rows are repeated, or the chosen documents are too many to broadcast.
         """
-        copies = self.usage().where("taken > 0").selectExpr("document", "(2 * taken + size) DIV (2 * size) AS copies")
+        quotas = self.seats.groupBy("origin").agg((F.count("*") * self.block_words).alias("quota"))
+        facts = materialize(quotas.join(self.targets, "origin").select("origin", "quota", "source_size"))
+        copies = _with_source_facts(self._lined_up(), facts, self.sizes).selectExpr(
+            "document", "quota DIV source_size + IF(before < quota % source_size, 1, 0) AS copies"
+        )
         chosen = materialize(copies.where("copies > 0"))
         # With exactly the stored type, the key needs no cast for the join, which then shares the shuffle before it.
         document = _document().cast(chosen.schema["document"].dataType)
@@ -131,6 +136,12 @@ class Mix:
         taken = join_dimension(rows, chosen, "document", "inner")
         return unpacked(taken.selectExpr("row", "explode(sequence(1, copies))"))
 
+    def _lined_up(self) -> DataFrame:
+        """The documents that have words, each with the words ``before`` it in its source's seeded order."""
+        drawn = self.sizes.where("size > 0").withColumn("lot", F.xxhash64(F.lit(self.seed), "document"))
+        band = F.shiftright("lot", 63 - self.sizes.count().bit_length() // 2)
+        return _with_total_before(drawn, F.col("size"), ["origin"], band, ["lot", "document"])
+
 
 def apportion(
     sizes: DataFrame, targets: DataFrame, *, block_words: int | None = None, shard_blocks: int = 4096, seed: int = 0

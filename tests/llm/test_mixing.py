@@ -2,9 +2,12 @@
 
 import re
 from collections import Counter, defaultdict
+from itertools import cycle
 
 import pytest
+from pyspark.sql import functions as F
 
+import corpus_pipeline
 from quayside.llm import mixing
 from quayside.llm.queries import plan_mix
 from quayside.llm.words import WORD_PATTERN
@@ -31,6 +34,20 @@ def shared_again_and_again(sizes, weights):
         full |= over
 
 
+def dealt_one_by_one(mix):
+    """How often each id comes up when every source goes through its documents until its words are reached."""
+    lines, copies = defaultdict(list), Counter()
+    for row in mix.usage().where("size > 0").orderBy(F.xxhash64(F.lit(mix.seed), "document")).collect():
+        lines[row.source].append(row)
+    for line in lines.values():
+        left, turns = sum(row.taken for row in line), cycle(line)
+        while left > 0:
+            row = next(turns)
+            copies[row.doc_id] += 1
+            left -= row.size
+    return copies
+
+
 def test_seats_go_to_the_highest_quotients_and_every_block_is_full(spark):
     sizes = mixing.size_documents(documents(spark, ROWS))
     targets = mixing.source_targets(sizes, mixing.cyclic_weights(sizes, (5, 2, 1)), budget=1.5, max_epochs=2)
@@ -76,8 +93,20 @@ def test_odd_rows_are_mixed_alike_however_they_are_partitioned(spark, as_if_larg
 
     whole = mix.whole_documents(docs)
     assert whole.columns == docs.columns and not re.search("Python|Arrow|Pandas", plan_of(whole))
-    copies = Counter(row.doc_id for row in usage if row.size for _ in range(int(row.taken / row.size + 0.5)))
-    assert Counter(row.doc_id for row in whole.collect()) == copies
+    assert Counter(row.doc_id for row in whole.collect()) == dealt_one_by_one(mix)
+
+
+def test_whole_documents_meet_the_target_of_a_light_source_of_long_documents(spark):
+    shapes = {"a": (250, 100), "b": (100, 100), "c": (15, 2000), "d": (260, 100), "e": (110, 100)}
+    sources = [source for source, (count, _) in shapes.items() for _ in range(count)]
+    docs = documents(spark, [(at, "word " * shapes[source][1], source) for at, source in enumerate(sources)])
+    words = {source: count * size for source, (count, size) in shapes.items()}
+    copies = Counter(row.doc_id for row in corpus_pipeline.mixed_to_weights(spark, docs, "").collect())
+    for source, target in shared_again_and_again(words, dict(zip(shapes, (5, 2, 1, 5, 2)))).items():
+        repeats = [copies[at] for at, own in enumerate(sources) if own == source]
+        size = shapes[source][1]
+        assert abs(sum(repeats) * size - target) < size
+        assert max(repeats) - min(repeats) <= 1
 
 
 def test_very_many_sources_are_ranked_in_ranges_and_a_large_one_is_salted(spark, as_if_large, monkeypatch):
