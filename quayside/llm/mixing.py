@@ -6,6 +6,9 @@ and the highest quotients win. Since a larger house never takes a seat away, con
 number of blocks from each source, and training on the first shards alone still keeps the proportions. A seeded
 permutation then picks which of a source's blocks fill its seats.
 
+Seats are given out until every target is met, and a source's last seat holds only the words that are still due. So
+each source gets its target to the word, however small it is beside a block.
+
 Sources, documents and seats are all numbered in two levels, so that neither the size of a source nor the number of
 sources, which may be that of the web's hosts, has to fit one task.
 """
@@ -72,7 +75,10 @@ def source_targets(sizes: DataFrame, weights: DataFrame, *, budget: float, max_e
 
 @dataclass(frozen=True)
 class Mix:
-    """A planned mix. Its ``seats`` are ``(origin, seat, position, shard, block)``; ``seat`` counts within a source."""
+    """A planned mix. Its ``seats`` are ``(origin, seat, length, position, shard, block)``.
+
+    ``seat`` counts within a source. Its ``length`` is ``block_words``, except that a source's last may be shorter.
+    """
 
     sizes: DataFrame
     targets: DataFrame
@@ -96,14 +102,15 @@ class Mix:
         touched = F.expr(f"sequence(start DIV {words}, (start + size - 1) DIV {words})")
         overlaps = epochs.withColumn("block", F.explode(touched))
         first = f"greatest(start, block * {words})"
-        return overlaps.join(self.seats, ["origin", "block"]).selectExpr(
+        placed = overlaps.join(self.seats, ["origin", "block"]).selectExpr(
             "shard",
             "position",
             f"{first} - block * {words} AS offset",
             "document",
             f"{first} - start AS first_word",
-            f"least(start + size, (block + 1) * {words}) - {first} AS words",
+            f"least(start + size, block * {words} + length) - {first} AS words",
         )
+        return placed.where("words > 0")
 
     def usage(self) -> DataFrame:
         """Every document with the words ``taken`` from it, repeats counted, and with its source's size and target."""
@@ -122,7 +129,7 @@ class Mix:
 
         The texts are shuffled at most once: if rows are repeated, or the chosen documents are too many to broadcast.
         """
-        quotas = self.seats.groupBy("origin").agg((F.count("*") * self.block_words).alias("quota"))
+        quotas = self.seats.groupBy("origin").agg(F.sum("length").alias("quota"))
         facts = materialize(quotas.join(self.targets, "origin").select("origin", "quota", "source_size"))
         copies = _with_source_facts(self._lined_up(), facts, self.sizes).selectExpr(
             "document", "quota DIV source_size + IF(before < quota % source_size, 1, 0) AS copies"
@@ -149,21 +156,23 @@ def apportion(
     """Give out the blocks by highest quotients, deal them into shards of ``shard_blocks``, and select them.
 
     Equal quotients go to the source that sorts first, null before all. The plan depends on the seed, but not on the
-    order or partitioning of the rows.
+    order or partitioning of the rows. A positive target is rounded to whole words: at least one, and no more than the
+    source's epochs hold.
     """
     total, n_sources = targets.agg(F.zeroifnull(F.sum(F.ceil("target"))), F.count("*")).first()
     words = block_words or min(LONGEST_BLOCK, max(1, total // (BLOCKS_PER_SOURCE * max(1, n_sources))))
-    bidders = targets.where("target > 0").selectExpr("*", f"floor(most / {words}) AS capacity").where("capacity > 0")
-    due = F.least(F.col("target") / words, "capacity").cast("decimal(28, 6)")
-    house = bidders.agg(F.zeroifnull(F.round(F.sum(due)).cast("long"))).first()[0]
+    owed = targets.where("target > 0").selectExpr("*", "least(greatest(floor(target + 0.5), 1), floor(most)) AS due")
+    bidders = owed.where("due > 0").selectExpr("*", f"(due + {words} - 1) DIV {words} AS capacity")
+    house = bidders.agg(F.zeroifnull(F.sum("capacity"))).first()[0]
     band_seats = max(16, math.isqrt(house))
 
     bids = _bids(bidders, words, band_seats)
     band = F.floor(F.col("price") * (total / 2 / band_seats))
     ranked = _with_total_before(bids, F.lit(1), [], band, ["price", "origin"])
-    seats = ranked.where(F.col("before") < house).select(
+    seats = ranked.select(
         "origin",
         "seat",
+        "length",
         F.col("before").alias("position"),
         F.expr(f"before DIV {shard_blocks}").alias("shard"),
     )
@@ -204,27 +213,27 @@ def _with_source_facts(rows: DataFrame, facts: DataFrame, keys_like: DataFrame)
 
 
 def _bids(bidders: DataFrame, words: int, run_seats: int) -> DataFrame:
-    """A row for each seat that a source may win, with the reciprocal of its quotient as ``price``.
+    """A row for each seat of a source, with its ``length`` in words and the reciprocal of its quotient as ``price``.
 
-    A source bids for no more blocks than it has, nor for over twice its share, which the method never grants. Its bids
-    are made in runs, by many tasks.
+    A source bids for as many blocks as hold the words that are due to it. Its bids are made in runs, by many tasks.
     """
-    limited = bidders.selectExpr("origin", "target", f"least(capacity, ceil(2 * target / {words}) + 1) AS bids")
-    runs = limited.selectExpr("*", f"explode(sequence(0L, bids - 1, {run_seats}L)) AS run")
+    runs = bidders.selectExpr("*", f"explode(sequence(0L, capacity - 1, {run_seats}L)) AS run")
     partitions = int(bidders.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     seats = runs.repartition(partitions, "origin", "run").selectExpr(
-        "origin", "target", f"explode(sequence(run, least(run + {run_seats}, bids) - 1)) AS seat"
+        "origin", "target", "due", f"explode(sequence(run, least(run + {run_seats}, capacity) - 1)) AS seat"
     )
-    return seats.selectExpr("origin", "seat", "(2 * seat + 1) / target AS price")
+    length = f"least({words}, due - seat * {words}) AS length"
+    return seats.selectExpr("origin", "seat", length, "(2 * seat + 1) / target AS price")
 
 
 def _select_blocks(seats: DataFrame, targets: DataFrame, words: int, seed: int) -> DataFrame:
     """Add the ``block`` of its source's stream that fills each seat.
 
     The epochs that a quota covers in full are taken whole. The rest is drawn from the blocks inside the next epoch.
+    If those run out, the short last seat gets the words that follow them.
     """
-    quotas = seats.groupBy("origin").agg(F.count("*").alias("quota")).join(targets, "origin")
-    epochs = quotas.selectExpr("*", f"quota * {words} DIV source_size * source_size AS whole_words")
+    quotas = seats.groupBy("origin").agg(F.sum("length").alias("quota")).join(targets, "origin")
+    epochs = quotas.selectExpr("*", "quota DIV source_size * source_size AS whole_words")
     draws = epochs.selectExpr(
         "origin",
         f"(whole_words + {words} - 1) DIV {words} AS certain",
@@ -233,7 +242,7 @@ def _select_blocks(seats: DataFrame, targets: DataFrame, words: int, seed: int)
     )
     drawn = f"CAST(pmod(CAST(seat AS DECIMAL(18, 0)) * {STRIDE} + rotation, choices) AS LONG)"
     return _with_source_facts(seats, materialize(draws), seats).selectExpr(
-        *seats.columns, f"IF(seat < certain, seat, certain + {drawn}) AS block"
+        *seats.columns, f"IF(seat < certain OR seat >= certain + choices, seat, certain + {drawn}) AS block"
     )
 
 

@@ -48,7 +48,7 @@ def dealt_one_by_one(mix):
     return copies
 
 
-def test_seats_go_to_the_highest_quotients_and_every_block_is_full(spark):
+def test_seats_go_to_the_highest_quotients_and_blocks_are_full_up_to_the_target(spark):
     sizes = mixing.size_documents(documents(spark, ROWS))
     targets = mixing.source_targets(sizes, mixing.cyclic_weights(sizes, (5, 2, 1)), budget=1.5, max_epochs=2)
     words = Counter(source for _, text, source in ROWS for _ in text.split())
@@ -56,26 +56,45 @@ def test_seats_go_to_the_highest_quotients_and_every_block_is_full(spark):
     assert dict(rows_of(targets, "origin.source", "target")) == pytest.approx(expected)
 
     mix = mixing.apportion(sizes, targets, block_words=64, shard_blocks=20)
-    capacity = {source: 2 * words[source] // 64 for source in SOURCES}
-    won, quotas = Counter(), Counter()
-    for position in range(round(sum(min(expected[source] / 64, capacity[source]) for source in SOURCES))):
-        bidders = [source for source in [None, *SOURCES] if won[source] < capacity[source]]
+    due = {source: int(expected[source] + 0.5) for source in SOURCES}
+    won, quotas, lengths = Counter(), Counter(), []
+    while bidders := [source for source in [None, *SOURCES] if due[source]]:
         winner = max(bidders, key=lambda source: expected[source] / (2 * won[source] + 1))
         won[winner] += 1
-        quotas[position // 20, winner] += 1
+        quotas[len(lengths) // 20, winner] += 1
+        lengths.append(min(64, due[winner]))
+        due[winner] -= lengths[-1]
     assert {(shard, source): blocks for shard, source, blocks in mix.quotas().collect()} == quotas
 
     filled, uses = defaultdict(list), Counter()
     for row in mix.placements().collect():
         filled[row.position] += range(row.offset, row.offset + row.words)
         uses.update((row.document.doc_id, row.first_word + step) for step in range(row.words))
-    assert [sorted(filled[position]) for position in range(won.total())] == [list(range(64))] * won.total()
+    assert [sorted(filled[position]) for position in range(len(filled))] == [list(range(length)) for length in lengths]
     assert max(uses.values()) == 2 and all(word < len(ROWS[doc_id][1].split()) for doc_id, word in uses)
 
     reseeded = mixing.apportion(sizes, targets, block_words=64, shard_blocks=20, seed=1)
     assert rows_of(reseeded.usage(), "doc_id", "taken") != rows_of(mix.usage(), "doc_id", "taken")
 
 
+def test_sources_around_and_below_the_length_of_a_block_get_their_targets(spark):
+    words = {"a": 30_000, "b": 2000, "c": 40_000, "d": 4000, "e": 3000, "f": 9000, "g": 25_000, "h": 4096, None: 1}
+    texts = [("word " * min(250, size - at), source) for source, size in words.items() for at in range(0, size, 250)]
+    docs = documents(spark, [(at, *text) for at, text in enumerate(texts)])
+    sizes = mixing.size_documents(docs)
+    targets = mixing.source_targets(sizes, mixing.cyclic_weights(sizes, (5, 2, 1)), budget=1.5, max_epochs=2)
+    mix = mixing.apportion(sizes, targets, block_words=4096)
+
+    taken, uses = Counter(), Counter()
+    for row in mix.placements().collect():
+        taken[texts[row.document.doc_id][1]] += row.words
+        uses.update((row.document.doc_id, row.first_word + step) for step in range(row.words))
+    expected = shared_again_and_again(words, dict(zip(words, cycle((5, 2, 1)))))
+    assert {source: taken[source] for source in words} == pytest.approx(expected, abs=0.5)
+    assert max(uses.values()) == 2
+    assert {row.source for row in mix.whole_documents(docs).collect()} == set(words)
+
+
 def test_odd_rows_are_mixed_alike_however_they_are_partitioned(spark, as_if_large):
     odd = [(500 + at, text, "odd") for at, text in enumerate(ODD_TEXTS)]
     rows = [*ROWS, *odd, (600, None, "wordless"), (601, prose(0, 50_000), "long")]
@@ -89,7 +108,7 @@ def test_odd_rows_are_mixed_alike_however_they_are_partitioned(spark, as_if_larg
     )
     assert all(0 <= row.taken <= 2 * row.size for row in usage)
     for source, target in {row.source: row.target for row in usage}.items():
-        assert abs(sum(row.taken for row in usage if row.source == source) - target) <= mix.block_words
+        assert abs(sum(row.taken for row in usage if row.source == source) - target) <= 0.5
 
     whole = mix.whole_documents(docs)
     assert whole.columns == docs.columns and not re.search("Python|Arrow|Pandas", plan_of(whole))
