@@ -9,10 +9,12 @@ from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quayside.folders import scratch_folder
 from quayside.llm import imatch, mixing, piece_codec, quality, repeats, sharding, simhash, token_counts, toxicity, warc
 from quayside.llm.piece_model import PieceModel
+from quayside.operators.joins import join_dimension
 from quayside.session import apply_job_settings
 
 # The sources weigh these in turn, and share one and a half times the corpus, at up to two epochs each.
@@ -85,11 +87,16 @@ def document_token_counts(spark: SparkSession, source: str, *, model: str | None
     return counted.select("doc_id", *token_counts.COUNTS)
 
 
-def document_shards(spark: SparkSession, source: str) -> DataFrame:
-    """Assign each document to a shard of limited size, by extendible hashing."""
+def document_shards(spark: SparkSession, source: str, *, folder: str | None = None) -> DataFrame:
+    """Write all documents into shards of limited size, by extendible hashing, and list them as they are read back."""
+    folder = folder or scratch_folder(spark)
     docs = read_table(spark, source, "documents")
-    sized = docs.select("doc_id", sharding.text_bytes().alias("n_bytes"))
-    return sharding.assign_shards(sized, sharding.build_directory(docs))
+    directory = sharding.write_shards(docs, folder)
+    # An empty corpus leaves no file to take the schema from.
+    schema = StructType([*docs.select("doc_id", "text").schema, directory.schema["shard"]])
+    stored = spark.read.schema(schema).parquet(f"{folder}/shards")
+    sized = stored.select("doc_id", sharding.text_bytes().alias("n_bytes"), "shard")
+    return join_dimension(sized, directory, "shard").select("doc_id", "n_bytes", *sharding.DIRECTORY_COLUMNS)
 
 
 def encoded_documents(spark: SparkSession, source: str, *, model: str | None = None) -> DataFrame:

@@ -5,7 +5,7 @@ import re
 import pytest
 import xxhash
 
-from quayside.llm import sharding
+from quayside.llm import queries, sharding
 from tests.llm.corpora import ODD_TEXTS, documents, with_clashes
 from tests.support import plan_of, rows_of
 
@@ -50,6 +50,19 @@ def test_each_shard_is_one_file_and_all_rows_come_back(spark, tmp_path):
     assert rows_of(spark.read.parquet(str(tmp_path / "directory"))) == rows_of(directory)
 
 
+@pytest.mark.parametrize("rows", [[*ROWS, (None, "no id")], []], ids=["odd rows", "empty"])
+def test_the_job_stores_the_texts_and_lists_what_it_stored(spark, tmp_path, monkeypatch, rows):
+    docs = documents(spark, rows)
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    monkeypatch.setattr(queries, "scratch_folder", lambda _: f"{tmp_path}/scratch")
+    listed = queries.document_shards(spark, str(tmp_path))
+    assert rows_of(spark.read.schema(docs.schema).parquet(f"{tmp_path}/scratch/shards"), *docs.columns) == rows_of(docs)
+    sized = docs.select("doc_id", sharding.text_bytes().alias("n_bytes"))
+    assigned = sharding.assign_shards(sized, sharding.build_directory(docs))
+    assert listed.dtypes == assigned.dtypes and rows_of(listed) == rows_of(assigned)
+    assert not any("documents.parquet" in file for file in listed.inputFiles())
+
+
 def test_an_empty_table_has_one_empty_bucket(spark):
     docs = documents(spark, [])
     directory = sharding.build_directory(docs)
