@@ -13,11 +13,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from quayside.folders import materialize, scratch_scope
 from quayside.operators.columns import conform, union_all
+from quayside.operators.joins import join_dimension
+from quayside.operators.sizes import is_small
 from quayside.periods import DateWindow, Day, OptionalDay, any_covers
 from quayside.plans.orders import overseas, partner, reseller
-from quayside.plans.orders.checks import load_totals
-from quayside.plans.orders.parts import RUN, OrderParts, stamped
+from quayside.plans.orders.checks import ORDER_TABLES, load_totals
+from quayside.plans.orders.parts import RUN, OrderParts, SharedParts, UnitParts, stamped
 from quayside.session import run_together
 from quayside.sinks.partitioned import DAY, PAID, DayTable
 from quayside.sinks.store import Store
@@ -30,6 +33,7 @@ DATASET_SUFFIX = "_order"
 class Unit(NamedTuple):
     """A business unit's dataset: the time that its loads go by, its order key and quantity, and how it is built."""
 
+    name: str
     dataset: str
     loaded_by: str
     key: str
@@ -39,10 +43,15 @@ class Unit(NamedTuple):
 
 _sold_by_reseller = partial(reseller.reseller_lines, fillers=False)
 UNITS = (
-    Unit(overseas.DATASET, PAID, "order_id", "sku_quantity", overseas.overseas_lines),
-    Unit(partner.DATASET, "ship_time", "order_id", "quantity", partner.partner_lines),
-    Unit(reseller.DATASET, "purchase_time", "source_order_id", "quantity", _sold_by_reseller),
+    Unit("main", overseas.DATASET, PAID, "order_id", "sku_quantity", overseas.overseas_lines),
+    Unit("partner", partner.DATASET, "ship_time", "order_id", "quantity", partner.partner_lines),
+    Unit("reseller", reseller.DATASET, "purchase_time", "source_order_id", "quantity", _sold_by_reseller),
 )
+_WAREHOUSES = {
+    "main": overseas.warehouses_abroad,
+    "partner": partner.warehouses_abroad,
+    "reseller": reseller.warehouses_abroad,
+}
 
 
 @dataclass(frozen=True)
@@ -100,12 +109,29 @@ def combine_datasets(datasets: Mapping[str, DataFrame], paid: DateWindow) -> Dat
     return lines.withColumn("units", F.coalesce("quantity", "sku_quantity"))
 
 
-def _builders(tables: SourceTables, wanted: Mapping[Unit, Column]) -> dict[Unit, Callable[[], DataFrame]]:
-    """For each unit, a function that builds the lines of its wanted headers. All share the ranges and hot keys."""
+def _wanted_headers(tables: SourceTables, wanted: Mapping[Unit, Column]) -> DataFrame:
+    """The headers that meet their own unit's condition and name one of its warehouses abroad."""
+    is_wanted = reduce(or_, ((F.col("unit") == unit.name) & condition for unit, condition in wanted.items()))
+    abroad = union_all(_WAREHOUSES[unit.name](tables).withColumn("unit", F.lit(unit.name)) for unit in wanted)
+    return join_dimension(tables.read("order_header").where(is_wanted), abroad, ["unit", "warehouse_id"], "left_semi")
+
+
+def _builders(
+    tables: SourceTables, wanted: Mapping[Unit, Column], *, read_once: bool = False
+) -> dict[Unit, Callable[[], DataFrame]]:
+    """For each unit, a function that builds the lines of its wanted headers. All share the ranges and hot keys.
+
+    With ``read_once``, the wanted rows of large order tables are set aside in scratch space, by one scan of each.
+    """
     headers = tables.read("order_header")
-    parts = OrderParts(tables, headers.where(reduce(or_, wanted.values(), F.lit(False))))
+    if read_once and wanted and not all(is_small(tables.read(name)) for name in ORDER_TABLES):
+        headers = materialize(_wanted_headers(tables, wanted).drop("shard", "sync_time"))
+        shared = SharedParts(tables, headers)
+        parts = {unit: UnitParts(shared, unit.name) for unit in wanted}
+    else:
+        parts = dict.fromkeys(wanted, OrderParts(tables, headers.where(reduce(or_, wanted.values(), F.lit(False)))))
     return {
-        unit: partial(unit.lines, tables.replacing(order_header=headers.where(condition)), parts=parts)
+        unit: partial(unit.lines, tables.replacing(order_header=headers.where(condition)), parts=parts[unit])
         for unit, condition in wanted.items()
     }
 
@@ -129,7 +155,9 @@ def load_missing(
         datasets[unit].upsert(stamped(build(), run), unit.key)
         datasets[unit].note_loaded(missing[unit], by or unit.loaded_by)
 
-    run_together(tables.spark, [partial(load, *builder) for builder in _builders(tables, wanted).items()])
+    with scratch_scope():
+        builders = _builders(tables, wanted, read_once=True)
+        run_together(tables.spark, [partial(load, *builder) for builder in builders.items()])
 
 
 def order_lines(tables: SourceTables, store: Store | None, orders: OrderSelection) -> DataFrame:

@@ -75,10 +75,15 @@ def _overseas_headers(tables: SourceTables, paid: DateWindow | None) -> DataFram
     orders = unit_headers(tables, "main").where(f"order_status != {CANCELLED} AND refund_status != {FULLY_REFUNDED}")
     if paid is not None:
         orders = orders.where(paid.covers("payment_time"))
-    abroad = tables.read("warehouses").where(F.col("type").isin(*OVERSEAS_TYPES)).selectExpr("id AS warehouse_id")
+    abroad = warehouses_abroad(tables)
     return join_dimension(orders, abroad, "warehouse_id", "left_semi").select(*_HEADER_COLUMNS, "order_status")
 
 
+def warehouses_abroad(tables: SourceTables) -> DataFrame:
+    """The warehouses whose orders the dataset holds."""
+    return tables.read("warehouses").where(F.col("type").isin(*OVERSEAS_TYPES)).selectExpr("id AS warehouse_id")
+
+
 def _best_known_profit() -> Column:
     """An order's ``profit``, as text: the settled one once a shipping fee has been billed, else the estimate."""
     is_settled = to_number(F.col("true_shipping_fee")) > 0

@@ -74,6 +74,11 @@ def partner_lines(
     return complete.withColumn("total_price", number_or_zero(F.col("total_price")))
 
 
+def warehouses_abroad(tables: SourceTables) -> DataFrame:
+    """The warehouses whose orders the dataset holds: it goes by their type, not by the stock list."""
+    return _typed_abroad(tables)
+
+
 def _typed_abroad(tables: SourceTables) -> DataFrame:
     """The overseas warehouses by their ``partner_type``, under the ids that the unit's orders use."""
     kind = F.col("partner_type")

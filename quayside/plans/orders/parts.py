@@ -9,9 +9,10 @@ from typing import TypeVar
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quayside.folders import materialize
 from quayside.operators.joins import join_children, narrow_to
 from quayside.operators.ranges import key_range, tight_key_range
-from quayside.operators.sizes import is_small
+from quayside.operators.sizes import is_small, scanned_bytes
 from quayside.operators.skew import HotKeys
 from quayside.plans.orders.rules import best_known_rate
 from quayside.sources.tables import SourceTables
@@ -21,6 +22,9 @@ Found = TypeVar("Found")
 # Stored order rows carry the number of the load that wrote them, where the scheduler gives one.
 RUN = "run"
 
+# Saved parts up to this size are joined by hash table, partition by partition. Adaptive execution measures larger ones.
+HASHED_PARTS_BYTES = 32 * 1024 * 1024
+
 
 def unit_headers(tables: SourceTables, unit: str) -> DataFrame:
     """One business unit's headers from all shards, with their payment day as ``update_time``."""
@@ -96,6 +100,72 @@ class OrderParts:
             return self._found[name]
 
 
+class SharedParts(OrderParts):
+    """The parts of several business units' orders, for which each line and profit table is read only once.
+
+    The rows that belong to one of the orders are written to scratch space, marked with its ``unit`` and without the
+    columns that no order dataset needs. Hot keys are looked for there, and each unit takes its ``UnitParts`` from it.
+    """
+
+    def listing_lines(self) -> DataFrame:
+        near = super().listing_lines
+        return self._once("saved listings", lambda: _saved(near().drop("asin", "item_id"), self._orders, "order_id"))
+
+    def stock_lines(self) -> DataFrame:
+        """Only the stock lines of the listing lines, so the join has to include ``order_detail_id``."""
+        return self.stock_lines_of_listings()
+
+    def stock_lines_of_listings(self) -> DataFrame:
+        near = super().stock_lines_of_listings
+        return self._once("saved stock", lambda: _saved(near(), self.listing_lines(), "order_detail_id"))
+
+    def profits(self) -> DataFrame:
+        near = super().profits
+        return self._once("saved profits", lambda: _saved(near().drop("is_oversea"), self._orders, "order_id"))
+
+
+def _saved(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
+    """Write out the children that have a parent, once for each ``unit`` that they have one in.
+
+    Both sides come straight out of a shuffle, so adaptive execution splits a hot key without a scan to find it.
+    """
+    saved = materialize(children.join(parents.select(key, "unit").distinct(), key))
+    # If the parts were broadcast, one task would hold the hash tables of all of a fact's joins and groupings at once.
+    return saved.hint("shuffle_hash") if scanned_bytes(saved) <= HASHED_PARTS_BYTES else saved
+
+
+class UnitParts(OrderParts):
+    """One business unit's rows of some shared parts, so that its joins do not shuffle those of the other units."""
+
+    def __init__(self, shared: SharedParts, unit: str) -> None:
+        self._shared = shared
+        self._unit = unit
+
+    def listing_lines(self) -> DataFrame:
+        return self._own(self._shared.listing_lines())
+
+    def stock_lines(self) -> DataFrame:
+        return self._own(self._shared.stock_lines())
+
+    def stock_lines_of_listings(self) -> DataFrame:
+        return self._own(self._shared.stock_lines_of_listings())
+
+    def profits(self) -> DataFrame:
+        return self._own(self._shared.profits())
+
+    def hot_profits(self) -> HotKeys:
+        return self._shared.hot_profits()
+
+    def hot_listing_lines(self) -> HotKeys:
+        return self._shared.hot_listing_lines()
+
+    def hot_stock_lines(self) -> HotKeys:
+        return self._shared.hot_stock_lines()
+
+    def _own(self, rows: DataFrame) -> DataFrame:
+        return rows.where(F.col("unit") == self._unit).drop("unit")
+
+
 def with_stock_lines(orders: DataFrame, stock: DataFrame, among: DataFrame | None = None) -> DataFrame:
     """One row per order and stock line (``sku``, ``quantity``), where rows that were synced twice count once.
 

@@ -94,11 +94,11 @@ def reseller_lines(
     return drop_incomplete(rows.select(*COLUMNS, *origin))
 
 
-def _overseas_warehouses(tables: SourceTables) -> DataFrame:
-    """The enabled warehouses outside China, each with the name of its host."""
+def warehouses_abroad(tables: SourceTables) -> DataFrame:
+    """The warehouses whose orders the dataset holds."""
     warehouses = tables.read("warehouses")
     is_abroad = F.col("type").isin(*OVERSEAS_TYPES) & F.expr("enabled = 1 AND country != 'CN'")
-    abroad = warehouses.where(is_abroad | F.col("id").isin(*ALWAYS_OVERSEAS)).selectExpr(
+    return warehouses.where(is_abroad | F.col("id").isin(*ALWAYS_OVERSEAS)).selectExpr(
         "id AS warehouse_id",
         "country AS warehouse_country",
         "name AS warehouse_name",
@@ -106,8 +106,12 @@ def _overseas_warehouses(tables: SourceTables) -> DataFrame:
         "code AS warehouse_code",
         "real_warehouse_id",
     )
-    hosts = warehouses.selectExpr("id AS real_warehouse_id", "struct(name) AS host")
-    hosted = join_dimension(abroad, hosts, "real_warehouse_id")
+
+
+def _overseas_warehouses(tables: SourceTables) -> DataFrame:
+    """The enabled warehouses outside China, each with the name of its host."""
+    hosts = tables.read("warehouses").selectExpr("id AS real_warehouse_id", "struct(name) AS host")
+    hosted = join_dimension(warehouses_abroad(tables), hosts, "real_warehouse_id")
     return hosted.withColumn("real_warehouse_name", F.expr("IF(host IS NULL, '', host.name)"))
 
 

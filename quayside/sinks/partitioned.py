@@ -105,7 +105,8 @@ class PartitionedTable:
     def upsert(self, rows: DataFrame, key: str, withdrawn: DataFrame | None = None) -> None:
         """Replace all stored rows of every key in ``rows`` or ``withdrawn``, in whatever partition, and keep the rest.
 
-        Of the partitions that get no new rows, only the key column is read, within the ranges of those keys.
+        Of the partitions that get no new rows, only the key column is read, within the ranges of those keys. If none of
+        the keys is stored yet, they are not joined a second time.
         """
         self.finish_rewrite()
         if not self.partitions():
@@ -114,10 +115,13 @@ class PartitionedTable:
         incoming = self._save_pending(rows)
         keys = union_all(listed.select(key) for listed in (incoming, withdrawn) if listed is not None).distinct()
         candidates = self.read().select(key, self.column).where(tight_key_range(keys, key))
-        outdated = attach(candidates, keys, key, "left_semi")
-        touched = self.partitions_of(incoming.select(self.column).union(outdated.select(self.column)))
-        self.store.append(self._pending, attach(self.read_partitions(touched), keys, key, "left_anti"))
-        self._commit_pending(emptied=touched - self.partitions_of(self.store.read(self._pending)))
+        losing = self.partitions_of(attach(candidates, keys, key, "left_semi"))
+        gaining = self.partitions_of(incoming)
+        earlier = self.read_partitions(losing | gaining)
+        self.store.append(self._pending, attach(earlier, keys, key, "left_anti") if losing else earlier)
+        if emptied := losing - gaining:
+            emptied -= self.partitions_of(self.store.read(self._pending))
+        self._commit_pending(emptied)
 
     def merge(self, rows: DataFrame, reduce: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the partitions that ``rows`` fall into by ``reduce`` of their stored rows and the new ones together.

@@ -112,3 +112,19 @@ def whole_orders(*headers: dict, first_detail_id: int = 1) -> dict[str, list[dic
         tables["order_sku"].append(stock_line(detail_id, row["order_id"], **line))
         tables["order_profit"].append(profit(row["order_id"]))
     return tables
+
+
+def odd_orders(day: str) -> dict[str, list[dict]]:
+    """The four order tables with repeats, gaps, null keys and crossed links in every unit, made up for the tests."""
+    tables = {"order_header": [], "order_detail": [], "order_sku": [], "order_profit": []}
+    for first, unit in ((10, "main"), (20, "partner"), (30, "reseller")):
+        twice, crossed, bare, empty = (f"{unit} {name}" for name in ("twice", "crossed", "bare", "empty"))
+        names = (twice, twice, crossed, bare, empty, "in all units", "", None)
+        tables["order_header"] += [header(name, day, unit=unit) for name in names]
+        tables["order_profit"] += [profit(name) for name in names if name != bare]
+        linked = [(first, twice), (first, twice), (first + 1, "in all units"), (first + 2, ""), (first + 3, None)]
+        linked += [(None, bare), (99, crossed)]
+        tables["order_detail"] += [detail(*ids) for ids in (*linked, (first + 4, crossed), (first + 5, bare))]
+        tables["order_sku"] += [stock_line(*ids) for ids in (*linked, (first + 4, "zz another order"))]
+        tables["order_sku"] += [stock_line(first + 4, None, quantity=5), stock_line(first, twice, sku=None)]
+    return tables

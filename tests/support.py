@@ -80,6 +80,23 @@ def plan_of(result: DataFrame) -> str:
     return result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
 
 
+@contextmanager
+def recorded_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """Gives a list that afterwards holds the steps of all plans that ran inside the block, as they were carried out."""
+    bus, history = spark.sparkContext._jsc.sc().listenerBus(), spark._jsparkSession.sharedState().statusStore()
+
+    def next_id() -> int:
+        bus.waitUntilEmpty()
+        executions = history.executionsList()
+        return 0 if executions.isEmpty() else executions.last().executionId() + 1
+
+    steps, first = [], next_id()
+    yield steps
+    for execution in range(first, next_id()):
+        nodes = history.planGraph(execution).allNodes()
+        steps += [nodes.apply(index).desc() for index in range(nodes.size())]
+
+
 def check_each(subtests: pytest.Subtests, jobs: Iterable[Callable], check: Callable) -> None:
     """Check several jobs side by side, since a small job mostly waits, and report each one on its own."""
     with ThreadPoolExecutor(4) as pool:

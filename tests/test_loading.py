@@ -9,10 +9,11 @@ from quayside import DateWindow, DayTable, SourceTables, Store
 from quayside.operators.skew import HotKeys
 from quayside.plans.orders import overseas, parts, partner, reseller
 from quayside.plans.orders.archive import purge_days
-from quayside.plans.orders.datasets import catch_up_orders, order_datasets_union
+from quayside.plans.orders.checks import ORDER_TABLES
+from quayside.plans.orders.datasets import UNITS, catch_up_orders, order_datasets_union
 from quayside.plans.orders.revisions import drifted_days, order_revision_summary, refresh_drifted_days
-from tests.small_tables import header, warehouse, whole_orders
-from tests.support import check_each, data_files, rows_of, stopped_at
+from tests.small_tables import detail, header, odd_orders, warehouse, whole_orders
+from tests.support import check_each, data_files, recorded_plans, rows_of, settings, stopped_at
 
 WINDOW = {"start": "2024-10-10", "end": "2024-10-20"}
 PAID_IN_WINDOW = [("bought early",), ("first",), ("last",), ("shipped at once",), ("shipped late",)]
@@ -73,6 +74,32 @@ def test_the_units_share_their_scans_for_ranges_and_hot_keys(spark, tables, as_i
     assert (ranges.call_count, searches.call_count) == (2, 5)
 
 
+def test_a_catch_up_scans_each_order_table_once_and_none_when_it_is_up_to_date(spark, tables, store, as_if_large):
+    for scans in (1, 0):
+        with settings(spark, {"spark.sql.maxMetadataStringLength": 1000}), recorded_plans(spark) as steps:
+            catch_up_orders(spark, tables, store=store, start="2024-01-01", end="2025-03-02")
+        for name in ORDER_TABLES:
+            assert sum(f"/{name}.parquet" in step for step in steps) == scans
+
+
+def test_odd_rows_are_loaded_together_as_each_unit_would_load_them_alone(spark, source, store, as_if_large):
+    tables = SourceTables(spark, source(warehouses=[warehouse(1)], **odd_orders("2024-10-15")))
+    catch_up_orders(spark, tables, store=store, **WINDOW)
+    for unit in UNITS:
+        alone = unit.lines(tables, DateWindow.parse(**WINDOW))
+        assert rows_of(store.read(unit.dataset), *alone.columns) == rows_of(alone) != []
+
+
+def test_a_hot_order_is_split_while_its_lines_are_set_aside(spark, source, as_if_large):
+    for first in range(0, 8000, 2000):
+        source(order_detail=[detail(line, "hot" if line % 4 else f"O{line}") for line in range(first, first + 2000)])
+    tables = SourceTables(spark, source(order_header=[header("hot"), header("hot"), header("O4")]))
+    limits = ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes")
+    with settings(spark, {f"spark.sql.adaptive.{name}": "4k" for name in limits}), recorded_plans(spark) as steps:
+        assert parts.SharedParts(tables, tables.read("order_header")).listing_lines().count() == 6001
+    assert any("skew=true" in step for step in steps)
+
+
 def test_a_catch_up_loads_just_the_days_that_were_never_loaded(spark, tables, store):
     early = tables.replacing(order_header=tables.read("order_header").where("order_id != 'first'"))
     catch_up_orders(spark, early, store=store, start="2024-10-10", end="2024-10-16", run=1)

@@ -9,7 +9,7 @@ import pytest
 from quayside import DateWindow, DayTable, Store
 from quayside.sinks.partitioned import NULL_PARTITION, PartitionedTable
 from quayside.sinks.reports import save_report
-from tests.support import data_files, rows_of, stopped_at
+from tests.support import data_files, recorded_plans, rows_of, stopped_at
 
 
 @pytest.fixture
@@ -139,6 +139,13 @@ def test_an_upsert_follows_a_key_to_its_new_day_and_keeps_its_neighbours(store,
     assert store.names() == ["orders"]
 
 
+def test_an_upsert_of_new_keys_keeps_the_stored_rows_without_joining_them(spark, dataset, orders):
+    with recorded_plans(spark) as steps:
+        dataset.upsert(orders("G2", "H9", "I", version=2), "order_id")
+    assert content(dataset) == {"A1": 1, "B2": 1, "C2": 1, "D3": 1, "E4": 1, "F": 1, "G2": 2, "H9": 2, "I": 2}
+    assert steps and not [step for step in steps if "LeftAnti" in step]
+
+
 @pytest.mark.parametrize(
     ("owner", "method", "call"),
     [(Store, "append", 1), (Store, "set_bookmark", 1), (PartitionedTable, "_drop", 1), (Store, "set_bookmark", 2)],
