@@ -30,6 +30,14 @@ def key_range(rows: DataFrame, key: str) -> Column:
     return _within(_bounds(rows, key, series).collect(), key)
 
 
+def key_ranges_by(rows: DataFrame, key: str, group: str) -> dict[object, Column]:
+    """The ``key_range`` for each of the few values of the column ``group``, all from one scan of ``rows``."""
+    series = [F.pmod(F.ascii(key), F.lit(MOST_RANGES))] if dict(rows.dtypes)[key] == "string" else []
+    bounds = _bounds(rows, key, [F.col(group), *series]).collect()
+    values = dict.fromkeys(row[group] for row in bounds)
+    return {value: _within([row for row in bounds if row[group] == value], key) for value in values}
+
+
 def tight_key_range(rows: DataFrame, key: str) -> Column:
     """Like ``key_range``, with a range for each cluster of ids, so that one old id does not pull in the years since."""
     text = F.col(key).cast("string")

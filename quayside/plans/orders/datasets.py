@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial, reduce
@@ -20,7 +20,7 @@ from quayside.operators.sizes import is_small
 from quayside.periods import DateWindow, Day, OptionalDay, any_covers
 from quayside.plans.orders import overseas, partner, reseller
 from quayside.plans.orders.checks import ORDER_TABLES, load_totals
-from quayside.plans.orders.parts import RUN, OrderParts, SharedParts, UnitParts, stamped
+from quayside.plans.orders.parts import RUN, RangedParts, SharedParts, UnitParts, stamped
 from quayside.session import run_together
 from quayside.sinks.partitioned import DAY, PAID, DayTable
 from quayside.sinks.store import Store
@@ -109,27 +109,29 @@ def combine_datasets(datasets: Mapping[str, DataFrame], paid: DateWindow) -> Dat
     return lines.withColumn("units", F.coalesce("quantity", "sku_quantity"))
 
 
-def _wanted_headers(tables: SourceTables, wanted: Mapping[Unit, Column]) -> DataFrame:
-    """The headers that meet their own unit's condition and name one of its warehouses abroad."""
-    is_wanted = reduce(or_, ((F.col("unit") == unit.name) & condition for unit, condition in wanted.items()))
-    abroad = union_all(_WAREHOUSES[unit.name](tables).withColumn("unit", F.lit(unit.name)) for unit in wanted)
-    return join_dimension(tables.read("order_header").where(is_wanted), abroad, ["unit", "warehouse_id"], "left_semi")
+def _shipped_from_abroad(headers: DataFrame, tables: SourceTables, units: Iterable[Unit]) -> DataFrame:
+    """The headers that name one of their own unit's warehouses abroad."""
+    abroad = union_all(_WAREHOUSES[unit.name](tables).withColumn("unit", F.lit(unit.name)) for unit in units)
+    return join_dimension(headers, abroad, ["unit", "warehouse_id"], "left_semi")
 
 
 def _builders(
     tables: SourceTables, wanted: Mapping[Unit, Column], *, read_once: bool = False
 ) -> dict[Unit, Callable[[], DataFrame]]:
-    """For each unit, a function that builds the lines of its wanted headers. All share the ranges and hot keys.
+    """For each unit, a function that builds the lines of its wanted headers.
 
-    With ``read_once``, the wanted rows of large order tables are set aside in scratch space, by one scan of each.
+    All share the scans for ranges and hot keys. With ``read_once``, the wanted rows of large order tables are set aside
+    in scratch space, by one scan of each.
     """
     headers = tables.read("order_header")
+    conditions = ((F.col("unit") == unit.name) & condition for unit, condition in wanted.items())
+    orders = headers.where(reduce(or_, conditions, F.lit(False)))
     if read_once and wanted and not all(is_small(tables.read(name)) for name in ORDER_TABLES):
-        headers = materialize(_wanted_headers(tables, wanted).drop("shard", "sync_time"))
+        headers = materialize(_shipped_from_abroad(orders, tables, wanted).drop("shard", "sync_time"))
         shared = SharedParts(tables, headers)
-        parts = {unit: UnitParts(shared, unit.name) for unit in wanted}
     else:
-        parts = dict.fromkeys(wanted, OrderParts(tables, headers.where(reduce(or_, wanted.values(), F.lit(False)))))
+        shared = RangedParts(tables, orders)
+    parts = {unit: UnitParts(shared, unit.name) for unit in wanted}
     return {
         unit: partial(unit.lines, tables.replacing(order_header=headers.where(condition)), parts=parts[unit])
         for unit, condition in wanted.items()

@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import threading
 from collections.abc import Callable
+from functools import reduce
+from operator import or_
 from typing import TypeVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.folders import materialize
 from quayside.operators.joins import join_children, narrow_to
-from quayside.operators.ranges import key_range, tight_key_range
+from quayside.operators.ranges import key_range, key_ranges_by, tight_key_range
 from quayside.operators.sizes import is_small, scanned_bytes
 from quayside.operators.skew import HotKeys
 from quayside.plans.orders.rules import best_known_rate
@@ -100,6 +102,26 @@ class OrderParts:
             return self._found[name]
 
 
+class RangedParts(OrderParts):
+    """The parts of several business units' orders, straight from the source tables, with an id range for each unit."""
+
+    def of_unit(self, rows: DataFrame, unit: str, key: str) -> DataFrame:
+        """Those rows of a part that a join by ``key`` with one unit's orders can ask for."""
+        if key != "order_id" or is_small(rows):
+            return rows
+        return rows.where(self._unit_ranges().get(unit, F.lit(False)))
+
+    def _near(self, table: str) -> DataFrame:
+        rows = self._tables.read(table)
+        if is_small(rows):
+            return rows
+        in_any_range = reduce(or_, self._unit_ranges().values(), F.lit(False))
+        return narrow_to(rows.where(in_any_range), self._orders, "order_id")
+
+    def _unit_ranges(self) -> dict[object, Column]:
+        return self._once("order ids by unit", lambda: key_ranges_by(self._orders, "order_id", "unit"))
+
+
 class SharedParts(OrderParts):
     """The parts of several business units' orders, for which each line and profit table is read only once.
 
@@ -123,6 +145,10 @@ class SharedParts(OrderParts):
         near = super().profits
         return self._once("saved profits", lambda: _saved(near().drop("is_oversea"), self._orders, "order_id"))
 
+    def of_unit(self, rows: DataFrame, unit: str, key: str) -> DataFrame:
+        """Those rows of a part that were saved for one unit, whichever ``key`` they are joined by."""
+        return rows.where(F.col("unit") == unit).drop("unit")
+
 
 def _saved(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
     """Write out the children that have a parent, once for each ``unit`` that they have one in.
@@ -137,21 +163,21 @@ def _saved(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
 class UnitParts(OrderParts):
     """One business unit's rows of some shared parts, so that its joins do not shuffle those of the other units."""
 
-    def __init__(self, shared: SharedParts, unit: str) -> None:
+    def __init__(self, shared: RangedParts | SharedParts, unit: str) -> None:
         self._shared = shared
         self._unit = unit
 
     def listing_lines(self) -> DataFrame:
-        return self._own(self._shared.listing_lines())
+        return self._shared.of_unit(self._shared.listing_lines(), self._unit, "order_id")
 
     def stock_lines(self) -> DataFrame:
-        return self._own(self._shared.stock_lines())
+        return self._shared.of_unit(self._shared.stock_lines(), self._unit, "order_id")
 
     def stock_lines_of_listings(self) -> DataFrame:
-        return self._own(self._shared.stock_lines_of_listings())
+        return self._shared.of_unit(self._shared.stock_lines_of_listings(), self._unit, "order_detail_id")
 
     def profits(self) -> DataFrame:
-        return self._own(self._shared.profits())
+        return self._shared.of_unit(self._shared.profits(), self._unit, "order_id")
 
     def hot_profits(self) -> HotKeys:
         return self._shared.hot_profits()
@@ -162,9 +188,6 @@ class UnitParts(OrderParts):
     def hot_stock_lines(self) -> HotKeys:
         return self._shared.hot_stock_lines()
 
-    def _own(self, rows: DataFrame) -> DataFrame:
-        return rows.where(F.col("unit") == self._unit).drop("unit")
-
 
 def with_stock_lines(orders: DataFrame, stock: DataFrame, among: DataFrame | None = None) -> DataFrame:
     """One row per order and stock line (``sku``, ``quantity``), where rows that were synced twice count once.

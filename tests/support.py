@@ -80,6 +80,21 @@ def plan_of(result: DataFrame) -> str:
     return result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
 
 
+def shuffled_rows(result: DataFrame, by: str) -> list[int]:
+    """Compute a small result, and give the number of rows in each of its shuffles that has ``by`` among its keys."""
+
+    def below(step) -> Iterator[int]:
+        if step.nodeName() == "Exchange" and f"{by}#" in step.outputPartitioning().toString():
+            yield step.metrics().apply("shuffleRecordsWritten").value()
+        for index in range(step.children().size()):
+            yield from below(step.children().apply(index))
+
+    with settings(result.sparkSession, {"spark.sql.adaptive.enabled": False}):
+        fresh = result.select("*")
+        fresh.collect()
+        return list(below(fresh._jdf.queryExecution().executedPlan()))
+
+
 @contextmanager
 def recorded_plans(spark: SparkSession) -> Iterator[list[str]]:
     """Gives a list that afterwards holds the steps of all plans that ran inside the block, as they were carried out."""

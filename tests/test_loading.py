@@ -10,10 +10,10 @@ from quayside.operators.skew import HotKeys
 from quayside.plans.orders import overseas, parts, partner, reseller
 from quayside.plans.orders.archive import purge_days
 from quayside.plans.orders.checks import ORDER_TABLES
-from quayside.plans.orders.datasets import UNITS, catch_up_orders, order_datasets_union
+from quayside.plans.orders.datasets import UNITS, OrderSelection, catch_up_orders, order_datasets_union, order_lines
 from quayside.plans.orders.revisions import drifted_days, order_revision_summary, refresh_drifted_days
 from tests.small_tables import detail, header, odd_orders, warehouse, whole_orders
-from tests.support import check_each, data_files, recorded_plans, rows_of, settings, stopped_at
+from tests.support import check_each, data_files, recorded_plans, rows_of, settings, shuffled_rows, stopped_at
 
 WINDOW = {"start": "2024-10-10", "end": "2024-10-20"}
 PAID_IN_WINDOW = [("bought early",), ("first",), ("last",), ("shipped at once",), ("shipped late",)]
@@ -90,6 +90,24 @@ def test_odd_rows_are_loaded_together_as_each_unit_would_load_them_alone(spark,
         assert rows_of(store.read(unit.dataset), *alone.columns) == rows_of(alone) != []
 
 
+def test_odd_rows_give_the_same_lines_with_and_without_id_ranges(spark, source, as_if_large):
+    tables = SourceTables(spark, source(warehouses=[warehouse(1)], **odd_orders("2024-10-15")))
+    orders = OrderSelection(DateWindow.parse(**WINDOW))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
+        uncut = rows_of(order_lines(tables, None, orders))
+    assert {row[0] for row in uncut} == {"overseas", "partner", "reseller"}
+    assert rows_of(order_lines(tables, None, orders)) == uncut
+
+
+def test_a_unit_does_not_shuffle_the_lines_and_profits_of_another(spark, source, as_if_large):
+    others = [header("M1", "2024-10-15"), header("P1", "2024-10-15", unit="partner")]
+    resold = [header(f"R{number}", "2024-10-15", unit="reseller") for number in range(100)]
+    tables = SourceTables(spark, source(warehouses=[warehouse(1)], **whole_orders(*others, *resold)))
+    lines = order_lines(tables, None, OrderSelection(DateWindow.parse(**WINDOW)))
+    # The reseller's four tables, and its listing lines once more on their way to the stock lines.
+    assert [rows for rows in shuffled_rows(lines, by="order_id") if rows > 1] == [100] * 5
+
+
 def test_a_hot_order_is_split_while_its_lines_are_set_aside(spark, source, as_if_large):
     for first in range(0, 8000, 2000):
         source(order_detail=[detail(line, "hot" if line % 4 else f"O{line}") for line in range(first, first + 2000)])
